@@ -9,7 +9,8 @@ class Location:
     """A file or folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._class("org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,18 +24,30 @@ class Location:
         """Names of the folder's children; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+        children = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        if not children:
+            return []
+        # Fetching them as one text, "{path,path}", saves three calls to the JVM per child.
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(children)
+        return f",{listing[1:-1]}".split(f",{children[0].getParent()}/")[1:]
 
     def rename_to(self, target: Location) -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self._path} to {target._path}")
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def create_temporary(self) -> None:
         """Make a new folder that is removed when the application ends."""
         if self.exists():
             raise FileExistsError(str(self._path))
-        self._fs.mkdirs(self._path)
+        self.create()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+    def _class(self, name: str):
+        return getattr(self._jvm, name)

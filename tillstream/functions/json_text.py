@@ -32,12 +32,12 @@ def _nothing_follows(text: str) -> str:
     """SQL: whether a text that starts with a well-formed object also ends with it.
 
     That is plain if its first closing brace is its last character. Otherwise the text is put in a
-    list before an end mark, which must then be the second element.
+    list before an end mark, which must then be the second element. No text can hold its own digest.
     """
-    listed = f"""from_json(concat('[', {text}, ',{{"_end":"here"}}]'), 'array<struct<_end: string>>')"""
+    listed = f"""from_json(concat('[', {text}, ',{{"_end":"', md5({text}), '"}}]'), 'array<struct<_end: string>>')"""
     return (
         f"(octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
-        f" OR slice({listed}._end, 2, 2) <=> array('here'))"
+        f" OR get({listed}._end, 1) <=> md5({text}))"
     )
 
 

@@ -22,14 +22,14 @@ SLOT_S = 3
 SLOT_US = SLOT_S * SECOND_US
 
 
-def floor_to(time: str, width: int) -> Column:
+def floor_to(time: str, width: int | str) -> Column:
     """Start of the span of ``width`` ticks, counted from the epoch, that holds ``time``."""
-    return F.expr(f"{time} - pmod({time}, {width})")
+    return F.expr(f"({time}) - pmod({time}, {width})")
 
 
 def floor_div(time: str, width: int) -> Column:
     """Number of the span of ``width`` ticks that holds ``time``, also before the epoch."""
-    return F.expr(f"({time} - pmod({time}, {width})) div {width}")
+    return F.expr(f"(({time}) - pmod({time}, {width})) div {width}")
 
 
 def day_of_millis(time: str) -> Column:

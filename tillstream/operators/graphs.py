@@ -9,14 +9,15 @@ from __future__ import annotations
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import skew_join, union_all
-from tillstream.session import materialize, scratch_folder
+from tillstream.operators.frames import union_all
+from tillstream.operators.joins import skew_join
+from tillstream.scratch import materialize, materialize_all, scratch_folder
 
-SMALL_GRAPH_EDGES = 100_000
+EDGES_PER_BLOCK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
     while True:
         links = relink(links, "low", "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
-        links = relink(links, "high", "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")
+        links = relink(
+            links, "high", "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
+        )
         if links.where("moved").isEmpty():
             return links.selectExpr("high AS node", "low AS component")
 
@@ -84,41 +87,42 @@ def tree_roots(parents: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, small_edges: int = SMALL_GRAPH_EDGES
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = EDGES_PER_BLOCK
 ) -> DataFrame:
     """``node`` and its weighted PageRank ``score``, for one row per ``source``, ``target`` and ``weight``.
 
-    Iteration stops when the scores move by less than ``tolerance`` in total. A graph counted at no
-    more than ``small_edges`` edges is iterated in memory, which saves a Spark job per pass.
+    This is block Jacobi iteration. Nodes are hashed into as many blocks as the graph's size calls
+    for. In each pass Spark adds up the flow between blocks, and a task settles the flow within its
+    block. It ends when the scores move by less than ``tolerance``. ``edges`` is read several times.
     """
-    if edges.count() <= small_edges:
-        return _page_rank_in_memory(edges, damping, tolerance)
+    n_blocks = edges.count() // edges_per_block + 1
+    source_block, target_block = (F.expr(f"pmod(xxhash64({end}), {n_blocks})") for end in ("source", "target"))
     totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    shares = materialize(skew_join(edges, totals, ["source"]).selectExpr("source AS node", "target", "weight / total AS share"))
-    ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, is_sink)")
-    nodes = materialize(ends.groupBy("node").agg(F.expr("min(is_sink) AS is_sink")))
-    n_nodes = nodes.count()
-    scores = nodes.withColumns({"score": F.lit(1 / n_nodes), "change": F.lit(1.0)})
-    while True:
-        change, stranded = scores.selectExpr("sum(change)", "sum(IF(is_sink, score, 0))").first()
-        if change < tolerance:
-            return scores.select("node", "score")
-        flows = skew_join(shares, scores, ["node"]).groupBy(F.expr("target AS node"))
-        inflow = flows.agg(F.expr("sum(share * score) AS inflow"))
-        score = (1 - damping + damping * stranded) / n_nodes + damping * F.zeroifnull("inflow")
-        updated = {"score": score, "change": F.abs(score - F.col("score"))}
-        scores = materialize(scores.join(inflow, "node", "left").withColumns(updated).drop("inflow"))
-
-
-def _page_rank_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = edges.toArrow()
-    nodes, ends = np.unique(np.concatenate([table["source"], table["target"]]), return_inverse=True)
-    source, target = np.split(ends, 2)
-    weight = table["weight"].to_numpy()
-    share = weight / np.bincount(source, weight)[source]
-    scores, change = np.ones(len(nodes)) / len(nodes), float(len(nodes))
-    while change >= tolerance:
-        followed = damping * np.bincount(target, share * scores[source], len(nodes))
-        updated = followed + (1 - followed.sum()) / len(nodes)
-        scores, change = updated, np.abs(updated - scores).sum()
-    return edges.sparkSession.createDataFrame(pa.table({"node": pa.array(nodes, table["source"].type), "score": scores}))
+    links = skew_join(edges, totals, ["source"]).selectExpr("source", "target", f"{damping}D * weight / total AS share")
+    ends = edges.selectExpr(f"stack(2, source, {damping}D, target, 0D) AS (target, followed)")
+    links, nodes = materialize_all(links, ends.groupBy("target").agg(F.expr("max(followed) AS followed")))
+
+    def settle(block: pd.DataFrame) -> pd.DataFrame:
+        members, inside = block[block["source"].isna()], block[block["source"].notna()]
+        source, target = (pd.Index(members["target"]).get_indexer(inside[end]) for end in ("source", "target"))
+        inflow, share = members["inflow"].to_numpy(), inside["share"].to_numpy()
+        score, previous = inflow, 0
+        while np.abs(score - previous).sum() > tolerance / 10 * score.sum():
+            score, previous = inflow + np.bincount(target, share * score[source], len(members)), score
+        return members[["target", "followed"]].assign(score=score, change=np.abs(score - members["score"]))
+
+    schema = f"{nodes.schema.toDDL()}, score double, change double"
+    scores = nodes.selectExpr("*", "1D AS score", "1D AS change")
+    for passes in count():
+        sums = scores.selectExpr("count(*)", "sum(score)", "sum(score * followed)", "sum(change)").first()
+        n_nodes, total, followed, change = sums
+        scores = scores.withColumn("score", F.col("score") / F.lit(total))
+        if not n_nodes or change < tolerance or (passes and n_blocks == 1):
+            return scores.selectExpr("target AS node", "score")
+        senders = scores.selectExpr("target AS source", "score")
+        crossing = skew_join(links.where(source_block != target_block), senders, ["source"])
+        received = crossing.groupBy("target").agg(F.expr("sum(share * score) AS received"))
+        jumps = (1 - followed / total) / n_nodes
+        fed = scores.join(received, "target", "left").withColumn("inflow", F.zeroifnull("received") + jumps)
+        blocks = union_all([fed, links.where(source_block == target_block)]).withColumn("block", target_block)
+        scores = materialize(blocks.groupBy("block").applyInPandas(settle, schema))

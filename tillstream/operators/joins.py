@@ -1,9 +1,8 @@
-"""Joins and unions."""
+"""An equi-join that stays balanced when one key is hot."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +11,11 @@ from pyspark.sql import functions as F
 def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where one key may be hot, to a ``lookup`` with few rows per key.
 
-    Adaptive execution splits a hot join partition only if both sides come straight from a shuffle
-    and no later step relies on the join's partitioning. Neither holds next to an aggregate on the
-    same key. Joining on the key's hash as well restores both, and gives the sort a cheap prefix.
-    The key columns must have the same types on both sides.
+    Spark broadcasts a side that it measures as small. Otherwise it splits a hot partition, but only
+    if both sides come straight from a shuffle and no later step relies on the join's partitioning.
+    Neither holds next to an aggregate on the same key. Joining on the key's hash as well restores
+    both, and gives the sort a cheap prefix. The key columns must have the same types on both sides.
     """
     key_hash = F.xxhash64(*on)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union by column name; a column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

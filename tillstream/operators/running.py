@@ -1,68 +1,61 @@
 """Running aggregates over keys that are too large for one task.
 
 A window sorts all rows of a key in one task. Here a key's rows are cut into blocks that follow the
-sort order. Each block runs its own window and starts from the totals of the blocks before it.
+sort order. Each block runs its own window, led by one row that carries in the blocks before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.session import materialize
+from tillstream.operators.frames import union_all
+from tillstream.scratch import materialize
 
 BLOCK = "_block"
 
-_AGGREGATE = {"sum": F.sum, "max": F.max, "min": F.min}
-_COMBINE = {"sum": lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), "max": F.greatest, "min": F.least}
-
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over the rows up to the current one, or from it on if ``ahead``.
+    """``F.sum``, ``F.min`` or ``F.max`` of ``value`` up to the current row, or from it on if ``ahead``.
 
     Rows that tie in the sort order all count. Without ``inclusive`` the current row is left out,
     and the order must have no ties.
     """
 
-    how: Literal["sum", "max", "min"]
-    value: Column | str
+    aggregate: Callable[[str], Column]
+    value: str
     ahead: bool = False
     inclusive: bool = True
 
-
-def _frame(key: Sequence[str], order: Sequence[str], ahead: bool, inclusive: bool) -> WindowSpec:
-    # Frames always grow from the start: Spark evaluates a shrinking frame in quadratic time.
-    window = Window.partitionBy(*key).orderBy(*(F.desc(name) if ahead else name for name in order))
-    return window if inclusive else window.rowsBetween(Window.unboundedPreceding, -1)
+    def sort_order(self, order: Sequence[str]) -> list[Column]:
+        return [F.desc(name) if self.ahead else F.asc(name) for name in order]
 
 
 def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
     """Add a column per measure to ``rows``, whose ``BLOCK`` column never falls along ``order``.
 
-    Keys and blocks must not be null. ``rows`` is read twice.
+    ``rows`` is read twice, so it should be stored, cached or end in a shuffle that Spark can reuse.
     """
-    block_key = [*key, BLOCK]
-    local, totals, carried, combined = {}, [], {}, {}
+    totals, earlier_blocks, so_far = [], {}, {}
     for name, measure in measures.items():
-        aggregate, carry = _AGGREGATE[measure.how], f"_carried_{name}"
-        local[name] = aggregate(measure.value).over(_frame(block_key, order, measure.ahead, measure.inclusive))
-        totals.append(aggregate(measure.value).alias(carry))
-        carried[carry] = aggregate(carry).over(_frame(key, [BLOCK], measure.ahead, inclusive=False))
-        combined[name] = _COMBINE[measure.how](name, carry)
-    starts = rows.groupBy(*block_key).agg(*totals).withColumns(carried)
-    return rows.withColumns(local).join(starts, block_key).withColumns(combined).drop(*carried)
+        value = measure.aggregate(name)
+        across = Window.partitionBy(*key).orderBy(*measure.sort_order([BLOCK]))
+        within = Window.partitionBy(*key, BLOCK).orderBy("_is_row", *measure.sort_order(order))
+        totals.append(value.alias(name))
+        earlier_blocks[name] = value.over(across.rowsBetween(Window.unboundedPreceding, -1))
+        so_far[name] = value.over(within if measure.inclusive else within.rowsBetween(Window.unboundedPreceding, -1))
+    values = rows.selectExpr("*", "true AS _is_row", *(f"{each.value} AS {name}" for name, each in measures.items()))
+    carries = values.groupBy(*key, BLOCK).agg(*totals).withColumns(earlier_blocks)
+    return union_all([values, carries]).withColumns(so_far).where("_is_row").drop("_is_row")
 
 
-def in_sorted_blocks(
-    rows: DataFrame, order: Sequence[str], store: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
-    """Add a ``BLOCK`` column that cuts ``rows`` into ranges of ``order`` of about equal size.
+def in_sorted_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``BLOCK`` column that cuts ``rows`` into ranges of ``order``, one per shuffle partition.
 
-    The cuts come from a sample, so the result goes through ``store``: all readers must see the same.
+    The cuts come from a sample, so the result is stored: all readers must see the same.
     """
-    return store(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))

@@ -1,29 +1,23 @@
 """Joins on a key and nearness in time that never form the pairs.
 
 Each operator adds to ``rows`` one fact about the ``marks`` of the same key around the row's time.
-Times are integers. A key's timeline is reduced to its distinct instants and cut into blocks of
-time, so the work is linear and a task's share is bounded even if one key holds most of the data.
+Times are integers and not null. A key's timeline is cut into blocks of time, so the work is linear
+and a key that holds most of the data is still spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import floor_to
-from tillstream.operators.joins import skew_join, union_all
+from tillstream.operators.frames import union_all
+from tillstream.operators.joins import skew_join
 from tillstream.operators.running import BLOCK, Running, running
 
 
-def _timeline(rows: DataFrame, marks: DataFrame, at: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The instants that ``rows`` ask about, and those of ``marks`` with their greatest values."""
-    both = union_all([marks.selectExpr(*at, *values, "false AS _asked"), rows.selectExpr(*at, "true AS _asked")])
-    known = both.where(" AND ".join(f"{name} IS NOT NULL" for name in at))
-    return known.groupBy(*at, "_asked").agg(*(F.expr(f"max({name}) AS {name}") for name in values))
-
-
 def asof_join(
     rows: DataFrame,
     marks: DataFrame,
@@ -37,16 +31,15 @@ def asof_join(
     """Add the nearest mark at or ``before`` each row's time, at or ``after`` it, or both.
 
     ``before`` and ``after`` name the new columns. Each is null or a struct of the mark's time and
-    its other columns, which also break ties: the greatest wins. ``block`` is the most ticks of one
-    key that a task sorts. ``rows`` is read twice.
+    its other columns, which also break ties: the greatest wins. A task sorts ``block`` ticks of a
+    key, so copies among ``rows`` should be merged first. ``rows`` is read twice.
     """
-    at = [*key, time]
-    mark = F.struct(time, *(name for name in marks.columns if name not in at))
-    timeline = _timeline(rows, marks.withColumn("_mark", mark), at, ["_mark"])
-    sides = ((before, Running("max", "_mark")), (after, Running("min", "_mark", ahead=True)))
+    mark = F.struct(time, *(name for name in marks.columns if name not in (*key, time)))
+    instants = marks.dropna(subset=list(key)).groupBy(*key, time).agg(F.max(mark).alias("_mark"))
+    timeline = union_all([rows, instants]).withColumn(BLOCK, floor_to(time, block))
+    sides = ((before, Running(F.max, "_mark")), (after, Running(F.min, "_mark", ahead=True)))
     measures = {name: measure for name, measure in sides if name}
-    found = running(timeline.withColumn(BLOCK, floor_to(time, block)), key, [time], **measures)
-    return skew_join(rows, found.where("_asked").select(*at, *measures), at, "left")
+    return running(timeline, key, [time], **measures).where("_mark IS NULL").drop("_mark", BLOCK)
 
 
 def range_max_join(
@@ -56,61 +49,64 @@ def range_max_join(
 
     The marks' column ``before`` is maximised up to the row's time and ``after`` from it on. With
     blocks as long as the reach, each range is the end of one block plus the start of the next,
-    both cut at the row's own offset: running maxima answer it. ``rows`` is read twice.
+    both cut at the row's own offset. So one shuffle and running maxima answer it.
     """
-    at = [*key, time]
-    timeline = _timeline(rows, marks, at, [before, after])
-    copies = timeline.selectExpr("*", "explode(IF(_asked, array(0), array(-1, 0, 1))) AS _side").withColumns(
-        {BLOCK: floor_to(f"({time} - _side * {reach}L)", reach), "_offset": F.expr(f"pmod({time}, {reach})")}
+    asking = rows.selectExpr("*", "0 AS _side", "true AS _is_row")
+    copies = marks.selectExpr(*key, time, before, after, "explode(array(-1, 0, 1)) AS _side")
+    timeline = union_all([asking, copies]).withColumns(
+        {BLOCK: floor_to(f"{time} - _side * {reach}L", reach), "_offset": F.expr(f"pmod({time}, {reach})")}
     )
     blocks = Window.partitionBy(*key, BLOCK)
     up_to, from_on = blocks.orderBy("_offset"), blocks.orderBy(F.desc("_offset"))
 
-    def best(name: str, first_side: int):
-        head, tail = (F.expr(f"max(IF(_side = {side}, {name}, NULL))") for side in (first_side, first_side + 1))
-        return F.greatest(head.over(from_on), tail.over(up_to)).alias(name)
+    def best(name: str, first_side: int) -> Column:
+        first, second = (F.expr(f"max(IF(_side = {side}, {name}, NULL))") for side in (first_side, first_side + 1))
+        return F.greatest(first.over(from_on), second.over(up_to))
 
-    found = copies.select(*at, "_asked", best(before, -1), best(after, 0)).where("_asked").drop("_asked")
-    return skew_join(rows, found, at, "left")
+    found = timeline.withColumns({before: best(before, -1), after: best(after, 0)})
+    return found.where("_is_row").drop("_side", "_is_row", BLOCK, "_offset")
 
 
-def flag_near(
-    rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, before: int, after: int, flag: str
+def flag_marked(
+    rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, start: str, length: int | str, flag: str
 ) -> DataFrame:
-    """Add ``flag``: whether a mark lies from ``before`` ticks before the row to ``after`` ticks after.
+    """Add ``flag``: whether a mark's ``time`` lies in the ``length`` ticks from the row's ``start`` on.
 
-    With blocks as long as that range, the last mark of one block and the first of the next decide.
+    ``length`` is a number or one of the key columns. With blocks of that length, the last mark of
+    one block and the first of the next decide.
     """
-    width, start = before + after + 1, f"({time} - {before})"
     edges = (
-        marks.selectExpr(*key, time, "explode(array(0, 1)) AS _ahead")
-        .groupBy(*key, floor_to(f"({time} - _ahead * {width}L)", width).alias(BLOCK))
+        marks.selectExpr(*key, time, "explode(array(0L, 1L)) AS _ahead")
+        .groupBy(*key, floor_to(f"{time} - _ahead * {length}", length).alias(BLOCK))
         .agg(
             F.expr(f"max(IF(_ahead = 0, {time}, NULL)) AS _last"),
             F.expr(f"min(IF(_ahead = 1, {time}, NULL)) AS _next"),
         )
     )
-    joined = skew_join(rows.withColumn(BLOCK, floor_to(start, width)), edges, [*key, BLOCK], "left")
-    near = F.expr(f"coalesce(_last >= {start} OR _next <= {time} + {after}, false)")
-    return joined.withColumn(flag, near).drop(BLOCK, "_last", "_next")
+    joined = skew_join(rows.withColumn(BLOCK, floor_to(start, length)), edges, [*key, BLOCK], "left")
+    is_marked = F.expr(f"coalesce(_last >= {start} OR _next < {start} + {length}, false)")
+    return joined.withColumn(flag, is_marked).drop(BLOCK, "_last", "_next")
 
 
-def trailing_distinct(rows: DataFrame, key: Sequence[str], time: str, value: str, *, length: int, count: str) -> DataFrame:
+def trailing_distinct(
+    rows: DataFrame, key: Sequence[str], time: str, value: str, *, length: int, count: str
+) -> DataFrame:
     """For every key and instant of ``rows``, ``count`` the distinct values of the last ``length`` ticks.
 
     Within a block of that length, a value counts until its last sighting of the block before runs
     out, and again from its first sighting in this block. The count is the running sum of these steps.
     """
-    sightings = rows.selectExpr(*key, time, value, "explode(array(0, 1)) AS _behind")
-    presence = sightings.groupBy(*key, value, floor_to(f"({time} + _behind * {length}L)", length).alias(BLOCK)).agg(
+    sightings = rows.selectExpr(*key, time, value, "explode(array(0L, 1L)) AS _behind")
+    presence = sightings.groupBy(*key, value, floor_to(f"{time} + _behind * {length}", length).alias(BLOCK)).agg(
         F.expr(f"min(IF(_behind = 0, {time}, NULL)) AS _seen"),
         F.expr(f"max(IF(_behind = 1, {time}, NULL)) + {length} AS _lapses"),
     )
     steps = presence.selectExpr(
         *key,
         BLOCK,
-        f"stack(3, nvl2(_lapses, {BLOCK}, NULL), 1, nvl2(_lapses, least(_lapses, _seen), NULL), -1, _seen, 1)"
-        f" AS ({time}, _step)",
+        f"""stack(3, nvl2(_lapses, {BLOCK}, NULL), 1,
+                     nvl2(_lapses, least(_lapses, _seen), NULL), -1,
+                     _seen, 1) AS ({time}, _step)""",
     ).where(f"{time} IS NOT NULL")
     instants = rows.select(*key, time, floor_to(time, length).alias(BLOCK), F.expr("true AS _asked"))
     timeline = union_all([steps, instants]).groupBy(*key, BLOCK, time)

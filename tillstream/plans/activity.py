@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY_US, HOUR_US, utc_micros
+from tillstream.operators.frames import conform, text_columns
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
-from tillstream.session import conform, materialize, scratch_folder
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import STARTUP
@@ -20,8 +21,7 @@ LAUNCH_FIELDS = ("uid", "appid", "area", "os", "ch", "log_type", "vs")
 
 def launch_schema(day_type: str) -> str:
     """Columns of a daily-active row."""
-    fields = ", ".join(f"{name} string" for name in LAUNCH_FIELDS)
-    return f"mid string, {fields}, log_date {day_type}, log_hour string, ts bigint"
+    return f"mid string, {text_columns(*LAUNCH_FIELDS)}, log_date {day_type}, log_hour string, ts bigint"
 
 
 def earliest_launches(startups: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def retention_cohorts(startups: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_active"))
     )
     sized = cells.withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort_date")))
-    return sized.selectExpr("cohort_date", "day_offset", "cohort_size", "n_active", "n_active / cohort_size AS retention")
+    return sized.selectExpr(
+        "cohort_date", "day_offset", "cohort_size", "n_active", "n_active / cohort_size AS retention"
+    )
 
 
 def lifecycle(startups: DataFrame) -> DataFrame:

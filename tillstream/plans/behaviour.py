@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY_MS, HOUR_MS, SECOND_MS
+from tillstream.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
 from tillstream.operators.graphs import page_rank
 from tillstream.operators.temporal import asof_join
 from tillstream.plans.sales import archived_lines
-from tillstream.session import materialize
+from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT
 
@@ -35,7 +35,7 @@ def page_scores(events: DataFrame) -> DataFrame:
 def _with_next_purchase(actions: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``bought_ms``: when the action's account first ordered its item from then on."""
     purchases = lines.selectExpr("user_id AS uid", "sku_id AS itemid", "created_ms AS ts")
-    found = asof_join(actions, purchases, _USER_ITEM, "ts", block=HOUR_MS, after="purchase")
+    found = asof_join(actions, purchases, _USER_ITEM, "ts", block=10 * MINUTE_MS, after="purchase")
     return found.selectExpr("* EXCEPT (purchase)", "purchase.ts AS bought_ms")
 
 
@@ -45,8 +45,8 @@ def funnel(events: DataFrame, lines: DataFrame, within_ms: int = DAY_MS) -> Data
     ``events`` must have an account and an item, and is read several times.
     """
     clicks = events.where("evid = 'clickItem'").groupBy("log_date", *_USER_ITEM).agg(F.expr("min(ts) AS ts"))
-    carts = _with_next_purchase(events.where("evid = 'addCart'").select(*_USER_ITEM, "ts"), lines)
-    journeys = asof_join(clicks, carts, _USER_ITEM, "ts", block=HOUR_MS, after="cart")
+    carts = _with_next_purchase(events.where("evid = 'addCart'").select(*_USER_ITEM, "ts").distinct(), lines)
+    journeys = asof_join(clicks, materialize(carts), _USER_ITEM, "ts", block=10 * MINUTE_MS, after="cart")
     return journeys.groupBy("log_date").agg(
         F.expr("count(*) AS n_clicked"),
         F.expr(f"count_if(cart.ts - ts <= {within_ms}) AS n_carted"),
@@ -55,16 +55,18 @@ def funnel(events: DataFrame, lines: DataFrame, within_ms: int = DAY_MS) -> Data
 
 
 def claim_conversion(claims: DataFrame, lines: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
-    """Per item, the coupon claims that an order of it followed in time. ``claims`` is read twice."""
-    waits = _with_next_purchase(claims, lines).selectExpr(
-        "itemid", f"IF(bought_ms - ts <= {within_ms}, bought_ms - ts, NULL) AS wait_ms"
+    """Per item, the coupon claims that an order of it followed in time."""
+    instants = materialize(claims.groupBy(*_USER_ITEM, "ts").count())
+    waits = _with_next_purchase(instants, lines).selectExpr(
+        "itemid", "count", f"IF(bought_ms - ts <= {within_ms}, (bought_ms - ts) / {SECOND_MS}, NULL) AS wait_s"
     )
-    return waits.groupBy("itemid").agg(
-        F.expr("count(*) AS n_claims"),
-        F.expr("count(wait_ms) AS n_converted"),
-        F.expr("count(wait_ms) / count(*) AS conversion_rate"),
-        F.expr(f"avg(wait_ms) / {SECOND_MS} AS mean_wait_s"),
+    items = waits.groupBy("itemid").agg(
+        F.expr("sum(count) AS n_claims"),
+        F.expr("sum(nvl2(wait_s, count, 0)) AS n_converted"),
+        F.expr("sum(count * wait_s) AS waited_s"),
     )
+    ratios = "n_converted / n_claims AS conversion_rate", "try_divide(waited_s, n_converted) AS mean_wait_s"
+    return items.selectExpr("itemid", "n_claims", "n_converted", *ratios)
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +91,4 @@ def coupon_order_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, how many claimed coupons lead to an order of that item within a day."""
     archive = Archive(spark, data_dir)
     claims = archive.messages(EVENT, "evid", *_USER_ITEM, "ts").where("evid = 'coupon'").dropna()
-    return claim_conversion(materialize(claims.select(*_USER_ITEM, "ts")), archived_lines(archive, "sku_id"))
+    return claim_conversion(claims, archived_lines(archive, "sku_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import real_time_millis
-from tillstream.operators.joins import union_all
+from tillstream.operators.frames import union_all
 from tillstream.sources.archive import Archive
 from tillstream.sources.changelog import ROUTES, image_field, images, routed_topic
 
@@ -25,7 +25,7 @@ def route_counts(entries: DataFrame) -> DataFrame:
 def column_changes(entries: DataFrame) -> DataFrame:
     """For each table and column, how many updates name it, change it, set it and clear it."""
     updates = images(entries.where(f"{_IS_UPDATE} AND source_table IS NOT NULL").distinct())
-    sides = "map_zip_with(before, after, (name, old, new) -> struct(coalesce(old, '') AS old, coalesce(new, '') AS new))"
+    sides = "map_zip_with(before, after, (name, old, new) -> struct(nvl(old, '') AS old, nvl(new, '') AS new))"
     return (
         updates.selectExpr("source_table", f"explode({sides}) AS (col_name, value)")
         .groupBy("source_table", "col_name")
@@ -63,7 +63,9 @@ def schema_drift(entries: DataFrame) -> DataFrame:
     """The columns of forwarded rows beside those that their topics declare."""
     forwarded = images(entries.where(F.isnotnull(routed_topic())).distinct())
     # Each image also counts under the null name, which gives its table's total in the same pass.
-    named = forwarded.selectExpr("source_table", "executed_at", "explode(array_append(map_keys(after), NULL)) AS col_name")
+    named = forwarded.selectExpr(
+        "source_table", "executed_at", "explode(array_append(map_keys(after), NULL)) AS col_name"
+    )
     pairs = ", ".join(str((table, name, True)) for table, (topic, _) in ROUTES.items() for name in topic.members)
     declared = entries.sparkSession.sql(f"VALUES {pairs}").toDF("source_table", "col_name", "declared")
     columns = (

@@ -9,11 +9,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, SLOT_S, floor_div, floor_to
-from tillstream.operators.joins import skew_join, union_all
+from tillstream.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, SLOT_S, floor_div, floor_to
+from tillstream.operators.frames import union_all
+from tillstream.operators.joins import skew_join
 from tillstream.operators.spans import covered_cells, sessions
-from tillstream.operators.temporal import asof_join, flag_near, trailing_distinct
-from tillstream.session import materialize
+from tillstream.operators.temporal import asof_join, flag_marked, trailing_distinct
+from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT, ORDER
 
@@ -51,21 +52,31 @@ def with_arrival_millis(events: DataFrame) -> DataFrame:
     return events.withColumn("arrived_ms", floor_div("arrived_us", 1000))
 
 
-def crowded_windows(events: DataFrame, rule: CouponRule) -> DataFrame:
-    """Device windows with enough claiming accounts: ``window_end``, ``n_accounts`` and ``clicked``.
+def _windowed_claims(events: DataFrame, rule: CouponRule) -> DataFrame:
+    window = F.window(F.timestamp_millis(rule.time), f"{rule.window_s} seconds", f"{rule.slide_s} seconds")
+    copies = events.where(IS_CLAIM).select("mid", "uid", window.alias("window"))
+    return copies.selectExpr("mid", "uid", f"{rule.window_ms}L AS window_ms", "unix_millis(window.end) AS window_end")
+
+
+def crowded_windows(events: DataFrame, *rules: CouponRule) -> DataFrame:
+    """Device windows with enough claiming accounts for any of ``rules``, which differ in length.
 
-    Only claims are copied into their sliding windows. The far more frequent clicks are not.
+    A window has ``window_ms``, ``window_end``, ``n_accounts`` and ``clicked``. Only claims are
+    copied into their sliding windows. The far more frequent clicks are not.
     """
-    window = F.window(F.timestamp_millis(rule.time), f"{rule.window_s} seconds", f"{rule.slide_s} seconds")
     crowded = (
-        events.where(IS_CLAIM)
-        .select("mid", "uid", window.alias("window"))
-        .groupBy("mid", F.expr("unix_millis(window.end) AS window_end"))
+        union_all(_windowed_claims(events, rule) for rule in rules)
+        .groupBy("mid", "window_ms", "window_end")
         .agg(F.expr("count(DISTINCT uid) AS n_accounts"))
-        .where(f"n_accounts >= {rule.min_accounts}")
+        .where(f"n_accounts >= {min(rule.min_accounts for rule in rules)}")
+    )
+    clicks = union_all(
+        events.where(IS_CLICK).selectExpr("mid", f"{rule.window_ms}L AS window_ms", f"{rule.time} AS at")
+        for rule in rules
+    )
+    return flag_marked(
+        crowded, clicks, ["mid", "window_ms"], "at", start="window_end - window_ms", length="window_ms", flag="clicked"
     )
-    clicks = events.where(IS_CLICK).selectExpr("mid", f"{rule.time} AS window_end")
-    return flag_near(crowded, clicks, ["mid"], "window_end", before=rule.window_ms, after=-1, flag="clicked")
 
 
 def flagged_windows(events: DataFrame, rule: CouponRule) -> DataFrame:
@@ -76,13 +87,13 @@ def flagged_windows(events: DataFrame, rule: CouponRule) -> DataFrame:
 def _events_within(spans: DataFrame, events: DataFrame, start: str, end: str, rule: CouponRule) -> DataFrame:
     """Join each span of a device to its events from ``start`` up to, but without, ``end``."""
     cells = spans.withColumn("_cell", covered_cells(start, f"{end} - 1", rule.slide_ms))
-    joined = skew_join(events.withColumn("_cell", floor_to(rule.time, rule.slide_ms)), cells, ["mid", "_cell"])
-    return joined.where(f"{rule.time} < {end}")
+    placed = events.drop(*set(spans.columns) - {"mid"}).withColumn("_cell", floor_to(rule.time, rule.slide_ms))
+    return skew_join(placed, cells, ["mid", "_cell"]).where(f"{rule.time} < {end}")
 
 
 def window_evidence(windows: DataFrame, events: DataFrame, rule: CouponRule, *extra: Column) -> DataFrame:
     """Add the claiming ``uids``, the claimed ``item_ids`` and ``extra`` aggregates of each window's events."""
-    inside = _events_within(windows, events, f"(window_end - {rule.window_ms})", "window_end", rule)
+    inside = _events_within(windows, events, f"window_end - {rule.window_ms}", "window_end", rule)
     return inside.groupBy(*windows.columns).agg(
         F.expr(f"sort_array(collect_set(IF({IS_COUPON}, uid, NULL))) AS uids"),
         F.expr(f"sort_array(collect_set(IF({IS_COUPON}, itemid, NULL))) AS item_ids"),
@@ -109,7 +120,9 @@ def trailing_alerts(events: DataFrame, span_s: int = 300, min_accounts: int = 3)
     span_ms, claims = span_s * SECOND_MS, events.where(IS_CLAIM)
     counts = trailing_distinct(claims, ["mid"], "ts", "uid", length=span_ms, count="n_accounts")
     crowded = counts.where(f"n_accounts >= {min_accounts}")
-    checked = flag_near(crowded, events.where(IS_CLICK), ["mid"], "ts", before=span_ms - 1, after=0, flag="clicked")
+    checked = flag_marked(
+        crowded, events.where(IS_CLICK), ["mid"], "ts", start=f"ts - {span_ms - 1}", length=span_ms, flag="clicked"
+    )
     flagged = skew_join(claims, checked.where("NOT clicked"), ["mid", "ts"])
     return flagged.select("msg_id", "mid", "uid", "ts", "n_accounts").distinct()
 
@@ -134,12 +147,10 @@ def rule_sweep(
 ) -> DataFrame:
     """How many windows and devices each variant of the rule flags. A window slides by a tenth."""
     variant = ["window_s", "min_accounts", "click_voids"]
-    crowded = union_all(
-        crowded_windows(events, CouponRule(length, length // 10, min(thresholds))).withColumn("window_s", F.lit(length))
-        for length in windows_s
-    )
     flagged = (
-        crowded.withColumn("min_accounts", F.explode(F.lit(list(thresholds))))
+        crowded_windows(events, *(CouponRule(length, length // 10, min(thresholds)) for length in windows_s))
+        .withColumn("window_s", F.expr(f"CAST(window_ms div {SECOND_MS} AS INT)"))
+        .withColumn("min_accounts", F.explode(F.lit(list(thresholds))))
         .withColumn("click_voids", F.explode(F.lit([False, True])))
         .where("n_accounts >= min_accounts AND NOT (click_voids AND clicked)")
     )
@@ -159,7 +170,7 @@ def orders_after_alerts(events: DataFrame, orders: DataFrame, rule: CouponRule,
     order reads the last step before it. Alerts lie on the window grid, which bounds an account's steps.
     """
     alerts = minute_alerts(events, rule)
-    named = _events_within(alerts, events.where(IS_CLAIM), f"(window_end - {rule.window_ms})", "window_end", rule)
+    named = _events_within(alerts, events.where(IS_CLAIM), f"window_end - {rule.window_ms}", "window_end", rule)
     instants = named.groupBy(F.expr("uid AS user_id"), F.expr("window_end AS alert_ts")).agg(
         F.expr("count(DISTINCT mid) AS n"), F.expr("min(mid) AS mid")
     )
@@ -169,10 +180,8 @@ def orders_after_alerts(events: DataFrame, orders: DataFrame, rule: CouponRule,
         f"stack(2, alert_ts, n, alert_ts + {within_ms + 1}, -n) AS (created_ms, step)",
     )
     so_far = Window.partitionBy("user_id").orderBy("created_ms")
-    cover = steps.select(
-        "user_id", "created_ms", F.sum("step").over(so_far).alias("n_alerts"), F.max("alert").over(so_far).alias("alert")
-    )
-    found = asof_join(orders, cover, ["user_id"], "created_ms", block=HOUR_MS, before="cover")
+    cover = steps.withColumns({"n_alerts": F.sum("step").over(so_far), "alert": F.max("alert").over(so_far)})
+    found = asof_join(orders, cover, ["user_id"], "created_ms", block=10 * MINUTE_MS, before="cover")
     return found.where("cover.n_alerts > 0").selectExpr(
         "id AS order_id", "user_id", "CAST(total_amount AS DOUBLE)", "cover.n_alerts", "cover.alert.*"
     )

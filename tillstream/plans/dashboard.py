@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import hour_label
-from tillstream.operators.joins import union_all
+from tillstream.operators.frames import union_all
 from tillstream.operators.spines import beside_previous_day
 
 METRICS = ("dau", "order_amount")

@@ -11,7 +11,7 @@ from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.times import utc_micros
 from tillstream.operators.bloom import build_filter, certainly_absent
 from tillstream.plans.activity import DEFAULT_CUTOFF
-from tillstream.session import materialize, scratch_folder
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT, ORDER, STARTUP
@@ -60,7 +60,8 @@ def heavy_hitters(rows: DataFrame, fields: Sequence[str], min_share: float = 0.0
     """
     values = rows.unpivot([], list(fields), "field_name", "field_value").where("field_value IS NOT NULL")
     sketches = values.groupBy("field_name").agg(
-        F.expr(f"approx_top_k(field_value, {int(2 / min_share)}, {_TRACKED_VALUES}) AS top"), F.expr("count(*) AS n_total")
+        F.expr(f"approx_top_k(field_value, {int(2 / min_share)}, {_TRACKED_VALUES}) AS top"),
+        F.expr("count(*) AS n_total"),
     )
     frequent = sketches.selectExpr("field_name", "n_total", "inline(top)").where(f"count >= {min_share} * n_total")
     return frequent.selectExpr("field_name", "item AS field_value", "count AS n_estimate", "n_total")

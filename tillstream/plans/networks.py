@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.frames import conform
 from tillstream.operators.graphs import connected_components, nearest_sources, tree_roots
 from tillstream.operators.joins import skew_join
 from tillstream.plans.coupons import IS_CLAIM, LIVE_RULE, CouponRule, flagged_windows, with_arrival_millis
-from tillstream.session import conform, materialize
+from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT, ORDER
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import HOUR_MS
+from tillstream.operators.frames import conform
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import top_per_key
 from tillstream.plans.sales import archived_lines, with_current_buyers
-from tillstream.session import conform, materialize, scratch_folder
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import DETAIL, USER
@@ -96,11 +97,11 @@ def frequent_sets(details: DataFrame, min_baskets: int = 3, min_support: Fractio
     )
 
 
-def user_sku_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sku_daily_summary(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The wide table of what each user bought per SKU and day, written divided by day."""
     archive = Archive(spark, data_dir)
     users = archive.latest(USER, "gender", "user_level", "birthday")
-    table = AppendTable(spark, scratch_folder(spark, "user_sku_days"), USER_SKU_SCHEMA, partition_by="dt")
+    table = AppendTable(spark, table_path or scratch_folder(spark, "user_sku_days"), USER_SKU_SCHEMA, partition_by="dt")
     table.rebuild(user_sku_days(archived_lines(archive, "sku_id", "order_price", "sku_num"), users))
     return table.read()
 

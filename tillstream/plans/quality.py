@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.json_text import object_members, with_object_fields
-from tillstream.functions.times import HOUR_MS, SECOND_MS, day_of_micros, floor_div
-from tillstream.operators.joins import skew_join, union_all
-from tillstream.operators.running import Running, in_sorted_blocks, running
-from tillstream.session import materialize
+from tillstream.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, day_of_micros, floor_div, floor_to
+from tillstream.operators.frames import union_all
+from tillstream.operators.running import BLOCK, Running, running
+from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT, ORDER, STARTUP, TOPICS
 
 _TOPIC_DAY = ["topic", "arrival_date"]
+_LAG_CLASSES = {
+    "n_early": "lag_ms < 0",
+    "n_prompt": f"lag_ms BETWEEN 0 AND {3 * SECOND_MS}",
+    "n_to_30s": f"lag_ms > {3 * SECOND_MS} AND lag_ms <= {30 * SECOND_MS}",
+    "n_to_1h": f"lag_ms > {30 * SECOND_MS} AND lag_ms <= {HOUR_MS}",
+    "n_later": f"lag_ms > {HOUR_MS}",
+}
 
 
 def duplicate_counts(rows: DataFrame) -> DataFrame:
@@ -22,7 +29,7 @@ def duplicate_counts(rows: DataFrame) -> DataFrame:
     Of a day's messages with a payload, all are resent but those that bring a payload for the first
     time. Payloads are compared by their SHA-256 digest, so that they need not be shuffled.
     """
-    dated = rows.withColumn("arrived_us", F.unix_micros("arrived_at")).withColumn("arrival_date", day_of_micros("arrived_us"))
+    dated = rows.withColumn("arrival_date", day_of_micros("unix_micros(arrived_at)"))
     messages = dated.groupBy(*_TOPIC_DAY, "msg_id", F.expr("payload IS NOT NULL AS has_payload")).count()
     first_sightings = (
         dated.where("payload IS NOT NULL")
@@ -43,32 +50,30 @@ def duplicate_counts(rows: DataFrame) -> DataFrame:
 
 
 def lag_summary(lags: DataFrame) -> DataFrame:
-    """Classes, exact lower median and maximum of ``lag_ms`` per ``topic`` and ``arrival_date``."""
-    histogram = in_sorted_blocks(lags.groupBy(*_TOPIC_DAY, "lag_ms").count(), [*_TOPIC_DAY, "lag_ms"])
-    classes = {
-        "n_messages": "true",
-        "n_early": "lag_ms < 0",
-        "n_prompt": f"lag_ms BETWEEN 0 AND {3 * SECOND_MS}",
-        "n_to_30s": f"lag_ms > {3 * SECOND_MS} AND lag_ms <= {30 * SECOND_MS}",
-        "n_to_1h": f"lag_ms > {30 * SECOND_MS} AND lag_ms <= {HOUR_MS}",
-        "n_later": f"lag_ms > {HOUR_MS}",
-    }
-    counts = (F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in classes.items())
-    days = histogram.groupBy(*_TOPIC_DAY).agg(*counts, F.expr("max(lag_ms) AS max_lag_ms"))
-    cumulative = running(histogram, _TOPIC_DAY, ["lag_ms"], so_far=Running("sum", "count"))
-    middle = skew_join(cumulative, days, _TOPIC_DAY).where("2 * (so_far - count) < n_messages AND n_messages <= 2 * so_far")
-    return middle.selectExpr(*_TOPIC_DAY, *classes, "lag_ms AS median_lag_ms", "max_lag_ms")
+    """Classes, exact lower median and maximum of ``lag_ms`` per ``topic`` and ``arrival_date``.
+
+    The median is the least lag with as many messages up to it as above it. Running sums over the
+    histogram find it without bringing a day's lags together.
+    """
+    histogram = lags.groupBy(*_TOPIC_DAY, "lag_ms").count().withColumn(BLOCK, floor_to("lag_ms", 10 * MINUTE_MS))
+    sums = {"up_to": Running(F.sum, "count"), "from_on": Running(F.sum, "count", ahead=True)}
+    days = running(histogram, _TOPIC_DAY, ["lag_ms"], **sums).groupBy(*_TOPIC_DAY)
+    return days.agg(
+        F.expr("sum(count) AS n_messages"),
+        *(F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in _LAG_CLASSES.items()),
+        F.expr("min(lag_ms) FILTER (WHERE up_to >= from_on - count) AS median_lag_ms"),
+        F.expr("max(lag_ms) AS max_lag_ms"),
+    )
 
 
 def member_profile(rows: DataFrame) -> DataFrame:
     """For each ``topic`` and top-level member: how often it is present, empty or not a string."""
-    objects = with_object_fields(rows, "payload", [], "fields").where("fields IS NOT NULL")
-    shapes = objects.select("topic", "msg_id", object_members("payload").alias("members")).distinct()
+    messages = rows.select("topic", "msg_id", "payload").distinct()
+    objects = with_object_fields(messages, "payload", [], "fields").where("fields IS NOT NULL")
+    shapes = objects.groupBy("topic", object_members("payload").alias("members")).count()
     # Each message also counts under the null name, which gives its topic's total in the same pass.
     members = materialize(
-        shapes.groupBy("topic", "members")
-        .count()
-        .selectExpr("topic", "count", "inline(array_append(members, NULL))")
+        shapes.selectExpr("topic", "count", "inline(array_append(members, NULL))")
         .groupBy("topic", "name")
         .agg(
             F.expr("sum(count) AS n_present"),
@@ -94,7 +99,7 @@ def member_profile(rows: DataFrame) -> DataFrame:
 
 
 def _all_rows(archive: Archive) -> DataFrame:
-    return union_all(archive.raw(topic).withColumn("topic", F.lit(topic.name)) for topic in TOPICS)
+    return union_all(archive.table(topic).withColumn("topic", F.lit(topic.name)) for topic in TOPICS)
 
 
 def topic_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

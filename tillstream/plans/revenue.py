@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
-from tillstream.operators.joins import skew_join, union_all
+from tillstream.functions.times import DAY_MS, MINUTE_MS
+from tillstream.operators.frames import conform, union_all
+from tillstream.operators.joins import skew_join
 from tillstream.operators.running import Running, in_sorted_blocks, running
 from tillstream.operators.spines import beside_previous_day
 from tillstream.operators.temporal import asof_join
-from tillstream.session import conform, materialize
+from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import ORDER, STARTUP
 
 _REVENUE = "CAST(coalesce(sum(total_amount), 0) AS DOUBLE) AS order_amount"
 
 
+def _subtotals() -> list[Column]:
+    return [F.expr("count(*) AS n"), F.expr("sum(total_amount) AS total_amount")]
+
+
 def province_totals(orders: DataFrame, provinces: DataFrame) -> DataFrame:
     """Each order day's orders and revenue in every province, and outside all of them if there are any."""
-    daily = materialize(
-        orders.groupBy("create_date", "province_id").agg(F.expr("count(*) AS n"), F.expr("sum(total_amount) AS total_amount"))
-    )
+    daily = materialize(orders.groupBy("create_date", "province_id").agg(*_subtotals()))
     placed = skew_join(daily, provinces, ["province_id"], "left").withColumn(
         "province_id", F.expr("nvl2(province_name, province_id, NULL)")
     )
     calendar = daily.select(F.collect_set("create_date")).scalar()
-    idle = provinces.withColumn("days", calendar).selectExpr("* EXCEPT (days)", "explode(days) AS create_date", "0L AS n")
+    idle = provinces.withColumn("days", calendar).selectExpr(
+        *provinces.columns, "explode(days) AS create_date", "0L AS n"
+    )
     cells = union_all([placed, idle]).groupBy("create_date", "province_id", "province_name")
     return cells.agg(F.expr("sum(n) AS n_orders"), F.expr(_REVENUE))
 
@@ -49,9 +54,10 @@ def pace(orders: DataFrame) -> DataFrame:
 def channel_totals(orders: DataFrame, startups: DataFrame) -> DataFrame:
     """Daily orders and revenue by the channel of the buyer's last launch before the order."""
     launches = startups.selectExpr("uid AS user_id", "ts AS created_ms", "msg_id", "ch")
-    found = asof_join(orders, launches, ["user_id"], "created_ms", block=HOUR_MS, before="launch")
+    instants = materialize(orders.groupBy("user_id", "created_ms", "create_date").agg(*_subtotals()))
+    found = asof_join(instants, launches, ["user_id"], "created_ms", block=10 * MINUTE_MS, before="launch")
     channels = found.groupBy("create_date", F.expr("launch IS NOT NULL AS has_launch"), F.expr("launch.ch AS ch"))
-    return channels.agg(F.expr("count(*) AS n_orders"), F.expr(_REVENUE))
+    return channels.agg(F.expr("sum(n) AS n_orders"), F.expr(_REVENUE))
 
 
 def buyer_totals(orders: DataFrame) -> DataFrame:
@@ -72,8 +78,8 @@ def buyer_totals(orders: DataFrame) -> DataFrame:
 def rank_by_spend(buyers: DataFrame) -> DataFrame:
     """Add ``spend_rank``: one more than the number of buyers who spent more."""
     levels = in_sorted_blocks(buyers.groupBy("spend").count(), ["spend"])
-    ranks = running(levels, [], ["spend"], above=Running("sum", "count", ahead=True, inclusive=False))
-    return skew_join(buyers, ranks.selectExpr("spend", "above + 1 AS spend_rank"), ["spend"])
+    ranks = running(levels, [], ["spend"], from_on=Running(F.sum, "count", ahead=True))
+    return skew_join(buyers, ranks.selectExpr("spend", "from_on - count + 1 AS spend_rank"), ["spend"])
 
 
 def gmv_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +96,7 @@ def gmv_pace_vs_yesterday(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmv_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue attributed to the install channel of the buyer's most recent app launch."""
     archive = Archive(spark, data_dir)
-    orders = archive.latest(ORDER, "user_id", "total_amount").select("user_id", "total_amount", "created_ms", "create_date")
-    return channel_totals(materialize(orders), archive.good(STARTUP, "uid", "ch"))
+    return channel_totals(archive.latest(ORDER, "user_id", "total_amount"), archive.good(STARTUP, "uid", "ch"))
 
 
 def buyer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:

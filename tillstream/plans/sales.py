@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE_US, SECOND_US, SLOT_US, age_on, day_of_micros, floor_to
-from tillstream.operators.joins import skew_join, union_all
+from tillstream.operators.frames import conform, union_all
+from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
-from tillstream.operators.temporal import asof_join, flag_near, range_max_join
-from tillstream.session import conform, materialize, materialize_all, scratch_folder
+from tillstream.operators.temporal import asof_join, flag_marked, range_max_join
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import DETAIL, ORDER, USER, Topic, latest_per_id, position
@@ -19,10 +20,11 @@ from tillstream.sources.topics import DETAIL, ORDER, USER, Topic, latest_per_id,
 DEFAULT_WAIT_S = 30
 CANDIDATE_WAITS_S = (3, 10, 30, 60, 300, 3600)
 
+_BUYER_MEMBERS = ("gender", "user_level", "birthday")
 SALE_INPUTS = {
     ORDER: ("id", "order_status", "create_time", "user_id"),
     DETAIL: ("id", "order_id", "sku_id", "sku_name", "order_price"),
-    USER: ("id", "gender", "user_level", "birthday"),
+    USER: ("id", *_BUYER_MEMBERS),
 }
 
 
@@ -41,19 +43,19 @@ def latest_match_first() -> list[Column]:
 
 
 def match_lines(details: DataFrame, orders: DataFrame, wait_s: int = DEFAULT_WAIT_S) -> DataFrame:
-    """The standing match of every order line with an order message that arrived within ``wait_s``.
+    """The best match of every line message with an order message that arrived within ``wait_s``.
 
     A match happens when the later of the two arrives. So the last order after the line wins, and
     without one all earlier orders tie and the one with the greatest position wins.
     """
     order = F.struct("order_status", "create_time", "user_id").alias("order")
-    marks = orders.select(
+    marks = orders.distinct().select(
         F.expr("id AS order_id"),
         "arrived_us",
         F.struct(position().alias("position"), order).alias("earlier"),
         F.struct("arrived_us", position().alias("position"), order).alias("later"),
     )
-    lines = details.withColumn("detail_position", position())
+    lines = details.distinct().withColumn("detail_position", position())
     found = range_max_join(
         lines, marks, ["order_id"], "arrived_us", reach=wait_s * SECOND_US, before="earlier", after="later"
     )
@@ -68,15 +70,19 @@ def match_lines(details: DataFrame, orders: DataFrame, wait_s: int = DEFAULT_WAI
         "IF(later.arrived_us > arrived_us, later.position, earlier.position) AS order_position",
         "IF(later.arrived_us > arrived_us, later.order, earlier.order) AS order",
     )
-    standing = first_per_key(matches, ["order_detail_id"], latest_match_first())
-    dated = standing.selectExpr("* EXCEPT (order)", "order.*", "left(order.create_time, 10) AS dt")
+    dated = matches.selectExpr("* EXCEPT (order)", "order.*", "left(order.create_time, 10) AS dt")
     return dated.withColumn("index_date", day_of_micros("matched_us"))
 
 
+def standing_matches(matches: DataFrame) -> DataFrame:
+    """The one match of each order line that becomes its sale."""
+    return first_per_key(matches, ["order_detail_id"], latest_match_first())
+
+
 def with_buyers(matches: DataFrame, users: DataFrame) -> DataFrame:
     """Add the buyer's gender, level and age as known at each match. ``matches`` is read twice."""
     versions = users.select(
-        F.expr("id AS user_id"), F.expr("arrived_us AS matched_us"), position().alias("position"), *SALE_INPUTS[USER][1:]
+        F.expr("id AS user_id"), F.expr("arrived_us AS matched_us"), position().alias("position"), *_BUYER_MEMBERS
     )
     found = asof_join(matches, versions, ["user_id"], "matched_us", block=10 * MINUTE_US, before="buyer")
     attributes = {
@@ -93,7 +99,7 @@ def _inputs(archive: Archive, topic: Topic) -> DataFrame:
 
 def archived_matches(archive: Archive, *columns: str) -> DataFrame:
     """The given columns of the streaming sales table that need no buyer, computed in batch."""
-    return match_lines(materialize(_inputs(archive, DETAIL)), _inputs(archive, ORDER)).select(*columns)
+    return standing_matches(match_lines(_inputs(archive, DETAIL), _inputs(archive, ORDER))).select(*columns)
 
 
 def archived_sales(archive: Archive, *columns: str) -> DataFrame:
@@ -118,10 +124,17 @@ def with_current_buyers(rows: DataFrame, users: DataFrame, day: str) -> DataFram
     return skew_join(rows, buyers, ["user_id"], "left").withColumn("user_age", age_on("birthday", day)).drop("birthday")
 
 
+def flag_met(messages: DataFrame, partners: DataFrame, key: Sequence[str], wait_s: int) -> DataFrame:
+    """Add ``met``: whether a partner with the same key arrived within ``wait_s`` either way."""
+    wait_us = wait_s * SECOND_US
+    return flag_marked(
+        messages, partners, key, "arrived_us", start=f"arrived_us - {wait_us}", length=2 * wait_us + 1, flag="met"
+    )
+
+
 def rebuild_sales(details: DataFrame, orders: DataFrame, users: DataFrame, wait_s: int = DEFAULT_WAIT_S) -> DataFrame:
     """Sales from all good messages without a limit on the wait, marking those that the stream misses."""
-    wait_us, order_times = wait_s * SECOND_US, orders.selectExpr("id AS order_id", "arrived_us")
-    met = flag_near(details, order_times, ["order_id"], "arrived_us", before=wait_us, after=wait_us, flag="met")
+    met = flag_met(details, orders.selectExpr("id AS order_id", "arrived_us"), ["order_id"], wait_s)
     line = F.struct("order_id", "sku_id", "sku_name", F.expr("order_price AS sku_price"))
     lines = met.groupBy(F.expr("id AS order_detail_id")).agg(
         F.max_by(line, F.struct("arrived_us", position())).alias("line"), F.expr("NOT max(met) AS missed_by_stream")
@@ -146,10 +159,14 @@ def backfill_sales(archive: Archive, path: str) -> AppendTable:
 def wait_coverage(details: DataFrame, orders: DataFrame, waits_s: Sequence[int] = CANDIDATE_WAITS_S) -> DataFrame:
     """For each wait, how many order lines meet their order in time, too late or never."""
     marks = orders.selectExpr("id AS order_id", "arrived_us")
-    found = asof_join(details, marks, ["order_id"], "arrived_us", block=10 * MINUTE_US, before="last", after="next")
-    gaps = found.groupBy("id").agg(F.expr("min(least(arrived_us - last.arrived_us, next.arrived_us - arrived_us)) AS gap"))
+    lines = details.select("id", "order_id", "arrived_us").distinct()
+    found = asof_join(lines, marks, ["order_id"], "arrived_us", block=10 * MINUTE_US, before="last", after="next")
+    nearest = F.expr("least(arrived_us - last.arrived_us, next.arrived_us - arrived_us)")
+    gaps = found.groupBy("id").agg(F.min(nearest).alias("gap"))
     matched = ", ".join(f"{wait}, count_if(gap <= {wait * SECOND_US})" for wait in waits_s)
-    totals = gaps.selectExpr("count(*) AS n_details", "count_if(gap IS NULL) AS n_no_order", f"map({matched}) AS matched")
+    totals = gaps.selectExpr(
+        "count(*) AS n_details", "count_if(gap IS NULL) AS n_no_order", f"map({matched}) AS matched"
+    )
     return totals.selectExpr("*", "explode(matched) AS (wait_s, n_matched)").selectExpr(
         "wait_s",
         "n_details",
@@ -185,29 +202,28 @@ def reconcile_totals(details: DataFrame, orders: DataFrame) -> DataFrame:
 def slot_outer_join(details: DataFrame, orders: DataFrame) -> DataFrame:
     """Full outer join of distinct order and detail messages on order id and arrival slot.
 
-    Adaptive execution cannot split a hot key of a full join, but it can for a left and an anti join.
+    The slot in the key spreads a hot order over the tasks.
     """
     key = ["slot_start", "order_id"]
     slot_start = F.timestamp_micros(floor_to("arrived_us", SLOT_US)).alias("slot_start")
     heads = orders.select(slot_start, F.expr("id AS order_id"), F.expr("msg_id AS order_msg_id"))
     lines = details.select(slot_start, "order_id", F.expr("msg_id AS detail_msg_id"), F.expr("id AS order_detail_id"))
-    joined = union_all(
-        [skew_join(lines, heads, key, "left"), skew_join(heads, lines.select(*key).distinct(), key, "left_anti")]
-    )
-    side = "CASE WHEN order_msg_id IS NULL THEN 'detail_only' WHEN detail_msg_id IS NULL THEN 'order_only' ELSE 'both' END"
+    joined = heads.join(lines, key, "full")
+    side = """CASE WHEN order_msg_id IS NULL THEN 'detail_only'
+                   WHEN detail_msg_id IS NULL THEN 'order_only' ELSE 'both' END"""
     return joined.selectExpr(*key, "order_msg_id", "detail_msg_id", "order_detail_id", f"{side} AS side")
 
 
-def sale_detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_detail_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The sales table rebuilt from the full history, with the lines that the stream join lost."""
-    table = backfill_sales(Archive(spark, data_dir), scratch_folder(spark, "sales_history"))
+    table = backfill_sales(Archive(spark, data_dir), table_path or scratch_folder(spark, "sales_history"))
     return conform(table.read(), f"{sale_schema('double')}, missed_by_stream boolean")
 
 
 def join_wait_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of order lines that the stream join would catch with shorter or longer waits."""
     archive = Archive(spark, data_dir)
-    return wait_coverage(materialize(archive.good(DETAIL).select("id", "order_id", "arrived_us")), archive.good(ORDER))
+    return wait_coverage(archive.good(DETAIL), archive.good(ORDER))
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,5 +235,4 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_detail_slot_outer_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and lines joined within each 3-second slot, showing what would be lost without buffers."""
     archive = Archive(spark, data_dir)
-    messages = (archive.messages(topic, "arrived_us", *topic.required) for topic in (DETAIL, ORDER))
-    return slot_outer_join(*materialize_all(*messages))
+    return slot_outer_join(*(archive.messages(topic, "arrived_us", *topic.required) for topic in (DETAIL, ORDER)))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import per_mille, remaining_percent
 from tillstream.functions.words import tokens
 from tillstream.operators.joins import skew_join
-from tillstream.operators.running import Running, in_sorted_blocks, running
+from tillstream.operators.running import BLOCK, in_sorted_blocks
 from tillstream.plans.sales import archived_matches, archived_sales
-from tillstream.session import materialize, scratch_folder
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 
@@ -44,6 +44,16 @@ def with_shares(counts: DataFrame) -> DataFrame:
     return in_thousandths.withColumns(shares).select(*counts.columns, *SHARES)
 
 
+def charts() -> Column:
+    """The shares as a list of charts, each with a ``title`` and ``options`` of ``name`` and ``value``."""
+
+    def chart(title: str, *shares: str) -> Column:
+        options = (F.struct(F.lit(share).alias("name"), F.col(share).alias("value")) for share in shares)
+        return F.struct(F.lit(title).alias("title"), F.array(*options).alias("options"))
+
+    return F.array(chart("gender", "male", "female"), chart("age", "under_20", "over_30", "from_20_to_30"))
+
+
 def daily_shares(sales: DataFrame) -> DataFrame:
     """Gender and age shares of the sales of each day and user level."""
     return with_shares(sales.groupBy("dt", "user_level").agg(*_buyer_counts()))
@@ -57,12 +67,10 @@ def term_buckets(sales: DataFrame, n_marked: int = 10) -> DataFrame:
                     'user_gender', user_gender, 0,
                     'user_level', user_level, 0) AS (facet, term, number)""",
     ).where("term IS NOT NULL")
-    buckets = terms.groupBy(*terms.columns).agg(F.expr("count(*) AS n_sales"), F.expr("-count(*) AS smallness"))
-    key, order = ["dt", "facet"], ["smallness", "number", "term"]
-    ranked = running(in_sorted_blocks(buckets, [*key, *order]), key, order, place=Running("sum", F.lit(1)))
-    return ranked.selectExpr(
-        *key, "term", "n_sales", "CAST(place AS INT) AS bucket_rank", f"place <= {n_marked} AS in_first_ten"
-    )
+    buckets = terms.groupBy(*terms.columns).agg(F.expr("count(*) AS n_sales"))
+    by_size = Window.partitionBy("dt", "facet").orderBy(F.desc("n_sales"), "number", "term")
+    ranked = buckets.withColumn("bucket_rank", F.row_number().over(by_size)).drop("number")
+    return ranked.withColumn("in_first_ten", F.col("bucket_rank") <= n_marked)
 
 
 def postings(sales: DataFrame) -> DataFrame:
@@ -84,20 +92,22 @@ def _as_listings(sales: DataFrame) -> DataFrame:
     return sales.selectExpr("*", "coalesce(user_level, '') AS level", "coalesce(sku_name, '') AS name")
 
 
-def _matching(listings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each listing with the ``request_id`` of every request that finds it, and ``n_shared`` tokens.
+def _matching(listings: DataFrame, requests: DataFrame, *kept: str) -> DataFrame:
+    """Each listing with the ``request_id`` and ``kept`` columns of every request that finds it, and ``n_shared``.
 
     Every name also has the empty token, which is what a request without a keyword asks for.
     """
     asked = requests.withColumn("tokens", F.array_distinct(tokens("keyword"))).selectExpr(
         "request_id",
+        *kept,
         "dt",
         "coalesce(user_level, '') AS asked_level",
         "explode(IF(keyword != '', tokens, array(''))) AS token",
     )
     offered = listings.withColumn("token", F.explode(F.array_append(F.array_distinct(tokens("name")), "")))
     shared = skew_join(offered, asked, ["dt", "token"]).where("asked_level IN ('', level)")
-    return shared.groupBy("request_id", *listings.columns).agg(F.expr("CAST(count_if(token != '') AS INT) AS n_shared"))
+    found = shared.groupBy("request_id", *kept, *listings.columns)
+    return found.agg(F.expr("CAST(count_if(token != '') AS INT) AS n_shared"))
 
 
 def search_stats(sales: DataFrame, requests: DataFrame) -> DataFrame:
@@ -111,25 +121,27 @@ def search_stats(sales: DataFrame, requests: DataFrame) -> DataFrame:
 def search_pages(sales: DataFrame, requests: DataFrame) -> DataFrame:
     """The sales on each request's page, with ``request_id``, ``hit_no`` and ``n_shared``.
 
-    Hits with the same number of shared tokens form a tier. Tier sizes come from counts, and only the
-    tiers that reach into the page are sorted. ``sales`` is read twice.
+    The sales are cut into ranges of ids once for all requests. A request's hits with the same number
+    of shared tokens in one range form a run of its result. The lengths of the runs come from counts,
+    and only the runs that reach into the page are listed and sorted.
     """
-    tier, listed = ["request_id", "n_shared"], _as_listings(sales)
-    valid = requests.where("startpage >= 1 AND page_size >= 1")
-    pages = valid.selectExpr(
-        "request_id", "(startpage - 1L) * page_size AS skipped", "CAST(startpage AS BIGINT) * page_size AS last_hit"
+    pages = requests.where("startpage >= 1 AND page_size >= 1").selectExpr(
+        "*", "(startpage - 1L) * page_size AS skipped", "CAST(startpage AS BIGINT) * page_size AS last_hit"
     )
-    found = materialize(_matching(listed.groupBy(*_LISTING).count(), valid))
-    tiers = (
-        found.groupBy(*tier)
+    listed = in_sorted_blocks(_as_listings(sales), ["dt", "order_detail_id"])
+    found = _matching(listed.groupBy(*_LISTING, BLOCK).count(), pages, "skipped", "last_hit")
+
+    run = ["request_id", "skipped", "last_hit", "n_shared", BLOCK]
+    best_first = Window.partitionBy("request_id").orderBy(F.desc("n_shared"), BLOCK)
+    runs = (
+        found.groupBy(*run)
         .agg(F.expr("sum(count) AS n_hits"))
-        .selectExpr("*", "sum(n_hits) OVER (PARTITION BY request_id ORDER BY n_shared DESC) - n_hits AS n_better")
-        .join(pages, "request_id")
+        .withColumn("n_better", F.sum("n_hits").over(best_first) - F.col("n_hits"))
         .where("n_better < last_hit AND n_better + n_hits > skipped")
     )
-    hits = in_sorted_blocks(skew_join(listed, skew_join(found, tiers, tier), _LISTING), [*tier, "order_detail_id"])
-    numbered = running(hits, tier, ["order_detail_id"], place=Running("sum", F.lit(1)))
-    on_page = numbered.withColumn("hit_no", F.expr("n_better + place")).where("hit_no > skipped AND hit_no <= last_hit")
+    hits = skew_join(listed, skew_join(found, runs, run), [*_LISTING, BLOCK])
+    place = F.row_number().over(Window.partitionBy(*run).orderBy("order_detail_id"))
+    on_page = hits.withColumn("hit_no", F.col("n_better") + place).where("hit_no > skipped AND hit_no <= last_hit")
     return on_page.select("request_id", "hit_no", "n_shared", *sales.columns)
 
 
@@ -138,22 +150,24 @@ def relevance_scores(sales: DataFrame, keyword: str) -> DataFrame:
 
     Each distinct name is scored once. ``sales`` is read twice.
     """
-    names = sales.groupBy("sku_name").count().withColumns({"tokens": tokens("sku_name"), "asked": tokens(F.lit(keyword))})
+    counted = sales.groupBy("sku_name").count()
+    split = counted.withColumns({"tokens": tokens("sku_name"), "asked": tokens(F.lit(keyword))})
     names = materialize(
-        names.selectExpr(
+        split.selectExpr(
             "sku_name",
             "count",
             "size(tokens) AS length",
-            """transform(array_intersect(tokens, asked),
-                         token -> struct(token AS token, size(tokens) - size(array_remove(tokens, token)) AS f)) AS shared""",
+            """transform(
+                array_intersect(tokens, asked),
+                token -> struct(token AS token, size(tokens) - size(array_remove(tokens, token)) AS f)) AS shared""",
         ).where("length > 0")
     )
-    corpus = names.selectExpr("struct(sum(count) AS n, try_divide(sum(count * length), sum(count)) AS length)").scalar()
+    corpus = names.selectExpr("struct(sum(count) AS n, sum(count * length) / sum(count) AS length)").scalar()
     terms = names.selectExpr("sku_name", "count", "length", "inline(shared)")
-    one_per_token = terms.groupBy("token").agg(F.expr("sum(count) AS n"))
+    one_per_keyword_token = terms.groupBy("token").agg(F.expr("sum(count) AS n"))
     rarity = "ln(1 + (corpus.n - n + 0.5D) / (n + 0.5D))"
     saturation = f"({BM25_K1}D + 1) * f / (f + {BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / corpus.length))"
-    weighted = terms.join(F.broadcast(one_per_token), "token").withColumn("corpus", corpus)
+    weighted = terms.join(F.broadcast(one_per_keyword_token), "token").withColumn("corpus", corpus)
     scores = weighted.groupBy("sku_name").agg(F.expr(f"sum({rarity} * {saturation}) AS score"))
     return skew_join(sales, scores, ["sku_name"]).select(*sales.columns, "score")
 
@@ -168,10 +182,10 @@ def sale_shares_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_shares(archived_sales(Archive(spark, data_dir), "dt"))
 
 
-def sale_token_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def sale_token_index(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The word index over the product names of all sales."""
     sales = archived_matches(Archive(spark, data_dir), "order_detail_id", "dt", "sku_name")
-    return write_token_index(sales, scratch_folder(spark, "token_index")).read()
+    return write_token_index(sales, table_path or scratch_folder(spark, "token_index")).read()
 
 
 def sale_search_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,11 +194,16 @@ def sale_search_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_stats(archived_sales(archive, "dt", "sku_name"), archive.search_requests())
 
 
+def sale_search_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two pie charts of every saved search, as the JSON that the dashboard draws."""
+    return sale_search_batch_stats(spark, data_dir).select("request_id", "total", F.to_json(charts()).alias("stat"))
+
+
 def sale_search_batch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of every saved search, best matches first."""
     archive = Archive(spark, data_dir)
     sales = archived_sales(archive, "order_detail_id", "dt", "sku_name", "sku_price").drop("user_gender", "user_age")
-    return search_pages(materialize(sales), archive.search_requests()).selectExpr(
+    return search_pages(sales, archive.search_requests()).selectExpr(
         "request_id", "hit_no", "order_detail_id", "n_shared", "sku_name", "CAST(sku_price AS DOUBLE)"
     )
 

@@ -1,74 +1,41 @@
-"""Session defaults, and scratch space that survives the loss of an executor."""
+"""The Spark session that the command line runs jobs in."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 
-from pyspark import SparkConf
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-from pyspark.util import inheritable_thread_target
+from pyspark.sql import SparkSession
 
-from tillstream.files import Location
-
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every micro-batch builds its plans anew. Recording call sites slows that down, and the code
+    # generated for one batch of a large job does not fit the default cache of 100 classes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each streaming query gets its own class loader, and with it its own copy of that code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets adaptive execution merge small partitions and split hot ones of a cached frame too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Every micro-batch builds its plans anew, and recording each call site triples the cost of that.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "tillstream", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults, overridden by ``settings``.
+def build_session(app_name: str = "tillstream", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session tuned for the library's jobs. Their results are the same in any other session.
 
-    The defaults only affect speed. Results are the same in any session and any time zone.
+    ``settings`` override everything, and the cluster's configuration overrides the SQL defaults.
     """
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.gettempdir()
-    path = f"{root.rstrip('/')}/tillstream-{label}-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary()
-    return path
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them back.
-
-    This cuts the lineage, and later steps get column pruning and true size statistics.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_all(*frames: DataFrame) -> list[DataFrame]:
-    """Materialize independent frames side by side."""
-    with ThreadPoolExecutor(len(frames)) as pool:
-        writes = [pool.submit(inheritable_thread_target(rows.sparkSession)(materialize), rows) for rows in frames]
-        return [write.result() for write in writes]
-
-
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Select, order and cast the columns of ``rows`` to match a DDL schema."""
-    return rows.to(StructType.fromDDL(schema))
+    spark = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.files import Location
-from tillstream.operators.joins import skew_join, union_all
+from tillstream.operators.frames import union_all
+from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
 
-COMPACTION_FAN_IN = 16
+# A running job compacts its last 16 batches after every 16th, its last 256 after every 256th, and so on.
+COMPACTION_SPANS = (4096, 256, 16)
 READER_GRACE_S = 3600
 
 _FOLDER_NAME = re.compile(r"_part=([\w-]+)\.(\d+)\.(\d+)\.\w+")
@@ -41,7 +43,7 @@ class AppendTable:
     """A table whose rows are all rows ever appended.
 
     ``partition_by`` names a day column that divides the files, and ``sort_by`` a column that orders
-    them. Wherever a method takes ``before``, it hides this writer's batches from that one on, so
+    them. Wherever a method takes ``before``, it sees only this writer's batches before that one, so
     that a replayed batch reads what it read the first time.
     """
 
@@ -63,18 +65,19 @@ class AppendTable:
         self.partition_by = partition_by
         self.sort_by = sort_by
         self.writer = writer
-        self._hidden_since: dict[Part, float | None] = {}
+        self._known_complete: set[Part] = set()
+        self._written: set[Part] = set()
+        self._hidden_since: dict[Part, float] = {}
 
     def parts(self, before: int | None = None) -> list[Part]:
         """The complete folders that make up the table."""
-        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names()))
-        found = [Part(name[1], int(name[2]), int(name[3]), f"{self.path}/{name[0]}") for name in names]
+        found = self._folders()
+        self._known_complete &= set(found)
         if before is not None:
-            found = [part for part in found if part.writer != self.writer or part.last_batch < before]
+            found = [part for part in found if part.writer == self.writer and part.last_batch < before]
         live, reached = [], {}
         for part in sorted(found, key=lambda part: (part.first_batch, -part.last_batch, part.path)):
-            is_new = part.last_batch > reached.get(part.writer, -1)
-            if is_new and Location(self.spark, f"{part.path}/_SUCCESS").exists():
+            if part.last_batch > reached.get(part.writer, -1) and self._is_complete(part):
                 live.append(part)
                 reached[part.writer] = part.last_batch
         return live
@@ -90,13 +93,11 @@ class AppendTable:
     def lookup(self, keys: DataFrame, before: int | None = None, where: Column | str | None = None) -> DataFrame:
         """The rows that equal a row of ``keys`` in all of its columns.
 
-        Only the days and the range of the sort column that ``keys`` name are read.
+        Only the files and row groups within the days and value ranges of ``keys`` are read.
         """
         parts = self.parts(before)
         rows = self._scan(parts, where)
-        if parts:
-            rows = skew_join(rows.where(self._bounds(keys)), keys.distinct(), keys.columns, "left_semi")
-        return self._current(rows, parts)
+        return self._current(self._matching(rows, keys) if parts else rows, parts)
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """The distinct ``rows`` that are not stored yet, for a table whose sort column names a row."""
@@ -121,28 +122,40 @@ class AppendTable:
         """Rewrite this writer's folders from batch ``since`` on as one."""
         parts = [part for part in self.parts(before) if part.writer == self.writer and part.first_batch >= since]
         if len(parts) > 1:
-            self._write(self._merge(self._scan(parts)), parts[0].first_batch, parts[-1].last_batch)
+            self._write(self._merge(self._scan(parts)).hint("rebalance"), parts[0].first_batch, parts[-1].last_batch)
+
+    def obsolete(self) -> set[Part]:
+        """This writer's folders that neither new readers nor a replay of its last batch need."""
+        last = self.last_batch()
+        older = {part for part in self._folders() if part.writer == self.writer and part.last_batch < last}
+        return older - {*self.parts(), *self.parts(last)}
 
     def tidy(self, next_batch: int, grace_s: float = READER_GRACE_S) -> None:
-        """Housekeeping to call before every batch.
+        """Housekeeping to call before every batch: compact recent folders when that is due.
 
-        Every 16 batches the last 16 are compacted, every 256 the last 256, and so on: the number
-        of folders and of rewrites per row grows only with the logarithm of the table's age. Hidden
-        folders that this object wrote are removed once readers have had ``grace_s`` to finish.
+        Obsolete folders that this very object wrote are removed once readers have had ``grace_s``.
         """
-        span = 1
-        while next_batch and next_batch % (span * COMPACTION_FAN_IN) == 0:
-            span *= COMPACTION_FAN_IN
-        if span == 1:
+        span = next((span for span in COMPACTION_SPANS if next_batch and next_batch % span == 0), None)
+        if span is None:
             return
         self.compact(next_batch - span, next_batch)
-        needed, now = {*self.parts(), *self.parts(next_batch)}, time.monotonic()
-        for part in self._hidden_since.keys() - needed:
-            self._hidden_since[part] = self._hidden_since[part] or now
-            if now - self._hidden_since[part] >= grace_s:
+        now = time.monotonic()
+        for part in self._written & self.obsolete():
+            if now - self._hidden_since.setdefault(part, now) >= grace_s:
                 Location(self.spark, part.path).remove()
+                self._written.remove(part)
                 del self._hidden_since[part]
 
+    def _folders(self) -> list[Part]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names()))
+        return [Part(name[1], int(name[2]), int(name[3]), f"{self.path}/{name[0]}") for name in names]
+
+    def _is_complete(self, part: Part) -> bool:
+        is_complete = part in self._known_complete or Location(self.spark, f"{part.path}/_SUCCESS").exists()
+        if is_complete:
+            self._known_complete.add(part)
+        return is_complete
+
     def _scan(self, parts: Sequence[Part], where: Column | str | None = None) -> DataFrame:
         if not parts:
             # Catalyst removes every join and union with a relation that it knows to be empty.
@@ -151,30 +164,32 @@ class AppendTable:
         rows = reader.parquet(*(part.path for part in parts)).selectExpr(*self.schema.names)
         return rows if where is None else rows.where(where)
 
-    def _bounds(self, keys: DataFrame) -> Column:
-        """A filter that passes every row matching ``keys`` and that Parquet can skip files with."""
-        day, ordered = (name if name in keys.columns else None for name in (self.partition_by, self.sort_by))
-        condition = F.lit(True)
-        if day or ordered:
-            days, least, greatest = keys.selectExpr(
-                f"collect_set(CAST({day or 'NULL'} AS STRING))", f"min({ordered or 0})", f"max({ordered or 0})"
-            ).first()
-            if day:
-                condition &= F.col(day).cast("string").isin(days)
-            if ordered:
-                condition &= F.col(ordered).between(least, greatest)
-        return condition
+    def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Semi-join stored ``rows`` with ``keys``, behind filters that Parquet can skip files with."""
+        days = [name for name in keys.columns if name == self.partition_by]
+        others = [name for name in keys.columns if name != self.partition_by]
+        extent = keys.selectExpr(
+            *(f"collect_set(CAST({name} AS STRING)) AS {name}" for name in days),
+            *(f"array(min({name}), max({name})) AS {name}" for name in others),
+        ).first()
+        for name in days:
+            rows = rows.where(F.col(name).cast("string").isin(extent[name]))
+        for name in others:
+            rows = rows.where(F.col(name).between(*extent[name]))
+        return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
 
     def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
         path = f"{self.path}/_part={self.writer}.{first_batch}.{last_batch}.{uuid.uuid4().hex}"
         days = [self.partition_by] if self.partition_by else []
-        # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-        laid_out = rows.to(self.schema).hint("rebalance", *days)
+        laid_out = rows.to(self.schema)
+        if days:
+            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+            laid_out = laid_out.hint("rebalance", *days)
         if self.sort_by:
             laid_out = laid_out.sortWithinPartitions(*days, self.sort_by)
         writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*days).parquet(path)
-        self._hidden_since[Part(self.writer, first_batch, last_batch, path)] = None
+        self._written.add(Part(self.writer, first_batch, last_batch, path))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         """What is worth keeping of the rows of several folders."""
@@ -188,7 +203,7 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one current row per key: the first in ``prefer`` order, then the last written.
 
-    The filters of ``read`` and ``lookup`` apply before versions are compared, so they must treat
+    The filters of ``read`` and ``lookup`` apply before versions are compared, so they should treat
     all versions of a key alike. ``read_where`` takes any condition.
     """
 
@@ -208,7 +223,7 @@ class KeyedTable(AppendTable):
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: str = "false") -> None:
         """Store ``rows``, one per key. Those for which ``deleted`` holds remove their key."""
-        self.append(rows.withColumns({"_batch": F.lit(batch_id), "_deleted": F.expr(deleted)}), batch_id)
+        self.append(rows.selectExpr("*", f"{batch_id} AS _batch", f"{deleted} AS _deleted"), batch_id)
 
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Turn the stored rows ``old`` into ``new`` in one step, writing only the difference."""
@@ -231,7 +246,7 @@ class KeyedTable(AppendTable):
         parts = self.parts()
         rows = self._scan(parts, condition)
         if len(parts) > 1:
-            versions = skew_join(self._scan(parts), rows.select(*self.key).distinct(), self.key, "left_semi")
+            versions = self._matching(self._scan(parts), rows.select(*self.key))
             moved_away = self._merge(versions).where(~condition.eqNullSafe(True)).select(*self.key)
             rows = rows.join(moved_away, self.key, "left_anti").select(*rows.columns)
         return self._current(rows, parts)

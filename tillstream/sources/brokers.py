@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.files import Location
-from tillstream.operators.joins import union_all
+from tillstream.operators.frames import union_all
 from tillstream.sources.topics import MESSAGE_SCHEMA, Topic
 
 
@@ -66,6 +66,7 @@ class FolderBroker:
         return self._stream(topic).where(f"batch > {newest}").drop("batch", "topic")
 
     def _stream(self, topic: Topic) -> DataFrame:
+        Location(self.spark, self.folder).create()
         reader = self.spark.readStream.schema(f"{MESSAGE_SCHEMA}, batch bigint, topic string")
         return reader.option("basePath", self.folder).parquet(f"{self.folder}/batch=*/topic={topic.name}")
 

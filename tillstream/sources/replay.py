@@ -5,21 +5,28 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import union_all
+from tillstream.operators.frames import union_all
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker
 from tillstream.sources.topics import Topic
 
 
-def replay(archive: Archive, topics: Sequence[Topic], broker: Broker, pieces: int) -> Iterator[int]:
-    """Publish all of ``topics`` in ``pieces`` of about equal size, yielding after each one."""
-    messages = union_all(archive.table(topic).withColumn("topic", F.lit(topic.name)) for topic in topics)
+def in_arrival_order(messages: DataFrame, pieces: int) -> Iterator[DataFrame]:
+    """Cut ``messages`` by ``arrived_at`` into ``pieces`` of about equal size."""
     arrived = F.unix_micros("arrived_at")
     shares = [piece / pieces for piece in range(pieces)]
     starts = messages.select(F.percentile_approx(arrived, shares, 1000)).first()[0] or [0] * pieces
-    for piece, (start, end) in enumerate(pairwise([None, *starts[1:], None])):
+    for start, end in pairwise([None, *starts[1:], None]):
         from_start = messages if start is None else messages.where(arrived >= start)
-        broker.publish(from_start if end is None else from_start.where(arrived < end), piece)
-        yield piece
+        yield from_start if end is None else from_start.where(arrived < end)
+
+
+def replay(archive: Archive, topics: Sequence[Topic], broker: Broker, pieces: int) -> Iterator[int]:
+    """Publish all of ``topics`` in ``pieces``, yielding after each one."""
+    messages = union_all(archive.table(topic).withColumn("topic", F.lit(topic.name)) for topic in topics)
+    for number, piece in enumerate(in_arrival_order(messages, pieces)):
+        broker.publish(piece, number)
+        yield number

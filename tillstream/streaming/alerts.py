@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE_MS, MINUTE_US, SLOT_S, day_of_millis, floor_to
-from tillstream.operators.joins import skew_join, union_all
+from tillstream.functions.times import MINUTE_US, SECOND_US, SLOT_S, day_of_millis, floor_to
+from tillstream.operators.frames import union_all
+from tillstream.operators.joins import skew_join
 from tillstream.plans.coupons import CouponRule, alert_documents, flagged_windows, window_evidence, with_arrival_millis
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import EVENT
@@ -28,25 +29,26 @@ class CouponAlertJob(TopicJob):
         self,
         spark: SparkSession,
         store: str,
-        name: str | None = None,
         window_s: int = 30,
         slide_s: int = SLOT_S,
         min_accounts: int = 3,
         disorder_s: int = DEFAULT_DISORDER_S,
     ):
-        super().__init__(spark, store, name)
+        super().__init__(spark, store)
         self.rule = CouponRule(window_s, slide_s, min_accounts, "arrived_ms")
-        self.buffer = Buffer(self, "mid string, uid string, evid string, itemid string", disorder_s)
+        self.buffer = Buffer(self, [EVENT], "mid string, uid string, evid string, itemid string", disorder_s)
         schema = (
             "mid string, alert_minute bigint, doc_id string, uids array<string>, item_ids array<string>,"
             " evids array<string>, ts bigint"
         )
-        self.alerts = self.table(KeyedTable, "coupon_alerts", schema, key=["mid", "alert_minute"], sort_by="alert_minute")
+        self.alerts = self.table(
+            KeyedTable, "coupon_alerts", schema, key=["mid", "alert_minute"], sort_by="alert_minute"
+        )
 
     def process(self, batch: Batch) -> None:
         intake = self.buffer.open(batch)
-        needed_ms = intake.horizon_us // MINUTE_US * MINUTE_MS - self.rule.window_ms
-        batch.alongside(self.buffer.hold, union_all([intake.fresh, intake.held]).where(f"arrived_us >= {needed_ms * 1000}"))
+        needed_us = intake.horizon_us // MINUTE_US * MINUTE_US - self.rule.window_s * SECOND_US
+        batch.alongside(self.buffer.hold, union_all([intake.fresh, intake.held]).where(f"arrived_us >= {needed_us}"))
 
         devices, is_open = intake.fresh.select("mid"), f"alert_minute >= {intake.old_horizon_us // MINUTE_US}"
         events = union_all([intake.fresh, skew_join(intake.held, devices.distinct(), ["mid"], "left_semi")])
@@ -67,16 +69,8 @@ class DeviceTimeAlertJob(TopicJob):
     name = "device_time_alert_job"
     reads = {EVENT: ("mid", "uid", "evid", "itemid", "ts")}
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: str,
-        name: str | None = None,
-        window_s: int = 300,
-        slide_s: int = 30,
-        min_accounts: int = 3,
-    ):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str, window_s: int = 300, slide_s: int = 30, min_accounts: int = 3):
+        super().__init__(spark, store)
         self.rule = CouponRule(window_s, slide_s, min_accounts, "ts")
         block = "mid string, block bigint, block_date date"
         events = f"{block}, msg_id bigint, uid string, evid string, itemid string, ts bigint"
@@ -93,7 +87,7 @@ class DeviceTimeAlertJob(TopicJob):
 
         changed = self._blocks_around(fresh, -1, 0)
         events = union_all([fresh, self.events.lookup(self._blocks_around(fresh, -1, 1), batch.id)])
-        flagged = self._in_block(flagged_windows(events, self.rule), f"(window_end - {self.rule.window_ms})")
+        flagged = self._in_block(flagged_windows(events, self.rule), f"window_end - {self.rule.window_ms}")
         windows = skew_join(flagged, changed.distinct(), changed.columns, "left_semi")
         alerts = window_evidence(windows, events, self.rule, F.expr("count(*) AS n_events"))
         self.alerts.replace(self.alerts.lookup(changed, batch.id), alerts, batch.id)
@@ -102,16 +96,17 @@ class DeviceTimeAlertJob(TopicJob):
         return self.alerts.read().select("mid", "window_end", "uids", "item_ids", "n_events")
 
     def _in_block(self, rows: DataFrame, time: str) -> DataFrame:
-        return rows.withColumn("block", floor_to(time, self.rule.window_ms)).withColumn("block_date", day_of_millis("block"))
+        blocked = rows.withColumn("block", floor_to(time, self.rule.window_ms))
+        return blocked.withColumn("block_date", day_of_millis("block"))
 
     def _blocks_around(self, events: DataFrame, first: int, last: int) -> DataFrame:
         shifted = events.selectExpr("mid", "ts", f"explode(sequence({first}L, {last}L)) AS shift")
-        return self._in_block(shifted, f"(ts + shift * {self.rule.window_ms})").select("mid", "block", "block_date")
+        return self._in_block(shifted, f"ts + shift * {self.rule.window_ms}").select("mid", "block", "block_date")
 
 
-def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def coupon_alert_job(spark: SparkSession, data_dir: str, window_s: int = 30) -> DataFrame:
     """One alert per device and minute in which three accounts claimed coupons within 30 seconds, viewing nothing."""
-    return CouponAlertJob.run_over(spark, data_dir)
+    return CouponAlertJob.run_over(spark, data_dir, window_s=window_s)
 
 
 def coupon_alert_five_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

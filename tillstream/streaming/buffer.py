@@ -1,9 +1,9 @@
-"""Messages that a job holds between batches until no later arrival can matter to them."""
+"""Recent messages that a job carries from batch to batch until no later arrival can matter to them."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import SECOND_US
 from tillstream.sinks.tables import AppendTable
+from tillstream.sources.topics import Topic
 from tillstream.streaming.job import Batch, TopicJob
 
 # How far the partitions of one topic may be out of step in arrival time.
 DEFAULT_DISORDER_S = 30
 
-_NO_HORIZON = -(1 << 62)
+_NEVER = -(1 << 62)
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ class Intake:
 
 
 class Buffer:
-    """A job's held messages, stored anew by every batch so that they survive a restart.
+    """A job's held messages of some ``topics``, stored anew by every batch so that they survive a restart.
 
     Topics deliver in arrival order, so the horizon is the newest arrival of the slowest topic, less
     ``disorder_s``. A message from before the horizon is a second delivery. It is listed in the
@@ -45,28 +46,28 @@ class Buffer:
     must hold each topic's newest message, which is how the horizon is remembered.
     """
 
-    def __init__(self, job: TopicJob, columns: str, disorder_s: int):
+    def __init__(self, job: TopicJob, topics: Sequence[Topic], columns: str, disorder_s: int):
         identity = "topic string, msg_id bigint, row_pos int, arrived_us bigint"
-        self._job = job
+        self._names = [topic.name for topic in topics]
         self._disorder_us = disorder_s * SECOND_US
         self.table = job.state(AppendTable, "buffer", f"{identity}, {columns}")
         self.overdue = job.state(AppendTable, "overdue", identity)
 
     def open(self, batch: Batch) -> Intake:
         held = self.table.read(before=batch.id)
-        reached = dict(held.groupBy("topic").agg(F.max("arrived_us")).collect())
-        old_horizon = self._horizon(reached)
-        good = batch.rows.where("reason IS NULL").drop("reason", "bad_payload")
-        if any(arrivals.first_us < old_horizon for arrivals in self._job.arrivals.values()):
-            log.warning("%s got messages from before its horizon again, see %s", self._job.name, self.overdue.path)
+        newest = dict.fromkeys(self._names, _NEVER) | dict(held.groupBy("topic").agg(F.max("arrived_us")).collect())
+        old_horizon = min(newest.values()) - self._disorder_us
+
+        arrivals = {topic.name: times for topic, times in batch.arrivals.items() if topic.name in self._names}
+        good = batch.rows.where(F.isnull("reason") & F.col("topic").isin(self._names)).to(self.table.schema)
+        if any(times.first_us < old_horizon for times in arrivals.values()):
+            log.warning("messages from before the horizon were delivered, see %s", self.overdue.path)
             batch.alongside(self.overdue.append, good.where(f"arrived_us < {old_horizon}"))
-        for topic, arrivals in self._job.arrivals.items():
-            reached[topic] = max(arrivals.last_us, reached.get(topic, _NO_HORIZON))
-        return Intake(held, good.where(f"arrived_us >= {old_horizon}"), old_horizon, self._horizon(reached))
+            good = good.where(f"arrived_us >= {old_horizon}")
+
+        newest |= {name: max(newest[name], times.last_us) for name, times in arrivals.items()}
+        return Intake(held, good, old_horizon, min(newest.values()) - self._disorder_us)
 
     def hold(self, messages: DataFrame, batch_id: int) -> None:
         """Keep ``messages`` for the next batch and release all others."""
         self.table.replace_all(messages.to(self.table.schema).distinct(), batch_id)
-
-    def _horizon(self, reached: Mapping[str, int]) -> int:
-        return min(reached.get(topic.name, _NO_HORIZON) for topic in self._job.reads) - self._disorder_us

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.session import conform, scratch_folder
+from tillstream.operators.frames import conform
+from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
-from tillstream.sources.brokers import Broker, FolderBroker, MergedFeed
-from tillstream.sources.changelog import image_field, images, route, routed_topic
+from tillstream.sources.brokers import Broker, Feed, FolderBroker, MergedFeed
+from tillstream.sources.changelog import image_field, images, route
 from tillstream.sources.topics import DETAIL, ORDER, USER, latest_per_id, with_types
 from tillstream.streaming.ingest import OrderTableJob, UserTableJob, order_table
 from tillstream.streaming.job import Batch, Job, await_all
 from tillstream.streaming.sales import SalesJob
 
 
+def routed_topics(spark: SparkSession, store: str) -> FolderBroker:
+    """The store's own topics for routed rows."""
+    return FolderBroker(spark, f"{store}/routed")
+
+
 class RouterJob(Job):
     """Send inserted orders and lines, and inserted or updated users, to their topics as JSON messages.
 
@@ -24,18 +30,19 @@ class RouterJob(Job):
 
     name = "cdc_route_job"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None, output: Broker | None = None):
-        super().__init__(spark, store, name)
-        self.topics = FolderBroker(spark, f"{store}/routed/{self.name}")
+    def __init__(self, spark: SparkSession, store: str, output: Broker | None = None):
+        super().__init__(spark, store)
+        self.topics = routed_topics(spark, store)
         self.output = output or self.topics
-        self.routed = self.state(AppendTable, "routed_entries", "entry_id bigint", sort_by="entry_id")
+        self.routed = self.state(AppendTable, "routed_entries", "msg_id bigint", sort_by="msg_id")
 
     def source(self, feed: Archive) -> DataFrame:
-        return feed.changelog_stream().where(F.isnotnull(routed_topic()))
+        return route(feed.changelog_stream())
 
     def process(self, batch: Batch) -> None:
-        batch.alongside(self.routed.append, self.routed.unseen(batch.rows.select("entry_id"), batch.id))
-        self.output.publish(route(self.routed.unseen(batch.rows, batch.id)), batch.id)
+        messages = batch.keep(self.routed.unseen(batch.rows, batch.id))
+        self.output.publish(messages, batch.id)
+        self.routed.append(messages.where("row_pos = 0"), batch.id)
 
     def result(self) -> DataFrame:
         """The messages in the store's own topics."""
@@ -58,8 +65,8 @@ class OrderMergeJob(Job):
 
     name = "order_merge_job"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         self.orders = order_table(self)
 
     def source(self, feed: Archive) -> DataFrame:
@@ -88,15 +95,31 @@ class OrderMergeJob(Job):
         )
 
 
+class RoutedUsersJob(UserTableJob):
+    """Merge the users that the router sent to the store's topics into the user table."""
+
+    name = "routed_users_job"
+
+    def source(self, feed: Feed) -> DataFrame:
+        return super().source(routed_topics(self.spark, self.store))
+
+
+class RoutedSalesJob(SalesJob):
+    """Build sales from the orders and lines in the store's topics. Users come from there and from the feed."""
+
+    name = "routed_sales_job"
+
+    def source(self, feed: Feed) -> DataFrame:
+        routed = routed_topics(self.spark, self.store)
+        return super().source(MergedFeed({ORDER: [routed], DETAIL: [routed], USER: [feed, routed]}))
+
+
 def carry_changes_to_sales(archive: Archive, store: str) -> SalesJob:
     """Route all new changes, then bring the user and sales tables up to date from the routed topics."""
     spark = archive.spark
-    router = RouterJob(spark, store)
-    await_all(job.start(archive, once=True) for job in (router, UserTableJob(spark, store)))
-    sales = SalesJob(spark, store, "routed_sales_job")
-    sales_feed = MergedFeed({ORDER: [router.topics], DETAIL: [router.topics], USER: [archive, router.topics]})
-    consumers = ((UserTableJob(spark, store, "routed_users_job"), router.topics), (sales, sales_feed))
-    await_all(job.start(feed, once=True) for job, feed in consumers)
+    sales = RoutedSalesJob(spark, store)
+    for stage in ([RouterJob(spark, store), UserTableJob(spark, store)], [sales, RoutedUsersJob(spark, store)]):
+        await_all(job.start(archive, once=True) for job in stage)
     return sales
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY_US
-from tillstream.operators.joins import union_all
+from tillstream.operators.frames import conform, union_all
 from tillstream.plans.dashboard import METRICS, daily_totals, hourly_curves
 from tillstream.plans.sales import sale_schema
-from tillstream.plans.search import search_pages, search_stats
-from tillstream.session import conform, scratch_folder
+from tillstream.plans.search import charts, search_pages, search_stats
+from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import FolderBroker
@@ -55,7 +55,7 @@ class Dashboard:
         day = date.fromisoformat(day).isoformat()
         devices = self.actives.read(f"log_date = DATE'{day}'").select("mid")
         history = self.actives.lookup(devices, where=f"log_date <= DATE'{day}'")
-        return daily_totals(history, self.orders.read_days(day)).where(F.col("dt") == day)
+        return daily_totals(history, self._orders_of(day)).where(F.col("dt") == day)
 
     def hours(self, day: str | None = None, metric: str | None = None) -> DataFrame:
         """Hourly values beside those of the day before, for one day and metric or for all."""
@@ -66,7 +66,7 @@ class Dashboard:
         else:
             days = tuple((date.fromisoformat(day) - timedelta(days=age)).isoformat() for age in (0, 1))
             actives = self.actives.read(f"CAST(log_date AS STRING) IN {days}")
-            curves = hourly_curves(actives, self.orders.read_days(*days)).where(F.col("dt") == days[0])
+            curves = hourly_curves(actives, self._orders_of(*days)).where(F.col("dt") == days[0])
         return curves if metric is None else curves.where(F.col("id") == metric)
 
     def search(
@@ -82,10 +82,7 @@ class Dashboard:
             F.lit(page_size).alias("page_size"),
         )
         sales = conform(self.sales.read_where(F.col("dt") == day), sale_schema("double"))
-        summary = search_stats(sales, request).selectExpr(
-            "total",
-            f"array({_chart('gender', 'male', 'female')}, {_chart('age', 'under_20', 'over_30', 'from_20_to_30')}) AS stat",
-        )
+        summary = search_stats(sales, request).select("total", charts().alias("stat"))
         return SearchResult(summary, search_pages(sales, request).drop("request_id").orderBy("hit_no"))
 
     def refresh(self, day: str) -> DataFrame:
@@ -96,10 +93,10 @@ class Dashboard:
         self.snapshots.append(figures.withColumn("refresh_no", F.lit(number)), number)
         return self.snapshots.read(f"refresh_no = {number}")
 
-
-def _chart(title: str, *shares: str) -> str:
-    options = ", ".join(f"struct('{share}' AS name, {share} AS value)" for share in shares)
-    return f"struct('{title}' AS title, array({options}) AS options)"
+    def _orders_of(self, asked_day: str, *other_days: str) -> DataFrame:
+        """The days' orders, and a row without an amount so that the asked day is answered even if empty."""
+        blank = self.spark.sql(f"SELECT DATE'{asked_day}' AS create_date, '00' AS create_hour")
+        return union_all([self.orders.read_days(asked_day, *other_days), blank])
 
 
 def ticks(interval_s: float) -> Iterator[None]:

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.times import SLOT_US, day_of_millis, floor_div, hour_label
-from tillstream.operators.joins import union_all
+from tillstream.operators.frames import conform
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans.activity import LAUNCH_FIELDS, launch_schema
-from tillstream.session import conform
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.brokers import Feed
 from tillstream.sources.topics import STARTUP, only_good, parse
-from tillstream.streaming.job import Batch, Job, TopicJob
+from tillstream.streaming.job import AggregateJob, Batch, TopicJob
 
 _DEVICE_DAY = ["mid", "log_date"]
 
@@ -29,8 +28,8 @@ class DailyActiveJob(TopicJob):
     name = "dau_job"
     reads = {STARTUP: ("mid", *LAUNCH_FIELDS, "log_date", "log_hour", "ts")}
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         self._order = ["slot", "ts", F.asc_nulls_last("uid"), "msg_id"]
         schema = f"{launch_schema('date')}, slot bigint, msg_id bigint"
         self.actives = self.table(
@@ -39,7 +38,8 @@ class DailyActiveJob(TopicJob):
 
     def process(self, batch: Batch) -> None:
         startups = self.good(batch, STARTUP).withColumn("slot", floor_div("arrived_us", SLOT_US))
-        seen = self.actives.lookup(startups.select(*_DEVICE_DAY), batch.id).selectExpr(*_DEVICE_DAY, "slot AS seen_slot")
+        stored = self.actives.lookup(startups.select(*_DEVICE_DAY), batch.id)
+        seen = stored.selectExpr(*_DEVICE_DAY, "slot AS seen_slot")
         firsts = first_per_key(startups, _DEVICE_DAY, self._order).join(seen, _DEVICE_DAY, "left")
         self.actives.upsert(firsts.where("seen_slot IS NULL OR slot <= seen_slot"), batch.id)
 
@@ -57,8 +57,8 @@ class HourlyActiveJob(TopicJob):
     name = "dau_hourly_job"
     reads = {STARTUP: ("mid", "log_date", "log_hour")}
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         self.masks = self.state(
             KeyedTable, "masks", "mid string, log_date date, hours int", key=_DEVICE_DAY, partition_by="log_date"
         )
@@ -90,22 +90,21 @@ class HourlyActiveJob(TopicJob):
         return conform(counters, "log_date string, log_hour string, n_active bigint, n_first bigint, dau_so_far bigint")
 
 
-class DeviceRegistryJob(Job):
+class DeviceRegistryJob(AggregateJob):
     """Keep a registry of all devices with their first launch and their active days.
 
     The state store holds one row per device, whose set of days is bounded by the calendar.
     """
 
     name = "device_registry_job"
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         schema = (
             "mid string, first_ts bigint, first_date date, uid string, ch string, os string, area string, vs string,"
             " last_date date, n_active_days bigint"
         )
-        self.devices = self.table(KeyedTable, "devices", schema, key=["mid"], sort_by="mid")
+        self.output = self.table(KeyedTable, "devices", schema, key=["mid"], sort_by="mid")
 
     def source(self, feed: Feed) -> DataFrame:
         fields = ("uid", "ch", "os", "area", "vs")
@@ -117,34 +116,21 @@ class DeviceRegistryJob(Job):
         described = devices.selectExpr("mid", "launch.*", "array_max(days) AS last_date", "size(days) AS n_active_days")
         return described.withColumn("first_date", day_of_millis("first_ts"))
 
-    def process(self, batch: Batch) -> None:
-        self.devices.upsert(batch.rows, batch.id)
-
-    def result(self) -> DataFrame:
-        return self.devices.read()
-
 
-class ActiveEstimateJob(Job):
+class ActiveEstimateJob(AggregateJob):
     """Keep an estimate of each day's active devices in one HyperLogLog sketch per day."""
 
     name = "dau_estimate_job"
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         schema = "log_date date, dau_estimate bigint, last_ts bigint"
-        self.estimates = self.table(KeyedTable, "active_estimates", schema, key=["log_date"])
+        self.output = self.table(KeyedTable, "active_estimates", schema, key=["log_date"])
 
     def source(self, feed: Feed) -> DataFrame:
         days = only_good(parse(feed.stream(STARTUP), STARTUP, ()), STARTUP).groupBy("log_date")
         return days.agg(distinct_estimate(distinct_sketch("mid")).alias("dau_estimate"), F.max("ts").alias("last_ts"))
 
-    def process(self, batch: Batch) -> None:
-        self.estimates.upsert(batch.rows, batch.id)
-
-    def result(self) -> DataFrame:
-        return self.estimates.read()
-
 
 def dau_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily-active table: every device once per day, with its first launch to arrive."""

@@ -42,27 +42,29 @@ class DocumentStoreJob(Job):
 
     name = "document_store_job"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         message = "msg_id bigint, row_pos int, arrived_us bigint, payload string"
         documents = f"doc_id string, source_id string, {message}"
         self.documents = self.table(
             KeyedTable, "documents", documents, key=["doc_id"], prefer=newest_first(), sort_by="doc_id"
         )
-        self.refusals = self.table(KeyedTable, "refused_documents", f"{message}, reason string", key=["msg_id", "row_pos"])
+        self.refusals = self.table(
+            KeyedTable, "refused_documents", f"{message}, reason string", key=["msg_id", "row_pos"]
+        )
         self.reports = self.table(AppendTable, "document_batches", "batch_id bigint, n_stored bigint, n_refused bigint")
 
     def source(self, feed: Feed) -> DataFrame:
         return as_documents(feed.stream(DETAIL))
 
     def process(self, batch: Batch) -> None:
-        accepted = batch.keep(first_per_key(batch.rows.where("reason IS NULL"), ["doc_id"], newest_first()))
-        refused = batch.keep(batch.rows.where("reason IS NOT NULL").distinct())
-        n_stored, n_refused = accepted.count(), refused.count()
-        if n_stored:
-            batch.alongside(self.documents.upsert, accepted)
+        named = batch.rows.withColumn("refusal", F.expr("nvl2(reason, struct(msg_id, row_pos), NULL)"))
+        outcomes = batch.keep(first_per_key(named, ["doc_id", "refusal"], newest_first()))
+        n_stored, n_refused = outcomes.selectExpr("count_if(reason IS NULL)", "count(reason)").first()
         if n_refused:
-            batch.alongside(self.refusals.upsert, refused)
+            batch.alongside(self.refusals.upsert, outcomes.where("reason IS NOT NULL"))
+        if n_stored:
+            self.documents.upsert(outcomes.where("reason IS NULL"), batch.id)
         report = f"SELECT {batch.id} AS batch_id, {n_stored} AS n_stored, {n_refused} AS n_refused"
         self.reports.append(self.spark.sql(report), batch.id)
 

@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.session import conform
+from tillstream.operators.frames import conform, text_columns
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import DETAIL, EVENT, ORDER, STARTUP, TOPICS, USER, latest_per_id, newest_first
 from tillstream.streaming.job import Batch, Job, TopicJob
@@ -15,10 +15,6 @@ from tillstream.streaming.job import Batch, Job, TopicJob
 _VERSION = "arrived_us bigint, msg_id bigint, row_pos int"
 
 
-def _text_columns(*names: str) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
 def _order_columns(amount_type: str) -> str:
     return ", ".join(f"{name} {amount_type if name == 'total_amount' else 'string'}" for name in ORDER.members)
 
@@ -28,10 +24,10 @@ class LogJob(TopicJob):
 
     fields: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         (self.topic,) = self.reads
-        self._head = f"msg_id bigint, arrived_at timestamp_ltz, {_text_columns(*self.fields)}, ts bigint"
+        self._head = f"msg_id bigint, arrived_at timestamp_ltz, {text_columns(*self.fields)}, ts bigint"
         schema = f"{self._head}, log_date date, log_hour string"
         self.log = self.table(AppendTable, f"{self.topic.name}_log", schema, partition_by="log_date", sort_by="msg_id")
 
@@ -78,12 +74,15 @@ class OrderTableJob(TopicJob):
     name = "order_table_job"
     reads = {ORDER: (*ORDER.members, "create_date", "create_hour")}
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         self.orders = order_table(self)
 
     def process(self, batch: Batch) -> None:
-        self.orders.upsert(latest_per_id(self.good(batch, ORDER)).withColumn("last_change", F.lit("NONE")), batch.id)
+        self.store_orders(self.good(batch, ORDER), batch.id)
+
+    def store_orders(self, messages: DataFrame, batch_id: int) -> None:
+        self.orders.upsert(latest_per_id(messages).withColumn("last_change", F.lit("NONE")), batch_id)
 
     def result(self) -> DataFrame:
         return conform(self.orders.read(), f"{_order_columns('double')}, create_date string, create_hour string")
@@ -94,10 +93,10 @@ class DetailTableJob(TopicJob):
 
     name = "detail_table_job"
     reads = {DETAIL: DETAIL.members}
-    _text = _text_columns("id", "order_id", "sku_id", "sku_name", "img_url")
+    _text = text_columns("id", "order_id", "sku_id", "sku_name", "img_url")
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         schema = f"{self._text}, order_price decimal(14, 2), sku_num int, {_VERSION}"
         self.details = self.table(KeyedTable, "details", schema, key=["id"], prefer=newest_first(), sort_by="id")
 
@@ -114,10 +113,10 @@ class UserTableJob(TopicJob):
 
     name = "user_dim_job"
     reads = {USER: (*USER.members, "payload")}
-    _schema = _text_columns(*USER.members, "payload")
+    _schema = text_columns(*USER.members, "payload")
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         schema = f"{self._schema}, {_VERSION}"
         self.users = self.table(KeyedTable, "users", schema, key=["id"], prefer=newest_first(), sort_by="id")
 

@@ -1,29 +1,29 @@
 """What all streaming jobs share: parsing, the quarantine, checkpoints and table housekeeping.
 
-Most jobs apply a batch rule to the part of their stored state that a micro-batch can affect. Unlike
-a watermark, that never drops a late message, and it leaves adaptive execution free to split hot keys.
+Jobs that are plain aggregates keep their state in Spark's state store. The others apply a batch rule
+to the part of their stored tables that a micro-batch can affect. That lets a message of any age
+correct earlier results, and it leaves adaptive execution free to split hot keys.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from typing import ClassVar, TypeVar
+from typing import ClassVar, NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.util import inheritable_thread_target
 
 from tillstream.functions.times import SLOT_S
-from tillstream.operators.joins import union_all
-from tillstream.session import scratch_folder
+from tillstream.operators.frames import union_all
+from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.archive import Archive
-from tillstream.sources.brokers import Feed, FolderBroker
-from tillstream.sources.replay import replay
+from tillstream.sources.brokers import Feed
 from tillstream.sources.topics import Topic, parse
 
 TableT = TypeVar("TableT", bound=AppendTable)
@@ -56,15 +56,23 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(1)]
 
 
+class Arrivals(NamedTuple):
+    """When the first and the last good message of a topic in a batch arrived."""
+
+    first_us: int
+    last_us: int
+
+
 class Batch:
     """One micro-batch, with the frames cached for it and the writes running beside it."""
 
     def __init__(self, rows: DataFrame, batch_id: int):
+        self.rows = rows
         self.id = batch_id
+        self.arrivals: dict[Topic, Arrivals] = {}
         self._cached: list[DataFrame] = []
         self._pool = ThreadPoolExecutor()
-        self._writes = []
-        self.rows = self.keep(rows)
+        self._writes: list[Future] = []
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends."""
@@ -89,16 +97,15 @@ class Batch:
 class Job(ABC):
     """A streaming query with its tables and its checkpoint, all under the folder ``store``.
 
-    A second instance with another ``name`` has its own read position and writes the same tables.
+    Jobs of different names can share a store, and each has its own read position.
     """
 
-    name: str
+    name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store
-        self.name = name or self.name
         self.tables: list[AppendTable] = []
 
     @abstractmethod
@@ -115,8 +122,9 @@ class Job(ABC):
 
     def table(self, kind: type[TableT], name: str, schema: str, **layout) -> TableT:
         """Declare a table of the store that this job writes."""
-        self.tables.append(kind(self.spark, f"{self.store}/{name}", schema, writer=self.name, **layout))
-        return self.tables[-1]
+        table = kind(self.spark, f"{self.store}/{name}", schema, writer=self.name, **layout)
+        self.tables.append(table)
+        return table
 
     def state(self, kind: type[TableT], name: str, schema: str, **layout) -> TableT:
         """Declare a table that only this job reads."""
@@ -130,10 +138,15 @@ class Job(ABC):
         """Process all that has come since the last run, and stop."""
         await_all([self.start(feed, once=True)])
 
+    def compact(self) -> None:
+        """While the job is stopped, merge each table's folders but for the last, which may be replayed."""
+        for table in self.tables:
+            table.compact(before=table.last_batch())
+
     def handle(self, rows: DataFrame, batch_id: int) -> None:
         for table in self.tables:
             if table.last_batch() > batch_id:
-                raise RuntimeError(f"{table.path} is ahead of the checkpoint: restore it or give the job a new name")
+                raise RuntimeError(f"{table.path} is ahead of the job's checkpoint: restore that or use a new store")
             table.tidy(batch_id)
         with Batch(rows, batch_id) as batch:
             self.dispatch(batch)
@@ -149,6 +162,23 @@ class Job(ABC):
         return job.result()
 
 
+class AggregateJob(Job):
+    """A streaming aggregate whose changed rows are upserted into the table ``output``."""
+
+    output_mode = "update"
+    output: KeyedTable
+
+    def process(self, batch: Batch) -> None:
+        if batch.id > self.output.last_batch():
+            self.output.upsert(batch.rows, batch.id)
+        else:
+            # The state store commits only when a batch is computed, even one that is stored already.
+            batch.rows.write.format("noop").mode("append").save()
+
+    def result(self) -> DataFrame:
+        return self.output.read()
+
+
 class TopicJob(Job):
     """A job that parses topics and quarantines their bad messages.
 
@@ -157,24 +187,17 @@ class TopicJob(Job):
 
     reads: ClassVar[Mapping[Topic, Sequence[str]]]
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         self.quarantine = self.table(
             KeyedTable, "quarantine", QUARANTINE_SCHEMA, key=["job", "topic", "msg_id", "row_pos"]
         )
         self.receipts: AppendTable | None = None
-        self.arrivals: dict[str, Row] = {}
 
     def keep_receipts(self) -> None:
         """Also record the identity of every message read, so that the job's intake can be audited."""
         self.receipts = self.state(AppendTable, "receipts", "topic string, msg_id bigint, row_pos int, is_bad boolean")
 
-    def catch_up_in_pieces(self, archive: Archive, pieces: int) -> None:
-        """Load an archive into a new store in several batches of about equal size."""
-        broker = FolderBroker(self.spark, scratch_folder(self.spark, "replay"))
-        for _ in replay(archive, list(self.reads), broker, pieces):
-            self.catch_up(broker)
-
     def source(self, feed: Feed) -> DataFrame:
         return union_all(
             parse(feed.stream(topic), topic, columns).selectExpr(
@@ -188,14 +211,19 @@ class TopicJob(Job):
 
     def good(self, batch: Batch, topic: Topic) -> DataFrame:
         """The batch's good rows of one topic. A message delivered twice is in there twice."""
-        return batch.rows.where(f"topic = '{topic.name}' AND reason IS NULL").selectExpr(*self._columns(topic))
+        return self.of_topic(batch.rows.where("reason IS NULL"), topic)
+
+    def of_topic(self, messages: DataFrame, topic: Topic) -> DataFrame:
+        """One topic's rows and columns among the ``messages`` of several."""
+        return messages.where(f"topic = '{topic.name}'").selectExpr(*self._columns(topic))
 
     def dispatch(self, batch: Batch) -> None:
         """Set bad messages aside, note when each topic's good ones arrived, and process these."""
-        kinds = batch.rows.groupBy("topic", F.expr("reason IS NULL AS is_good"))
-        summary = kinds.agg(F.expr("min(arrived_us) AS first_us"), F.expr("max(arrived_us) AS last_us")).collect()
-        self.arrivals = {row.topic: row for row in summary if row.is_good}
-        if len(summary) > len(self.arrivals):
+        kinds = batch.keep(batch.rows).groupBy("topic", F.expr("reason IS NULL AS is_good"))
+        summary = kinds.agg(F.min("arrived_us"), F.max("arrived_us")).collect()
+        topics = {topic.name: topic for topic in self.reads}
+        batch.arrivals = {topics[name]: Arrivals(*times) for name, is_good, *times in summary if is_good}
+        if len(summary) > len(batch.arrivals):
             bad = batch.rows.where("reason IS NOT NULL").selectExpr(
                 f"'{self.name}' AS job",
                 "topic",
@@ -208,7 +236,7 @@ class TopicJob(Job):
             batch.alongside(self.quarantine.upsert, bad.distinct())
         if self.receipts and summary:
             batch.alongside(self.receipts.append, batch.rows.withColumn("is_bad", F.isnotnull("reason")))
-        if self.arrivals:
+        if batch.arrivals:
             self.process(batch)
 
     def _columns(self, topic: Topic) -> list[str]:

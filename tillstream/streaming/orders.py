@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import union_all
-from tillstream.session import scratch_folder
+from tillstream.operators.frames import union_all
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.archive import Archive
+from tillstream.sources.replay import in_arrival_order
 from tillstream.sources.topics import ORDER, latest_per_id
 from tillstream.streaming.ingest import OrderTableJob
 from tillstream.streaming.job import Batch, TopicJob
@@ -22,8 +23,8 @@ class HourlyRevenueJob(TopicJob):
     name = "gmv_hourly_job"
     reads = {ORDER: ("id", "total_amount", *_HOUR)}
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         hour = "create_date date, create_hour string"
         counted = f"id string, total_amount decimal(14, 2), {hour}, arrived_us bigint, msg_id bigint, row_pos int"
         self.counted = self.state(KeyedTable, "counted_orders", counted, key=["id"], sort_by="id")
@@ -37,7 +38,10 @@ class HourlyRevenueJob(TopicJob):
         batch.alongside(self.counted.upsert, new)
         changes = union_all(
             orders.selectExpr(
-                *_HOUR, f"{sign} AS n_orders", f"nvl2(total_amount, {sign}, 0) AS n_amounts", f"{sign} * total_amount AS amount"
+                *_HOUR,
+                f"{sign} AS n_orders",
+                f"nvl2(total_amount, {sign}, 0) AS n_amounts",
+                f"{sign} * total_amount AS amount",
             )
             for orders, sign in ((new, 1), (old, -1))
         )
@@ -59,14 +63,15 @@ def gmv_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_table_compaction(spark: SparkSession, data_dir: str, increments: int = 3) -> DataFrame:
     """Grow an order table by several upserts, compact it, and report each day's kept and superseded rows."""
-    archive = Archive(spark, data_dir)
     job = OrderTableJob(spark, scratch_folder(spark, "compaction"))
-    job.catch_up_in_pieces(archive, increments)
+    columns = ("row_pos", "arrived_at", "arrived_us", *job.reads[ORDER])
+    messages = materialize(Archive(spark, data_dir).messages(ORDER, *columns))
+    for number, increment in enumerate(in_arrival_order(messages, increments)):
+        job.store_orders(increment, number)
     job.orders.compact()
-    versions = archive.messages(ORDER, "id").groupBy("id").count()
     return (
         job.orders.read()
-        .join(versions, "id")
+        .join(messages.groupBy("id").count(), "id")
         .groupBy("create_date")
         .agg(
             F.expr("count(*) AS n_orders"),

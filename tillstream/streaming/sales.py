@@ -1,23 +1,29 @@
-"""Jobs that join the order and order-line streams, where either side may arrive first."""
+"""Jobs that join the order and order-line streams, where either side may arrive first.
+
+Spark's stream-stream join lists every pair of an order id in one task, though a line needs only its
+best partner. These jobs keep the last seconds of both topics and find that partner directly.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE_US, SECOND_US
-from tillstream.operators.joins import union_all
+from tillstream.functions.times import MINUTE_US, SECOND_US, day_of_micros
+from tillstream.operators.frames import conform, text_columns, union_all
 from tillstream.operators.spans import sessions
-from tillstream.operators.temporal import asof_join, flag_near
+from tillstream.operators.temporal import asof_join
 from tillstream.plans.sales import (
     DEFAULT_WAIT_S,
     SALE_INPUTS,
+    flag_met,
     latest_match_first,
     match_lines,
     sale_schema,
+    standing_matches,
     with_buyers,
 )
-from tillstream.session import conform, scratch_folder
+from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import DETAIL, ORDER, USER
@@ -33,24 +39,19 @@ class WaitingJob(TopicJob):
     buffered_columns: str
 
     def __init__(
-        self,
-        spark: SparkSession,
-        store: str,
-        name: str | None = None,
-        wait_s: int = DEFAULT_WAIT_S,
-        disorder_s: int = DEFAULT_DISORDER_S,
+        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
     ):
-        super().__init__(spark, store, name)
+        super().__init__(spark, store)
         self.wait_s = wait_s
         self.wait_us = wait_s * SECOND_US
-        self.buffer = Buffer(self, self.buffered_columns, disorder_s)
+        self.buffer = Buffer(self, [ORDER, DETAIL], self.buffered_columns, disorder_s)
 
 
 class SalesJob(WaitingJob):
     """Build the sales table: order lines that meet their order in time, with the buyer's attributes.
 
-    Users are read in the same query. If their topic lags, orders and lines stay in the buffer, and
-    the sales that a late user message applies to are written again.
+    Users are read in the same query. Sales do not wait for their topic: if it lags, the stored sales
+    that a late user message applies to are written again.
     """
 
     name = "sale_detail_job"
@@ -60,11 +61,9 @@ class SalesJob(WaitingJob):
         " order_id string, sku_id string, sku_name string, order_price decimal(14, 2)"
     )
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None, **waiting: int):
-        super().__init__(spark, store, name, **waiting)
-        versions = (
-            "msg_id bigint, row_pos int, arrived_us bigint, id string, gender string, user_level string, birthday string"
-        )
+    def __init__(self, spark: SparkSession, store: str, **waiting: int):
+        super().__init__(spark, store, **waiting)
+        versions = f"msg_id bigint, row_pos int, arrived_us bigint, {text_columns(*self.reads[USER])}"
         self.user_versions = self.state(AppendTable, "user_versions", versions, sort_by="id")
         schema = (
             f"{sale_schema('decimal(14, 2)')}, index_date date,"
@@ -74,22 +73,37 @@ class SalesJob(WaitingJob):
         self.sales = self.table(KeyedTable, "sales", schema, prefer=latest_match_first(), **layout)
 
     def process(self, batch: Batch) -> None:
-        intake, new_users = self.buffer.open(batch), self.good(batch, USER)
-        messages = union_all([intake.fresh, intake.held])
-        batch.alongside(self.user_versions.append, new_users.distinct())
-        batch.alongside(self.buffer.hold, messages.where(f"arrived_us >= {intake.horizon_us - self.wait_us}"))
-
-        # A match from before the batch's first arrival cannot have changed.
-        since_us = min(arrivals.first_us for arrivals in self.arrivals.values())
-        recent = messages.where(f"arrived_us >= {since_us - self.wait_us}")
-        matches = match_lines(recent.where("topic = 'detail'"), recent.where("topic = 'order'"), self.wait_s)
-        matches = batch.keep(matches.where(f"matched_us >= {since_us}"))
+        new_users, changed = self.good(batch, USER), []
+        if batch.arrivals.keys() & {ORDER, DETAIL}:
+            changed.append(self._new_matches(batch))
+        if USER in batch.arrivals:
+            batch.alongside(self.user_versions.append, new_users.distinct())
+            changed.append(self._sales_since(new_users, batch))
+        matches = batch.keep(standing_matches(union_all(changed)))
         known_users = self.user_versions.lookup(matches.selectExpr("user_id AS id"), batch.id)
         self.sales.upsert(with_buyers(matches, union_all([new_users, known_users])), batch.id)
 
     def result(self) -> DataFrame:
         return conform(self.sales.read(), f"{sale_schema('double')}, index_date string")
 
+    def _new_matches(self, batch: Batch) -> DataFrame:
+        intake = self.buffer.open(batch)
+        messages = union_all([intake.fresh, intake.held])
+        batch.alongside(self.buffer.hold, messages.where(f"arrived_us >= {intake.horizon_us - self.wait_us}"))
+
+        # A match from before the batch's first order or line cannot have changed.
+        since_us = min(times.first_us for topic, times in batch.arrivals.items() if topic != USER)
+        recent = messages.where(f"arrived_us >= {since_us - self.wait_us}")
+        details, orders = (self.of_topic(recent, topic) for topic in (DETAIL, ORDER))
+        return match_lines(details, orders, self.wait_s).where(f"matched_us >= {since_us}")
+
+    def _sales_since(self, new_users: DataFrame, batch: Batch) -> DataFrame:
+        """The stored sales of these users that were matched after the first of their messages arrived."""
+        since_us = batch.arrivals[USER].first_us
+        is_later = (F.col("index_date") >= day_of_micros(f"{since_us}L")) & (F.col("matched_us") >= since_us)
+        stored = self.sales.lookup(new_users.selectExpr("id AS user_id"), batch.id, is_later)
+        return stored.drop("user_gender", "user_age", "user_level")
+
 
 def settle_lines(messages: DataFrame, wait_us: int) -> DataFrame:
     """Each order line's ``match_kind``, null without a match, and when it matched or will be discarded.
@@ -125,8 +139,8 @@ class ExtendingWaitJob(WaitingJob):
     reads = {ORDER: ("id",), DETAIL: ("id", "order_id")}
     buffered_columns = "id string, order_id string"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None, **waiting: int):
-        super().__init__(spark, store, name, **waiting)
+    def __init__(self, spark: SparkSession, store: str, **waiting: int):
+        super().__init__(spark, store, **waiting)
         schema = "msg_id bigint, row_pos int, id string, order_id string, match_kind string, settled_us bigint"
         self.matches = self.table(KeyedTable, "line_matches", schema, key=["msg_id", "row_pos"], prefer=["settled_us"])
 
@@ -155,8 +169,8 @@ class UnmatchedJob(WaitingJob):
     reads = {ORDER: ("id",), DETAIL: ("id", "order_id")}
     buffered_columns = "id string, order_id string, met boolean"
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None, **waiting: int):
-        super().__init__(spark, store, name, **waiting)
+    def __init__(self, spark: SparkSession, store: str, **waiting: int):
+        super().__init__(spark, store, **waiting)
         schema = "topic string, msg_id bigint, row_pos int, arrived_us bigint, id string, order_id string"
         self.unmatched = self.table(AppendTable, "unmatched", schema)
 
@@ -165,9 +179,7 @@ class UnmatchedJob(WaitingJob):
         rows = union_all([_by_order_id(intake.fresh), intake.held])
         messages = rows.groupBy(*self.unmatched.schema.names).agg(F.expr("max(met) <=> true AS met_before"))
         partners = rows.withColumn("topic", F.expr("IF(topic = 'order', 'detail', 'order')"))
-        flagged = flag_near(
-            messages, partners, ["topic", "order_id"], "arrived_us", before=self.wait_us, after=self.wait_us, flag="met"
-        )
+        flagged = flag_met(messages, partners, ["topic", "order_id"], self.wait_s)
         checked = batch.keep(flagged.withColumn("met", F.expr("met OR met_before")))
         is_over = f"arrived_us < {intake.horizon_us - self.wait_us}"
         self.unmatched.append(checked.where(f"{is_over} AND NOT met"), batch.id)

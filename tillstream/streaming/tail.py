@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.joins import union_all
+from tillstream.operators.frames import union_all
 from tillstream.operators.ranking import top_per_key
-from tillstream.session import scratch_folder
+from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker, FolderBroker
@@ -38,8 +38,9 @@ def tail(
 
     def described(topic: Topic) -> DataFrame:
         fields = ", ".join("log_type" if name == "type" else name for name in topic.members)
-        return parse(broker.stream_from_latest(topic), topic).selectExpr(
-            f"'{topic.name}' AS topic", "msg_id", "row_pos", "arrived_at", "reason", f"to_json(struct({fields})) AS fields"
+        parsed = parse(broker.stream_from_latest(topic), topic).withColumn("topic", F.lit(topic.name))
+        return parsed.selectExpr(
+            "topic", "msg_id", "row_pos", "arrived_at", "reason", f"to_json(struct({fields})) AS fields"
         )
 
     def show_first(rows: DataFrame, batch_id: int) -> None:

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import skew_join, union_all
-from tillstream.operators.running import Running, in_sorted_blocks, running
-from tillstream.session import conform
+from tillstream.functions.times import MINUTE_US, floor_to
+from tillstream.operators.frames import conform, text_columns, union_all
+from tillstream.operators.joins import skew_join
+from tillstream.operators.running import BLOCK, Running, running
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.topics import USER, position
 from tillstream.streaming.job import Batch, TopicJob
 
 _ATTRIBUTES = ("login_name", "user_level", "birthday", "gender")
 _VERSION_SCHEMA = (
-    f"id string, version_no int, {', '.join(f'{name} string' for name in _ATTRIBUTES)},"
-    " valid_from timestamp_ltz, valid_to timestamp_ltz"
+    f"id string, version_no int, {text_columns(*_ATTRIBUTES)}, valid_from timestamp_ltz, valid_to timestamp_ltz"
 )
 _PLACE = "struct<arrived_us: bigint, position: struct<committed_us: bigint, msg_id: bigint, row_pos: int>>"
 
@@ -30,8 +30,8 @@ class UserHistoryJob(TopicJob):
     name = "user_history_job"
     reads = {USER: USER.members}
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
         schema = f"{_VERSION_SCHEMA}, last_place {_PLACE}"
         self.history = self.table(KeyedTable, "user_history", schema, key=["id", "version_no"], sort_by="id")
 
@@ -48,22 +48,21 @@ class UserHistoryJob(TopicJob):
                 unread.where("last_place IS NULL OR place > last_place").drop("last_place"),
                 current.withColumnRenamed("last_place", "place"),
             ]
-        ).withColumn("state", F.struct(*_ATTRIBUTES))
+        ).withColumns({"state": F.struct(*_ATTRIBUTES), BLOCK: floor_to("place.arrived_us", 10 * MINUTE_US)})
 
-        blocks = in_sorted_blocks(timeline, ["id", "place"], store=batch.keep)
         compared = running(
-            blocks,
+            timeline,
             ["id"],
             ["place"],
-            previous=Running("max", F.struct("place", "state"), inclusive=False),
-            last_place=Running("max", "place", ahead=True),
+            previous=Running(F.max, "struct(place, state)", inclusive=False),
+            last_place=Running(F.max, "place", ahead=True),
         )
         versions = running(
             batch.keep(compared.where("NOT previous.state <=> state")),
             ["id"],
             ["place"],
-            number=Running("sum", F.expr("coalesce(version_no, 1)")),
-            valid_to=Running("min", "valid_from", ahead=True, inclusive=False),
+            number=Running(F.sum, "coalesce(version_no, 1)"),
+            valid_to=Running(F.min, "valid_from", ahead=True, inclusive=False),
         )
         self.history.upsert(versions.withColumn("version_no", F.col("number")), batch.id)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY_MS, HOUR_MS, SECOND_MS, day_of_millis, floor_to
-from tillstream.operators.joins import skew_join, union_all
+from tillstream.operators.frames import union_all
+from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import top_per_key
 from tillstream.operators.spans import cell_spans, covered_cells, merge_spans
 from tillstream.plans.coupons import IS_CLICK, IS_COUPON
@@ -29,8 +32,8 @@ class SessionJob(TopicJob):
     name = "session_job"
     reads = {EVENT: ("mid", "uid", "evid", "ts")}
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None, gap_s: int = 1800):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str, gap_s: int = 1800):
+        super().__init__(spark, store)
         self.gap_ms = gap_s * SECOND_MS
         self.counted = self.state(AppendTable, "counted_events", "msg_id bigint", sort_by="msg_id")
         session = "mid string, span_start bigint, shelf string"
@@ -53,20 +56,21 @@ class SessionJob(TopicJob):
         sessions = batch.keep(merged.withColumn("shelf", shelf.otherwise("long")))
 
         sightings = union_all([fresh.where("uid IS NOT NULL"), old_accounts.withColumnRenamed("span_start", "ts")])
+        placed = sightings.select("mid", "uid", floor_to("ts", self.gap_ms).alias("cell"))
         cells = sessions.select(*_SESSION, "shelf", covered_cells("span_start", "span_end", self.gap_ms).alias("cell"))
-        placed = skew_join(sightings.select("mid", "uid", floor_to("ts", self.gap_ms).alias("cell")), cells, ["mid", "cell"])
-        accounts = batch.keep(placed.drop("cell").distinct())
-        self.accounts.replace(old_accounts, accounts, batch.id)
+        accounts = batch.keep(skew_join(placed, cells, ["mid", "cell"]).drop("cell").distinct())
+        batch.alongside(partial(self.accounts.replace, old_accounts), accounts)
 
         counted = sessions.join(accounts.groupBy(*_SESSION).agg(F.expr("count(*) AS n_accounts")), _SESSION, "left")
         self.sessions.replace(old_sessions, counted.fillna(0, ["n_accounts"]), batch.id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().selectExpr("mid", "span_start AS start_ts", "span_end AS end_ts", *_COUNTS, "n_accounts")
+        sessions = self.sessions.read()
+        return sessions.selectExpr("mid", "span_start AS start_ts", "span_end AS end_ts", *_COUNTS, "n_accounts")
 
     def _shelves_near(self, events: DataFrame) -> DataFrame:
         """Each device with the shelves on which a visit within reach of its ``events`` can lie."""
-        days = F.sequence(day_of_millis(f"(ts - {self.gap_ms + DAY_MS})"), day_of_millis(f"(ts + {self.gap_ms})"))
+        days = F.sequence(day_of_millis(f"ts - {self.gap_ms + DAY_MS}"), day_of_millis(f"ts + {self.gap_ms}"))
         reaches = events.select("mid", days.cast("array<string>").alias("days"))
         return reaches.selectExpr("mid", "explode(array_append(days, 'long')) AS shelf")
 
@@ -80,14 +84,16 @@ class TrendingJob(TopicJob):
     name = "trending_job"
     reads = {EVENT: ("mid", "evid", "itemid", "ts", "log_date")}
 
-    def __init__(self, spark: SparkSession, store: str, name: str | None = None, n_items: int = 10):
-        super().__init__(spark, store, name)
+    def __init__(self, spark: SparkSession, store: str, n_items: int = 10):
+        super().__init__(spark, store)
         self.n_items = n_items
         item = "hour_ms bigint, itemid string"
         views = f"{item}, log_date date, msg_id bigint, mid string"
         self.views = self.state(AppendTable, "views", views, partition_by="log_date", sort_by="msg_id")
         ranking = f"{item}, item_rank int, n_clicks bigint, n_devices bigint"
-        self.ranking = self.table(KeyedTable, "trending_items", ranking, key=["hour_ms", "item_rank"], sort_by="hour_ms")
+        self.ranking = self.table(
+            KeyedTable, "trending_items", ranking, key=["hour_ms", "item_rank"], sort_by="hour_ms"
+        )
 
     def process(self, batch: Batch) -> None:
         item = ["hour_ms", "itemid"]

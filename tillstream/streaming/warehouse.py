@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import union_all
-from tillstream.session import scratch_folder
+from tillstream.operators.frames import union_all
+from tillstream.scratch import scratch_folder
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Feed, FolderBroker
 from tillstream.sources.replay import replay
-from tillstream.sources.topics import TOPICS
+from tillstream.sources.topics import DETAIL, EVENT, ORDER, STARTUP, TOPICS, USER
 from tillstream.streaming.alerts import CouponAlertJob
 from tillstream.streaming.devices import DailyActiveJob
 from tillstream.streaming.ingest import OrderTableJob, UserTableJob
 from tillstream.streaming.job import await_all
 from tillstream.streaming.sales import SalesJob
 
+# Each job with the topics that it consumes. The sales job reads users too, but only to look them up.
+CORE_JOBS = {
+    SalesJob: (ORDER, DETAIL),
+    CouponAlertJob: (EVENT,),
+    DailyActiveJob: (STARTUP,),
+    OrderTableJob: (ORDER,),
+    UserTableJob: (USER,),
+}
+
 
 class Warehouse:
     """Runs the sales, alert, daily-active, order and user jobs, each with its own read position."""
 
     def __init__(self, spark: SparkSession, store: str):
-        self.jobs = [job(spark, store) for job in (SalesJob, CouponAlertJob, DailyActiveJob, OrderTableJob, UserTableJob)]
+        self.jobs = [job(spark, store) for job in CORE_JOBS]
         for job in self.jobs:
             job.keep_receipts()
 
@@ -32,12 +41,14 @@ class Warehouse:
 
     def report(self) -> DataFrame:
         """For each job: the distinct messages it read, the bad ones among them, and its stored rows."""
-        receipts = union_all(job.receipts.read().withColumn("job", F.lit(job.name)) for job in self.jobs)
+        receipts = union_all(
+            job.receipts.read(F.col("topic").isin([topic.name for topic in topics])).withColumn("job", F.lit(job.name))
+            for job, topics in zip(self.jobs, CORE_JOBS.values())
+        )
         sizes = (job.result().selectExpr(f"'{job.name}' AS job", "count(*) AS n_rows") for job in self.jobs)
-        return (
-            union_all([receipts.distinct(), *sizes])
-            .groupBy("job")
-            .agg(F.expr("count(msg_id) AS n_messages"), F.expr("count_if(is_bad) AS n_bad"), F.expr("sum(n_rows) AS n_rows"))
+        jobs = union_all([receipts.distinct(), *sizes]).groupBy("job")
+        return jobs.agg(
+            F.count("msg_id").alias("n_messages"), F.count_if("is_bad").alias("n_bad"), F.sum("n_rows").alias("n_rows")
         )
 
 
