@@ -26,6 +26,7 @@ _SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "20",
     "spark.sql.shuffle.partitions": "3",
+    "spark.sql.crossJoin.enabled": "false",
     # No result may depend on the session's time zone.
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     # Compiling and optimising code does not pay off for so few rows.

@@ -23,7 +23,8 @@ def test_a_batch_is_published_once(spark):
 
 def test_a_routed_message_keeps_its_identity_through_kafka(spark):
     sent = users(spark, 1, 2)
-    records = to_kafka_records(sent, "shop.").selectExpr("*", "3 AS partition", "99L AS offset", "now() AS timestamp")
+    produced = to_kafka_records(sent, {"user": "shop.user"})
+    records = produced.selectExpr("*", "3 AS partition", "99L AS offset", "now() AS timestamp")
     assert {row.topic for row in records.collect()} == {"shop.user"}
     assert_rows(from_kafka_records(records), tuples(sent.drop("topic")))
 

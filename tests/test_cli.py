@@ -43,9 +43,11 @@ def test_the_dashboard_answers_from_what_the_jobs_stored(spark, archive, capsys)
     assert answer("compact", "dau_job") == []
 
 
-def test_one_job_runs_by_itself(spark, archive):
-    store = new_folder(spark)
-    main(["run", "user_dim_job", "--archive", archive, "--store", store, "--once"])
+def test_one_job_runs_by_itself_on_replayed_topics(spark, archive, capsys):
+    topics, store = new_folder(spark), new_folder(spark)
+    main(["replay", "user", "--archive", archive, "--topics", topics, "--pieces", "1"])
+    main(["run", "user_dim_job", "--topics", topics, "--store", store, "--once", "--show"])
+    assert "1980-01-01" in capsys.readouterr().out
     assert [user.id for user in spark.read.parquet(f"{store}/users").collect()] == ["u"]
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import assert_rows, defined, new_folder, tuples
+from tests.support import assert_rows, defined, new_folder, table_rows, tuples
+from tillstream.plans.search import SHARES, TOP_HITS, find_hits, hit_page, hit_shares
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import FolderBroker
 from tillstream.sources.replay import replay
@@ -27,6 +28,19 @@ def test_a_single_day_is_answered_as_among_all_days(spark, awkward_dir):
         assert_rows(dashboard.hours(day, metric), rows_of("dashboard_hours", awkward_dir, day, metric))
 
 
+@pytest.mark.parametrize("top_hits", [TOP_HITS, 0])
+def test_a_single_search_is_answered_as_among_all_saved_ones(spark, awkward_dir, top_hits):
+    sales = spark.createDataFrame(defined("sale_detail_job", awkward_dir))
+    pages, stats = (tuples(defined(f"sale_search_batch_{part}", awkward_dir)) for part in ("pages", "stats"))
+    requests = table_rows(awkward_dir, "search_requests")
+    answered = [request for request in requests if any(hit[0] == request[0] for hit in pages)]
+    for number, day, keyword, level, page, size in sorted(answered, key=lambda r: r[4])[-4:] + requests[:4]:
+        hits = find_hits(sales.where(sales.dt == day), keyword, level)
+        assert_rows(hit_shares(hits).select("total", *SHARES), [row[1:] for row in stats if row[0] == number])
+        listed = hit_page(hits, page or 0, size or 0, top_hits).collect()
+        assert [hit.order_detail_id for hit in listed] == [hit[2] for hit in sorted(pages) if hit[0] == number]
+
+
 def test_a_day_without_data_has_zeros_and_no_amount(spark):
     dashboard = Dashboard(spark, new_folder(spark))
     totals = dashboard.totals("2024-01-01").select("id", "value")

@@ -1,4 +1,4 @@
-"""The models are judged on held-out data, and must not learn from it."""
+"""The models must be accurate on held-out data, and must not learn from it."""
 
 import os
 from collections import Counter, defaultdict

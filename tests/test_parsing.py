@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at
-from tillstream.functions.json_text import with_object_fields
+from tillstream.functions.json_text import skeleton, with_object_fields
 from tillstream.functions.numbers import amount, epoch_millis, quantity
 from tillstream.functions.times import age_on, real_date, real_time_millis
 from tillstream.functions.words import tokens
@@ -54,13 +54,16 @@ def test_anything_but_one_whole_object_is_refused(spark):
     assert_rows(read_member(spark, payloads), [(payload, False, None) for payload in payloads])
 
 
-def test_damaged_payloads_are_judged_as_by_the_json_module(spark):
+def damaged_payloads():
     chance, whole = random.Random(1), '{"b":[1,{"a":"]"}], "a":10.50,"c":"x\\"y}"}'
     payloads = set()
     for _ in range(1500):
         cut = chance.randrange(len(whole) + 1)
         payloads.add(whole[:cut] + chance.choice(["", *'{}[]",:\\ 0.e-a']) + whole[cut + chance.choice([0, 1, 1, 5]) :])
+    return payloads
 
+
+def test_damaged_payloads_are_read_as_by_the_json_module(spark):
     def expected(payload):
         try:
             value = json.loads(payload, parse_int=str, parse_float=str)
@@ -68,7 +71,20 @@ def test_damaged_payloads_are_judged_as_by_the_json_module(spark):
             value = None
         return (payload, True, value.get("a")) if isinstance(value, dict) else (payload, False, None)
 
-    assert_rows(read_member(spark, payloads), map(expected, payloads))
+    assert_rows(read_member(spark, damaged_payloads()), map(expected, damaged_payloads()))
+
+
+def test_a_skeleton_keeps_the_members_and_the_faults_of_its_payload(spark):
+    def kinds(payload):
+        try:
+            return {name: (type(value), value == "") for name, value in json.loads(payload).items()}
+        except (ValueError, AttributeError):
+            return None
+
+    plain = '{"mid": "d7","ts":1710,"uid":""}'
+    skeletons = dict(texts(spark, [plain, *damaged_payloads()]).select("text", skeleton("text")).collect())
+    assert skeletons[plain] == '{"mid": "1","ts":1,"uid":""}'
+    assert list(map(kinds, skeletons.values())) == list(map(kinds, skeletons))
 
 
 @pytest.mark.parametrize(

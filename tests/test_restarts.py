@@ -4,6 +4,7 @@ from bisect import bisect
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_as_defined, at, new_archive, new_folder
@@ -77,6 +78,33 @@ def test_job_survives_stops_a_crash_and_second_deliveries(spark, awkward_dir, na
     assert_as_defined(job.result(), DEFINED_BY[name], awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name, failing",
+    [
+        ("sale_detail_job", "sales"),
+        ("session_job", "sessions"),
+        ("coupon_alert_job", "buffer"),
+        ("dau_hourly_job", "hourly_active"),
+        ("gmv_hourly_job", "counted_orders"),
+        ("cdc_route_job", "routed_entries"),
+    ],
+)
+def test_job_recovers_from_a_batch_that_wrote_only_some_tables(spark, awkward_dir, name, failing):
+    def fail(*_):
+        raise OSError("disk full")
+
+    folder, store = new_archive(spark, **pieces()[0]), new_folder(spark)
+    job = jobs()[name](spark, store)
+    job.catch_up(Archive(spark, folder))
+    add_rows(folder, **STREAMS)
+    (table,) = (table for table in job.tables if table.path.endswith(f"/{failing}"))
+    table.append = table.replace_all = fail
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        job.catch_up(Archive(spark, folder))
+    jobs()[name](spark, store).catch_up(Archive(spark, folder))
+    assert_as_defined(job.result(), DEFINED_BY[name], awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name, lagging",
     [

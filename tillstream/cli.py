@@ -5,18 +5,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.catalog import jobs, reports
+from tillstream.files import Location
+from tillstream.functions.times import SLOT_S
 from tillstream.plans.dashboard import METRICS
 from tillstream.session import build_session
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker, Feed, FolderBroker, KafkaBroker
-from tillstream.sources.topics import TOPICS
-from tillstream.streaming.changes import RouterJob
+from tillstream.sources.replay import replay
+from tillstream.sources.topics import TOPICS, Topic
+from tillstream.streaming.changes import OrderMergeJob, RouterJob
 from tillstream.streaming.dashboard import REFRESH_S, Dashboard, ticks
 from tillstream.streaming.job import await_all
 from tillstream.streaming.tail import tail
@@ -26,7 +30,12 @@ from tillstream.streaming.warehouse import Warehouse
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one streaming job from its last position."""
     kind = jobs()[args.job]
-    await_all([kind(spark, args.store, **_options(kind, args.set)).start(_feed(spark, args), args.once)])
+    if kind in (RouterJob, OrderMergeJob) and not args.archive:
+        raise SystemExit(f"{args.job} reads the change log, which only --archive provides")
+    job = kind(spark, args.store, **_options(kind, args.set))
+    if args.show:
+        job.show_batches()
+    await_all([job.start(_feed(spark, args), args.once)])
 
 
 def run_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -38,14 +47,14 @@ def run_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def route_to_kafka(spark: SparkSession, args: argparse.Namespace) -> None:
     """Route an archive's change log to Kafka topics."""
-    router = RouterJob(spark, args.store, KafkaBroker(spark, args.kafka, args.prefix))
-    await_all([router.start(Archive(spark, args.archive), args.once)])
+    router = RouterJob(spark, args.store, _broker(spark, args))
+    await_all([router.start(Archive(spark, _existing(spark, args.archive)), args.once)])
 
 
 def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute a result from a whole archive, and write it or show its first rows."""
     report = reports()[args.report]
-    rows = report(spark, args.archive, **_options(report, args.set))
+    rows = report(spark, _existing(spark, args.archive), **_options(report, args.set))
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -54,25 +63,25 @@ def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a day's active devices, new devices and order amount."""
-    _print_json(_records(Dashboard(spark, args.store).totals(args.day or _today()).drop("dt")))
+    _print_json(_records(_dashboard(spark, args).totals(args.day or _today()).drop("dt")))
 
 
 def show_hours(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a metric's hourly values of a day and of the day before."""
-    hours = _records(Dashboard(spark, args.store).hours(args.day or _today(), args.metric).orderBy("hr"))
+    hours = _records(_dashboard(spark, args).hours(args.day or _today(), args.metric).orderBy("hr"))
     _print_json({curve: {hour["hr"]: hour[curve] for hour in hours} for curve in ("yesterday", "today")})
 
 
 def show_search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the number of a day's sales that match a keyword, their buyers' shares and one page."""
-    dashboard = Dashboard(spark, args.store)
+    dashboard = _dashboard(spark, args)
     found = dashboard.search(args.day or _today(), args.keyword, args.page, args.page_size, args.user_level)
     _print_json({**_records(found.summary)[0], "detail": _records(found.page)})
 
 
 def watch_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store and print a snapshot of a day's totals and curves every five seconds."""
-    dashboard = Dashboard(spark, args.store)
+    dashboard = _dashboard(spark, args)
     for _ in ticks(REFRESH_S):
         _print_json(_records(dashboard.refresh(args.day or _today())))
         if args.once:
@@ -81,24 +90,45 @@ def watch_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def tail_topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first parsed rows of every batch that live topics deliver from now on."""
-    await_all([tail(_broker(spark, args), [topic for topic in TOPICS if topic.name in args.topic])])
+    await_all([tail(_broker(spark, args), _topics(args))])
+
+
+def replay_topics(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send archived topics to a new broker in arrival order, one piece every three seconds."""
+    pieces = replay(Archive(spark, _existing(spark, args.archive)), _topics(args), _broker(spark, args), args.pieces)
+    for _, piece in zip(ticks(SLOT_S), pieces):
+        print(f"sent piece {piece + 1} of {args.pieces}", flush=True)
 
 
 def compact_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact the tables of a stopped job, and list the folders that can then be deleted."""
-    job = jobs()[args.job](spark, args.store)
+    job = jobs()[args.job](spark, _existing(spark, args.store))
     job.compact()
     _print_json(sorted(part.path for table in job.tables for part in table.obsolete()))
 
 
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not Location(spark, folder).exists():
+        raise SystemExit(f"no such folder: {folder}")
+    return folder
+
+
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Dashboard:
+    return Dashboard(spark, _existing(spark, args.store))
+
+
+def _topics(args: argparse.Namespace) -> list[Topic]:
+    return [topic for topic in TOPICS if topic.name in args.topic]
+
+
 def _broker(spark: SparkSession, args: argparse.Namespace) -> Broker:
     if args.kafka:
-        return KafkaBroker(spark, args.kafka, args.prefix, dict(args.kafka_option))
+        return KafkaBroker(spark, args.kafka, dict(args.kafka_topic), dict(args.option))
     return FolderBroker(spark, args.topics)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
-    return Archive(spark, args.archive) if args.archive else _broker(spark, args)
+    return Archive(spark, _existing(spark, args.archive), dict(args.option)) if args.archive else _broker(spark, args)
 
 
 def _options(target: Callable, given: Sequence[tuple[str, str]]) -> dict[str, int | str]:
@@ -117,6 +147,10 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
 def _today() -> str:
     return datetime.now(UTC).date().isoformat()
 
@@ -146,12 +180,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--archive": {"help": "folder of Parquet input tables"},
         "--topics": {"help": "folder that stands in for Kafka"},
         "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
-        "--prefix": {"default": "", "help": "what the Kafka topics' names start with"},
-        "--kafka-option": {**repeatable, "help": "an option of Spark's Kafka source, such as startingOffsets=latest"},
+        "--kafka-topic": {**repeatable, "help": "a topic's name on the Kafka cluster, such as order=shop.orders"},
+        "--option": {**repeatable, "help": "an option of the Kafka or file connector, such as startingOffsets=latest"},
+        "--show": {"action": "store_true", "help": "print the first rows that each batch stores"},
+        "--pieces": {"type": int, "default": 100},
         "--once": {"action": "store_true", "help": "process what is there and stop"},
         "--set": {**repeatable, "help": "a parameter, such as window_s=300"},
         "--output": {"help": "new folder to write Parquet files to"},
-        "--day": {"help": "yyyy-MM-dd in UTC; today by default"},
+        "--day": {"type": day, "help": "yyyy-MM-dd in UTC; today by default"},
         "--page": {"type": int, "default": 1},
         "--page-size": {"type": int, "default": 10},
         "--user-level": {},
@@ -172,21 +208,24 @@ def build_parser() -> argparse.ArgumentParser:
             for flag in item:
                 alternatives.add_argument(flag, **arguments[flag])
 
-    broker, kafka = ("--topics", "--kafka"), ("--prefix", "--kafka-option")
+    broker, kafka = ("--topics", "--kafka"), ("--kafka-topic", "--option")
     feed = ("--archive", *broker)
-    command("run", run_job, "job", "--store", feed, *kafka, "--once", "--set", epilog=_described(jobs()))
+    command("run", run_job, "job", "--store", feed, *kafka, "--once", "--show", "--set", epilog=_described(jobs()))
     command("run-all", run_warehouse, "--store", feed, *kafka, "--once")
-    command("route", route_to_kafka, "--store", ("--archive",), ("--kafka",), "--prefix", "--once")
+    command("route", route_to_kafka, "--store", ("--archive",), ("--kafka",), *kafka, "--once")
     command("report", run_report, "report", ("--archive",), "--output", "--set", epilog=_described(reports()))
     command("totals", show_totals, "--store", "--day")
     command("hours", show_hours, "metric", "--store", "--day")
     command("search", show_search, "keyword", "--store", "--day", "--page", "--page-size", "--user-level")
     command("watch", watch_dashboard, "--store", "--day", "--once")
     command("tail", tail_topics, "topic", broker, *kafka)
+    command("replay", replay_topics, "topic", ("--archive",), broker, *kafka, "--pieces")
     command("compact", compact_job, "job", "--store")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
     args.action(SparkSession.getActiveSession() or build_session(f"tillstream {args.command}"), args)

@@ -25,6 +25,7 @@ def _nested_value(depth: int) -> str:
 
 # One top-level member after the other: group 1 is its name and group 2 its value, both as written.
 _MEMBER = rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+({_STRING}|{_nested_value(12)}|[-+.\w]++)"
+_PLAIN_VALUE = r'(?<colon>"(?<=\w")\s*+:\s*+)(?:(?<quote>")[^"\\\x00-\x1f]++"|[1-9]\d*+)'
 _BARE_VALUE = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
 
 
@@ -70,8 +71,18 @@ def with_object_fields(rows: DataFrame, text: str, names: Sequence[str], into: s
             THEN from_json({_with_bare_values_quoted(text)}, '{schema}', {_STRICT})
         ELSE _parsed END"""
     parsed = rows.selectExpr("*", f"from_json({text}, '{schema}', {_STRICT}) AS _parsed")
+    checked = parsed.selectExpr("* EXCEPT (_parsed)", f"{fields} AS _checked")
     # Filters are not pushed through a generator, so the text is parsed once and not once per use.
-    return parsed.selectExpr("* EXCEPT (_parsed)", f"explode(array({fields})) AS {into}")
+    return checked.selectExpr("* EXCEPT (_checked)", f"explode(array(_checked)) AS {into}")
+
+
+def skeleton(text: str) -> Column:
+    """A JSON text with every plain string and whole number among its values shortened to a ``1``.
+
+    Its members, their kinds and whether it is well-formed stay as they were, so what is costly to
+    find out about millions of messages can be found out about their few skeletons.
+    """
+    return F.regexp_replace(text, _PLAIN_VALUE, "${colon}${quote}1${quote}")
 
 
 def object_members(text: str) -> Column:

@@ -2,7 +2,8 @@
 
 Each operator adds to ``rows`` one fact about the ``marks`` of the same key around the row's time.
 Times are integers and not null. A key's timeline is cut into blocks of time, so the work is linear
-and a key that holds most of the data is still spread over many tasks.
+and a key that holds most of the data is still spread over many tasks. Copies of one row fall into
+the same block, so callers merge them first.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import floor_to
 from tillstream.operators.frames import union_all
-from tillstream.operators.joins import skew_join
 from tillstream.operators.running import BLOCK, Running, running
 
 
@@ -32,7 +32,7 @@ def asof_join(
 
     ``before`` and ``after`` name the new columns. Each is null or a struct of the mark's time and
     its other columns, which also break ties: the greatest wins. A task sorts ``block`` ticks of a
-    key, so copies among ``rows`` should be merged first. ``rows`` is read twice.
+    key. ``rows`` is read twice.
     """
     mark = F.struct(time, *(name for name in marks.columns if name not in (*key, time)))
     instants = marks.dropna(subset=list(key)).groupBy(*key, time).agg(F.max(mark).alias("_mark"))
@@ -83,7 +83,7 @@ def flag_marked(
             F.expr(f"min(IF(_ahead = 1, {time}, NULL)) AS _next"),
         )
     )
-    joined = skew_join(rows.withColumn(BLOCK, floor_to(start, length)), edges, [*key, BLOCK], "left")
+    joined = rows.withColumn(BLOCK, floor_to(start, length)).join(edges, [*key, BLOCK], "left")
     is_marked = F.expr(f"coalesce(_last >= {start} OR _next < {start} + {length}, false)")
     return joined.withColumn(flag, is_marked).drop(BLOCK, "_last", "_next")
 

@@ -85,7 +85,10 @@ def flagged_windows(events: DataFrame, rule: CouponRule) -> DataFrame:
 
 
 def _events_within(spans: DataFrame, events: DataFrame, start: str, end: str, rule: CouponRule) -> DataFrame:
-    """Join each span of a device to its events from ``start`` up to, but without, ``end``."""
+    """Join each span of a device to its events from ``start`` up to, but without, ``end``.
+
+    If ``spans`` are stored or cached, Spark knows when they are few and then shuffles no events.
+    """
     cells = spans.withColumn("_cell", covered_cells(start, f"{end} - 1", rule.slide_ms))
     placed = events.drop(*set(spans.columns) - {"mid"}).withColumn("_cell", floor_to(rule.time, rule.slide_ms))
     return skew_join(placed, cells, ["mid", "_cell"]).where(f"{rule.time} < {end}")
@@ -107,10 +110,10 @@ def minute_alerts(events: DataFrame, rule: CouponRule) -> DataFrame:
     return minutes.agg(F.expr("max(window_end) AS window_end"))
 
 
-def alert_documents(events: DataFrame, rule: CouponRule) -> DataFrame:
-    """The minute alerts as they are stored, with what the device did in arrival order."""
+def alert_documents(alerts: DataFrame, events: DataFrame, rule: CouponRule) -> DataFrame:
+    """The minute ``alerts`` as they are stored, with what the device did in arrival order."""
     evids = F.expr("sort_array(collect_set(struct(arrived_us, msg_id, evid))).evid AS evids")
-    return window_evidence(minute_alerts(events, rule), events, rule, evids).selectExpr(
+    return window_evidence(alerts, events, rule, evids).selectExpr(
         "mid", "alert_minute", "concat(mid, alert_minute) AS doc_id", "uids", "item_ids", "evids", "window_end AS ts"
     )
 
@@ -129,7 +132,8 @@ def trailing_alerts(events: DataFrame, span_s: int = 300, min_accounts: int = 3)
 
 def episodes(events: DataFrame, rule: CouponRule) -> DataFrame:
     """A device's flagged windows merged where they overlap or touch, with the coupons claimed meanwhile."""
-    runs = sessions(flagged_windows(events, rule), ["mid"], "window_end", rule.window_ms, n_windows=F.count("*"))
+    windows = flagged_windows(events, rule)
+    runs = materialize(sessions(windows, ["mid"], "window_end", rule.window_ms, n_windows=F.count("*")))
     spans = runs.selectExpr("mid", f"span_start - {rule.window_ms} AS start_ms", "span_end AS end_ms", "n_windows")
     cases = (
         _events_within(spans, events.where(IS_COUPON), "start_ms", "end_ms", rule)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import object_members, with_object_fields
+from tillstream.functions.json_text import object_members, skeleton, with_object_fields
 from tillstream.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, day_of_micros, floor_div, floor_to
 from tillstream.operators.frames import union_all
 from tillstream.operators.running import BLOCK, Running, running
@@ -69,8 +69,9 @@ def lag_summary(lags: DataFrame) -> DataFrame:
 def member_profile(rows: DataFrame) -> DataFrame:
     """For each ``topic`` and top-level member: how often it is present, empty or not a string."""
     messages = rows.select("topic", "msg_id", "payload").distinct()
-    objects = with_object_fields(messages, "payload", [], "fields").where("fields IS NOT NULL")
-    shapes = objects.groupBy("topic", object_members("payload").alias("members")).count()
+    skeletons = messages.groupBy("topic", skeleton("payload").alias("skeleton")).count()
+    objects = with_object_fields(skeletons, "skeleton", [], "fields").where("fields IS NOT NULL")
+    shapes = objects.withColumn("members", object_members("skeleton"))
     # Each message also counts under the null name, which gives its topic's total in the same pass.
     members = materialize(
         shapes.selectExpr("topic", "count", "inline(array_append(members, NULL))")

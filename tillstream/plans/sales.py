@@ -134,7 +134,7 @@ def flag_met(messages: DataFrame, partners: DataFrame, key: Sequence[str], wait_
 
 def rebuild_sales(details: DataFrame, orders: DataFrame, users: DataFrame, wait_s: int = DEFAULT_WAIT_S) -> DataFrame:
     """Sales from all good messages without a limit on the wait, marking those that the stream misses."""
-    met = flag_met(details, orders.selectExpr("id AS order_id", "arrived_us"), ["order_id"], wait_s)
+    met = flag_met(details.distinct(), orders.selectExpr("id AS order_id", "arrived_us"), ["order_id"], wait_s)
     line = F.struct("order_id", "sku_id", "sku_name", F.expr("order_price AS sku_price"))
     lines = met.groupBy(F.expr("id AS order_detail_id")).agg(
         F.max_by(line, F.struct("arrived_us", position())).alias("line"), F.expr("NOT max(met) AS missed_by_stream")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import per_mille, remaining_percent
 from tillstream.functions.words import tokens
 from tillstream.operators.joins import skew_join
-from tillstream.operators.running import BLOCK, in_sorted_blocks
+from tillstream.operators.running import BLOCK, Running, in_sorted_blocks, running
 from tillstream.plans.sales import archived_matches, archived_sales
 from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
@@ -17,6 +17,8 @@ from tillstream.sources.archive import Archive
 DEFAULT_KEYWORD = "Smart Phone 手机 Pro"
 BM25_K1 = 1.2
 BM25_B = 0.75
+# A page within this many best hits is found without sorting all of them.
+TOP_HITS = 10_000
 
 TOKEN_INDEX_SCHEMA = "token string, order_detail_id string, dt string, n_occurrences int, name_length int"
 SHARES = ("male", "female", "under_20", "over_30", "from_20_to_30")
@@ -87,6 +89,33 @@ def write_token_index(sales: DataFrame, path: str) -> AppendTable:
     return index
 
 
+def find_hits(sales: DataFrame, keyword: str | None, user_level: str | None = None) -> DataFrame:
+    """The sales that one search finds, with ``n_shared`` tokens. An empty keyword or level filters nothing."""
+    shared = F.array_intersect(tokens("sku_name"), tokens(F.lit(keyword or "")))
+    hits = sales.withColumn("n_shared", F.size(shared))
+    if keyword:
+        hits = hits.where("n_shared > 0")
+    return hits.where(F.col("user_level") == user_level) if user_level else hits
+
+
+def hit_shares(hits: DataFrame) -> DataFrame:
+    """One row with the ``total`` and the shares of one search's hits."""
+    return with_shares(hits.agg(*_buyer_counts()))
+
+
+def hit_page(hits: DataFrame, page: int, page_size: int, top_hits: int = TOP_HITS) -> DataFrame:
+    """One page of one search's hits, counted from 1, with the most shared tokens first and then by id."""
+    if page < 1 or page_size < 1:
+        return hits.limit(0)
+    skipped, order = (page - 1) * page_size, ["_missing", "order_detail_id"]
+    keyed = hits.withColumn("_missing", -F.col("n_shared"))
+    if skipped + page_size <= top_hits:
+        return keyed.orderBy(*order).offset(skipped).limit(page_size).drop("_missing")
+    numbered = running(in_sorted_blocks(keyed, order), [], order, hit_no=Running(F.sum, "1"))
+    on_page = numbered.where(F.col("hit_no").between(skipped + 1, skipped + page_size))
+    return on_page.orderBy("hit_no").select(*hits.columns)
+
+
 def _as_listings(sales: DataFrame) -> DataFrame:
     """Add the key under which sales match the same requests."""
     return sales.selectExpr("*", "coalesce(user_level, '') AS level", "coalesce(sku_name, '') AS name")

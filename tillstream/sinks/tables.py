@@ -90,14 +90,18 @@ class AppendTable:
         parts = self.parts(before)
         return self._current(self._scan(parts, where), parts)
 
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The rows that one of this writer's batches stored, as long as they are not compacted."""
+        return self._scan([part for part in self.parts(batch_id + 1) if part.first_batch == batch_id])
+
     def lookup(self, keys: DataFrame, before: int | None = None, where: Column | str | None = None) -> DataFrame:
         """The rows that equal a row of ``keys`` in all of its columns.
 
-        Only the files and row groups within the days and value ranges of ``keys`` are read.
+        Only the days and the range of the sort column that ``keys`` name are read.
         """
         parts = self.parts(before)
         rows = self._scan(parts, where)
-        return self._current(self._matching(rows, keys) if parts else rows, parts)
+        return self._current(self._matching(rows, keys, ranged=[self.sort_by]) if parts else rows, parts)
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """The distinct ``rows`` that are not stored yet, for a table whose sort column names a row."""
@@ -164,18 +168,19 @@ class AppendTable:
         rows = reader.parquet(*(part.path for part in parts)).selectExpr(*self.schema.names)
         return rows if where is None else rows.where(where)
 
-    def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Semi-join stored ``rows`` with ``keys``, behind filters that Parquet can skip files with."""
+    def _matching(self, rows: DataFrame, keys: DataFrame, ranged: Sequence[str | None]) -> DataFrame:
+        """Semi-join stored ``rows`` with ``keys``, skipping files by day and by the ``ranged`` columns."""
         days = [name for name in keys.columns if name == self.partition_by]
-        others = [name for name in keys.columns if name != self.partition_by]
-        extent = keys.selectExpr(
-            *(f"collect_set(CAST({name} AS STRING)) AS {name}" for name in days),
-            *(f"array(min({name}), max({name})) AS {name}" for name in others),
-        ).first()
-        for name in days:
-            rows = rows.where(F.col(name).cast("string").isin(extent[name]))
-        for name in others:
-            rows = rows.where(F.col(name).between(*extent[name]))
+        ranges = [name for name in keys.columns if name in ranged and name not in days]
+        if days or ranges:
+            extent = keys.selectExpr(
+                *(f"collect_set(CAST({name} AS STRING)) AS {name}" for name in days),
+                *(f"array(min({name}), max({name})) AS {name}" for name in ranges),
+            ).first()
+            for name in days:
+                rows = rows.where(F.col(name).cast("string").isin(extent[name]))
+            for name in ranges:
+                rows = rows.where(F.col(name).between(*extent[name]))
         return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
 
     def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
@@ -246,7 +251,7 @@ class KeyedTable(AppendTable):
         parts = self.parts()
         rows = self._scan(parts, condition)
         if len(parts) > 1:
-            versions = self._matching(self._scan(parts), rows.select(*self.key))
+            versions = self._matching(self._scan(parts), rows.select(*self.key), ranged=self.key)
             moved_away = self._merge(versions).where(~condition.eqNullSafe(True)).select(*self.key)
             rows = rows.join(moved_away, self.key, "left_anti").select(*rows.columns)
         return self._current(rows, parts)

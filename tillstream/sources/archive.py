@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.files import Location
@@ -14,11 +16,16 @@ _BYTES_PER_PARSE_TASK = 512 << 10
 
 
 class Archive:
-    """Reads ``<folder>/<table>.parquet``, each a file or a folder of files, in batch or as a stream."""
+    """Reads ``<folder>/<table>.parquet``, each a file or a folder of files, in batch or as a stream.
+
+    A stream takes all new files as one batch, since they need not be in arrival order. If they are,
+    or the job does not care, ``stream_options`` such as ``maxBytesPerTrigger`` make batches smaller.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, stream_options: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.stream_options = stream_options or {}
 
     def table(self, topic: Topic) -> DataFrame:
         """The topic's rows as delivered, repeats and bad messages included."""
@@ -66,10 +73,11 @@ class Archive:
 
     def _stream(self, table: str, schema: str) -> DataFrame:
         # The file source takes a single file only when it is named by a glob.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
+        reader = self.spark.readStream.schema(schema).options(**self.stream_options)
+        return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
     def _spread(self, rows: DataFrame, topic: Topic) -> DataFrame:
         """Deal a table over idle cores if it is too small to be scanned by many. Large ones stay put."""
         size = Location(self.spark, f"{self.folder}/{topic.name}_topic.parquet").size()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
-        return rows.repartition(tasks) if tasks > 2 * (size // _BYTES_PER_SCAN_TASK + 1) else rows
+        return rows.repartition(tasks) if tasks >= 2 * (size // _BYTES_PER_SCAN_TASK + 1) else rows

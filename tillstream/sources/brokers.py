@@ -7,11 +7,10 @@ from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.files import Location
 from tillstream.operators.frames import union_all
-from tillstream.sources.topics import MESSAGE_SCHEMA, Topic
+from tillstream.sources.topics import MESSAGE_SCHEMA, TOPICS, Topic
 
 
 class Feed(Protocol):
@@ -72,19 +71,25 @@ class FolderBroker:
 
 
 class KafkaBroker:
-    """Topics named ``<prefix><name>`` on a Kafka cluster. Needs Spark's Kafka connector package.
+    """Topics on a Kafka cluster, where ``names`` may give them other names. Needs Spark's Kafka connector.
 
     Give the topics ``message.timestamp.type=LogAppendTime``, so that a record's time is its arrival.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, prefix: str = "", options: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        servers: str,
+        names: Mapping[str, str] | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
-        self.prefix = prefix
+        self.names = {topic.name: topic.name for topic in TOPICS} | dict(names or {})
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send at least once. A repeat carries the same identity, so the jobs count it once."""
-        to_kafka_records(messages, self.prefix).write.format("kafka").options(**self.options).save()
+        to_kafka_records(messages, self.names).write.format("kafka").options(**self.options).save()
 
     def stream(self, topic: Topic) -> DataFrame:
         return self._stream(topic, "earliest")
@@ -94,17 +99,17 @@ class KafkaBroker:
 
     def _stream(self, topic: Topic, start: str) -> DataFrame:
         options = {"startingOffsets": start, "includeHeaders": "true", **self.options}
-        reader = self.spark.readStream.format("kafka").options(subscribe=self.prefix + topic.name, **options)
+        reader = self.spark.readStream.format("kafka").options(subscribe=self.names[topic.name], **options)
         return from_kafka_records(reader.load())
 
 
-def to_kafka_records(messages: DataFrame, prefix: str) -> DataFrame:
+def to_kafka_records(messages: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Rows for the Kafka sink. A header keeps each message's identity and its place in log order."""
     identity = "to_json(struct(msg_id, row_pos, unix_micros(arrived_at) AS arrived_us))"
-    return messages.select(
-        F.concat(F.lit(prefix), "topic").alias("topic"),
-        F.expr("CAST(payload AS BINARY) AS value"),
-        F.expr(f"array(struct('origin' AS key, CAST({identity} AS BINARY) AS value)) AS headers"),
+    return messages.replace(dict(names), subset=["topic"]).selectExpr(
+        "topic",
+        "CAST(payload AS BINARY) AS value",
+        f"array(struct('origin' AS key, CAST({identity} AS BINARY) AS value)) AS headers",
     )
 
 

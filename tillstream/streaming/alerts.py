@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import MINUTE_US, SECOND_US, SLOT_S, day_of_millis, floor_to
 from tillstream.operators.frames import union_all
 from tillstream.operators.joins import skew_join
-from tillstream.plans.coupons import CouponRule, alert_documents, flagged_windows, window_evidence, with_arrival_millis
+from tillstream.plans.coupons import (
+    CouponRule,
+    alert_documents,
+    flagged_windows,
+    minute_alerts,
+    window_evidence,
+    with_arrival_millis,
+)
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import EVENT
 from tillstream.streaming.buffer import DEFAULT_DISORDER_S, Buffer
@@ -51,8 +58,9 @@ class CouponAlertJob(TopicJob):
         batch.alongside(self.buffer.hold, union_all([intake.fresh, intake.held]).where(f"arrived_us >= {needed_us}"))
 
         devices, is_open = intake.fresh.select("mid"), f"alert_minute >= {intake.old_horizon_us // MINUTE_US}"
-        events = union_all([intake.fresh, skew_join(intake.held, devices.distinct(), ["mid"], "left_semi")])
-        alerts = alert_documents(with_arrival_millis(events), self.rule).where(is_open)
+        earlier = skew_join(intake.held, devices.distinct(), ["mid"], "left_semi")
+        events = with_arrival_millis(union_all([intake.fresh, earlier]))
+        alerts = alert_documents(batch.compute(minute_alerts(events, self.rule).where(is_open)), events, self.rule)
         self.alerts.replace(self.alerts.lookup(devices, batch.id, is_open), alerts, batch.id)
 
     def result(self) -> DataFrame:
@@ -88,7 +96,7 @@ class DeviceTimeAlertJob(TopicJob):
         changed = self._blocks_around(fresh, -1, 0)
         events = union_all([fresh, self.events.lookup(self._blocks_around(fresh, -1, 1), batch.id)])
         flagged = self._in_block(flagged_windows(events, self.rule), f"window_end - {self.rule.window_ms}")
-        windows = skew_join(flagged, changed.distinct(), changed.columns, "left_semi")
+        windows = batch.compute(skew_join(flagged, changed.distinct(), changed.columns, "left_semi"))
         alerts = window_evidence(windows, events, self.rule, F.expr("count(*) AS n_events"))
         self.alerts.replace(self.alerts.lookup(changed, batch.id), alerts, batch.id)
 

@@ -28,13 +28,14 @@ class Intake:
 
     ``held`` are the messages kept from earlier batches and ``fresh`` the batch's good ones. All that
     arrived before ``old_horizon_us`` was processed earlier, and with this batch all that arrived
-    before ``horizon_us``.
+    before ``horizon_us``. No earlier batch had a message from after ``old_newest_us``.
     """
 
     held: DataFrame
     fresh: DataFrame
     old_horizon_us: int
     horizon_us: int
+    old_newest_us: int
 
 
 class Buffer:
@@ -65,8 +66,8 @@ class Buffer:
             batch.alongside(self.overdue.append, good.where(f"arrived_us < {old_horizon}"))
             good = good.where(f"arrived_us >= {old_horizon}")
 
-        newest |= {name: max(newest[name], times.last_us) for name, times in arrivals.items()}
-        return Intake(held, good, old_horizon, min(newest.values()) - self._disorder_us)
+        reached = newest | {name: max(newest[name], times.last_us) for name, times in arrivals.items()}
+        return Intake(held, good, old_horizon, min(reached.values()) - self._disorder_us, max(newest.values()))
 
     def hold(self, messages: DataFrame, batch_id: int) -> None:
         """Keep ``messages`` for the next batch and release all others."""

@@ -14,7 +14,7 @@ from tillstream.functions.times import DAY_US
 from tillstream.operators.frames import conform, union_all
 from tillstream.plans.dashboard import METRICS, daily_totals, hourly_curves
 from tillstream.plans.sales import sale_schema
-from tillstream.plans.search import charts, search_pages, search_stats
+from tillstream.plans.search import charts, find_hits, hit_page, hit_shares
 from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
@@ -73,17 +73,9 @@ class Dashboard:
         self, day: str, keyword: str | None = None, page: int = 1, page_size: int = 10, user_level: str | None = None
     ) -> SearchResult:
         """Search one day's sales for any word of ``keyword``."""
-        request = self.spark.range(1).select(
-            F.col("id").alias("request_id"),
-            F.lit(day).alias("dt"),
-            F.lit(keyword or "").alias("keyword"),
-            F.lit(user_level or "").alias("user_level"),
-            F.lit(page).alias("startpage"),
-            F.lit(page_size).alias("page_size"),
-        )
         sales = conform(self.sales.read_where(F.col("dt") == day), sale_schema("double"))
-        summary = search_stats(sales, request).select("total", charts().alias("stat"))
-        return SearchResult(summary, search_pages(sales, request).drop("request_id").orderBy("hit_no"))
+        hits = find_hits(sales, keyword, user_level)
+        return SearchResult(hit_shares(hits).select("total", charts().alias("stat")), hit_page(hits, page, page_size))
 
     def refresh(self, day: str) -> DataFrame:
         """Store and return a snapshot of a day's curves and totals. Totals have no hour."""

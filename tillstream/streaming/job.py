@@ -7,6 +7,8 @@ correct earlier results, and it leaves adaptive execution free to split hot keys
 
 from __future__ import annotations
 
+import logging
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -32,6 +34,8 @@ QUARANTINE_SCHEMA = (
     "job string, topic string, msg_id bigint, row_pos int, arrived_at timestamp_ltz, reason string, payload string"
 )
 
+log = logging.getLogger(__name__)
+
 
 def triggered(writer: DataStreamWriter, once: bool) -> DataStreamWriter:
     """Fire every slot, or with ``once`` process what is there and stop."""
@@ -79,6 +83,11 @@ class Batch:
         self._cached.append(rows.persist())
         return rows
 
+    def compute(self, rows: DataFrame) -> DataFrame:
+        """Cache ``rows`` right away, so that the joins that follow are planned with their true size."""
+        self.keep(rows).write.format("noop").mode("append").save()
+        return rows
+
     def alongside(self, write: Callable[[DataFrame, int], None], rows: DataFrame) -> None:
         """Call ``write(rows, batch id)`` in the background. The batch ends only when it has finished."""
         self._writes.append(self._pool.submit(inheritable_thread_target(rows.sparkSession)(write), rows, self.id))
@@ -107,6 +116,7 @@ class Job(ABC):
         self.spark = spark
         self.store = store
         self.tables: list[AppendTable] = []
+        self._shown_rows = 0
 
     @abstractmethod
     def source(self, feed: Feed) -> DataFrame:
@@ -130,9 +140,19 @@ class Job(ABC):
         """Declare a table that only this job reads."""
         return self.table(kind, f"state/{self.name}/{name}", schema, **layout)
 
+    def show_batches(self, n_rows: int = 10) -> None:
+        """After every batch, print the first rows that it wrote to each table other than the job's state."""
+        self._shown_rows = n_rows
+
     def start(self, feed: Feed, once: bool = False) -> StreamingQuery:
-        writer = self.source(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
-        return triggered(writer.option("checkpointLocation", f"{self.store}/checkpoints/{self.name}"), once).start()
+        writer = (
+            self.source(feed)
+            .writeStream.queryName(f"{self.name}_{zlib.crc32(self.store.encode()):08x}")
+            .option("checkpointLocation", f"{self.store}/checkpoints/{self.name}")
+            .outputMode(self.output_mode)
+            .foreachBatch(self.handle)
+        )
+        return triggered(writer, once).start()
 
     def catch_up(self, feed: Feed) -> None:
         """Process all that has come since the last run, and stop."""
@@ -150,6 +170,10 @@ class Job(ABC):
             table.tidy(batch_id)
         with Batch(rows, batch_id) as batch:
             self.dispatch(batch)
+        for table in self.tables:
+            if self._shown_rows and not table.path.startswith(f"{self.store}/state/"):
+                print(f"Batch {batch_id} of {table.path}")
+                table.written_by(batch_id).show(self._shown_rows, truncate=False)
 
     def dispatch(self, batch: Batch) -> None:
         self.process(batch)
@@ -173,7 +197,7 @@ class AggregateJob(Job):
             self.output.upsert(batch.rows, batch.id)
         else:
             # The state store commits only when a batch is computed, even one that is stored already.
-            batch.rows.write.format("noop").mode("append").save()
+            batch.compute(batch.rows)
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -220,10 +244,12 @@ class TopicJob(Job):
     def dispatch(self, batch: Batch) -> None:
         """Set bad messages aside, note when each topic's good ones arrived, and process these."""
         kinds = batch.keep(batch.rows).groupBy("topic", F.expr("reason IS NULL AS is_good"))
-        summary = kinds.agg(F.min("arrived_us"), F.max("arrived_us")).collect()
+        summary = kinds.agg(F.count("*").alias("n"), F.min("arrived_us"), F.max("arrived_us")).collect()
         topics = {topic.name: topic for topic in self.reads}
-        batch.arrivals = {topics[name]: Arrivals(*times) for name, is_good, *times in summary if is_good}
-        if len(summary) > len(batch.arrivals):
+        batch.arrivals = {topics[name]: Arrivals(*times) for name, is_good, _, *times in summary if is_good}
+        n_rows, n_bad = sum(kind.n for kind in summary), sum(kind.n for kind in summary if not kind.is_good)
+        log.info("%s: batch %d has %d rows, %d of them bad", self.name, batch.id, n_rows, n_bad)
+        if n_bad:
             bad = batch.rows.where("reason IS NOT NULL").selectExpr(
                 f"'{self.name}' AS job",
                 "topic",
@@ -234,7 +260,7 @@ class TopicJob(Job):
                 "bad_payload AS payload",
             )
             batch.alongside(self.quarantine.upsert, bad.distinct())
-        if self.receipts and summary:
+        if self.receipts and n_rows:
             batch.alongside(self.receipts.append, batch.rows.withColumn("is_bad", F.isnotnull("reason")))
         if batch.arrivals:
             self.process(batch)

@@ -27,7 +27,7 @@ from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import DETAIL, ORDER, USER
-from tillstream.streaming.buffer import DEFAULT_DISORDER_S, Buffer
+from tillstream.streaming.buffer import DEFAULT_DISORDER_S, Buffer, Intake
 from tillstream.streaming.job import Batch, TopicJob
 
 _POSITION = "struct<committed_us: bigint, msg_id: bigint, row_pos: int>"
@@ -73,21 +73,22 @@ class SalesJob(WaitingJob):
         self.sales = self.table(KeyedTable, "sales", schema, prefer=latest_match_first(), **layout)
 
     def process(self, batch: Batch) -> None:
-        new_users, changed = self.good(batch, USER), []
+        intake, new_users, changed = self.buffer.open(batch), self.good(batch, USER), []
         if batch.arrivals.keys() & {ORDER, DETAIL}:
-            changed.append(self._new_matches(batch))
+            changed.append(self._new_matches(intake, batch))
         if USER in batch.arrivals:
             batch.alongside(self.user_versions.append, new_users.distinct())
-            changed.append(self._sales_since(new_users, batch))
-        matches = batch.keep(standing_matches(union_all(changed)))
-        known_users = self.user_versions.lookup(matches.selectExpr("user_id AS id"), batch.id)
-        self.sales.upsert(with_buyers(matches, union_all([new_users, known_users])), batch.id)
+            if batch.arrivals[USER].first_us <= intake.old_newest_us:
+                changed.append(self._sales_since(new_users, batch))
+        if changed:
+            matches = batch.keep(standing_matches(union_all(changed)))
+            known_users = self.user_versions.lookup(matches.selectExpr("user_id AS id"), batch.id)
+            self.sales.upsert(with_buyers(matches, union_all([new_users, known_users])), batch.id)
 
     def result(self) -> DataFrame:
         return conform(self.sales.read(), f"{sale_schema('double')}, index_date string")
 
-    def _new_matches(self, batch: Batch) -> DataFrame:
-        intake = self.buffer.open(batch)
+    def _new_matches(self, intake: Intake, batch: Batch) -> DataFrame:
         messages = union_all([intake.fresh, intake.held])
         batch.alongside(self.buffer.hold, messages.where(f"arrived_us >= {intake.horizon_us - self.wait_us}"))
 

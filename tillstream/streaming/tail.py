@@ -16,7 +16,7 @@ from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker, FolderBroker
 from tillstream.sources.replay import replay
 from tillstream.sources.topics import TOPICS, Topic, parse
-from tillstream.streaming.job import stopping, triggered
+from tillstream.streaming.job import Batch, stopping, triggered
 
 _SHOWN_SCHEMA = (
     "batch_id bigint, topic string, row_no int, msg_id bigint, arrived_at timestamp_ltz, reason string, fields string"
@@ -28,26 +28,29 @@ def print_rows(rows: DataFrame, batch_id: int) -> None:
     rows.drop("batch_id").orderBy("topic", "row_no").show(n=1000, truncate=False)
 
 
+def _described(messages: DataFrame, topic: Topic) -> DataFrame:
+    fields = ", ".join("log_type" if name == "type" else name for name in topic.members)
+    parsed = parse(messages.where(F.col("topic") == topic.name), topic)
+    shown = parsed.withColumn("fields", F.expr(f"to_json(struct({fields}))"))
+    return shown.select("topic", "row_no", "msg_id", "arrived_at", "reason", "fields")
+
+
 def tail(
     broker: Broker, topics: Sequence[Topic], show: Callable[[DataFrame, int], None] = print_rows, n_rows: int = 10
 ) -> StreamingQuery:
     """Join ``topics`` at their newest position and ``show`` each one's first rows of every batch.
 
-    A row has its typed ``fields`` as JSON, and a ``reason`` if the message is bad.
+    A row has its typed ``fields`` as JSON, and a ``reason`` if the message is bad. Only the rows
+    that are shown are parsed.
     """
 
-    def described(topic: Topic) -> DataFrame:
-        fields = ", ".join("log_type" if name == "type" else name for name in topic.members)
-        parsed = parse(broker.stream_from_latest(topic), topic).withColumn("topic", F.lit(topic.name))
-        return parsed.selectExpr(
-            "topic", "msg_id", "row_pos", "arrived_at", "reason", f"to_json(struct({fields})) AS fields"
-        )
-
     def show_first(rows: DataFrame, batch_id: int) -> None:
-        first = top_per_key(rows, ["topic"], ["arrived_at", "msg_id", "row_pos"], n_rows, "row_no")
-        show(first.drop("row_pos").withColumn("batch_id", F.lit(batch_id)), batch_id)
+        with Batch(rows, batch_id) as batch:
+            first = batch.compute(top_per_key(rows, ["topic"], ["arrived_at", "msg_id", "row_pos"], n_rows, "row_no"))
+            described = union_all(_described(first, topic) for topic in topics)
+            show(described.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    messages = union_all(map(described, topics))
+    messages = union_all(broker.stream_from_latest(topic).withColumn("topic", F.lit(topic.name)) for topic in topics)
     writer = messages.writeStream.option("checkpointLocation", scratch_folder(messages.sparkSession, "tail"))
     return triggered(writer.foreachBatch(show_first), once=False).start()
 
