@@ -57,6 +57,12 @@ def test_a_report_takes_parameters_and_writes_parquet(spark, archive):
     assert spark.read.parquet(output).count() == 2
 
 
-def test_an_unknown_parameter_is_refused_with_the_known_ones(spark, archive):
-    with pytest.raises(SystemExit, match="window_s"):
-        main(["run", "coupon_alert_job", "--archive", archive, "--store", new_folder(spark), "--set", "length=5"])
+def test_a_mistyped_store_is_not_answered_with_zeros(spark):
+    with pytest.raises(SystemExit, match="no such folder"):
+        main(["totals", "--store", f"{new_folder(spark)}/missing"])
+
+
+@pytest.mark.parametrize("job, known", [("coupon_alert_job", "window_s"), ("sale_detail_job", "wait_s, disorder_s")])
+def test_an_unknown_parameter_is_refused_with_the_known_ones(spark, archive, job, known):
+    with pytest.raises(SystemExit, match=known):
+        main(["run", job, "--archive", archive, "--store", new_folder(spark), "--set", "length=5"])

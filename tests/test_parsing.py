@@ -43,6 +43,8 @@ def test_a_member_is_read_as_written(spark):
         '{"a":1,"_broken":"no","_end":"here"}': "1",
         ' \n{ "a" : 1.0 }\t': "1.0",
         "{}": None,
+        '{"x":"' + '\\"y' * 100_000 + '","a":1.50}': "1.50",
+        '{"a":1.5,"x":' + "[" * 50 + "]" * 50 + ',"a":2.5}': "2.5",
     }
     assert_rows(read_member(spark, cases), [(payload, True, value) for payload, value in cases.items()])
 

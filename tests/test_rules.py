@@ -11,6 +11,7 @@ from tillstream.streaming.documents import DocumentStoreJob
 from tillstream.streaming.ingest import UserTableJob
 from tillstream.streaming.orders import HourlyRevenueJob
 from tillstream.streaming.sales import SalesJob, order_detail_buffer_join, sale_detail_job
+from tillstream.streaming.users import UserHistoryJob
 from tillstream.streaming.visits import SessionJob
 
 
@@ -137,6 +138,17 @@ def test_an_order_sent_again_leaves_its_old_hour(spark):
     assert_rows(job.quarantine.read().select("msg_id", "reason"), [(1001, "bad_time")])
 
 
+def test_a_user_message_out_of_order_finds_its_place_in_the_history(spark):
+    job = UserHistoryJob(spark, new_folder(spark))
+    first, late, last = ((time, {"id": "u", "user_level": level}) for time, level in ((0, 1), (10, 2), (20, 1)))
+    *_, history = in_batches(job, {"user_topic": [first, last]}, {"user_topic": [late]})
+    assert_rows(
+        history.select("version_no", "user_level", "valid_from", "valid_to"),
+        [(1, "1", at(0), at(10)), (2, "2", at(10), at(20)), (3, "1", at(20), None)],
+    )
+    assert_rows(job.as_of("2024-03-12 12:00:10").select("user_level"), [("2",)])
+
+
 def test_a_late_event_joins_two_visits(spark):
     apart, between = [(0, log("m", "a", 0)), (3600, log("m", "a", 3600))], [(90_000, log("m", "b", 1800))]
     two, one = in_batches(SessionJob(spark, new_folder(spark)), {"event_topic": apart}, {"event_topic": between})

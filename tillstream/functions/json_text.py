@@ -23,9 +23,11 @@ def _nested_value(depth: int) -> str:
     return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
 
 
-# One top-level member after the other: group 1 is its name and group 2 its value, both as written.
-_MEMBER = rf"\G\s*+[{{,]\s*+({_STRING})\s*+:\s*+({_STRING}|{_nested_value(12)}|[-+.\w]++)"
+# One top-level member after the other, up to one that nests more than 12 deep. Group 2 is its value.
+_MEMBER = rf"\G(\s*+[{{,]\s*+{_STRING}\s*+:\s*+)({_STRING}|{_nested_value(12)}|[-+.\w]++)"
+# A value that is a non-empty string without escapes, or the leading digits of a positive number.
 _PLAIN_VALUE = r'(?<colon>"(?<=\w")\s*+:\s*+)(?:(?<quote>")[^"\\\x00-\x1f]++"|[1-9]\d*+)'
+# The start of a value that may not be printed as it was written.
 _BARE_VALUE = r":\s*+(?:[\[{]|-0|-?\d++[.eE])"
 
 
@@ -49,12 +51,12 @@ def _may_be_printed(value: str) -> str:
 
 
 def _with_bare_values_quoted(text: str) -> str:
-    """SQL: a well-formed object with its members repeated at the end, bare values as strings."""
-    repeated = f"""zip_with(
+    """SQL: a well-formed object in which every top-level value but null is a string."""
+    members = f"""zip_with(
         regexp_extract_all({text}, r'{_MEMBER}', 1),
         regexp_extract_all({text}, r'{_MEMBER}', 2),
-        (name, value) -> concat(',', name, ':', IF(value RLIKE '^["n]', value, btrim(to_json(array(value)), '[]'))))"""
-    return rf"concat(regexp_replace({text}, r'}}\s*+\z', ''), array_join({repeated}, ''), '}}')"
+        (head, value) -> concat(head, IF(value RLIKE '^["n]', value, btrim(to_json(array(value)), '[]'))))"""
+    return f"concat(array_join({members}, ''), regexp_replace({text}, r'{_MEMBER}', ''))"
 
 
 def with_object_fields(rows: DataFrame, text: str, names: Sequence[str], into: str) -> DataFrame:

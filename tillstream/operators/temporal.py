@@ -67,6 +67,24 @@ def range_max_join(
     return found.where("_is_row").drop("_side", "_is_row", BLOCK, "_offset")
 
 
+def _block_edges(marks: DataFrame, key: Sequence[str], time: str, length: int | str) -> DataFrame:
+    """For each block of ``length`` ticks, its ``_last`` mark and the first one of the ``_next`` block."""
+    return (
+        marks.selectExpr(*key, time, "explode(array(0L, 1L)) AS _ahead")
+        .groupBy(*key, floor_to(f"{time} - _ahead * {length}", length).alias(BLOCK))
+        .agg(
+            F.expr(f"max(IF(_ahead = 0, {time}, NULL)) AS _last"),
+            F.expr(f"min(IF(_ahead = 1, {time}, NULL)) AS _next"),
+        )
+    )
+
+
+def pause_starts(rows: DataFrame, key: Sequence[str], time: str, gap: int) -> DataFrame:
+    """The key and time of every row that no other row of the key follows within ``gap`` ticks."""
+    edges = _block_edges(rows, key, time, gap).where(f"_last IS NOT NULL AND (_next IS NULL OR _next - _last > {gap})")
+    return edges.selectExpr(*key, f"_last AS {time}")
+
+
 def flag_marked(
     rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, start: str, length: int | str, flag: str
 ) -> DataFrame:
@@ -75,14 +93,7 @@ def flag_marked(
     ``length`` is a number or one of the key columns. With blocks of that length, the last mark of
     one block and the first of the next decide.
     """
-    edges = (
-        marks.selectExpr(*key, time, "explode(array(0L, 1L)) AS _ahead")
-        .groupBy(*key, floor_to(f"{time} - _ahead * {length}", length).alias(BLOCK))
-        .agg(
-            F.expr(f"max(IF(_ahead = 0, {time}, NULL)) AS _last"),
-            F.expr(f"min(IF(_ahead = 1, {time}, NULL)) AS _next"),
-        )
-    )
+    edges = _block_edges(marks, key, time, length)
     joined = rows.withColumn(BLOCK, floor_to(start, length)).join(edges, [*key, BLOCK], "left")
     is_marked = F.expr(f"coalesce(_last >= {start} OR _next < {start} + {length}, false)")
     return joined.withColumn(flag, is_marked).drop(BLOCK, "_last", "_next")

@@ -25,6 +25,7 @@ from tillstream.operators.ranking import first_per_key
 
 # A running job compacts its last 16 batches after every 16th, its last 256 after every 256th, and so on.
 COMPACTION_SPANS = (4096, 256, 16)
+COMPACTED_FILE_BYTES = 64 << 20
 READER_GRACE_S = 3600
 
 _FOLDER_NAME = re.compile(r"_part=([\w-]+)\.(\d+)\.(\d+)\.\w+")
@@ -65,6 +66,7 @@ class AppendTable:
         self.partition_by = partition_by
         self.sort_by = sort_by
         self.writer = writer
+        self._layout = [name for name in (partition_by, sort_by) if name]
         self._known_complete: set[Part] = set()
         self._written: set[Part] = set()
         self._hidden_since: dict[Part, float] = {}
@@ -105,28 +107,32 @@ class AppendTable:
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """The distinct ``rows`` that are not stored yet, for a table whose sort column names a row."""
-        stored = self.lookup(rows.select(*filter(None, [self.partition_by, self.sort_by])), before)
+        stored = self.lookup(rows.select(*self._layout), before)
         return rows.distinct().join(stored.select(self.sort_by), self.sort_by, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` unless this batch is stored already."""
         if batch_id > self.last_batch():
-            self._write(rows, batch_id, batch_id)
+            self._write(self._by_day(rows), batch_id, batch_id)
 
     def replace_all(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` in place of all that this writer stored, unless this batch is stored already."""
         if batch_id > self.last_batch():
-            self._write(rows, 0, batch_id)
+            self._write(self._by_day(rows), 0, batch_id)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Store ``rows`` as a new batch in place of all others. Readers switch over at once."""
         self.replace_all(rows, self.last_batch() + 1)
 
     def compact(self, since: int = 0, before: int | None = None) -> None:
-        """Rewrite this writer's folders from batch ``since`` on as one."""
+        """Rewrite this writer's folders from batch ``since`` on as one, of large files with disjoint ranges."""
         parts = [part for part in self.parts(before) if part.writer == self.writer and part.first_batch >= since]
         if len(parts) > 1:
-            self._write(self._merge(self._scan(parts)).hint("rebalance"), parts[0].first_batch, parts[-1].last_batch)
+            n_files = sum(Location(self.spark, part.path).size() for part in parts) // COMPACTED_FILE_BYTES + 1
+            # The hash lets a range end within one large day or one hot value.
+            order = [*self._layout, F.xxhash64(*self.schema.names)]
+            rows = self._merge(self._scan(parts)).repartitionByRange(n_files, *order)
+            self._write(rows, parts[0].first_batch, parts[-1].last_batch)
 
     def obsolete(self) -> set[Part]:
         """This writer's folders that neither new readers nor a replay of its last batch need."""
@@ -183,17 +189,16 @@ class AppendTable:
                 rows = rows.where(F.col(name).between(*extent[name]))
         return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
 
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, with a small day gathered in one task and a large one split over many."""
+        columns = rows.to(self.schema)
+        return columns.hint("rebalance", self.partition_by) if self.partition_by else columns
+
     def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
         path = f"{self.path}/_part={self.writer}.{first_batch}.{last_batch}.{uuid.uuid4().hex}"
-        days = [self.partition_by] if self.partition_by else []
-        laid_out = rows.to(self.schema)
-        if days:
-            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            laid_out = laid_out.hint("rebalance", *days)
-        if self.sort_by:
-            laid_out = laid_out.sortWithinPartitions(*days, self.sort_by)
-        writer = laid_out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*days).parquet(path)
+        ordered = rows.sortWithinPartitions(*self._layout) if self.sort_by else rows
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, partitionBy=self.partition_by)
         self._written.add(Part(self.writer, first_batch, last_batch, path))
 
     def _merge(self, rows: DataFrame) -> DataFrame:

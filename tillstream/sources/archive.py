@@ -10,9 +10,9 @@ from tillstream.files import Location
 from tillstream.sources.changelog import ENTRY_SCHEMA
 from tillstream.sources.topics import MESSAGE_SCHEMA, Topic, latest_per_id, only_good, parse
 
-# Spark gives a scan task at least this much input, though parsing far less is worth a task.
+# Spark gives a scan task at least this much input, though parsing far less is worth a shuffle to more cores.
 _BYTES_PER_SCAN_TASK = 4 << 20
-_BYTES_PER_PARSE_TASK = 512 << 10
+_BYTES_WORTH_SPREADING = 512 << 10
 
 
 class Archive:
@@ -79,5 +79,5 @@ class Archive:
     def _spread(self, rows: DataFrame, topic: Topic) -> DataFrame:
         """Deal a table over idle cores if it is too small to be scanned by many. Large ones stay put."""
         size = Location(self.spark, f"{self.folder}/{topic.name}_topic.parquet").size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
-        return rows.repartition(tasks) if tasks >= 2 * (size // _BYTES_PER_SCAN_TASK + 1) else rows
+        cores, scan_tasks = self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_SCAN_TASK + 1
+        return rows.repartition(cores) if size >= _BYTES_WORTH_SPREADING and cores >= 2 * scan_tasks else rows

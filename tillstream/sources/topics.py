@@ -18,6 +18,8 @@ from tillstream.functions.times import HOUR_MS, day_of_millis, hour_label, real_
 from tillstream.operators.ranking import first_per_key
 
 MESSAGE_SCHEMA = "msg_id bigint, row_pos int, arrived_at timestamp_ltz, payload string"
+# What a stored row keeps of its message, so that repeats can be told and versions ordered.
+IDENTITY_SCHEMA = "msg_id bigint, row_pos int, arrived_us bigint"
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import SECOND_US
 from tillstream.sinks.tables import AppendTable
-from tillstream.sources.topics import Topic
+from tillstream.sources.topics import IDENTITY_SCHEMA, Topic
 from tillstream.streaming.job import Batch, TopicJob
 
 # How far the partitions of one topic may be out of step in arrival time.
@@ -48,15 +48,16 @@ class Buffer:
     """
 
     def __init__(self, job: TopicJob, topics: Sequence[Topic], columns: str, disorder_s: int):
-        identity = "topic string, msg_id bigint, row_pos int, arrived_us bigint"
+        identity = f"topic string, {IDENTITY_SCHEMA}"
         self._names = [topic.name for topic in topics]
         self._disorder_us = disorder_s * SECOND_US
         self.table = job.state(AppendTable, "buffer", f"{identity}, {columns}")
         self.overdue = job.state(AppendTable, "overdue", identity)
+        self._newest_after: dict[int, dict[str, int]] = {}
 
     def open(self, batch: Batch) -> Intake:
         held = self.table.read(before=batch.id)
-        newest = dict.fromkeys(self._names, _NEVER) | dict(held.groupBy("topic").agg(F.max("arrived_us")).collect())
+        newest = self._newest_after.get(batch.id - 1) or self._newest_arrivals(held)
         old_horizon = min(newest.values()) - self._disorder_us
 
         arrivals = {topic.name: times for topic, times in batch.arrivals.items() if topic.name in self._names}
@@ -67,8 +68,12 @@ class Buffer:
             good = good.where(f"arrived_us >= {old_horizon}")
 
         reached = newest | {name: max(newest[name], times.last_us) for name, times in arrivals.items()}
+        self._newest_after = {batch.id: reached}
         return Intake(held, good, old_horizon, min(reached.values()) - self._disorder_us, max(newest.values()))
 
     def hold(self, messages: DataFrame, batch_id: int) -> None:
         """Keep ``messages`` for the next batch and release all others."""
         self.table.replace_all(messages.to(self.table.schema).distinct(), batch_id)
+
+    def _newest_arrivals(self, held: DataFrame) -> dict[str, int]:
+        return dict.fromkeys(self._names, _NEVER) | dict(held.groupBy("topic").agg(F.max("arrived_us")).collect())

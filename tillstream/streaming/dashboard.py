@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY_US
+from tillstream.functions.times import day_of_micros
 from tillstream.operators.frames import conform, union_all
 from tillstream.plans.dashboard import METRICS, daily_totals, hourly_curves
 from tillstream.plans.sales import sale_schema
@@ -105,6 +105,11 @@ def _loaded_dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
     return Dashboard(spark, store)
 
 
+def _day_of_newest_order(broker: FolderBroker) -> str:
+    orders = broker.read().where(F.col("topic") == ORDER.name)
+    return orders.select(day_of_micros("coalesce(max(unix_micros(arrived_at)), 0)")).first()[0].isoformat()
+
+
 def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures for every day: active devices, new devices and order amount."""
     return _loaded_dashboard(spark, data_dir).totals()
@@ -124,9 +129,8 @@ def dashboard_live_refresh(spark: SparkSession, data_dir: str, interval_s: float
     broker, dashboard = FolderBroker(spark, f"{store}/topics"), Dashboard(spark, store)
     with stopping(job(spark, store).start(broker) for job in (DailyActiveJob, OrderTableJob)) as queries:
         for _ in zip(replay(Archive(spark, data_dir), [STARTUP, ORDER], broker, pieces=2), ticks(interval_s)):
-            newest = "unix_micros(coalesce(max(IF(topic = 'order', arrived_at, NULL)), max(arrived_at)))"
-            newest_us = broker.read().selectExpr(newest).first()[0] or 0
+            today = _day_of_newest_order(broker)
             for query in queries:
                 query.processAllAvailable()
-            dashboard.refresh((date(1970, 1, 1) + timedelta(days=newest_us // DAY_US)).isoformat())
+            dashboard.refresh(today)
     return dashboard.snapshots.read()

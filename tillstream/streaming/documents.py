@@ -10,7 +10,7 @@ from tillstream.functions.numbers import amount
 from tillstream.operators.ranking import first_per_key
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.brokers import Feed
-from tillstream.sources.topics import DETAIL, newest_first
+from tillstream.sources.topics import DETAIL, IDENTITY_SCHEMA, newest_first
 from tillstream.streaming.job import Batch, Job
 
 
@@ -44,7 +44,7 @@ class DocumentStoreJob(Job):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        message = "msg_id bigint, row_pos int, arrived_us bigint, payload string"
+        message = f"{IDENTITY_SCHEMA}, payload string"
         documents = f"doc_id string, source_id string, {message}"
         self.documents = self.table(
             KeyedTable, "documents", documents, key=["doc_id"], prefer=newest_first(), sort_by="doc_id"

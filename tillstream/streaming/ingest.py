@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.frames import conform, text_columns
 from tillstream.sinks.tables import AppendTable, KeyedTable
-from tillstream.sources.topics import DETAIL, EVENT, ORDER, STARTUP, TOPICS, USER, latest_per_id, newest_first
+from tillstream.sources.topics import (
+    DETAIL,
+    EVENT,
+    IDENTITY_SCHEMA,
+    ORDER,
+    STARTUP,
+    TOPICS,
+    USER,
+    latest_per_id,
+    newest_first,
+)
 from tillstream.streaming.job import Batch, Job, TopicJob
 
-_VERSION = "arrived_us bigint, msg_id bigint, row_pos int"
-
 
 def _order_columns(amount_type: str) -> str:
     return ", ".join(f"{name} {amount_type if name == 'total_amount' else 'string'}" for name in ORDER.members)
@@ -60,7 +68,8 @@ def order_table(job: Job) -> KeyedTable:
     return job.table(
         KeyedTable,
         "orders",
-        f"{_order_columns('decimal(14, 2)')}, create_date date, create_hour string, last_change string, {_VERSION}",
+        f"{_order_columns('decimal(14, 2)')}, create_date date, create_hour string, last_change string,"
+        f" {IDENTITY_SCHEMA}",
         key=["id"],
         prefer=[F.expr("last_change = 'NONE'"), *newest_first()],
         partition_by="create_date",
@@ -97,7 +106,7 @@ class DetailTableJob(TopicJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        schema = f"{self._text}, order_price decimal(14, 2), sku_num int, {_VERSION}"
+        schema = f"{self._text}, order_price decimal(14, 2), sku_num int, {IDENTITY_SCHEMA}"
         self.details = self.table(KeyedTable, "details", schema, key=["id"], prefer=newest_first(), sort_by="id")
 
     def process(self, batch: Batch) -> None:
@@ -117,7 +126,7 @@ class UserTableJob(TopicJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        schema = f"{self._schema}, {_VERSION}"
+        schema = f"{self._schema}, {IDENTITY_SCHEMA}"
         self.users = self.table(KeyedTable, "users", schema, key=["id"], prefer=newest_first(), sort_by="id")
 
     def process(self, batch: Batch) -> None:

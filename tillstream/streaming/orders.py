@@ -10,7 +10,7 @@ from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.replay import in_arrival_order
-from tillstream.sources.topics import ORDER, latest_per_id
+from tillstream.sources.topics import IDENTITY_SCHEMA, ORDER, latest_per_id
 from tillstream.streaming.ingest import OrderTableJob
 from tillstream.streaming.job import Batch, TopicJob
 
@@ -26,7 +26,7 @@ class HourlyRevenueJob(TopicJob):
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         hour = "create_date date, create_hour string"
-        counted = f"id string, total_amount decimal(14, 2), {hour}, arrived_us bigint, msg_id bigint, row_pos int"
+        counted = f"id string, total_amount decimal(14, 2), {hour}, {IDENTITY_SCHEMA}"
         self.counted = self.state(KeyedTable, "counted_orders", counted, key=["id"], sort_by="id")
         totals = f"{hour}, n_orders bigint, n_amounts bigint, amount decimal(28, 2)"
         self.hours = self.table(KeyedTable, "hourly_revenue", totals, key=_HOUR)

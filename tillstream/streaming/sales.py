@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE_US, SECOND_US, day_of_micros
 from tillstream.operators.frames import conform, text_columns, union_all
-from tillstream.operators.spans import sessions
-from tillstream.operators.temporal import asof_join
+from tillstream.operators.temporal import asof_join, pause_starts
 from tillstream.plans.sales import (
     DEFAULT_WAIT_S,
     SALE_INPUTS,
@@ -26,7 +25,7 @@ from tillstream.plans.sales import (
 from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.archive import Archive
-from tillstream.sources.topics import DETAIL, ORDER, USER
+from tillstream.sources.topics import DETAIL, IDENTITY_SCHEMA, ORDER, USER
 from tillstream.streaming.buffer import DEFAULT_DISORDER_S, Buffer, Intake
 from tillstream.streaming.job import Batch, TopicJob
 
@@ -61,10 +60,12 @@ class SalesJob(WaitingJob):
         " order_id string, sku_id string, sku_name string, order_price decimal(14, 2)"
     )
 
-    def __init__(self, spark: SparkSession, store: str, **waiting: int):
-        super().__init__(spark, store, **waiting)
-        versions = f"msg_id bigint, row_pos int, arrived_us bigint, {text_columns(*self.reads[USER])}"
-        self.user_versions = self.state(AppendTable, "user_versions", versions, sort_by="id")
+    def __init__(
+        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
+    ):
+        super().__init__(spark, store, wait_s, disorder_s)
+        versions = f"{IDENTITY_SCHEMA}, {text_columns(*self.reads[USER])}"
+        self.user_versions = self.state(AppendTable, "user_versions", versions)
         schema = (
             f"{sale_schema('decimal(14, 2)')}, index_date date,"
             f" matched_us bigint, detail_position {_POSITION}, order_position {_POSITION}"
@@ -112,14 +113,14 @@ def settle_lines(messages: DataFrame, wait_us: int) -> DataFrame:
     Waiting lines of an order are discarded together once its messages pause for longer than the
     wait. So a line that finds no recent order is settled by the next order or the next such pause.
     """
-    pauses = sessions(messages, ["order_id"], "arrived_us", wait_us)
+    pauses = pause_starts(messages, ["order_id"], "arrived_us", wait_us)
     marks = union_all(
         [
             messages.where("topic = 'order'").selectExpr("order_id", "arrived_us", "true AS is_order"),
-            pauses.selectExpr("order_id", f"span_end + {wait_us} AS arrived_us", "false AS is_order"),
+            pauses.selectExpr("order_id", f"arrived_us + {wait_us} AS arrived_us", "false AS is_order"),
         ]
     )
-    lines = messages.where("topic = 'detail'")
+    lines = messages.where("topic = 'detail'").distinct()
     found = asof_join(lines, marks, ["order_id"], "arrived_us", block=10 * MINUTE_US, before="last", after="next")
     at_once = f"last.is_order AND last.arrived_us >= arrived_us - {wait_us}"
     return found.selectExpr(
@@ -140,17 +141,20 @@ class ExtendingWaitJob(WaitingJob):
     reads = {ORDER: ("id",), DETAIL: ("id", "order_id")}
     buffered_columns = "id string, order_id string"
 
-    def __init__(self, spark: SparkSession, store: str, **waiting: int):
-        super().__init__(spark, store, **waiting)
+    def __init__(
+        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
+    ):
+        super().__init__(spark, store, wait_s, disorder_s)
         schema = "msg_id bigint, row_pos int, id string, order_id string, match_kind string, settled_us bigint"
         self.matches = self.table(KeyedTable, "line_matches", schema, key=["msg_id", "row_pos"], prefer=["settled_us"])
 
     def process(self, batch: Batch) -> None:
         intake = self.buffer.open(batch)
         messages = union_all([_by_order_id(intake.fresh), intake.held])
-        lines = batch.keep(settle_lines(messages, self.wait_us).distinct())
+        lines = batch.keep(settle_lines(messages, self.wait_us))
         orders = messages.where("topic = 'order'").withColumn("settled_us", F.expr(f"arrived_us + {self.wait_us}"))
-        self.matches.upsert(lines.where("match_kind IS NOT NULL"), batch.id)
+        since_us = min(times.first_us for times in batch.arrivals.values())
+        self.matches.upsert(lines.where(f"match_kind IS NOT NULL AND settled_us >= {since_us}"), batch.id)
         self.buffer.hold(union_all([lines, orders]).where(f"settled_us >= {intake.horizon_us}"), batch.id)
 
     def result(self) -> DataFrame:
@@ -170,9 +174,11 @@ class UnmatchedJob(WaitingJob):
     reads = {ORDER: ("id",), DETAIL: ("id", "order_id")}
     buffered_columns = "id string, order_id string, met boolean"
 
-    def __init__(self, spark: SparkSession, store: str, **waiting: int):
-        super().__init__(spark, store, **waiting)
-        schema = "topic string, msg_id bigint, row_pos int, arrived_us bigint, id string, order_id string"
+    def __init__(
+        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
+    ):
+        super().__init__(spark, store, wait_s, disorder_s)
+        schema = f"topic string, {IDENTITY_SCHEMA}, id string, order_id string"
         self.unmatched = self.table(AppendTable, "unmatched", schema)
 
     def process(self, batch: Batch) -> None:

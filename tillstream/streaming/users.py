@@ -5,26 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE_US, floor_to
-from tillstream.operators.frames import conform, text_columns, union_all
-from tillstream.operators.joins import skew_join
+from tillstream.functions.times import MINUTE_US, floor_to, utc_micros
+from tillstream.operators.frames import text_columns, union_all
 from tillstream.operators.running import BLOCK, Running, running
-from tillstream.sinks.tables import KeyedTable
-from tillstream.sources.topics import USER, position
+from tillstream.sinks.tables import AppendTable, KeyedTable
+from tillstream.sources.topics import IDENTITY_SCHEMA, USER, position
 from tillstream.streaming.job import Batch, TopicJob
 
 _ATTRIBUTES = ("login_name", "user_level", "birthday", "gender")
-_VERSION_SCHEMA = (
-    f"id string, version_no int, {text_columns(*_ATTRIBUTES)}, valid_from timestamp_ltz, valid_to timestamp_ltz"
-)
-_PLACE = "struct<arrived_us: bigint, position: struct<committed_us: bigint, msg_id: bigint, row_pos: int>>"
+
+
+def changing_messages(messages: DataFrame) -> DataFrame:
+    """Each user's first message, and every one whose attributes differ from the message before it."""
+    timeline = messages.distinct().withColumns(
+        {
+            "attributes": F.struct(*_ATTRIBUTES),
+            "place": F.struct("arrived_us", position()),
+            BLOCK: floor_to("arrived_us", 10 * MINUTE_US),
+        }
+    )
+    previous = Running(F.max, "struct(place, attributes)", inclusive=False)
+    compared = running(timeline, ["id"], ["place"], previous=previous)
+    return compared.where("NOT previous.attributes <=> attributes").drop("previous", "attributes")
+
+
+def as_versions(changes: DataFrame) -> DataFrame:
+    """Number each user's changing messages, and let each hold until the next. ``changes`` is read twice."""
+    return running(
+        changes.withColumn("valid_from", F.timestamp_micros("arrived_us")),
+        ["id"],
+        ["place"],
+        version_no=Running(F.sum, "1"),
+        valid_to=Running(F.min, "valid_from", ahead=True, inclusive=False),
+    )
 
 
 class UserHistoryJob(TopicJob):
     """Keep every version of each user with its period of validity.
 
-    A batch continues from the open version of each user that it names. That version remembers the
-    user's last message, so that anything delivered again is ignored.
+    The history of the users that a batch names is derived anew, and only the difference is written.
+    Usually that closes the open version and adds one, but a late message also finds its place.
     """
 
     name = "user_history_job"
@@ -32,42 +52,25 @@ class UserHistoryJob(TopicJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        schema = f"{_VERSION_SCHEMA}, last_place {_PLACE}"
+        self.messages = self.state(AppendTable, "messages", f"{IDENTITY_SCHEMA}, {text_columns(*USER.members)}")
+        period = "valid_from timestamp_ltz, valid_to timestamp_ltz"
+        schema = f"id string, version_no int, {text_columns(*_ATTRIBUTES)}, {period}"
         self.history = self.table(KeyedTable, "user_history", schema, key=["id", "version_no"], sort_by="id")
 
     def process(self, batch: Batch) -> None:
-        messages = self.good(batch, USER).select(
-            *USER.members,
-            F.struct("arrived_us", position().alias("position")).alias("place"),
-            F.timestamp_micros("arrived_us").alias("valid_from"),
-        )
-        current = self.history.lookup(messages.select("id"), batch.id).where("valid_to IS NULL").drop("valid_to")
-        unread = skew_join(messages.distinct(), current.select("id", "last_place"), ["id"], "left")
-        timeline = union_all(
-            [
-                unread.where("last_place IS NULL OR place > last_place").drop("last_place"),
-                current.withColumnRenamed("last_place", "place"),
-            ]
-        ).withColumns({"state": F.struct(*_ATTRIBUTES), BLOCK: floor_to("place.arrived_us", 10 * MINUTE_US)})
-
-        compared = running(
-            timeline,
-            ["id"],
-            ["place"],
-            previous=Running(F.max, "struct(place, state)", inclusive=False),
-            last_place=Running(F.max, "place", ahead=True),
-        )
-        versions = running(
-            batch.keep(compared.where("NOT previous.state <=> state")),
-            ["id"],
-            ["place"],
-            number=Running(F.sum, "coalesce(version_no, 1)"),
-            valid_to=Running(F.min, "valid_from", ahead=True, inclusive=False),
-        )
-        self.history.upsert(versions.withColumn("version_no", F.col("number")), batch.id)
+        fresh = self.good(batch, USER)
+        batch.alongside(self.messages.append, fresh.distinct())
+        users = fresh.select("id")
+        changes = batch.keep(changing_messages(union_all([fresh, self.messages.lookup(users, batch.id)])))
+        self.history.replace(self.history.lookup(users, batch.id), as_versions(changes), batch.id)
 
     def result(self) -> DataFrame:
-        return conform(self.history.read(), _VERSION_SCHEMA).withColumn("is_current", F.isnull("valid_to"))
+        return self.history.read().withColumn("is_current", F.isnull("valid_to"))
+
+    def as_of(self, time: str) -> DataFrame:
+        """The version of every user that held at an ISO time."""
+        moment = f"timestamp_micros({utc_micros(time)})"
+        return self.history.read().where(f"valid_from <= {moment} AND (valid_to IS NULL OR {moment} < valid_to)")
 
 
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
