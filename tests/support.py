@@ -96,7 +96,7 @@ def defined(name, folder):
             for table in SCHEMAS:
                 database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
             database.execute(f"CREATE TABLE messages AS {definition('messages')}")
-        return _DATABASES[folder].execute(definition(name, given=["messages"])).to_arrow_table()
+        return _DATABASES[folder].sql(definition(name, given=["messages"])).to_arrow_table()
 
 
 def tuples(rows):

@@ -1,10 +1,12 @@
 """The command line, from loading a store to the dashboard's answers."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support import messages, millis, new_archive, new_folder
+from tillstream.catalog import jobs, reports
 from tillstream.cli import main
 
 pytestmark = pytest.mark.alone
@@ -57,6 +59,12 @@ def test_a_report_takes_parameters_and_writes_parquet(spark, archive):
     assert spark.read.parquet(output).count() == 2
 
 
+@pytest.mark.parametrize("page, names", [("reports.md", reports()), ("store.md", jobs())])
+def test_the_documentation_names_all_that_can_be_run(page, names):
+    text = (Path(__file__).parents[1] / "docs" / page).read_text(encoding="utf-8")
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_a_mistyped_store_is_not_answered_with_zeros(spark):
     with pytest.raises(SystemExit, match="no such folder"):
         main(["totals", "--store", f"{new_folder(spark)}/missing"])

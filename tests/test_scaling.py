@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_as_defined, new_folder
@@ -91,6 +92,16 @@ def test_a_lookup_skips_other_days_and_ranges(spark):
     assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,20)" in plan
 
 
+@pytest.mark.parametrize("key_length, join", [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+def test_a_lookup_broadcasts_its_keys_only_if_they_measure_small(spark, key_length, join):
+    session = session_with(spark, autoBroadcastJoinThreshold="-1")
+    keys = session.range(1000).selectExpr(f"rpad(string(id % 3), {key_length}, 'x') AS id")
+    table = AppendTable(session, new_folder(spark), "id string")
+    table.append(keys.limit(2), 0)
+    found = table.lookup(keys)
+    assert join in executed_plan(found) and found.count() == 2
+
+
 def test_adaptive_execution_is_on_inside_a_batch(spark, awkward_dir):
     job, settings = DeadLetterJob(spark, new_folder(spark)), []
     job.process = lambda batch: settings.append(batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))

@@ -131,13 +131,14 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> Feed:
     return Archive(spark, _existing(spark, args.archive), dict(args.option)) if args.archive else _broker(spark, args)
 
 
-def _options(target: Callable, given: Sequence[tuple[str, str]]) -> dict[str, int | str]:
-    """The ``--set`` values as keyword arguments of ``target``, typed like their defaults."""
-    parameters = inspect.signature(target).parameters.values()
-    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
-    if unknown := dict(given).keys() - defaults.keys():
-        raise SystemExit(f"cannot set {', '.join(sorted(unknown))}; the options are: {', '.join(defaults) or 'none'}")
-    return {name: int(value) if isinstance(defaults[name], int) else value for name, value in given}
+def _options(target: Callable, given: Sequence[tuple[str, str]]) -> dict[str, float | str]:
+    """The ``--set`` values as keyword arguments of ``target``, whose optional numbers and texts can be set."""
+    types = {"int": int, "float": float, "str": str, "str | None": str}
+    optional = [each for each in inspect.signature(target).parameters.values() if each.default is not each.empty]
+    readers = {each.name: types[each.annotation] for each in optional if each.annotation in types}
+    if unknown := dict(given).keys() - readers.keys():
+        raise SystemExit(f"cannot set {', '.join(sorted(unknown))}; the options are: {', '.join(readers) or 'none'}")
+    return {name: readers[name](value) for name, value in given}
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -60,7 +60,9 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         # A neighbour that was reached already lies in this frontier or in the one before.
         visited = [*visited[-1:], frontier]
         hubs = skew_join(memberships, frontier, ["node"]).groupBy("hub").agg(F.expr("min(source) AS source"))
-        reached = skew_join(memberships, hubs, ["hub"]).groupBy("node").agg(F.expr("min(source) AS source"))
+        # Both small sides are stored, so Spark knows when it can broadcast them and leave the rest in place.
+        members = skew_join(memberships, materialize(hubs), ["hub"])
+        reached = members.groupBy("node").agg(F.expr("min(source) AS source"))
         frontier = reached.join(union_all(visited), "node", "left_anti")
     return spark.read.schema(f"{schema.toDDL()}, hops int").parquet(folder)
 

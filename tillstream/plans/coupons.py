@@ -18,9 +18,10 @@ from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT, ORDER
 
+# The event ids that the app sends for claiming a coupon and for viewing an item.
 IS_COUPON = "evid = 'coupon'"
-IS_CLAIM = f"{IS_COUPON} AND uid IS NOT NULL"
 IS_CLICK = "evid = 'clickItem'"
+IS_CLAIM = f"{IS_COUPON} AND uid IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -173,7 +174,7 @@ def orders_after_alerts(events: DataFrame, orders: DataFrame, rule: CouponRule,
     An account's number of covering alerts steps up at each alert and down when it runs out, and each
     order reads the last step before it. Alerts lie on the window grid, which bounds an account's steps.
     """
-    alerts = minute_alerts(events, rule)
+    alerts = materialize(minute_alerts(events, rule))
     named = _events_within(alerts, events.where(IS_CLAIM), f"window_end - {rule.window_ms}", "window_end", rule)
     instants = named.groupBy(F.expr("uid AS user_id"), F.expr("window_end AS alert_ts")).agg(
         F.expr("count(DISTINCT mid) AS n"), F.expr("min(mid) AS mid")

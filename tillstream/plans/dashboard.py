@@ -9,6 +9,7 @@ from tillstream.functions.times import hour_label
 from tillstream.operators.frames import union_all
 from tillstream.operators.spines import beside_previous_day
 
+# The ids under which the dashboard asks for its hourly curves.
 METRICS = ("dau", "order_amount")
 
 

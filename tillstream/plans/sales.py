@@ -55,17 +55,13 @@ def match_lines(details: DataFrame, orders: DataFrame, wait_s: int = DEFAULT_WAI
         F.struct(position().alias("position"), order).alias("earlier"),
         F.struct("arrived_us", position().alias("position"), order).alias("later"),
     )
-    lines = details.distinct().withColumn("detail_position", position())
+    named = details.withColumnsRenamed({"id": "order_detail_id", "order_price": "sku_price"})
+    lines = named.distinct().withColumn("detail_position", position())
     found = range_max_join(
         lines, marks, ["order_id"], "arrived_us", reach=wait_s * SECOND_US, before="earlier", after="later"
     )
     matches = found.where("earlier IS NOT NULL OR later IS NOT NULL").selectExpr(
-        "id AS order_detail_id",
-        "order_id",
-        "sku_id",
-        "sku_name",
-        "order_price AS sku_price",
-        "detail_position",
+        "* EXCEPT (msg_id, row_pos, arrived_us, earlier, later)",
         "greatest(arrived_us, later.arrived_us) AS matched_us",
         "IF(later.arrived_us > arrived_us, later.position, earlier.position) AS order_position",
         "IF(later.arrived_us > arrived_us, later.order, earlier.order) AS order",
@@ -93,19 +89,23 @@ def with_buyers(matches: DataFrame, users: DataFrame) -> DataFrame:
     return found.withColumns(attributes).drop("buyer")
 
 
-def _inputs(archive: Archive, topic: Topic) -> DataFrame:
-    return archive.good(topic, *SALE_INPUTS[topic]).selectExpr("msg_id", "row_pos", "arrived_us", *SALE_INPUTS[topic])
+def _inputs(archive: Archive, topic: Topic, *members: str) -> DataFrame:
+    members = members or SALE_INPUTS[topic]
+    return archive.good(topic, *members).selectExpr("msg_id", "row_pos", "arrived_us", *members)
 
 
-def archived_matches(archive: Archive, *columns: str) -> DataFrame:
-    """The given columns of the streaming sales table that need no buyer, computed in batch."""
-    return standing_matches(match_lines(_inputs(archive, DETAIL), _inputs(archive, ORDER))).select(*columns)
+def archived_matches(archive: Archive, *line_members: str) -> DataFrame:
+    """The streaming job's sales without their buyers, computed in batch. Lines keep only ``line_members``."""
+    details = _inputs(archive, DETAIL, *DETAIL.required, *line_members)
+    return standing_matches(match_lines(details, _inputs(archive, ORDER)))
 
 
-def archived_sales(archive: Archive, *columns: str) -> DataFrame:
-    """The given columns of the streaming sales table and the buyer's attributes, computed in batch."""
-    matches = materialize(archived_matches(archive, "user_id", "matched_us", "index_date", *columns))
-    return with_buyers(matches, _inputs(archive, USER)).select(*columns, "user_gender", "user_age", "user_level")
+def archived_sales(archive: Archive, *line_members: str) -> DataFrame:
+    """The streaming job's sales with their day and their buyer's attributes, computed in batch."""
+    matches = archived_matches(archive, *line_members).drop(
+        "order_id", "order_status", "create_time", "detail_position", "order_position"
+    )
+    return with_buyers(materialize(matches), _inputs(archive, USER))
 
 
 def order_lines(details: DataFrame, orders: DataFrame) -> DataFrame:

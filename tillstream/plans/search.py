@@ -203,24 +203,24 @@ def relevance_scores(sales: DataFrame, keyword: str) -> DataFrame:
 
 def sale_term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales by buyer age, gender and level, with the ten largest buckets of each marked."""
-    return term_buckets(archived_sales(Archive(spark, data_dir), "dt"))
+    return term_buckets(archived_sales(Archive(spark, data_dir)))
 
 
 def sale_shares_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's gender and age shares of sales for every day and user level."""
-    return daily_shares(archived_sales(Archive(spark, data_dir), "dt"))
+    return daily_shares(archived_sales(Archive(spark, data_dir)))
 
 
 def sale_token_index(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """The word index over the product names of all sales."""
-    sales = archived_matches(Archive(spark, data_dir), "order_detail_id", "dt", "sku_name")
+    sales = archived_matches(Archive(spark, data_dir), "sku_name").select("order_detail_id", "dt", "sku_name")
     return write_token_index(sales, table_path or scratch_folder(spark, "token_index")).read()
 
 
 def sale_search_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved searches at once, with their number of hits and their gender and age shares."""
     archive = Archive(spark, data_dir)
-    return search_stats(archived_sales(archive, "dt", "sku_name"), archive.search_requests())
+    return search_stats(archived_sales(archive, "sku_name"), archive.search_requests())
 
 
 def sale_search_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +231,9 @@ def sale_search_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_search_batch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested page of every saved search, best matches first."""
     archive = Archive(spark, data_dir)
-    sales = archived_sales(archive, "order_detail_id", "dt", "sku_name", "sku_price").drop("user_gender", "user_age")
+    sales = archived_sales(archive, "sku_name", "order_price").select(
+        "order_detail_id", "dt", "sku_name", "sku_price", "user_level"
+    )
     return search_pages(sales, archive.search_requests()).selectExpr(
         "request_id", "hit_no", "order_detail_id", "n_shared", "sku_name", "CAST(sku_price AS DOUBLE)"
     )
@@ -239,5 +241,5 @@ def sale_search_batch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_search_scored(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """All sales that match ``keyword``, scored so that rare words and short names count more."""
-    sales = archived_matches(Archive(spark, data_dir), "order_detail_id", "dt", "sku_name")
+    sales = archived_matches(Archive(spark, data_dir), "sku_name").select("order_detail_id", "dt", "sku_name")
     return relevance_scores(materialize(sales), keyword)

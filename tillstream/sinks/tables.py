@@ -27,6 +27,8 @@ from tillstream.operators.ranking import first_per_key
 COMPACTION_SPANS = (4096, 256, 16)
 COMPACTED_FILE_BYTES = 64 << 20
 READER_GRACE_S = 3600
+# Keys measured at up to this size are broadcast, so that looking them up shuffles no stored rows.
+BROADCAST_KEY_BYTES = 64 << 20
 
 _FOLDER_NAME = re.compile(r"_part=([\w-]+)\.(\d+)\.(\d+)\.\w+")
 
@@ -176,18 +178,22 @@ class AppendTable:
 
     def _matching(self, rows: DataFrame, keys: DataFrame, ranged: Sequence[str | None]) -> DataFrame:
         """Semi-join stored ``rows`` with ``keys``, skipping files by day and by the ``ranged`` columns."""
-        days = [name for name in keys.columns if name == self.partition_by]
-        ranges = [name for name in keys.columns if name in ranged and name not in days]
-        if days or ranges:
-            extent = keys.selectExpr(
-                *(f"collect_set(CAST({name} AS STRING)) AS {name}" for name in days),
-                *(f"array(min({name}), max({name})) AS {name}" for name in ranges),
-            ).first()
-            for name in days:
-                rows = rows.where(F.col(name).cast("string").isin(extent[name]))
-            for name in ranges:
-                rows = rows.where(F.col(name).between(*extent[name]))
-        return skew_join(rows, keys.distinct(), keys.columns, "left_semi")
+        names = keys.columns
+        days = [name for name in names if name == self.partition_by]
+        ranges = [name for name in names if name in ranged and name not in days]
+        row_bytes = " + ".join(f"16 + zeroifnull(octet_length(CAST({name} AS STRING)))" for name in names)
+        extent = keys.selectExpr(
+            f"zeroifnull(sum({row_bytes})) AS _bytes",
+            *(f"collect_set(CAST({name} AS STRING)) AS {name}" for name in days),
+            *(f"array(min({name}), max({name})) AS {name}" for name in ranges),
+        ).first()
+        for name in days:
+            rows = rows.where(F.col(name).cast("string").isin(extent[name]))
+        for name in ranges:
+            rows = rows.where(F.col(name).between(*extent[name]))
+        if extent["_bytes"] <= BROADCAST_KEY_BYTES:
+            return rows.join(F.broadcast(keys), names, "left_semi")
+        return skew_join(rows, keys.distinct(), names, "left_semi")
 
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, with a small day gathered in one task and a large one split over many."""

@@ -52,10 +52,8 @@ class Dashboard:
         """Active devices, new devices and order amount of one day, or of every day."""
         if day is None:
             return daily_totals(self.actives.read(), self.orders.read())
-        day = date.fromisoformat(day).isoformat()
-        devices = self.actives.read(f"log_date = DATE'{day}'").select("mid")
-        history = self.actives.lookup(devices, where=f"log_date <= DATE'{day}'")
-        return daily_totals(history, self._orders_of(day)).where(F.col("dt") == day)
+        day, _ = _with_day_before(day)
+        return self._day_totals(day, self._orders_of(day))
 
     def hours(self, day: str | None = None, metric: str | None = None) -> DataFrame:
         """Hourly values beside those of the day before, for one day and metric or for all."""
@@ -64,9 +62,8 @@ class Dashboard:
         if day is None:
             curves = hourly_curves(self.actives.read(), self.orders.read())
         else:
-            days = tuple((date.fromisoformat(day) - timedelta(days=age)).isoformat() for age in (0, 1))
-            actives = self.actives.read(f"CAST(log_date AS STRING) IN {days}")
-            curves = hourly_curves(actives, self._orders_of(*days)).where(F.col("dt") == days[0])
+            days = _with_day_before(day)
+            curves = self._day_curves(days, self._orders_of(*days))
         return curves if metric is None else curves.where(F.col("id") == metric)
 
     def search(
@@ -79,18 +76,35 @@ class Dashboard:
 
     def refresh(self, day: str) -> DataFrame:
         """Store and return a snapshot of a day's curves and totals. Totals have no hour."""
-        number = self.snapshots.last_batch() + 1
-        figures = union_all([self.hours(day), self.totals(day).withColumnRenamed("value", "today")])
+        days, number = _with_day_before(day), self.snapshots.last_batch() + 1
+        orders = self._orders_of(*days)
+        totals = self._day_totals(days[0], orders).withColumnRenamed("value", "today")
+        figures = union_all([self._day_curves(days, orders), totals])
         self.snapshots.tidy(number)
         self.snapshots.append(figures.withColumn("refresh_no", F.lit(number)), number)
         return self.snapshots.read(f"refresh_no = {number}")
 
+    def _day_totals(self, day: str, orders: DataFrame) -> DataFrame:
+        """Of earlier days, only the rows of this day's devices are needed, to tell which of them are new."""
+        devices = self.actives.read(f"log_date = DATE'{day}'").select("mid")
+        history = self.actives.lookup(devices, where=f"log_date <= DATE'{day}'")
+        return daily_totals(history, orders).where(F.col("dt") == day)
+
+    def _day_curves(self, days: tuple[str, str], orders: DataFrame) -> DataFrame:
+        actives = self.actives.read(f"CAST(log_date AS STRING) IN {days}")
+        return hourly_curves(actives, orders).where(F.col("dt") == days[0])
+
     def _orders_of(self, asked_day: str, *other_days: str) -> DataFrame:
         """The days' orders, and a row without an amount so that the asked day is answered even if empty."""
         blank = self.spark.sql(f"SELECT DATE'{asked_day}' AS create_date, '00' AS create_hour")
         return union_all([self.orders.read_days(asked_day, *other_days), blank])
 
 
+def _with_day_before(day: str) -> tuple[str, str]:
+    asked = date.fromisoformat(day)
+    return asked.isoformat(), (asked - timedelta(days=1)).isoformat()
+
+
 def ticks(interval_s: float) -> Iterator[None]:
     """Yield at once, and then whenever ``interval_s`` has passed since the last time."""
     while True:
@@ -110,14 +124,14 @@ def _day_of_newest_order(broker: FolderBroker) -> str:
     return orders.select(day_of_micros("coalesce(max(unix_micros(arrived_at)), 0)")).first()[0].isoformat()
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_totals(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """The dashboard's headline figures for every day: active devices, new devices and order amount."""
-    return _loaded_dashboard(spark, data_dir).totals()
+    return _loaded_dashboard(spark, data_dir).totals(day)
 
 
-def dashboard_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_hours(spark: SparkSession, data_dir: str, day: str | None = None, metric: str | None = None) -> DataFrame:
     """The dashboard's hourly curves of active devices and order amount, each day beside the one before."""
-    return _loaded_dashboard(spark, data_dir).hours()
+    return _loaded_dashboard(spark, data_dir).hours(day, metric)
 
 
 def dashboard_live_refresh(spark: SparkSession, data_dir: str, interval_s: float = REFRESH_S) -> DataFrame:
