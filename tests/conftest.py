@@ -40,8 +40,6 @@ _SETTINGS = {
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tillstream tests", _SETTINGS)
-    # PySpark prepares for foreachBatch on its first use, which two threads must not do at once.
-    session.readStream.format("rate").load().writeStream.foreachBatch(print)
     yield session
     _POOL.shutdown(cancel_futures=True)
     session.stop()

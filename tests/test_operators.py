@@ -6,12 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, tuples
 from tillstream.operators.bloom import build_filter, certainly_absent
 from tillstream.operators.graphs import connected_components, nearest_sources, page_rank, tree_roots
 from tillstream.operators.running import Running, in_sorted_blocks, running
 from tillstream.operators.spans import sessions
-from tillstream.operators.temporal import asof_join, flag_marked, range_max_join, trailing_distinct
+from tillstream.operators.temporal import (
+    asof_join,
+    brief_asof_join,
+    flag_marked,
+    pause_starts,
+    range_max_join,
+    trailing_distinct,
+)
 
 TIMED = "k string, t bigint, v int"
 
@@ -36,6 +43,19 @@ def test_asof_join_finds_the_nearest_marks_across_blocks(spark, block):
     assert_rows(found.select("k", "t", "v", "last.*", "next.*"), [(k, t, v, *nearest(k, t)) for k, t, v in rows])
 
 
+def test_brief_asof_join_agrees_with_the_general_one(spark):
+    rows = spark.createDataFrame(timed_rows(12, 300, ("hot", "a", "alone", None)), TIMED).where("t >= 60")
+    marks = spark.createDataFrame(timed_rows(13, 40, ("hot", "a", None)), TIMED)
+    general = asof_join(rows, marks, ["k"], "t", block=7, before="last")
+    assert_rows(brief_asof_join(rows, marks, ["k"], "t", since=60, before="last"), tuples(general))
+
+
+def test_a_pause_starts_where_nothing_follows_within_the_gap(spark):
+    rows = timed_rows(14, 120)
+    expected = {(key, now) for key, now, _ in rows if not any(k == key and now < t <= now + 4 for k, t, _ in rows)}
+    assert_rows(pause_starts(spark.createDataFrame(rows, TIMED), ["k"], "t", 4), expected)
+
+
 @pytest.mark.parametrize("reach", [1, 10])
 def test_range_max_join_includes_both_ends(spark, reach):
     rows, marks = timed_rows(3, 200), timed_rows(4, 80)

@@ -57,6 +57,7 @@ def test_anything_but_one_whole_object_is_refused(spark):
 
 
 def damaged_payloads():
+    # A made-up payload, corrupted on purpose in many small ways.
     chance, whole = random.Random(1), '{"b":[1,{"a":"]"}], "a":10.50,"c":"x\\"y}"}'
     payloads = set()
     for _ in range(1500):

@@ -21,6 +21,10 @@ DAY_US = 24 * HOUR_US
 SLOT_S = 3
 SLOT_US = SLOT_S * SECOND_US
 
+# The most of one key's timeline that a task is given to sort.
+BLOCK_MS = 10 * MINUTE_MS
+BLOCK_US = 10 * MINUTE_US
+
 
 def floor_to(time: str, width: int | str) -> Column:
     """Start of the span of ``width`` ticks, counted from the epoch, that holds ``time``."""

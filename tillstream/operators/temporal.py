@@ -18,6 +18,12 @@ from tillstream.operators.frames import union_all
 from tillstream.operators.running import BLOCK, Running, running
 
 
+def _best_marks(marks: DataFrame, key: Sequence[str], time: str, instant: Column) -> DataFrame:
+    """One ``_mark`` per key and ``instant``: the greatest struct of a mark's time and its other columns."""
+    mark = F.struct(time, *(name for name in marks.columns if name not in (*key, time)))
+    return marks.dropna(subset=list(key)).groupBy(*key, instant.alias(time)).agg(F.max(mark).alias("_mark"))
+
+
 def asof_join(
     rows: DataFrame,
     marks: DataFrame,
@@ -34,14 +40,24 @@ def asof_join(
     its other columns, which also break ties: the greatest wins. A task sorts ``block`` ticks of a
     key. ``rows`` is read twice.
     """
-    mark = F.struct(time, *(name for name in marks.columns if name not in (*key, time)))
-    instants = marks.dropna(subset=list(key)).groupBy(*key, time).agg(F.max(mark).alias("_mark"))
-    timeline = union_all([rows, instants]).withColumn(BLOCK, floor_to(time, block))
+    timeline = union_all([rows, _best_marks(marks, key, time, F.col(time))]).withColumn(BLOCK, floor_to(time, block))
     sides = ((before, Running(F.max, "_mark")), (after, Running(F.min, "_mark", ahead=True)))
     measures = {name: measure for name, measure in sides if name}
     return running(timeline, key, [time], **measures).where("_mark IS NULL").drop("_mark", BLOCK)
 
 
+def brief_asof_join(
+    rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, since: int, before: str
+) -> DataFrame:
+    """``asof_join`` for rows that are known to lie within one block from ``since`` on.
+
+    All older marks of a key fall together before the shuffle, and nothing has to be carried in.
+    """
+    timeline = union_all([rows, _best_marks(marks, key, time, F.greatest(time, F.lit(since)))])
+    found = timeline.withColumn(before, F.max("_mark").over(Window.partitionBy(*key).orderBy(time)))
+    return found.where("_mark IS NULL").drop("_mark")
+
+
 def range_max_join(
     rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, reach: int, before: str, after: str
 ) -> DataFrame:

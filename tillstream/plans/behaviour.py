@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY_MS, MINUTE_MS, SECOND_MS
+from tillstream.functions.times import BLOCK_MS, DAY_MS, SECOND_MS
 from tillstream.operators.graphs import page_rank
 from tillstream.operators.temporal import asof_join
 from tillstream.plans.sales import archived_lines
@@ -35,7 +35,7 @@ def page_scores(events: DataFrame) -> DataFrame:
 def _with_next_purchase(actions: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``bought_ms``: when the action's account first ordered its item from then on."""
     purchases = lines.selectExpr("user_id AS uid", "sku_id AS itemid", "created_ms AS ts")
-    found = asof_join(actions, purchases, _USER_ITEM, "ts", block=10 * MINUTE_MS, after="purchase")
+    found = asof_join(actions, purchases, _USER_ITEM, "ts", block=BLOCK_MS, after="purchase")
     return found.selectExpr("* EXCEPT (purchase)", "purchase.ts AS bought_ms")
 
 
@@ -46,7 +46,7 @@ def funnel(events: DataFrame, lines: DataFrame, within_ms: int = DAY_MS) -> Data
     """
     clicks = events.where("evid = 'clickItem'").groupBy("log_date", *_USER_ITEM).agg(F.expr("min(ts) AS ts"))
     carts = _with_next_purchase(events.where("evid = 'addCart'").select(*_USER_ITEM, "ts").distinct(), lines)
-    journeys = asof_join(clicks, materialize(carts), _USER_ITEM, "ts", block=10 * MINUTE_MS, after="cart")
+    journeys = asof_join(clicks, materialize(carts), _USER_ITEM, "ts", block=BLOCK_MS, after="cart")
     return journeys.groupBy("log_date").agg(
         F.expr("count(*) AS n_clicked"),
         F.expr(f"count_if(cart.ts - ts <= {within_ms}) AS n_carted"),

@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY_MS, MINUTE_MS, SECOND_MS, SLOT_S, floor_div, floor_to
+from tillstream.functions.times import BLOCK_MS, DAY_MS, MINUTE_MS, SECOND_MS, SLOT_S, floor_div, floor_to
 from tillstream.operators.frames import union_all
 from tillstream.operators.joins import skew_join
 from tillstream.operators.spans import covered_cells, sessions
@@ -186,7 +186,7 @@ def orders_after_alerts(events: DataFrame, orders: DataFrame, rule: CouponRule,
     )
     so_far = Window.partitionBy("user_id").orderBy("created_ms")
     cover = steps.withColumns({"n_alerts": F.sum("step").over(so_far), "alert": F.max("alert").over(so_far)})
-    found = asof_join(orders, cover, ["user_id"], "created_ms", block=10 * MINUTE_MS, before="cover")
+    found = asof_join(orders, cover, ["user_id"], "created_ms", block=BLOCK_MS, before="cover")
     return found.where("cover.n_alerts > 0").selectExpr(
         "id AS order_id", "user_id", "CAST(total_amount AS DOUBLE)", "cover.n_alerts", "cover.alert.*"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.json_text import object_members, skeleton, with_object_fields
-from tillstream.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, day_of_micros, floor_div, floor_to
+from tillstream.functions.times import BLOCK_MS, HOUR_MS, SECOND_MS, day_of_micros, floor_div, floor_to
 from tillstream.operators.frames import union_all
 from tillstream.operators.running import BLOCK, Running, running
 from tillstream.scratch import materialize
@@ -55,7 +55,7 @@ def lag_summary(lags: DataFrame) -> DataFrame:
     The median is the least lag with as many messages up to it as above it. Running sums over the
     histogram find it without bringing a day's lags together.
     """
-    histogram = lags.groupBy(*_TOPIC_DAY, "lag_ms").count().withColumn(BLOCK, floor_to("lag_ms", 10 * MINUTE_MS))
+    histogram = lags.groupBy(*_TOPIC_DAY, "lag_ms").count().withColumn(BLOCK, floor_to("lag_ms", BLOCK_MS))
     sums = {"up_to": Running(F.sum, "count"), "from_on": Running(F.sum, "count", ahead=True)}
     days = running(histogram, _TOPIC_DAY, ["lag_ms"], **sums).groupBy(*_TOPIC_DAY)
     return days.agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import DAY_MS, MINUTE_MS
+from tillstream.functions.times import BLOCK_MS, DAY_MS, MINUTE_MS
 from tillstream.operators.frames import conform, union_all
 from tillstream.operators.joins import skew_join
 from tillstream.operators.running import Running, in_sorted_blocks, running
@@ -55,7 +55,7 @@ def channel_totals(orders: DataFrame, startups: DataFrame) -> DataFrame:
     """Daily orders and revenue by the channel of the buyer's last launch before the order."""
     launches = startups.selectExpr("uid AS user_id", "ts AS created_ms", "msg_id", "ch")
     instants = materialize(orders.groupBy("user_id", "created_ms", "create_date").agg(*_subtotals()))
-    found = asof_join(instants, launches, ["user_id"], "created_ms", block=10 * MINUTE_MS, before="launch")
+    found = asof_join(instants, launches, ["user_id"], "created_ms", block=BLOCK_MS, before="launch")
     channels = found.groupBy("create_date", F.expr("launch IS NOT NULL AS has_launch"), F.expr("launch.ch AS ch"))
     return channels.agg(F.expr("sum(n) AS n_orders"), F.expr(_REVENUE))
 

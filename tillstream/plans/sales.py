@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE_US, SECOND_US, SLOT_US, age_on, day_of_micros, floor_to
+from tillstream.functions.times import BLOCK_US, SECOND_US, SLOT_US, age_on, day_of_micros, floor_to
 from tillstream.operators.frames import conform, union_all
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
-from tillstream.operators.temporal import asof_join, flag_marked, range_max_join
+from tillstream.operators.temporal import asof_join, brief_asof_join, flag_marked, range_max_join
 from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
@@ -75,12 +75,18 @@ def standing_matches(matches: DataFrame) -> DataFrame:
     return first_per_key(matches, ["order_detail_id"], latest_match_first())
 
 
-def with_buyers(matches: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the buyer's gender, level and age as known at each match. ``matches`` is read twice."""
+def with_buyers(matches: DataFrame, users: DataFrame, span_us: tuple[int, int] | None = None) -> DataFrame:
+    """Add the buyer's gender, level and age as known at each match. ``matches`` is read twice.
+
+    A live batch covers only seconds. Giving that ``span_us`` of its matches makes the join cheaper.
+    """
     versions = users.select(
         F.expr("id AS user_id"), F.expr("arrived_us AS matched_us"), position().alias("position"), *_BUYER_MEMBERS
     )
-    found = asof_join(matches, versions, ["user_id"], "matched_us", block=10 * MINUTE_US, before="buyer")
+    if span_us and span_us[1] - span_us[0] <= BLOCK_US:
+        found = brief_asof_join(matches, versions, ["user_id"], "matched_us", since=span_us[0], before="buyer")
+    else:
+        found = asof_join(matches, versions, ["user_id"], "matched_us", block=BLOCK_US, before="buyer")
     attributes = {
         "user_gender": F.expr("buyer.gender"),
         "user_level": F.expr("buyer.user_level"),
@@ -160,7 +166,7 @@ def wait_coverage(details: DataFrame, orders: DataFrame, waits_s: Sequence[int]
     """For each wait, how many order lines meet their order in time, too late or never."""
     marks = orders.selectExpr("id AS order_id", "arrived_us")
     lines = details.select("id", "order_id", "arrived_us").distinct()
-    found = asof_join(lines, marks, ["order_id"], "arrived_us", block=10 * MINUTE_US, before="last", after="next")
+    found = asof_join(lines, marks, ["order_id"], "arrived_us", block=BLOCK_US, before="last", after="next")
     nearest = F.expr("least(arrived_us - last.arrived_us, next.arrived_us - arrived_us)")
     gaps = found.groupBy("id").agg(F.min(nearest).alias("gap"))
     matched = ", ".join(f"{wait}, count_if(gap <= {wait * SECOND_US})" for wait in waits_s)

@@ -8,6 +8,7 @@ correct earlier results, and it leaves adaptive execution free to split hot keys
 from __future__ import annotations
 
 import logging
+import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -34,11 +35,16 @@ QUARANTINE_SCHEMA = (
     "job string, topic string, msg_id bigint, row_pos int, arrived_at timestamp_ltz, reason string, payload string"
 )
 
+# PySpark prepares for foreachBatch on its first use, which two threads must not do at once.
+_FIRST_USE = threading.Lock()
+
 log = logging.getLogger(__name__)
 
 
-def triggered(writer: DataStreamWriter, once: bool) -> DataStreamWriter:
-    """Fire every slot, or with ``once`` process what is there and stop."""
+def batch_writer(rows: DataFrame, handle: Callable[[DataFrame, int], None], once: bool = False) -> DataStreamWriter:
+    """A writer that calls ``handle`` every slot, or with ``once`` on what is there and then stops."""
+    with _FIRST_USE:
+        writer = rows.writeStream.foreachBatch(handle)
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=f"{SLOT_S} seconds")
 
 
@@ -78,6 +84,12 @@ class Batch:
         self._pool = ThreadPoolExecutor()
         self._writes: list[Future] = []
 
+    @property
+    def span(self) -> Arrivals:
+        """The first and the last arrival over all topics."""
+        firsts, lasts = zip(*self.arrivals.values())
+        return Arrivals(min(firsts), max(lasts))
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends."""
         self._cached.append(rows.persist())
@@ -145,14 +157,11 @@ class Job(ABC):
         self._shown_rows = n_rows
 
     def start(self, feed: Feed, once: bool = False) -> StreamingQuery:
-        writer = (
-            self.source(feed)
-            .writeStream.queryName(f"{self.name}_{zlib.crc32(self.store.encode()):08x}")
-            .option("checkpointLocation", f"{self.store}/checkpoints/{self.name}")
-            .outputMode(self.output_mode)
-            .foreachBatch(self.handle)
+        return batch_writer(self.source(feed), self.handle, once).start(
+            outputMode=self.output_mode,
+            queryName=f"{self.name}_{zlib.crc32(self.store.encode()):08x}",
+            checkpointLocation=f"{self.store}/checkpoints/{self.name}",
         )
-        return triggered(writer, once).start()
 
     def catch_up(self, feed: Feed) -> None:
         """Process all that has come since the last run, and stop."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE_US, SECOND_US, day_of_micros
+from tillstream.functions.times import BLOCK_US, SECOND_US, day_of_micros
 from tillstream.operators.frames import conform, text_columns, union_all
 from tillstream.operators.temporal import asof_join, pause_starts
 from tillstream.plans.sales import (
@@ -84,7 +84,8 @@ class SalesJob(WaitingJob):
         if changed:
             matches = batch.keep(standing_matches(union_all(changed)))
             known_users = self.user_versions.lookup(matches.selectExpr("user_id AS id"), batch.id)
-            self.sales.upsert(with_buyers(matches, union_all([new_users, known_users])), batch.id)
+            span_us = batch.span.first_us, max(batch.span.last_us, intake.old_newest_us)
+            self.sales.upsert(with_buyers(matches, union_all([new_users, known_users]), span_us), batch.id)
 
     def result(self) -> DataFrame:
         return conform(self.sales.read(), f"{sale_schema('double')}, index_date string")
@@ -121,7 +122,7 @@ def settle_lines(messages: DataFrame, wait_us: int) -> DataFrame:
         ]
     )
     lines = messages.where("topic = 'detail'").distinct()
-    found = asof_join(lines, marks, ["order_id"], "arrived_us", block=10 * MINUTE_US, before="last", after="next")
+    found = asof_join(lines, marks, ["order_id"], "arrived_us", block=BLOCK_US, before="last", after="next")
     at_once = f"last.is_order AND last.arrived_us >= arrived_us - {wait_us}"
     return found.selectExpr(
         *messages.columns,
@@ -153,8 +154,7 @@ class ExtendingWaitJob(WaitingJob):
         messages = union_all([_by_order_id(intake.fresh), intake.held])
         lines = batch.keep(settle_lines(messages, self.wait_us))
         orders = messages.where("topic = 'order'").withColumn("settled_us", F.expr(f"arrived_us + {self.wait_us}"))
-        since_us = min(times.first_us for times in batch.arrivals.values())
-        self.matches.upsert(lines.where(f"match_kind IS NOT NULL AND settled_us >= {since_us}"), batch.id)
+        self.matches.upsert(lines.where(f"match_kind IS NOT NULL AND settled_us >= {batch.span.first_us}"), batch.id)
         self.buffer.hold(union_all([lines, orders]).where(f"settled_us >= {intake.horizon_us}"), batch.id)
 
     def result(self) -> DataFrame:

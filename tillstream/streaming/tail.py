@@ -16,7 +16,7 @@ from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker, FolderBroker
 from tillstream.sources.replay import replay
 from tillstream.sources.topics import TOPICS, Topic, parse
-from tillstream.streaming.job import Batch, stopping, triggered
+from tillstream.streaming.job import Batch, batch_writer, stopping
 
 _SHOWN_SCHEMA = (
     "batch_id bigint, topic string, row_no int, msg_id bigint, arrived_at timestamp_ltz, reason string, fields string"
@@ -51,8 +51,7 @@ def tail(
             show(described.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     messages = union_all(broker.stream_from_latest(topic).withColumn("topic", F.lit(topic.name)) for topic in topics)
-    writer = messages.writeStream.option("checkpointLocation", scratch_folder(messages.sparkSession, "tail"))
-    return triggered(writer.foreachBatch(show_first), once=False).start()
+    return batch_writer(messages, show_first).start(checkpointLocation=scratch_folder(messages.sparkSession, "tail"))
 
 
 def topic_tail_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE_US, floor_to, utc_micros
+from tillstream.functions.times import BLOCK_US, floor_to, utc_micros
 from tillstream.operators.frames import text_columns, union_all
 from tillstream.operators.running import BLOCK, Running, running
 from tillstream.sinks.tables import AppendTable, KeyedTable
@@ -21,7 +21,7 @@ def changing_messages(messages: DataFrame) -> DataFrame:
         {
             "attributes": F.struct(*_ATTRIBUTES),
             "place": F.struct("arrived_us", position()),
-            BLOCK: floor_to("arrived_us", 10 * MINUTE_US),
+            BLOCK: floor_to("arrived_us", BLOCK_US),
         }
     )
     previous = Running(F.max, "struct(place, attributes)", inclusive=False)
