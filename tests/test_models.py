@@ -12,7 +12,7 @@ from tests.support import assert_rows, at, defined, messages, new_archive, new_f
 from tillstream.models.abuse import abuse_device_scores
 from tillstream.models.forecast import gmv_hourly_forecast
 from tillstream.models.gender import user_gender_scores
-from tillstream.models.recommendations import sku_recommendations
+from tillstream.models.recommendations import recommend, sku_recommendations
 from tillstream.models.segments import buyer_segments
 
 DAY = 86_400
@@ -39,6 +39,23 @@ def test_held_out_abusers_outscore_honest_devices(spark):
     assert area_under_curve(held_out.score, held_out.mid.map(verdicts)) >= 0.9
 
 
+def test_planted_abusers_are_found_despite_repeats_and_overruled_verdicts(spark):
+    def actions(device):
+        abuses = device % 4 == 0
+        for step in range(4 + device % 5):
+            evid = "coupon" if abuses or step == 0 else "clickItem"
+            yield step, {"mid": device, "uid": f"{device}-{step * abuses}", "evid": evid, "ts": step}
+
+    events = messages(*(action for device in range(40) for action in actions(device)), (0, None), (0, {"ts": 1}))
+    reviews = [(device, str(device), at(DAY * (1 if device < 24 else 30)), device % 4 == 0) for device in range(40)]
+    reviews += [(50, "0", at(0), False), (51, "1", at(2 * DAY), None), (52, None, at(0), True), (53, "x", at(0), True)]
+    scores = abuse_device_scores(spark, new_archive(spark, event_topic=events * 2, device_reviews=reviews))
+    assert_rows(
+        scores.selectExpr("mid", "score > 0.5", "held_out", "n_events"),
+        [(str(device), device % 4 == 0, device >= 24, 4 + device % 5) for device in range(40)],
+    )
+
+
 def test_abuse_scores_ignore_later_reviews_and_come_again_from_the_saved_model(spark, sample_dir):
     logs = {name: table_rows(sample_dir, name) for name in ("event_topic", "startup_topic")}
     reviews, model_path = table_rows(sample_dir, "device_reviews"), f"{new_folder(spark)}/model"
@@ -116,6 +133,16 @@ def test_recommendations_beat_the_best_sellers_on_later_orders(spark):
     assert hits >= 1.4 * baseline
 
 
+def test_a_buyer_is_first_recommended_what_buyers_of_the_same_taste_have(spark):
+    tastes = {"cook": ["pan", "pot", "wok", "whisk"], "hiker": ["tent", "boot", "map", "pole"]}
+    buyers = {f"{kind}{number}": (skus, skus[number % 4]) for kind, skus in tastes.items() for number in range(200)}
+    bought = [(user, sku) for user, (skus, lacking) in buyers.items() for sku in skus if sku != lacking]
+    bought += [(f"{kind} with all {number}", sku) for kind, skus in tastes.items() for number in (1, 2) for sku in skus]
+    best = recommend(spark.createDataFrame(bought, "user_id string, sku_id string"), n=1, n_groups=2)
+    expected = [(user, lacking) for user, (_, lacking) in buyers.items()]
+    assert_rows(best.where("user_id NOT LIKE '%all%'").select("user_id", "sku_id"), expected)
+
+
 def test_recommendations_are_fewer_only_if_fewer_skus_are_left(spark):
     tables = awkward_tables()
     folder = new_archive(spark, order_topic=tables["order_topic"], detail_topic=tables["detail_topic"][:60])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, new_folder
 from tillstream.sinks.tables import AppendTable, KeyedTable
+from tillstream.sources.archive import Archive
 from tillstream.streaming.ingest import UserTableJob
 
 SCHEMA = "id string, version int, day string"
@@ -92,3 +93,10 @@ def test_a_job_refuses_tables_that_are_ahead_of_its_checkpoint(spark):
     job.users.upsert(spark.range(1), 5)
     with pytest.raises(RuntimeError, match="ahead"):
         job.handle(spark.range(0), 0)
+
+
+def test_a_job_refuses_to_start_over_on_tables_whose_checkpoint_is_lost(spark, awkward_dir):
+    job = UserTableJob(spark, new_folder(spark))
+    job.users.upsert(spark.range(1), 0)
+    with pytest.raises(RuntimeError, match="ahead"):
+        job.start(Archive(spark, awkward_dir))

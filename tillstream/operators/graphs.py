@@ -119,7 +119,8 @@ def page_rank(
         sums = scores.selectExpr("count(*)", "sum(score)", "sum(score * followed)", "sum(change)").first()
         n_nodes, total, followed, change = sums
         scores = scores.withColumn("score", F.col("score") / F.lit(total))
-        if not n_nodes or change < tolerance or (passes and n_blocks == 1):
+        # The error shrinks by the damping factor in each pass, even where rounding keeps the scores moving.
+        if not n_nodes or min(change, 2 * damping**passes) < tolerance or (passes and n_blocks == 1):
             return scores.selectExpr("target AS node", "score")
         senders = scores.selectExpr("target AS source", "score")
         crossing = skew_join(links.where(source_block != target_block), senders, ["source"])

@@ -76,7 +76,10 @@ def buyer_totals(orders: DataFrame) -> DataFrame:
 
 
 def rank_by_spend(buyers: DataFrame) -> DataFrame:
-    """Add ``spend_rank``: one more than the number of buyers who spent more."""
+    """Add ``spend_rank``: one more than the number of buyers who spent more.
+
+    Ranges of spend are ranked side by side. Only their totals, one row each, meet in one task.
+    """
     levels = in_sorted_blocks(buyers.groupBy("spend").count(), ["spend"])
     ranks = running(levels, [], ["spend"], from_on=Running(F.sum, "count", ahead=True))
     return skew_join(buyers, ranks.selectExpr("spend", "from_on - count + 1 AS spend_rank"), ["spend"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import per_mille, remaining_percent
 from tillstream.functions.words import tokens
 from tillstream.operators.joins import skew_join
+from tillstream.operators.ranking import top_per_key
 from tillstream.operators.running import BLOCK, Running, in_sorted_blocks, running
 from tillstream.plans.sales import archived_matches, archived_sales
 from tillstream.scratch import materialize, scratch_folder
@@ -116,6 +117,15 @@ def hit_page(hits: DataFrame, page: int, page_size: int, top_hits: int = TOP_HIT
     return on_page.orderBy("hit_no").select(*hits.columns)
 
 
+def daily_answers(hits: DataFrame, page_size: int) -> DataFrame:
+    """One search's answer for every day with a hit: ``total``, ``stat`` and the first page as ``detail``."""
+    shares = with_shares(hits.groupBy("dt").agg(*_buyer_counts()))
+    first = top_per_key(hits, ["dt"], [F.desc("n_shared"), "order_detail_id"], page_size, "hit_no")
+    listed = F.collect_list(F.struct("hit_no", "order_detail_id", "user_id", "sku_name"))
+    pages = first.groupBy("dt").agg(F.sort_array(listed).alias("detail"))
+    return shares.join(pages, "dt").select("dt", "total", charts().alias("stat"), "detail")
+
+
 def _as_listings(sales: DataFrame) -> DataFrame:
     """Add the key under which sales match the same requests."""
     return sales.selectExpr("*", "coalesce(user_level, '') AS level", "coalesce(sku_name, '') AS name")

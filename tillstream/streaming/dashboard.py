@@ -14,7 +14,7 @@ from tillstream.functions.times import day_of_micros
 from tillstream.operators.frames import conform, union_all
 from tillstream.plans.dashboard import METRICS, daily_totals, hourly_curves
 from tillstream.plans.sales import sale_schema
-from tillstream.plans.search import charts, find_hits, hit_page, hit_shares
+from tillstream.plans.search import DEFAULT_KEYWORD, charts, daily_answers, find_hits, hit_page, hit_shares
 from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
@@ -23,7 +23,7 @@ from tillstream.sources.replay import replay
 from tillstream.sources.topics import ORDER, STARTUP
 from tillstream.streaming.devices import DailyActiveJob
 from tillstream.streaming.ingest import OrderTableJob
-from tillstream.streaming.job import await_all, stopping
+from tillstream.streaming.job import Job, await_all, stopping
 from tillstream.streaming.sales import SalesJob
 
 REFRESH_S = 5
@@ -113,9 +113,9 @@ def ticks(interval_s: float) -> Iterator[None]:
         time.sleep(max(0.0, due - time.monotonic()))
 
 
-def _loaded_dashboard(spark: SparkSession, data_dir: str) -> Dashboard:
+def _loaded_dashboard(spark: SparkSession, data_dir: str, *jobs: type[Job]) -> Dashboard:
     store, archive = scratch_folder(spark, "dashboard"), Archive(spark, data_dir)
-    await_all(job(spark, store).start(archive, once=True) for job in (DailyActiveJob, OrderTableJob))
+    await_all(job(spark, store).start(archive, once=True) for job in jobs)
     return Dashboard(spark, store)
 
 
@@ -126,12 +126,21 @@ def _day_of_newest_order(broker: FolderBroker) -> str:
 
 def dashboard_totals(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """The dashboard's headline figures for every day: active devices, new devices and order amount."""
-    return _loaded_dashboard(spark, data_dir).totals(day)
+    return _loaded_dashboard(spark, data_dir, DailyActiveJob, OrderTableJob).totals(day)
 
 
 def dashboard_hours(spark: SparkSession, data_dir: str, day: str | None = None, metric: str | None = None) -> DataFrame:
     """The dashboard's hourly curves of active devices and order amount, each day beside the one before."""
-    return _loaded_dashboard(spark, data_dir).hours(day, metric)
+    return _loaded_dashboard(spark, data_dir, DailyActiveJob, OrderTableJob).hours(day, metric)
+
+
+def dashboard_search(
+    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, page_size: int = 10
+) -> DataFrame:
+    """The dashboard's search of the stored sales for every day: hits, charts and first page, as JSON."""
+    sales = _loaded_dashboard(spark, data_dir, SalesJob).sales.read()
+    answers = daily_answers(find_hits(sales, keyword), page_size)
+    return answers.withColumns({part: F.to_json(part, {"ignoreNullFields": "false"}) for part in ("stat", "detail")})
 
 
 def dashboard_live_refresh(spark: SparkSession, data_dir: str, interval_s: float = REFRESH_S) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.util import inheritable_thread_target
 
+from tillstream.files import Location
 from tillstream.functions.times import SLOT_S
 from tillstream.operators.frames import union_all
 from tillstream.scratch import scratch_folder
@@ -157,10 +158,14 @@ class Job(ABC):
         self._shown_rows = n_rows
 
     def start(self, feed: Feed, once: bool = False) -> StreamingQuery:
+        """Resume from the checkpoint. With ``once`` the query ends when it has caught up."""
+        checkpoint = f"{self.store}/checkpoints/{self.name}"
+        if not Location(self.spark, checkpoint).exists():
+            self._require_tables_up_to(-1)
         return batch_writer(self.source(feed), self.handle, once).start(
             outputMode=self.output_mode,
             queryName=f"{self.name}_{zlib.crc32(self.store.encode()):08x}",
-            checkpointLocation=f"{self.store}/checkpoints/{self.name}",
+            checkpointLocation=checkpoint,
         )
 
     def catch_up(self, feed: Feed) -> None:
@@ -173,9 +178,9 @@ class Job(ABC):
             table.compact(before=table.last_batch())
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
+        """What Spark calls for every micro-batch."""
+        self._require_tables_up_to(batch_id)
         for table in self.tables:
-            if table.last_batch() > batch_id:
-                raise RuntimeError(f"{table.path} is ahead of the job's checkpoint: restore that or use a new store")
             table.tidy(batch_id)
         with Batch(rows, batch_id) as batch:
             self.dispatch(batch)
@@ -185,6 +190,7 @@ class Job(ABC):
                 table.written_by(batch_id).show(self._shown_rows, truncate=False)
 
     def dispatch(self, batch: Batch) -> None:
+        """Hand a batch to ``process``. A kind of job can prepare it here first."""
         self.process(batch)
 
     @classmethod
@@ -194,6 +200,12 @@ class Job(ABC):
         job.catch_up(Archive(spark, data_dir))
         return job.result()
 
+    def _require_tables_up_to(self, batch_id: int) -> None:
+        """Tables skip the batches that they hold, so a checkpoint that is behind them would lose input."""
+        for table in self.tables:
+            if table.last_batch() > batch_id:
+                raise RuntimeError(f"{table.path} is ahead of the job's checkpoint: restore that or use a new store")
+
 
 class AggregateJob(Job):
     """A streaming aggregate whose changed rows are upserted into the table ``output``."""
