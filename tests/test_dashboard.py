@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows, defined, new_folder, table_rows, tuples
+from tests.support import NOON, assert_rows, defined, new_archive, new_folder, table_rows, tuples
 from tillstream.plans.search import SHARES, TOP_HITS, find_hits, hit_page, hit_shares
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import FolderBroker
@@ -54,10 +54,11 @@ def test_a_malformed_question_is_refused(spark, day, metric):
         Dashboard(spark, new_folder(spark)).hours(day, metric)
 
 
-def test_the_last_live_snapshot_shows_the_final_figures(spark, sample_dir):
-    snapshots = dashboard_live_refresh(spark, sample_dir, interval_s=0)
-    (first_no, first_day), (last_no, day) = tuples(snapshots.select("refresh_no", "dt").distinct())
-    assert first_no < last_no and first_day < day
-    last = snapshots.where(f"refresh_no = {last_no}").drop("refresh_no")
-    totals = [(day, name, None, value, None) for _, name, _, value in rows_of("dashboard_totals", sample_dir, day)]
-    assert_rows(last, totals + rows_of("dashboard_hours", sample_dir, day))
+def test_each_live_snapshot_shows_exactly_what_had_arrived(spark, awkward_dir):
+    day, topics = "2024-03-12", ("startup_topic", "order_topic")
+    by_noon = {name: [row for row in table_rows(awkward_dir, name) if row[1] < NOON] for name in topics}
+    snapshots = dashboard_live_refresh(spark, awkward_dir, day, interval_s=0)
+    for number, arrived in enumerate([new_archive(spark, **by_noon), awkward_dir]):
+        totals = [(day, name, None, value, None) for _, name, _, value in rows_of("dashboard_totals", arrived, day)]
+        shown = snapshots.where(f"refresh_no = {number}").drop("refresh_no")
+        assert_rows(shown, totals + rows_of("dashboard_hours", arrived, day))

@@ -83,7 +83,7 @@ def watch_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store and print a snapshot of a day's totals and curves every five seconds."""
     dashboard = _dashboard(spark, args)
     for _ in ticks(REFRESH_S):
-        _print_json(_records(dashboard.refresh(args.day or _today())))
+        _print_json(_records(dashboard.store_snapshot(dashboard.figures(args.day or _today()))))
         if args.once:
             return
 

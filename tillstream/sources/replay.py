@@ -14,17 +14,18 @@ from tillstream.sources.brokers import Broker
 from tillstream.sources.topics import Topic
 
 
-def in_arrival_order(messages: DataFrame, pieces: int) -> Iterator[DataFrame]:
-    """Cut ``messages`` by ``arrived_at`` into ``pieces`` of about equal size."""
-    arrived = F.unix_micros("arrived_at")
-    shares = [piece / pieces for piece in range(pieces)]
-    starts = messages.select(F.percentile_approx(arrived, shares, 1000)).first()[0] or [0] * pieces
-    for start, end in pairwise([None, *starts[1:], None]):
+def in_arrival_order(messages: DataFrame, pieces: int | Sequence[int]) -> Iterator[DataFrame]:
+    """Cut ``messages`` by arrival into so many ``pieces`` of about equal size, or at given epoch microseconds."""
+    arrived, cuts = F.unix_micros("arrived_at"), pieces
+    if isinstance(pieces, int):
+        shares = [piece / pieces for piece in range(pieces)]
+        _, *cuts = messages.select(F.percentile_approx(arrived, shares, 1000)).first()[0] or [0] * pieces
+    for start, end in pairwise([None, *cuts, None]):
         from_start = messages if start is None else messages.where(arrived >= start)
         yield from_start if end is None else from_start.where(arrived < end)
 
 
-def replay(archive: Archive, topics: Sequence[Topic], broker: Broker, pieces: int) -> Iterator[int]:
+def replay(archive: Archive, topics: Sequence[Topic], broker: Broker, pieces: int | Sequence[int]) -> Iterator[int]:
     """Publish all of ``topics`` in ``pieces``, yielding after each one."""
     messages = union_all(archive.table(topic).withColumn("topic", F.lit(topic.name)) for topic in topics)
     for number, piece in enumerate(in_arrival_order(messages, pieces)):

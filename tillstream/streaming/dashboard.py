@@ -5,12 +5,13 @@ from __future__ import annotations
 import time
 from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import day_of_micros
+from tillstream.functions.times import DAY_US, day_of_micros, utc_micros
 from tillstream.operators.frames import conform, union_all
 from tillstream.plans.dashboard import METRICS, daily_totals, hourly_curves
 from tillstream.plans.sales import sale_schema
@@ -23,7 +24,7 @@ from tillstream.sources.replay import replay
 from tillstream.sources.topics import ORDER, STARTUP
 from tillstream.streaming.devices import DailyActiveJob
 from tillstream.streaming.ingest import OrderTableJob
-from tillstream.streaming.job import Job, await_all, stopping
+from tillstream.streaming.job import Job, await_all, await_caught_up, stopping
 from tillstream.streaming.sales import SalesJob
 
 REFRESH_S = 5
@@ -74,15 +75,19 @@ class Dashboard:
         hits = find_hits(sales, keyword, user_level)
         return SearchResult(hit_shares(hits).select("total", charts().alias("stat")), hit_page(hits, page, page_size))
 
-    def refresh(self, day: str) -> DataFrame:
-        """Store and return a snapshot of a day's curves and totals. Totals have no hour."""
-        days, number = _with_day_before(day), self.snapshots.last_batch() + 1
+    def figures(self, day: str) -> DataFrame:
+        """A day's curves and totals, from the batches that are complete now. Totals have no hour."""
+        days = _with_day_before(day)
         orders = self._orders_of(*days)
         totals = self._day_totals(days[0], orders).withColumnRenamed("value", "today")
-        figures = union_all([self._day_curves(days, orders), totals])
+        return union_all([self._day_curves(days, orders), totals])
+
+    def store_snapshot(self, figures: DataFrame) -> DataFrame:
+        """Store ``figures`` under the next ``refresh_no``, and return them as stored."""
+        number = self.snapshots.last_batch() + 1
         self.snapshots.tidy(number)
         self.snapshots.append(figures.withColumn("refresh_no", F.lit(number)), number)
-        return self.snapshots.read(f"refresh_no = {number}")
+        return self.snapshots.written_by(number)
 
     def _day_totals(self, day: str, orders: DataFrame) -> DataFrame:
         """Of earlier days, only the rows of this day's devices are needed, to tell which of them are new."""
@@ -119,9 +124,10 @@ def _loaded_dashboard(spark: SparkSession, data_dir: str, *jobs: type[Job]) -> D
     return Dashboard(spark, store)
 
 
-def _day_of_newest_order(broker: FolderBroker) -> str:
-    orders = broker.read().where(F.col("topic") == ORDER.name)
-    return orders.select(day_of_micros("coalesce(max(unix_micros(arrived_at)), 0)")).first()[0].isoformat()
+def _busiest_day(archive: Archive) -> str:
+    """The day on which most orders arrived; the epoch's if none did."""
+    busiest = F.mode(day_of_micros("unix_micros(arrived_at)"), deterministic=True)
+    return archive.table(ORDER).select(F.coalesce(busiest, day_of_micros("0"))).first()[0].isoformat()
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
@@ -143,17 +149,24 @@ def dashboard_search(
     return answers.withColumns({part: F.to_json(part, {"ignoreNullFields": "false"}) for part in ("stat", "detail")})
 
 
-def dashboard_live_refresh(spark: SparkSession, data_dir: str, interval_s: float = REFRESH_S) -> DataFrame:
+def dashboard_live_refresh(
+    spark: SparkSession, data_dir: str, day: str | None = None, n_refreshes: int = 2, interval_s: float = REFRESH_S
+) -> DataFrame:
     """Snapshots of the dashboard taken every five seconds while its jobs run on a replay of the archive.
 
-    "Today" is the day on which the newest replayed order arrived.
+    "Today" is ``day``, by default the one with most orders. Each snapshot sees one more equal part
+    of it, and is computed while the jobs write the next. The last one has seen the whole archive.
     """
-    store = scratch_folder(spark, "live_dashboard")
+    archive, store = Archive(spark, data_dir), scratch_folder(spark, "live_dashboard")
     broker, dashboard = FolderBroker(spark, f"{store}/topics"), Dashboard(spark, store)
+    day = day or _busiest_day(archive)
+    cuts = [utc_micros(day) + DAY_US * part // n_refreshes for part in range(1, n_refreshes)]
+    pieces = replay(archive, [STARTUP, ORDER], broker, cuts)
+    next(pieces)
     with stopping(job(spark, store).start(broker) for job in (DailyActiveJob, OrderTableJob)) as queries:
-        for _ in zip(replay(Archive(spark, data_dir), [STARTUP, ORDER], broker, pieces=2), ticks(interval_s)):
-            today = _day_of_newest_order(broker)
-            for query in queries:
-                query.processAllAvailable()
-            dashboard.refresh(today)
+        for _ in islice(ticks(interval_s), n_refreshes):
+            await_caught_up(queries)
+            figures = dashboard.figures(day)
+            next(pieces, None)
+            dashboard.store_snapshot(figures)
     return dashboard.snapshots.read()

@@ -67,6 +67,12 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
             running = [query for query in running if not query.awaitTermination(1)]
 
 
+def await_caught_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all running ``queries`` have processed what their sources hold."""
+    with ThreadPoolExecutor(len(queries)) as pool:
+        list(pool.map(StreamingQuery.processAllAvailable, queries))
+
+
 class Arrivals(NamedTuple):
     """When the first and the last good message of a topic in a batch arrived."""
 
