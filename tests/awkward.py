@@ -19,7 +19,8 @@ _ITEMS = ["1", "2", 2, "3", "9", "10", "", None]
 _AMOUNTS = ["12.50", 12.5, "-3", "0", "0.10", 19999999.99, "999999999999.99", "1.234", "1,299.00", "n/a", "", None]
 _NAMES = ["Smart Phone Pro", "smart  PHONE phone", "智能手机Pro", "Café 2-pack", "cafe", "手表", " ?! ", "", None]
 _BIRTHDAYS = ["2004-03-17", "2004-03-18", "1994-01-01", "1960-05-05", "2030-01-01", "1990-02-30", "1990-2-3", "", None]
-_ODD_TIMES = ["2024-02-30 10:00:00", "2024-03-12 24:00:00", "2024-03-12", "", None, "1500-06-01 01:02:03"]
+_ODD_TIMES = ["2024-02-30 10:00:00", "2024-03-12 24:00:00", "2024-03-12", "", None]
+_ODD_TIMES += ["0001-01-01 00:00:00", "1582-10-10 01:02:03", "9999-12-31 23:59:59"]
 # Corrupted payloads, made up for the tests.
 _BROKEN = [None, "", " ", "[]", "42", "{}", "null", "plain text", '{"id":"1"} x', '[{"id":"1"}]', '{"id":"1",}']
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.definitions import definition
 from tillstream.scratch import scratch_folder
@@ -124,9 +125,14 @@ def assert_rows(actual, expected):
 
 
 def assert_as_defined(actual, name, folder):
-    expected = defined(name, folder)
-    assert actual.columns == expected.column_names, actual.columns
-    assert_rows(actual, tuples(expected))
+    """Check that a DataFrame has the columns, types and rows of a SQL definition."""
+    found, expected = actual.toArrow(), defined(name, folder)
+    assert _columns(found) == _columns(expected), (_columns(found), _columns(expected))
+    assert_rows(found, tuples(expected))
+
+
+def _columns(table):
+    return from_arrow_schema(table.schema).simpleString()
 
 
 def _is_close(found, wanted):

@@ -59,6 +59,16 @@ def test_compaction_keeps_deletions_and_earlier_readers(spark):
         assert_rows(rows, [("a", 2, "tue")])
 
 
+def test_versions_of_one_batch_are_hidden_until_compaction_drops_them(spark):
+    table = keyed_table(spark)
+    for batch_id, versions in enumerate([(3, 1), (2,), (0,)]):
+        table.upsert_versions(spark.createDataFrame([("a", version, "mon") for version in versions], SCHEMA), batch_id)
+        assert_rows(table.read(), [("a", 3, "mon")])
+    assert (table.versions().count(), len(table.versions().inputFiles())) == (4, 3)
+    table.compact()
+    assert (table.versions().count(), len(table.versions().inputFiles())) == (1, 1)
+
+
 def test_an_interrupted_compaction_is_invisible(spark):
     table = keyed_table(spark, [("a", 1, "mon")], [("b", 1, "tue")])
     table.compact()

@@ -31,6 +31,8 @@ READER_GRACE_S = 3600
 BROADCAST_KEY_BYTES = 64 << 20
 
 _FOLDER_NAME = re.compile(r"_part=([\w-]+)\.(\d+)\.(\d+)\.\w+")
+# Ends the name of a folder that may hold several versions of a key.
+_UNMERGED = "_unmerged"
 
 
 class Part(NamedTuple):
@@ -42,6 +44,10 @@ class Part(NamedTuple):
     path: str
 
 
+def _need_merging(parts: Sequence[Part]) -> bool:
+    return len(parts) > 1 or any(part.path.endswith(_UNMERGED) for part in parts)
+
+
 class AppendTable:
     """A table whose rows are all rows ever appended.
 
@@ -129,7 +135,7 @@ class AppendTable:
     def compact(self, since: int = 0, before: int | None = None) -> None:
         """Rewrite this writer's folders from batch ``since`` on as one, of large files with disjoint ranges."""
         parts = [part for part in self.parts(before) if part.writer == self.writer and part.first_batch >= since]
-        if len(parts) > 1:
+        if _need_merging(parts):
             n_files = sum(Location(self.spark, part.path).size() for part in parts) // COMPACTED_FILE_BYTES + 1
             # The hash lets a range end within one large day or one hot value.
             order = [*self._layout, F.xxhash64(*self.schema.names)]
@@ -200,8 +206,8 @@ class AppendTable:
         columns = rows.to(self.schema)
         return columns.hint("rebalance", self.partition_by) if self.partition_by else columns
 
-    def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> None:
-        path = f"{self.path}/_part={self.writer}.{first_batch}.{last_batch}.{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, first_batch: int, last_batch: int, suffix: str = "") -> None:
+        path = f"{self.path}/_part={self.writer}.{first_batch}.{last_batch}.{uuid.uuid4().hex}{suffix}"
         ordered = rows.sortWithinPartitions(*self._layout) if self.sort_by else rows
         writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=self.partition_by)
@@ -241,6 +247,16 @@ class KeyedTable(AppendTable):
         """Store ``rows``, one per key. Those for which ``deleted`` holds remove their key."""
         self.append(rows.selectExpr("*", f"{batch_id} AS _batch", f"{deleted} AS _deleted"), batch_id)
 
+    def upsert_versions(self, rows: DataFrame, batch_id: int) -> None:
+        """Store any number of ``rows`` per key, and leave the choice among them to readers and compaction."""
+        if batch_id > self.last_batch():
+            versions = rows.selectExpr("*", f"{batch_id} AS _batch", "false AS _deleted")
+            self._write(self._by_day(versions), batch_id, batch_id, _UNMERGED)
+
+    def versions(self) -> DataFrame:
+        """All stored rows, also the superseded ones and those that delete their key."""
+        return self._scan(self.parts())
+
     def replace(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Turn the stored rows ``old`` into ``new`` in one step, writing only the difference."""
         row = f"struct({', '.join(old.columns)})"
@@ -261,7 +277,7 @@ class KeyedTable(AppendTable):
         """The current rows that meet ``condition``. Of all others, only a few columns are read."""
         parts = self.parts()
         rows = self._scan(parts, condition)
-        if len(parts) > 1:
+        if _need_merging(parts):
             versions = self._matching(self._scan(parts), rows.select(*self.key), ranged=self.key)
             moved_away = self._merge(versions).where(~condition.eqNullSafe(True)).select(*self.key)
             rows = rows.join(moved_away, self.key, "left_anti").select(*rows.columns)
@@ -275,5 +291,5 @@ class KeyedTable(AppendTable):
         return first_per_key(rows, self.key, self._order)
 
     def _current(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
-        merged = self._merge(rows) if len(parts) > 1 else rows
+        merged = self._merge(rows) if _need_merging(parts) else rows
         return merged.where("NOT _deleted").drop("_batch", "_deleted")

@@ -77,6 +77,11 @@ def order_table(job: Job) -> KeyedTable:
     )
 
 
+def from_topic(orders: DataFrame) -> DataFrame:
+    """Mark rows for the order table as untouched by the change log."""
+    return orders.withColumn("last_change", F.lit("NONE"))
+
+
 class OrderTableJob(TopicJob):
     """Keep the order table: the last good message of every order, divided by ``create_date``."""
 
@@ -88,10 +93,7 @@ class OrderTableJob(TopicJob):
         self.orders = order_table(self)
 
     def process(self, batch: Batch) -> None:
-        self.store_orders(self.good(batch, ORDER), batch.id)
-
-    def store_orders(self, messages: DataFrame, batch_id: int) -> None:
-        self.orders.upsert(latest_per_id(messages).withColumn("last_change", F.lit("NONE")), batch_id)
+        self.orders.upsert(from_topic(latest_per_id(self.good(batch, ORDER))), batch.id)
 
     def result(self) -> DataFrame:
         return conform(self.orders.read(), f"{_order_columns('double')}, create_date string, create_hour string")

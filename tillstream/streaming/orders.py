@@ -11,7 +11,7 @@ from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.replay import in_arrival_order
 from tillstream.sources.topics import IDENTITY_SCHEMA, ORDER, latest_per_id
-from tillstream.streaming.ingest import OrderTableJob
+from tillstream.streaming.ingest import OrderTableJob, from_topic
 from tillstream.streaming.job import Batch, TopicJob
 
 _HOUR = ["create_date", "create_hour"]
@@ -67,11 +67,12 @@ def order_table_compaction(spark: SparkSession, data_dir: str, increments: int =
     columns = ("row_pos", "arrived_at", "arrived_us", *job.reads[ORDER])
     messages = materialize(Archive(spark, data_dir).messages(ORDER, *columns))
     for number, increment in enumerate(in_arrival_order(messages, increments)):
-        job.store_orders(increment, number)
+        job.orders.upsert_versions(from_topic(increment), number)
+    stored_before = job.orders.versions()
     job.orders.compact()
     return (
         job.orders.read()
-        .join(messages.groupBy("id").count(), "id")
+        .join(stored_before.groupBy("id").count(), "id")
         .groupBy("create_date")
         .agg(
             F.expr("count(*) AS n_orders"),
