@@ -149,6 +149,7 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def day(text: str) -> str:
+    """Check a ``--day`` before Spark starts. Argparse shows this function's name in its error."""
     return date.fromisoformat(text).isoformat()
 
 
@@ -170,6 +171,7 @@ def _described(members: dict[str, Callable]) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """All commands, each with the function that carries it out as ``action``."""
     repeatable = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
     arguments = {
         "job": {"choices": jobs(), "metavar": "JOB"},
@@ -226,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command in the active session, or else in a new one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)

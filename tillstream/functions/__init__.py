@@ -1 +1,4 @@
-"""Column expressions: JSON fields, calendar arithmetic, amounts and words."""
+"""Column expressions: JSON fields, calendar arithmetic, amounts and words.
+
+An argument of type ``str`` is a column name or any other SQL expression.
+"""

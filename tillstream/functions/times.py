@@ -37,10 +37,12 @@ def floor_div(time: str, width: int) -> Column:
 
 
 def day_of_millis(time: str) -> Column:
+    """The UTC date of epoch milliseconds."""
     return F.date_from_unix_date(floor_div(time, DAY_MS))
 
 
 def day_of_micros(time: str) -> Column:
+    """The UTC date of epoch microseconds."""
     return F.date_from_unix_date(floor_div(time, DAY_US))
 
 

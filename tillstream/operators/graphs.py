@@ -27,19 +27,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Kiveris et al. (2014), so a chain of any length needs only a logarithmic number of passes.
     """
 
-    def relink(links: DataFrame, on: str, *linked: str) -> DataFrame:
-        least = links.groupBy(F.col("high").alias(on)).agg(F.expr("min(low) AS least"))
-        moved = skew_join(links, least, [on], "left").selectExpr(*linked)
-        return materialize(moved.groupBy("high", "low").agg(F.expr("max(moved) AS moved")))
-
-    links = materialize(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
-    while True:
-        links = relink(links, "low", "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
-        links = relink(
-            links, "high", "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
-        )
-        if links.where("moved").isEmpty():
-            return links.selectExpr("high AS node", "low AS component")
+    def stored(links: DataFrame) -> DataFrame:
+        return materialize(links.groupBy("high", "low").agg(F.expr("max(moved) AS moved")))
+
+    links = stored(edges.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low", "true AS moved"))
+    while not links.where("moved").isEmpty():
+        links = stored(_small_star(stored(_large_star(links))))
+    return links.selectExpr("high AS node", "low AS component")
+
+
+def _with_least_below(links: DataFrame, end: str) -> DataFrame:
+    """Add ``least``: the least of the lesser nodes that this end of the link is linked to, if any."""
+    least = links.groupBy(F.col("high").alias(end)).agg(F.expr("min(low) AS least"))
+    return skew_join(links, least, [end], "left")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's greater neighbours to its least neighbour instead."""
+    found = _with_least_below(links, "low")
+    return found.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its lesser neighbours to the least of these."""
+    found = _with_least_below(links, "high")
+    return found.selectExpr("IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved")
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import BLOCK_MS, DAY_MS, MINUTE_MS, SECOND_MS, SLOT_S, floor_div, floor_to
 from tillstream.operators.frames import union_all
 from tillstream.operators.joins import skew_join
+from tillstream.operators.running import BLOCK, Running, running
 from tillstream.operators.spans import covered_cells, sessions
-from tillstream.operators.temporal import asof_join, flag_marked, trailing_distinct
+from tillstream.operators.temporal import flag_marked, trailing_distinct
 from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT, ORDER
@@ -50,6 +51,7 @@ LIVE_RULE = CouponRule()
 
 
 def with_arrival_millis(events: DataFrame) -> DataFrame:
+    """Add ``arrived_ms``, the time over which the live rule's windows run."""
     return events.withColumn("arrived_ms", floor_div("arrived_us", 1000))
 
 
@@ -171,8 +173,8 @@ def rule_sweep(
 def orders_after_alerts(events: DataFrame, orders: DataFrame, rule: CouponRule, within_ms: int = DAY_MS) -> DataFrame:
     """Orders placed at most ``within_ms`` after an alert that names their account.
 
-    An account's number of covering alerts steps up at each alert and down when it runs out, and each
-    order reads the last step before it. Alerts lie on the window grid, which bounds an account's steps.
+    An account's number of covering alerts steps up at each alert and down when it runs out. So it is
+    a running sum along the account's timeline, and no order meets its alerts. ``orders`` is read twice.
     """
     alerts = materialize(minute_alerts(events, rule))
     named = _events_within(alerts, events.where(IS_CLAIM), f"window_end - {rule.window_ms}", "window_end", rule)
@@ -184,11 +186,11 @@ def orders_after_alerts(events: DataFrame, orders: DataFrame, rule: CouponRule,
         "struct(alert_ts, mid) AS alert",
         f"stack(2, alert_ts, n, alert_ts + {within_ms + 1}, -n) AS (created_ms, step)",
     )
-    so_far = Window.partitionBy("user_id").orderBy("created_ms")
-    cover = steps.withColumns({"n_alerts": F.sum("step").over(so_far), "alert": F.max("alert").over(so_far)})
-    found = asof_join(orders, cover, ["user_id"], "created_ms", block=BLOCK_MS, before="cover")
-    return found.where("cover.n_alerts > 0").selectExpr(
-        "id AS order_id", "user_id", "CAST(total_amount AS DOUBLE)", "cover.n_alerts", "cover.alert.*"
+    timeline = union_all([orders, steps]).withColumn(BLOCK, floor_to("created_ms", BLOCK_MS))
+    so_far = {"n_alerts": Running(F.sum, "step"), "latest": Running(F.max, "alert")}
+    found = running(timeline, ["user_id"], ["created_ms"], **so_far)
+    return found.where("id IS NOT NULL AND n_alerts > 0").selectExpr(
+        "id AS order_id", "user_id", "CAST(total_amount AS DOUBLE)", "n_alerts", "latest.*"
     )
 
 

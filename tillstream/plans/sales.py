@@ -121,6 +121,7 @@ def order_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def archived_lines(archive: Archive, *detail_members: str) -> DataFrame:
+    """An archive's current order lines with their orders. Only ``detail_members`` are parsed."""
     return order_lines(archive.latest(DETAIL, *detail_members), archive.latest(ORDER, "user_id"))
 
 

@@ -24,6 +24,7 @@ _SHOWN_SCHEMA = (
 
 
 def print_rows(rows: DataFrame, batch_id: int) -> None:
+    """Show a batch's first rows on the console."""
     print(f"Batch {batch_id}")
     rows.drop("batch_id").orderBy("topic", "row_no").show(n=1000, truncate=False)
 
