@@ -45,6 +45,8 @@ def test_a_member_is_read_as_written(spark):
         "{}": None,
         '{"x":"' + '\\"y' * 100_000 + '","a":1.50}': "1.50",
         '{"a":1.5,"x":' + "[" * 50 + "]" * 50 + ',"a":2.5}': "2.5",
+        '{"x":' + '[{"y":' * 50 + '"]}"' + "}, 1]" * 50 + ',"a":12345678.90}': "12345678.90",
+        '{"a": ' + "[ " * 500 + "1.50" + "]" * 500 + "\n}": "[ " * 500 + "1.50" + "]" * 500,
     }
     assert_rows(read_member(spark, cases), [(payload, True, value) for payload, value in cases.items()])
 

@@ -16,15 +16,10 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
-
-
-def _nested_value(depth: int) -> str:
-    inner = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
-
-
-# One top-level member after the other, up to one that nests more than 12 deep. Group 2 is its value.
-_MEMBER = rf"\G(\s*+[{{,]\s*+{_STRING}\s*+:\s*+)({_STRING}|{_nested_value(12)}|[-+.\w]++)"
+# A bracket, a comma, or all that lies between two of them.
+_TOKEN = rf'[\[\]{{}},]|(?:{_STRING}|[^"\[\]{{}},]++)++'
+# A member's name with its colon, and its value.
+_MEMBER = rf"(?s)\A(\s*+{_STRING}\s*+:\s*+)(.*\S)"
 # A value that is a non-empty string without escapes, or the leading digits of a positive number.
 _PLAIN_VALUE = r'(?<colon>"(?<=\w")\s*+:\s*+)(?:(?<quote>")[^"\\\x00-\x1f]++"|[1-9]\d*+)'
 # The start of a value that may not be printed as it was written.
@@ -52,11 +47,23 @@ def _may_be_printed(value: str) -> str:
 
 def _with_bare_values_quoted(text: str) -> str:
     """SQL: a well-formed object in which every top-level value but null is a string."""
-    members = f"""zip_with(
-        regexp_extract_all({text}, r'{_MEMBER}', 1),
-        regexp_extract_all({text}, r'{_MEMBER}', 2),
-        (head, value) -> concat(head, IF(value RLIKE '^["n]', value, btrim(to_json(array(value)), '[]'))))"""
-    return f"concat(array_join({members}, ''), regexp_replace({text}, r'{_MEMBER}', ''))"
+    # The numbers of the tokens before, between and after the members, found by counting brackets.
+    cuts = """aggregate(
+        tokens,
+        named_struct('seen', 0, 'depth', 0, 'cuts', CAST(array() AS ARRAY<INT>)),
+        (at, token) -> named_struct(
+            'seen', at.seen + 1,
+            'depth', at.depth + CASE WHEN token IN ('{', '[') THEN 1 WHEN token IN ('}', ']') THEN -1 ELSE 0 END,
+            'cuts', IF(at.depth = 0 AND token = '{' OR at.depth = 1 AND token IN (',', '}'),
+                       concat(at.cuts, array(at.seen + 1)), at.cuts)),
+        at -> at.cuts)"""
+    members = f"""transform(array(regexp_extract_all({text}, r'{_TOKEN}', 0)), tokens ->
+        transform(array({cuts}), cuts -> transform(slice(cuts, 2, size(cuts)), (cut, i) ->
+            array_join(slice(tokens, cuts[i] + 1, cut - cuts[i] - 1), '')))[0])[0]"""
+    head, value = (f"regexp_extract(member, r'{_MEMBER}', {group})" for group in (1, 2))
+    is_bare = rf"""member RLIKE r'\A\s*+{_STRING}\s*+:\s*+[^"n]'"""
+    quoted = f"IF({is_bare}, concat({head}, btrim(to_json(array({value})), '[]')), member)"
+    return f"concat('{{', array_join(transform({members}, member -> {quoted}), ','), '}}')"
 
 
 def with_object_fields(rows: DataFrame, text: str, names: Sequence[str], into: str) -> DataFrame:
@@ -78,6 +85,12 @@ def with_object_fields(rows: DataFrame, text: str, names: Sequence[str], into: s
     return checked.selectExpr("* EXCEPT (_checked)", f"explode(array(_checked)) AS {into}")
 
 
+def with_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame:
+    """Add a struct of the given DDL schema, null unless ``text`` is exactly one JSON object that fits it."""
+    parsed = rows.selectExpr("*", f"explode(array(from_json({text}, '{schema}, _broken string', {_STRICT}))) AS {into}")
+    return parsed.withColumn(into, F.expr(f"IF({into}._broken IS NULL AND {_nothing_follows(text)}, {into}, NULL)"))
+
+
 def skeleton(text: str) -> Column:
     """A JSON text with every plain string and whole number among its values shortened to a ``1``.
 
