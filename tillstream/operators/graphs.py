@@ -8,16 +8,15 @@ from __future__ import annotations
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.files import Location
 from tillstream.operators.frames import union_all
 from tillstream.operators.joins import skew_join
 from tillstream.scratch import materialize, materialize_all, scratch_folder
 
-EDGES_PER_BLOCK = 1_000_000
+STEPS_PER_PASS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,25 +57,23 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and the least ``source`` at that distance, for all nodes that ``sources`` reach.
 
     Two nodes are neighbours if ``memberships`` puts them in the same ``hub``. The search passes
-    through the hubs and never lists the pairs. ``memberships`` is read in every pass.
+    through the hubs and never lists the pairs. Each pass stores the links of the nodes just reached
+    apart from those still open, and no later pass reads a settled link again.
     """
-    spark = memberships.sparkSession
-    folder = scratch_folder(spark, "hops")
-    frontier = sources.selectExpr("node", "node AS source").distinct()
-    schema, visited = frontier.schema, []
+    spark, folder = memberships.sparkSession, scratch_folder(memberships.sparkSession, "hops")
+    starts = materialize(sources.selectExpr("node", "node AS source").distinct())
+    reached, open_links = starts, memberships.select("node", "hub")
     for hops in count():
-        frontier.write.parquet(f"{folder}/hops={hops}")
-        frontier = spark.read.schema(schema).parquet(f"{folder}/hops={hops}")
-        if frontier.isEmpty():
+        links = skew_join(open_links, reached, ["node"], "left").withColumn("settled", F.expr("nvl2(source, 1, 0)"))
+        links.write.parquet(f"{folder}/hops={hops}", partitionBy="settled")
+        if not {"settled=0", "settled=1"}.issubset(Location(spark, f"{folder}/hops={hops}").names()):
             break
-        # A neighbour that was reached already lies in this frontier or in the one before.
-        visited = [*visited[-1:], frontier]
-        hubs = skew_join(memberships, frontier, ["node"]).groupBy("hub").agg(F.expr("min(source) AS source"))
-        # Both small sides are stored, so Spark knows when it can broadcast them and leave the rest in place.
-        members = skew_join(memberships, materialize(hubs), ["hub"])
-        reached = members.groupBy("node").agg(F.expr("min(source) AS source"))
-        frontier = reached.join(union_all(visited), "node", "left_anti")
-    return spark.read.schema(f"{schema.toDDL()}, hops int").parquet(folder)
+        links = spark.read.schema(links.schema).parquet(f"{folder}/hops={hops}")
+        hubs = links.where("settled = 1").groupBy("hub").agg(F.expr("min(source) AS source"))
+        open_links = links.where("settled = 0").select("node", "hub")
+        reached = skew_join(open_links, hubs, ["hub"]).groupBy("node").agg(F.expr("min(source) AS source"))
+    settled = spark.read.schema(f"{links.schema.toDDL()}, hops int").parquet(folder).where("settled = 1 AND hops > 0")
+    return starts.withColumn("hops", F.lit(0)).union(settled.select("node", "source", "hops").distinct())
 
 
 def tree_roots(parents: DataFrame) -> DataFrame:
@@ -100,44 +97,29 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     return jumps.selectExpr("node", "nvl2(closed_in, root, NULL) AS root", "nvl2(closed_in, depth, NULL) AS depth")
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node`` and its weighted PageRank ``score``, for one row per ``source``, ``target`` and ``weight``.
 
-    This is block Jacobi iteration. Nodes are hashed into as many blocks as the graph's size calls
-    for. In each pass Spark adds up the flow between blocks, and a task settles the flow within its
-    block. It ends when the scores move by less than ``tolerance``. ``edges`` is read several times.
+    This is power iteration: a step joins the scores with the links and sums what each node receives.
+    Several steps are stored as one pass, and it ends when a pass moves the scores by less than
+    ``tolerance`` in all. ``edges`` is read several times.
     """
-    n_blocks = edges.count() // edges_per_block + 1
-    source_block, target_block = (F.expr(f"pmod(xxhash64({end}), {n_blocks})") for end in ("source", "target"))
     totals = edges.groupBy("source").agg(F.expr("sum(weight) AS total"))
-    links = skew_join(edges, totals, ["source"]).selectExpr("source", "target", f"{damping}D * weight / total AS share")
-    ends = edges.selectExpr(f"stack(2, source, {damping}D, target, 0D) AS (target, followed)")
-    links, nodes = materialize_all(links, ends.groupBy("target").agg(F.expr("max(followed) AS followed")))
-
-    def settle(block: pd.DataFrame) -> pd.DataFrame:
-        members, inside = block[block["source"].isna()], block[block["source"].notna()]
-        source, target = (pd.Index(members["target"]).get_indexer(inside[end]) for end in ("source", "target"))
-        inflow, share = members["inflow"].to_numpy(), inside["share"].to_numpy()
-        score, previous = inflow, 0
-        while np.abs(score - previous).sum() > tolerance / 10 * score.sum():
-            score, previous = inflow + np.bincount(target, share * score[source], len(members)), score
-        return members[["target", "followed"]].assign(score=score, change=np.abs(score - members["score"]))
-
-    schema = f"{nodes.schema.toDDL()}, score double, change double"
-    scores = nodes.selectExpr("*", "1D AS score", "1D AS change")
+    shares = skew_join(edges, totals, ["source"])
+    links = shares.selectExpr("source AS node", "target", f"{damping}D * weight / total AS share")
+    ends = edges.selectExpr(f"stack(2, source, {damping}D, target, 0D) AS (node, followed)")
+    links, nodes = materialize_all(links, ends.groupBy("node").agg(F.expr("max(followed) AS followed")))
+    scores = nodes.selectExpr("*", "1D AS score", "0D AS previous")
     for passes in count():
-        sums = scores.selectExpr("count(*)", "sum(score)", "sum(score * followed)", "sum(change)").first()
-        n_nodes, total, followed, change = sums
+        sums = scores.selectExpr("count(*)", "sum(score)", "sum(score * followed)", "sum(abs(score - previous))")
+        n_nodes, total, followed, change = sums.first()
         scores = scores.withColumn("score", F.col("score") / F.lit(total))
-        # The error shrinks by the damping factor in each pass, even where rounding keeps the scores moving.
-        if not n_nodes or min(change, 2 * damping**passes) < tolerance or (passes and n_blocks == 1):
-            return scores.selectExpr("target AS node", "score")
-        senders = scores.selectExpr("target AS source", "score")
-        crossing = skew_join(links.where(source_block != target_block), senders, ["source"])
-        received = crossing.groupBy("target").agg(F.expr("sum(share * score) AS received"))
-        jumps = (1 - followed / total) / n_nodes
-        fed = scores.join(received, "target", "left").withColumn("inflow", F.zeroifnull("received") + jumps)
-        blocks = union_all([fed, links.where(source_block == target_block)]).withColumn("block", target_block)
-        scores = materialize(blocks.groupBy("block").applyInPandas(settle, schema))
+        # The error shrinks at least by the damping factor in each pass, even where rounding keeps the scores moving.
+        if not n_nodes or min(change, 2 * damping**passes) < tolerance:
+            return scores.select("node", "score")
+        jumps = scores.withColumns({"previous": F.col("score"), "score": F.lit((1 - followed / total) / n_nodes)})
+        for _ in range(STEPS_PER_PASS):
+            flows = skew_join(links, scores, ["node"]).selectExpr("target AS node", "share * score AS score")
+            received = union_all([jumps, flows]).groupBy("node")
+            scores = received.agg(*(F.sum(name).alias(name) for name in ("followed", "score", "previous")))
+        scores = materialize(scores)
