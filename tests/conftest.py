@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import new_archive
+from tests.support import given_tables, new_archive
 from tillstream.session import build_session
 
 _POOL = ThreadPoolExecutor(min(8, os.cpu_count()))
@@ -47,7 +47,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

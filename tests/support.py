@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 import threading
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.definitions import definition
@@ -39,6 +41,9 @@ SCHEMAS = {
             **dict.fromkeys(["startpage", "page_size"], pa.int32()),
         }
     ),
+    "payload_repairs": pa.schema(
+        {"repair_id": pa.int64(), "topic": pa.string(), "msg_id": pa.int64(), "payload": pa.string()}
+    ),
     "provinces": pa.schema(dict.fromkeys(["province_id", "province_name"], pa.string())),
 }
 
@@ -55,6 +60,13 @@ def millis(seconds):
     return round(at(seconds).timestamp() * 1000)
 
 
+def given_tables(scale):
+    """The folder with the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def new_folder(spark):
     return scratch_folder(spark, "test").removeprefix("file:")
 

@@ -1,14 +1,14 @@
 """The models must be accurate on held-out data, and must not learn from it."""
 
-import os
 from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, at, defined, messages, new_archive, new_folder, table_rows, tuples
+from tests.support import assert_rows, at, defined, given_tables, messages, new_archive, new_folder, table_rows, tuples
 from tillstream.models.abuse import abuse_device_scores
 from tillstream.models.forecast import gmv_hourly_forecast
 from tillstream.models.gender import user_gender_scores
@@ -19,7 +19,7 @@ DAY = 86_400
 
 
 def large_sample():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 def area_under_curve(scores, is_positive):
@@ -163,14 +163,21 @@ def test_the_forecast_learns_only_from_earlier_orders(spark):
     times = ["2024-03-18 09:10:00", "2024-03-18 09:20:00", "2024-03-20 15:00:00", "1970-01-01 03:00:00"]
     orders = [(0, {"id": time, "create_time": time, "total_amount": 5}) for time in times]
     hours = gmv_hourly_forecast(spark, new_archive(spark, order_topic=messages(*orders)))
+    hours = hours.withColumns({name: F.round(name, 5) for name in ("forecast_orders", "forecast_amount")})
     foretold = [(at(day * DAY - 3 * 3600), 0, 0.0, 2.0, 10.0) for day in (7, 8, 9)]
     happened = [(at(8 * DAY + 3 * 3600), 1, 5.0, 0.0, 0.0)]
     assert_rows(hours.where("actual_orders + forecast_orders + forecast_amount != 0"), foretold + happened)
 
 
+def test_the_forecast_learns_from_orders_of_any_age(spark):
+    orders = [(0, {"id": n, "create_time": f"2023-02-{1 + n // 10:02} 09:00:00", "total_amount": 5}) for n in range(190)]
+    hours = gmv_hourly_forecast(spark, new_archive(spark, order_topic=messages(*orders)))
+    assert_rows(hours.selectExpr("sum(forecast_orders)", "sum(forecast_amount)"), [(30.0, 150.0)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_buyers_lie_nearest_to_their_own(spark, scale):
-    buyers = buyer_segments(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).toPandas()
+    buyers = buyer_segments(spark, given_tables(scale)).toPandas()
     points = np.column_stack([buyers.recency_days, np.log(buyers.n_orders), np.log1p(buyers.spend)])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(buyers.segment) == set(range(5))

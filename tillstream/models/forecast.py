@@ -22,18 +22,21 @@ def _typical(total: str, among: str) -> str:
 
     A median ignores a promotion, and weighting it by orders ignores days with a few stray ones.
     """
-    median = f"percentile({total}, 0.5, n_orders)"
+    median = f"percentile({total}, 0.5, ceil(1000 * weight * n_orders))"
     return f"greatest(coalesce({median} FILTER (WHERE {among}), {median}), 0)"
 
 
 def fit_seasons(history: DataFrame) -> DataFrame:
-    """One struct with the ``rhythm`` of 24 hourly shares, and the levels of a ``workday`` and a ``weekend`` day."""
-    days = history.groupBy("day").agg(
+    """One struct with the ``rhythm`` of 24 hourly shares, and the levels of a ``workday`` and a ``weekend`` day.
+
+    Every day counts, and the more the less its ``age``: one of two weeks ago a quarter as much as today.
+    """
+    days = history.groupBy("day", F.expr("pow(1 + age / 14, -2) AS weight")).agg(
         F.expr("sum(n) AS n_orders"),
         F.expr("sum(amount) AS amount"),
         *(F.expr(f"sum(IF(hour = {hour}, n, 0)) AS n_{hour}") for hour in range(24)),
     )
-    rhythm = ", ".join(f"coalesce(sum(n_{hour}) / sum(n_orders), 0)" for hour in range(24))
+    rhythm = ", ".join(f"coalesce(sum(weight * n_{hour}) / sum(weight * n_orders), 0)" for hour in range(24))
     workday, weekend = (
         f"struct({_typical('n_orders', among)} AS orders, {_typical('amount', among)} AS amount)"
         for among in (f"NOT {_IS_WEEKEND}", _IS_WEEKEND)
@@ -41,15 +44,15 @@ def fit_seasons(history: DataFrame) -> DataFrame:
     return days.selectExpr(f"struct(array({rhythm}) AS rhythm, {workday} AS workday, {weekend} AS weekend)")
 
 
-def hourly_forecast(orders: DataFrame, first_day: str, n_days: int = 3, history_days: int = 28) -> DataFrame:
-    """Every hour of ``n_days`` from ``first_day`` on, as it turned out and as the days before foretold."""
+def hourly_forecast(orders: DataFrame, first_day: str, n_days: int = 3) -> DataFrame:
+    """Every hour of ``n_days`` from ``first_day`` on, as it turned out and as all days before foretold."""
     start = f"DATE'{date.fromisoformat(first_day)}'"
     hours = materialize(
         orders.groupBy(F.expr("create_date AS day"), F.expr("CAST(create_hour AS INT) AS hour")).agg(
             F.expr("count(*) AS n"), F.expr("CAST(coalesce(sum(total_amount), 0) AS DOUBLE) AS amount")
         )
     )
-    model = fit_seasons(hours.where(f"datediff({start}, day) BETWEEN 1 AND {history_days}"))
+    model = fit_seasons(hours.withColumn("age", F.expr(f"datediff({start}, day)")).where("age > 0"))
     ahead = orders.sparkSession.range(0, 24 * n_days, numPartitions=1).selectExpr(
         f"date_add({start}, CAST(id div 24 AS INT)) AS day", "CAST(id % 24 AS INT) AS hour"
     )
