@@ -1,11 +1,20 @@
 """Live topics: the folder broker, the mapping to and from Kafka records, and tailing."""
 
 import json
+from itertools import batched
 
-from tests.support import assert_rows, at, defined, new_folder, tuples
-from tillstream.sources.brokers import FolderBroker, from_kafka_records, to_kafka_records
-from tillstream.sources.topics import MESSAGE_SCHEMA, USER
+from pyspark.sql import functions as F
+
+from tests.support import assert_as_defined, assert_rows, at, defined, new_folder, tuples
+from tillstream.operators.frames import union_all
+from tillstream.sources.archive import Archive
+from tillstream.sources.brokers import FolderBroker, MergedFeed, from_kafka_records, to_kafka_records
+from tillstream.sources.changelog import route
+from tillstream.sources.replay import in_arrival_order, replay
+from tillstream.sources.topics import CHANGE, DETAIL, MESSAGE_SCHEMA, ORDER, USER
+from tillstream.streaming.changes import RouterJob
 from tillstream.streaming.job import stopping
+from tillstream.streaming.sales import SalesJob
 from tillstream.streaming.tail import tail, topic_tail_from_latest
 
 
@@ -29,6 +38,51 @@ def test_a_routed_message_keeps_its_identity_through_kafka(spark):
     assert_rows(from_kafka_records(records), tuples(sent.drop("topic")))
 
 
+def test_kafka_records_are_keyed_and_in_log_order_and_give_all_sales(spark, awkward_dir):
+    archive = Archive(spark, awkward_dir)
+    produced = to_kafka_records(route(archive.changelog()), {"user": "user"})
+    records, places = produced.collect(), {}
+    for record in records:
+        member = json.loads(record.value).get("order_id" if record.topic == "detail" else "id")
+        assert record.key == (member.encode() if member else None)
+        origin = json.loads(record.headers[0].value)
+        places.setdefault(record.key, []).append((origin["arrived_us"], origin["msg_id"], origin["row_pos"]))
+    assert all(sent == sorted(sent) for key, sent in places.items() if key)
+
+    broker, job = FolderBroker(spark, new_folder(spark)), SalesJob(spark, new_folder(spark))
+    for number, polled in enumerate(batched(records, len(records) // 3 + 1)):
+        read = spark.createDataFrame(list(polled), produced.schema)
+        read = read.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp")
+        names = (topic.name for topic in SalesJob.reads)
+        topics = (from_kafka_records(read.where(read.topic == name)).withColumn("topic", F.lit(name)) for name in names)
+        broker.publish(union_all(topics), number)
+        job.catch_up(MergedFeed({ORDER: [broker], DETAIL: [broker], USER: [archive, broker]}))
+    assert_as_defined(job.result(), "cdc_to_sale_detail_job", awkward_dir)
+
+
+def test_the_router_takes_a_topic_and_sets_undecodable_messages_aside(spark, awkward_dir):
+    # The payloads are made up and broken on purpose.
+    whole = '{"entry_id":9000,"executed_at":5,"entry_type":"ROWDATA"}'
+    reasons = {None: "empty", "{}": "missing_key", whole.replace("5", "null"): "bad_time"}
+    misshapen = [whole[:-1], f"{whole} x", f"[{whole}]", whole.replace("}", ',"row_images":7}')]
+    reasons |= dict.fromkeys(misshapen, "not_entry")
+    broker, job = FolderBroker(spark, new_folder(spark)), RouterJob(spark, new_folder(spark))
+    list(replay(Archive(spark, awkward_dir), [CHANGE], broker, pieces=1))
+    broken = [("change", number, None, at(0), payload) for number, payload in enumerate(reasons)]
+    broker.publish(spark.createDataFrame(broken, f"topic string, {MESSAGE_SCHEMA}"), 1)
+    job.catch_up(broker)
+    assert_as_defined(job.result(), "cdc_route_job", awkward_dir)
+    assert_rows(job.quarantine.read().select("payload", "reason"), reasons.items())
+
+
+def test_the_pieces_of_a_replay_do_not_read_the_archive_again(spark, awkward_dir):
+    orders = Archive(spark, awkward_dir).table(ORDER)
+    pieces = list(in_arrival_order(orders, 4))
+    assert not any(awkward_dir in file for piece in pieces for file in piece.inputFiles())
+    arrivals = [sorted(tuples(piece.select("arrived_at"))) for piece in pieces]
+    assert all(arrivals) and sum(arrivals, []) == sorted(tuples(orders.select("arrived_at")))
+
+
 def test_other_kafka_records_are_named_by_offset_and_partition(spark):
     records = spark.createDataFrame(
         [(0, 1, at(0), b"a", None), (1, 1, at(1), b"b", []), (0, 2, at(2), None, [("trace", b"x")])],

@@ -70,7 +70,7 @@ def test_a_mistyped_store_is_not_answered_with_zeros(spark):
         main(["totals", "--store", f"{new_folder(spark)}/missing"])
 
 
-@pytest.mark.parametrize("job, known", [("coupon_alert_job", "window_s"), ("sale_detail_job", "wait_s, disorder_s")])
+@pytest.mark.parametrize("job, known", [("coupon_alert_job", "window_s"), ("sale_detail_job", "wait_s, time_zone")])
 def test_an_unknown_parameter_is_refused_with_the_known_ones(spark, archive, job, known):
     with pytest.raises(SystemExit, match=known):
         main(["run", job, "--archive", archive, "--store", new_folder(spark), "--set", "length=5"])

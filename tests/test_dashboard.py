@@ -8,7 +8,7 @@ from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import FolderBroker
 from tillstream.sources.replay import replay
 from tillstream.sources.topics import ORDER, STARTUP
-from tillstream.streaming.dashboard import Dashboard, dashboard_live_refresh
+from tillstream.streaming.dashboard import COUNTER_JOBS, Dashboard, dashboard_live_refresh
 from tillstream.streaming.devices import DailyActiveJob
 from tillstream.streaming.ingest import OrderTableJob
 from tillstream.streaming.job import await_all
@@ -18,10 +18,11 @@ def rows_of(name, folder, *leading):
     return [row for row in tuples(defined(name, folder)) if row[: len(leading)] == leading]
 
 
-def test_a_single_day_is_answered_as_among_all_days(spark, awkward_dir):
+@pytest.mark.parametrize("jobs", [(DailyActiveJob, OrderTableJob), COUNTER_JOBS])
+def test_a_single_day_is_answered_as_among_all_days(spark, awkward_dir, jobs):
     store, broker = new_folder(spark), FolderBroker(spark, new_folder(spark))
     for _ in replay(Archive(spark, awkward_dir), [STARTUP, ORDER], broker, pieces=2):
-        await_all(job(spark, store).start(broker, once=True) for job in (DailyActiveJob, OrderTableJob))
+        await_all(job(spark, store).start(broker, once=True) for job in jobs)
     dashboard, day = Dashboard(spark, store), "2024-03-13"
     assert_rows(dashboard.totals(day), rows_of("dashboard_totals", awkward_dir, day))
     for metric in ("dau", "order_amount"):

@@ -47,7 +47,7 @@ def test_brief_asof_join_agrees_with_the_general_one(spark):
     rows = spark.createDataFrame(timed_rows(12, 300, ("hot", "a", "alone", None)), TIMED).where("t >= 60")
     marks = spark.createDataFrame(timed_rows(13, 40, ("hot", "a", None)), TIMED)
     general = asof_join(rows, marks, ["k"], "t", block=7, before="last")
-    assert_rows(brief_asof_join(rows, marks, ["k"], "t", since=60, before="last"), tuples(general))
+    assert_rows(brief_asof_join(rows, marks, ["k"], "t", since=60, until=1000, before="last"), tuples(general))
 
 
 def test_a_pause_starts_where_nothing_follows_within_the_gap(spark):
@@ -145,13 +145,13 @@ def solved_page_rank(edges, damping=0.85):
     return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * chances.T, jumps)))
 
 
-@pytest.mark.parametrize("edges_per_block, tolerance", [(1000, 1e-12), (40, 1e-3)])
-def test_page_rank_solves_the_walk_in_any_number_of_blocks(spark, edges_per_block, tolerance):
+@pytest.mark.parametrize("tolerance", [1e-12, 1e-3])
+def test_page_rank_solves_the_walk(spark, tolerance):
     chance = random.Random(11)
     pairs = [(f"p{source}", f"p{target}") for source in range(12) for target in range(1, 15)]
     edges = [(*pair, chance.randrange(1, 9)) for pair in pairs if chance.random() < 0.6]
     frame = spark.createDataFrame(edges, "source string, target string, weight bigint")
-    scores = page_rank(frame, tolerance=tolerance, edges_per_block=edges_per_block)
+    scores = page_rank(frame, tolerance=tolerance)
     assert dict(scores.collect()) == pytest.approx(solved_page_rank(edges), abs=tolerance)
 
 

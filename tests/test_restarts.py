@@ -12,7 +12,7 @@ from tillstream.catalog import jobs
 from tillstream.sources.archive import Archive
 from tillstream.streaming.changes import OrderMergeJob, carry_changes_to_sales
 from tillstream.streaming.ingest import OrderTableJob
-from tillstream.streaming.warehouse import Warehouse
+from tillstream.streaming.warehouse import CORE_JOBS, Warehouse
 
 DEFINED_BY = {
     "sale_detail_job": "sale_detail_job",
@@ -35,6 +35,7 @@ DEFINED_BY = {
     "dead_letter_job": "dead_letter_messages",
     "document_store_job": "document_bulk_upsert",
     "cdc_route_job": "cdc_route_job",
+    "change_ingest_job": "cdc_topic_ingest",
 }
 
 STREAMS = {name: rows for name, rows in awkward_tables().items() if name.endswith(("_topic", "_entries"))}
@@ -83,14 +84,14 @@ def test_job_survives_stops_a_crash_and_second_deliveries(spark, awkward_dir, na
     [
         ("sale_detail_job", "sales"),
         ("session_job", "sessions"),
-        ("coupon_alert_job", "buffer"),
+        ("coupon_alert_job", "journal"),
         ("dau_hourly_job", "hourly_active"),
         ("gmv_hourly_job", "counted_orders"),
         ("cdc_route_job", "routed_entries"),
     ],
 )
 def test_job_recovers_from_a_batch_that_wrote_only_some_tables(spark, awkward_dir, name, failing):
-    def fail(*_):
+    def fail(*_, **__):
         raise OSError("disk full")
 
     folder, store = new_archive(spark, **pieces()[0]), new_folder(spark)
@@ -98,7 +99,7 @@ def test_job_recovers_from_a_batch_that_wrote_only_some_tables(spark, awkward_di
     job.catch_up(Archive(spark, folder))
     add_rows(folder, **STREAMS)
     (table,) = (table for table in job.tables if table.path.endswith(f"/{failing}"))
-    table.append = table.replace_all = fail
+    table.append = table.append_between = fail
     with pytest.raises(StreamingQueryException, match="disk full"):
         job.catch_up(Archive(spark, folder))
     jobs()[name](spark, store).catch_up(Archive(spark, folder))
@@ -124,6 +125,29 @@ def test_job_is_right_when_one_topic_lags(spark, awkward_dir, name, lagging):
     assert_as_defined(job.result(), DEFINED_BY.get(name, "topic_traffic_stream"), awkward_dir)
 
 
+@pytest.mark.parametrize("name", [*DEFINED_BY, "traffic_job"])
+def test_job_is_right_when_its_batches_are_in_no_order_of_arrival(spark, awkward_dir, name):
+    folder, job = new_folder(spark), jobs()[name](spark, new_folder(spark))
+    for remainder in range(3):
+        add_rows(folder, **{table: [row for row in rows if row[0] % 3 == remainder] for table, rows in STREAMS.items()})
+    job.catch_up(Archive(spark, folder, {"maxFilesPerTrigger": "1"}))
+    assert max(table.last_batch() for table in job.tables) == 2
+    assert_as_defined(job.result(), DEFINED_BY.get(name, "topic_traffic_stream"), awkward_dir)
+
+
+@pytest.mark.parametrize("kind", CORE_JOBS)
+def test_core_job_is_right_with_generated_code(spark, awkward_dir, kind):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    session.conf.set("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    folder, job = new_archive(spark), kind(session, new_folder(spark))
+    for tables in (pieces()[1], STREAMS):
+        add_rows(folder, **tables)
+        job.catch_up(Archive(session, folder))
+    assert_as_defined(job.result(), kind.name, awkward_dir)
+
+
 def test_warehouse_report_ignores_stops_and_second_deliveries(spark, awkward_dir):
     folder, store = new_archive(spark), new_folder(spark)
     for tables in (pieces()[0], STREAMS):

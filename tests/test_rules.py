@@ -1,6 +1,7 @@
 """The core jobs' rules on a few made-up messages each, with results worked out by hand."""
 
 from tests.support import add_rows, assert_rows, at, messages, millis, new_archive, new_folder
+from tillstream.functions.times import utc_micros
 from tillstream.plans.coupons import CouponRule, flagged_windows
 from tillstream.plans.search import daily_shares
 from tillstream.sources.archive import Archive
@@ -10,9 +11,10 @@ from tillstream.streaming.devices import dau_job
 from tillstream.streaming.documents import DocumentStoreJob
 from tillstream.streaming.ingest import UserTableJob
 from tillstream.streaming.orders import HourlyRevenueJob
-from tillstream.streaming.sales import SalesJob, order_detail_buffer_join, sale_detail_job
+from tillstream.streaming.sales import ExtendingWaitJob, SalesJob, order_detail_buffer_join, sale_detail_job
 from tillstream.streaming.users import UserHistoryJob
 from tillstream.streaming.visits import SessionJob
+from tillstream.streaming.warehouse import warehouse_local_days
 
 
 def log(mid, uid, seconds=0, evid="coupon"):
@@ -112,11 +114,27 @@ def test_a_line_becomes_a_sale_within_30_seconds_of_its_order(spark):
     )
 
 
-def test_waiting_messages_are_released_even_while_no_user_changes(spark):
-    job = SalesJob(spark, new_folder(spark))
-    batches = ({"order_topic": [(now, order(now))], "detail_topic": [(now, line(now, now))]} for now in (1, 600))
-    assert [sales.count() for sales in in_batches(job, *batches)] == [1, 2]
-    assert_rows(job.buffer.table.read().select("topic", "id"), [("order", "600"), ("detail", "600")])
+def test_expired_messages_leave_the_working_set_even_while_a_topic_is_silent(spark):
+    job, held = SalesJob(spark, new_folder(spark)), []
+    around = job.journal.around
+    job.journal.around = lambda *given: held.append({row.id for row in around(*given).collect()}) or around(*given)
+    list(in_batches(job, *({"order_topic": [(now, order(now))]} for now in (1, 20, 600))))
+    assert held == [{"1"}, {"1", "20"}, {"600"}]
+
+
+def test_a_late_line_joins_two_long_waits(spark):
+    waiting = [(time, line(time, "o")) for time in range(-900, 0, 30) if time != -450]
+    first = {"order_topic": [(0, order("o"))], "detail_topic": waiting}
+    matches = in_batches(ExtendingWaitJob(spark, new_folder(spark)), first, {"detail_topic": [(-450, line(-450, "o"))]})
+    assert [lines.count() for lines in matches] == [14, 30]
+
+
+def test_local_days_skip_and_repeat_an_hour_with_the_clocks(spark):
+    times = ["2024-03-10 04:59", "2024-03-10 06:59", "2024-03-10 07:00", "2024-11-03 05:30", "2024-11-03 06:30"]
+    launches = messages(*((0, {"mid": time, "ts": utc_micros(time) // 1000}) for time in times))
+    days = warehouse_local_days(spark, new_archive(spark, startup_topic=launches)).collect()
+    by_hour = {day.local_date: {hour: n for hour, n in enumerate(day.dau_by_hour) if n} for day in days}
+    assert by_hour == {"2024-03-09": {23: 1}, "2024-03-10": {1: 1, 3: 1}, "2024-11-03": {1: 2}}
 
 
 def test_each_waiting_line_extends_the_wait_of_the_others(spark):

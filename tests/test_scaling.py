@@ -6,17 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_as_defined, new_folder
+from tests.support import assert_as_defined, defined, new_folder
 from tillstream.operators.joins import skew_join
 from tillstream.operators.temporal import asof_join, range_max_join
 from tillstream.plans.activity import rolling_actives
 from tillstream.plans.quality import topic_arrival_lag
-from tillstream.plans.sales import join_wait_coverage
+from tillstream.plans.sales import join_wait_coverage, with_buyers
 from tillstream.scratch import materialize
-from tillstream.sinks.tables import AppendTable
+from tillstream.sinks.tables import PAGE_ROWS, AppendTable, TimelineTable
 from tillstream.sources.archive import Archive
+from tillstream.sources.brokers import FolderBroker
+from tillstream.sources.replay import replay
 from tillstream.sources.topics import EVENT, ORDER
+from tillstream.streaming.dashboard import Dashboard
 from tillstream.streaming.ingest import DeadLetterJob, StartupLogJob
+from tillstream.streaming.sales import SalesJob
 
 N_ROWS = 30_000
 
@@ -67,6 +71,17 @@ def test_joins_on_time_spread_a_hot_key_over_the_tasks(spark):
         assert largest_task(joined.where("behind IS NOT NULL")) < N_ROWS / 10
 
 
+def test_a_buyer_with_a_third_of_a_three_second_batch_is_spread_over_the_tasks(spark):
+    rows = skewed(session_with(spark, shuffle_partitions="32", adaptive_coalescePartitions_enabled="false"))
+    matches = rows.selectExpr("string(k) AS user_id", "t * 100 AS matched_us", "DATE'2024-03-12' AS index_date")
+    users = rows.where("t % 10 = 0").selectExpr(
+        "string(k) AS id", "t * 100 AS arrived_us", "t AS msg_id", "0 AS row_pos", "v AS gender", "v AS user_level"
+    )
+    for span_us in (None, (0, 3_000_000)):
+        sales = with_buyers(matches, users.withColumn("birthday", F.lit("")), span_us)
+        assert largest_task(sales.where("NOT user_gender <=> ''")) < N_ROWS / 10
+
+
 def test_versions_of_an_id_are_reduced_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*, 1, Partial", executed_plan(Archive(spark, sample_dir).latest(ORDER)))
 
@@ -89,10 +104,47 @@ def test_a_lookup_skips_other_days_and_ranges(spark):
     table.append(rows, 0)
     plan = executed_plan(table.lookup(rows.where("id IN (10, 20)")))
     assert re.search(r"PartitionFilters: \[[^]]*2024-03-01", plan)
-    assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,20)" in plan
-
-
-@pytest.mark.parametrize("key_length, join", [(10, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
+    assert "In(id, [10,20])" in plan
+    plan = executed_plan(table.lookup(spark.range(10, 5001).withColumn("day", F.expr("DATE'2024-03-02'"))))
+    assert re.search(r"PartitionFilters: \[[^]]*2024-03-02", plan)
+    assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,5000)" in plan
+
+
+def test_the_rows_that_a_lookup_reads_do_not_grow_with_the_table(spark):
+    session, rows_read = session_with(spark, parquet_pushdown_inFilterThreshold="256", adaptive_enabled="false"), []
+    for n_rows in (100_000, 1_000_000):
+        table = AppendTable(session, new_folder(spark), "id string", sort_by="id")
+        table.append(session.range(n_rows, numPartitions=1).selectExpr("md5(string(id)) AS id"), 0)
+        found = table.lookup(session.range(20).selectExpr("md5(string(id)) AS id"))
+        assert len(found.collect()) == 20
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        rows_read.append(scan.metrics().apply("numOutputRows").value())
+    assert max(rows_read) <= 20 * PAGE_ROWS
+
+
+def test_a_journal_opens_only_the_folders_of_the_asked_times(spark):
+    table = TimelineTable(spark, new_folder(spark), "id bigint", sort_by="id")
+    for batch_id, first in enumerate((-10, 0, 10, 20)):
+        table.append_between(spark.range(first, first + 10, numPartitions=1), batch_id, first, first + 9)
+    table.compact(since=2)
+    found = table.read_between([(-2, -1), (29, 40)])
+    assert (len(found.inputFiles()), sorted(row.id for row in found.collect()), table.newest()) == (2, [-2, -1, 29], 29)
+
+
+def test_a_search_reads_the_partitions_of_its_day_and_finds_its_hits_once(spark, awkward_dir):
+    broker, store = FolderBroker(spark, new_folder(spark)), new_folder(spark)
+    for _ in replay(Archive(spark, awkward_dir), list(SalesJob.reads), broker, pieces=2):
+        SalesJob(spark, store).catch_up(broker)
+    dashboard, day = Dashboard(spark, store), "2024-03-13"
+    scans = re.findall(r"PartitionFilters: \[([^]]*)", executed_plan(dashboard.sales_of(day)))
+    assert scans and all(day in scan for scan in scans)
+    found = dashboard.search(day, page_size=1000)
+    assert not any(store in file for part in found for file in part.inputFiles())
+    expected = [row["order_detail_id"] for row in defined("sale_detail_job", awkward_dir).to_pylist() if row["dt"] == day]
+    assert [sale.order_detail_id for sale in found.page.collect()] == sorted(expected)
+
+
+@pytest.mark.parametrize("key_length, join", [(1000, "BroadcastHashJoin"), (100_000, "SortMergeJoin")])
 def test_a_lookup_broadcasts_its_keys_only_if_they_measure_small(spark, key_length, join):
     session = session_with(spark, autoBroadcastJoinThreshold="-1")
     keys = session.range(1000).selectExpr(f"rpad(string(id % 3), {key_length}, 'x') AS id")

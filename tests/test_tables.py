@@ -1,5 +1,6 @@
 """The batch-folder tables: upserts, replays, interrupted writes, compaction and clean-up."""
 
+import threading
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import assert_rows, new_folder
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.streaming.ingest import UserTableJob
+from tillstream.streaming.traffic import TrafficJob
 
 SCHEMA = "id string, version int, day string"
 
@@ -98,6 +100,19 @@ def test_housekeeping_removes_only_obsolete_folders_of_its_own_run(spark):
     assert {part[1:3] for part in table.obsolete()} == {(0, 0), (16, 16), (31, 31)}
 
 
+def test_a_batch_does_not_wait_for_compaction(spark):
+    job, may_finish = TrafficJob(spark, new_folder(spark)), threading.Event()
+    compact, deliveries = job.counters.compact, spark.createDataFrame([("user", 0, 1, 5, 5)], job.counters.schema)
+    job.counters.compact = lambda *batches: may_finish.wait(600) and compact(*batches)
+    for batch_id in (14, 15, 16):
+        job.handle(deliveries, batch_id)
+    assert len(job.counters.parts()) == 3
+    may_finish.set()
+    job.await_housekeeping()
+    assert len(job.counters.parts()) == 2
+    assert_rows(job.counters.read(), [("user", 0, 3, 15, 5)])
+
+
 def test_a_job_refuses_tables_that_are_ahead_of_its_checkpoint(spark):
     job = UserTableJob(spark, new_folder(spark))
     job.users.upsert(spark.range(1), 5)

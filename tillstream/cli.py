@@ -7,7 +7,8 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,36 +20,41 @@ from tillstream.session import build_session
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker, Feed, FolderBroker, KafkaBroker
 from tillstream.sources.replay import replay
-from tillstream.sources.topics import TOPICS, Topic
-from tillstream.streaming.changes import OrderMergeJob, RouterJob
+from tillstream.sources.topics import CHANGE, TOPICS, Topic
+from tillstream.streaming.changes import RouterJob
 from tillstream.streaming.dashboard import REFRESH_S, Dashboard, ticks
 from tillstream.streaming.job import await_all
+from tillstream.streaming.repairs import send_repairs, with_repairs
 from tillstream.streaming.tail import tail
 from tillstream.streaming.warehouse import Warehouse
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one streaming job from its last position."""
-    kind = jobs()[args.job]
-    if kind in (RouterJob, OrderMergeJob) and not args.archive:
-        raise SystemExit(f"{args.job} reads the change log, which only --archive provides")
+    kind, feed = jobs()[args.job], _feed(spark, args)
     job = kind(spark, args.store, **_options(kind, args.set))
     if args.show:
         job.show_batches()
-    await_all([job.start(_feed(spark, args), args.once)])
+    await_all([job.start(with_repairs(spark, feed, args.store) if job.takes_repairs else feed, args.once)])
 
 
 def run_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the five core jobs together from their last positions."""
-    warehouse = Warehouse(spark, args.store)
-    warehouse.run(_feed(spark, args), args.once)
+    """Run the five core jobs and the dashboard's counters together from their last positions."""
+    warehouse = Warehouse(spark, args.store, args.time_zone, counters=True)
+    warehouse.run(with_repairs(spark, _feed(spark, args), args.store), args.once)
     _print_json(_records(warehouse.report().orderBy("job")))
 
 
 def route_to_kafka(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Route an archive's change log to Kafka topics."""
+    """Route the change log, from an archive or else from Kafka's change topic, to Kafka topics."""
     router = RouterJob(spark, args.store, _broker(spark, args))
-    await_all([router.start(Archive(spark, _existing(spark, args.archive)), args.once)])
+    await_all([router.start(_feed(spark, args), args.once)])
+
+
+def repair_messages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send an archive's repaired payloads to a store's jobs, which take them up with their next batch."""
+    sent = send_repairs(Archive(spark, _existing(spark, args.archive)).payload_repairs(), _existing(spark, args.store))
+    _print_json(dict(sent.groupBy("topic").count().collect()))
 
 
 def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -63,19 +69,19 @@ def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def show_totals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a day's active devices, new devices and order amount."""
-    _print_json(_records(_dashboard(spark, args).totals(args.day or _today()).drop("dt")))
+    _print_json(_records(_dashboard(spark, args).totals(_asked_day(args)).drop("dt")))
 
 
 def show_hours(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a metric's hourly values of a day and of the day before."""
-    hours = _records(_dashboard(spark, args).hours(args.day or _today(), args.metric).orderBy("hr"))
+    hours = _records(_dashboard(spark, args).hours(_asked_day(args), args.metric).orderBy("hr"))
     _print_json({curve: {hour["hr"]: hour[curve] for hour in hours} for curve in ("yesterday", "today")})
 
 
 def show_search(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the number of a day's sales that match a keyword, their buyers' shares and one page."""
     dashboard = _dashboard(spark, args)
-    found = dashboard.search(args.day or _today(), args.keyword, args.page, args.page_size, args.user_level)
+    found = dashboard.search(_asked_day(args), args.keyword, args.page, args.page_size, args.user_level)
     _print_json({**_records(found.summary)[0], "detail": _records(found.page)})
 
 
@@ -83,13 +89,15 @@ def watch_dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store and print a snapshot of a day's totals and curves every five seconds."""
     dashboard = _dashboard(spark, args)
     for _ in ticks(REFRESH_S):
-        _print_json(_records(dashboard.store_snapshot(dashboard.figures(args.day or _today()))))
+        _print_json(_records(dashboard.store_snapshot(dashboard.figures(_asked_day(args)))))
         if args.once:
             return
 
 
 def tail_topics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the first parsed rows of every batch that live topics deliver from now on."""
+    if CHANGE.name in args.topic:
+        raise SystemExit("to watch the change topic, use: run change_ingest_job --show")
     await_all([tail(_broker(spark, args), _topics(args))])
 
 
@@ -118,7 +126,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> Dashboard:
 
 
 def _topics(args: argparse.Namespace) -> list[Topic]:
-    return [topic for topic in TOPICS if topic.name in args.topic]
+    return [topic for topic in (*TOPICS, CHANGE) if topic.name in args.topic]
 
 
 def _broker(spark: SparkSession, args: argparse.Namespace) -> Broker:
@@ -153,8 +161,8 @@ def day(text: str) -> str:
     return date.fromisoformat(text).isoformat()
 
 
-def _today() -> str:
-    return datetime.now(UTC).date().isoformat()
+def _asked_day(args: argparse.Namespace) -> str:
+    return args.day or datetime.now(ZoneInfo(args.time_zone)).date().isoformat()
 
 
 def _records(answer: DataFrame) -> list[dict]:
@@ -177,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
         "job": {"choices": jobs(), "metavar": "JOB"},
         "report": {"choices": reports(), "metavar": "REPORT"},
         "metric": {"choices": METRICS},
-        "topic": {"choices": [topic.name for topic in TOPICS], "nargs": "+"},
+        "topic": {"choices": [topic.name for topic in (*TOPICS, CHANGE)], "nargs": "+"},
         "keyword": {"nargs": "?"},
         "--store": {"required": True, "help": "folder of the jobs' tables and checkpoints"},
         "--archive": {"help": "folder of Parquet input tables"},
@@ -190,7 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--once": {"action": "store_true", "help": "process what is there and stop"},
         "--set": {**repeatable, "help": "a parameter, such as window_s=300"},
         "--output": {"help": "new folder to write Parquet files to"},
-        "--day": {"type": day, "help": "yyyy-MM-dd in UTC; today by default"},
+        "--day": {"type": day, "help": "yyyy-MM-dd; today by default"},
+        "--time-zone": {"default": "UTC", "help": "the zone of the store's days and hours, such as Asia/Shanghai"},
         "--page": {"type": int, "default": 1},
         "--page-size": {"type": int, "default": 10},
         "--user-level": {},
@@ -212,15 +221,16 @@ def build_parser() -> argparse.ArgumentParser:
                 alternatives.add_argument(flag, **arguments[flag])
 
     broker, kafka = ("--topics", "--kafka"), ("--kafka-topic", "--option")
-    feed = ("--archive", *broker)
+    feed, asked = ("--archive", *broker), ("--store", "--day", "--time-zone")
     command("run", run_job, "job", "--store", feed, *kafka, "--once", "--show", "--set", epilog=_described(jobs()))
-    command("run-all", run_warehouse, "--store", feed, *kafka, "--once")
-    command("route", route_to_kafka, "--store", ("--archive",), ("--kafka",), *kafka, "--once")
+    command("run-all", run_warehouse, "--store", feed, *kafka, "--once", "--time-zone")
+    command("route", route_to_kafka, "--store", "--archive", ("--kafka",), *kafka, "--once")
+    command("repair", repair_messages, "--store", ("--archive",))
     command("report", run_report, "report", ("--archive",), "--output", "--set", epilog=_described(reports()))
-    command("totals", show_totals, "--store", "--day")
-    command("hours", show_hours, "metric", "--store", "--day")
-    command("search", show_search, "keyword", "--store", "--day", "--page", "--page-size", "--user-level")
-    command("watch", watch_dashboard, "--store", "--day", "--once")
+    command("totals", show_totals, *asked)
+    command("hours", show_hours, "metric", *asked)
+    command("search", show_search, "keyword", *asked, "--page", "--page-size", "--user-level")
+    command("watch", watch_dashboard, *asked, "--once")
     command("tail", tail_topics, "topic", broker, *kafka)
     command("replay", replay_topics, "topic", ("--archive",), broker, *kafka, "--pieces")
     command("compact", compact_job, "job", "--store")

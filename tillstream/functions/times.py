@@ -1,7 +1,8 @@
-"""UTC calendar arithmetic on epoch numbers, independent of the session's time zone."""
+"""Calendar arithmetic on epoch numbers, in UTC or a given zone and never in the session's."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -36,6 +37,16 @@ def floor_div(time: str, width: int) -> Column:
     return F.expr(f"(({time}) - pmod({time}, {width})) div {width}")
 
 
+def within(time: str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether ``time`` lies in one of the ranges, ends included."""
+    return F.expr(" OR ".join(["false", *(f"({time} >= {first} AND {time} <= {last})" for first, last in ranges)]))
+
+
+def wall_clock_micros(time: str, zone: str) -> Column:
+    """Epoch microseconds, moved so that their UTC day and hour are those on the clocks of ``zone``."""
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(F.expr(time)), zone))
+
+
 def day_of_millis(time: str) -> Column:
     """The UTC date of epoch milliseconds."""
     return F.date_from_unix_date(floor_div(time, DAY_MS))

@@ -7,7 +7,7 @@ sort order. Each block runs its own window, led by one row that carries in the b
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,9 +35,12 @@ class Running:
         return [F.desc(name) if self.ahead else F.asc(name) for name in order]
 
 
-def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
+def running(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], coarse: Column | None = None, **measures: Running
+) -> DataFrame:
     """Add a column per measure to ``rows``, whose ``BLOCK`` column never falls along ``order``.
 
+    If a key may have too many blocks for one task, ``coarse`` groups them into larger ones.
     ``rows`` is read twice, so it should be stored, cached or end in a shuffle that Spark can reuse.
     """
     totals, earlier_blocks, so_far = [], {}, {}
@@ -48,8 +51,14 @@ def running(rows: DataFrame, key: Sequence[str], order: Sequence[str], **measure
         totals.append(value.alias(name))
         earlier_blocks[name] = value.over(across.rowsBetween(Window.unboundedPreceding, -1))
         so_far[name] = value.over(within if measure.inclusive else within.rowsBetween(Window.unboundedPreceding, -1))
-    values = rows.selectExpr("*", "true AS _is_row", *(f"{each.value} AS {name}" for name, each in measures.items()))
-    carries = values.groupBy(*key, BLOCK).agg(*totals).withColumns(earlier_blocks)
+    values = rows.withColumns({"_is_row": F.lit(True)} | {name: F.expr(each.value) for name, each in measures.items()})
+    blocks = values.groupBy(*key, BLOCK).agg(*totals)
+    if coarse is None:
+        carries = blocks.withColumns(earlier_blocks)
+    else:
+        before = {name: replace(measure, value=name, inclusive=False) for name, measure in measures.items()}
+        grouped = blocks.withColumns({"_fine": F.col(BLOCK), BLOCK: coarse})
+        carries = running(grouped, key, ["_fine"], **before).drop(BLOCK).withColumnRenamed("_fine", BLOCK)
     return union_all([values, carries]).withColumns(so_far).where("_is_row").drop("_is_row")
 
 

@@ -17,6 +17,8 @@ from tillstream.functions.times import floor_to
 from tillstream.operators.frames import union_all
 from tillstream.operators.running import BLOCK, Running, running
 
+SLICES = 1 << 14
+
 
 def _best_marks(marks: DataFrame, key: Sequence[str], time: str, instant: Column) -> DataFrame:
     """One ``_mark`` per key and ``instant``: the greatest struct of a mark's time and its other columns."""
@@ -37,25 +39,26 @@ def asof_join(
     """Add the nearest mark at or ``before`` each row's time, at or ``after`` it, or both.
 
     ``before`` and ``after`` name the new columns. Each is null or a struct of the mark's time and
-    its other columns, which also break ties: the greatest wins. A task sorts ``block`` ticks of a
-    key. ``rows`` is read twice.
+    its other columns, which also break ties: the greatest wins. A task sorts one of the ``SLICES``
+    of a key's ``block`` ticks, so even a burst is spread. ``rows`` is read twice.
     """
-    timeline = union_all([rows, _best_marks(marks, key, time, F.col(time))]).withColumn(BLOCK, floor_to(time, block))
+    timeline = union_all([rows, _best_marks(marks, key, time, F.col(time))])
     sides = ((before, Running(F.max, "_mark")), (after, Running(F.min, "_mark", ahead=True)))
     measures = {name: measure for name, measure in sides if name}
-    return running(timeline, key, [time], **measures).where("_mark IS NULL").drop("_mark", BLOCK)
+    sliced = timeline.withColumn(BLOCK, floor_to(time, block // SLICES + 1))
+    return running(sliced, key, [time], floor_to(BLOCK, block), **measures).where("_mark IS NULL").drop("_mark", BLOCK)
 
 
 def brief_asof_join(
-    rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, since: int, before: str
+    rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, since: int, until: int, before: str
 ) -> DataFrame:
-    """``asof_join`` for rows that are known to lie within one block from ``since`` on.
+    """``asof_join`` for rows that are known to lie from ``since`` to ``until``.
 
-    All older marks of a key fall together before the shuffle, and nothing has to be carried in.
+    All older marks of a key fall together before the shuffle, and the span is the only block.
     """
-    timeline = union_all([rows, _best_marks(marks, key, time, F.greatest(time, F.lit(since)))])
-    found = timeline.withColumn(before, F.max("_mark").over(Window.partitionBy(*key).orderBy(time)))
-    return found.where("_mark IS NULL").drop("_mark")
+    best = _best_marks(marks.where(F.col(time) <= until), key, time, F.greatest(time, F.lit(since)))
+    sliced = union_all([rows, best]).withColumn(BLOCK, floor_to(time, (until - since) // SLICES + 1))
+    return running(sliced, key, [time], **{before: Running(F.max, "_mark")}).where("_mark IS NULL").drop("_mark", BLOCK)
 
 
 def range_max_join(

@@ -1,4 +1,4 @@
-"""The dashboard's headline figures and hourly curves, from daily-active rows and current orders."""
+"""The dashboard's headline figures and hourly curves, from counts of devices and amounts of orders."""
 
 from __future__ import annotations
 
@@ -13,16 +13,26 @@ from tillstream.operators.spines import beside_previous_day
 METRICS = ("dau", "order_amount")
 
 
-def daily_totals(actives: DataFrame, orders: DataFrame) -> DataFrame:
+def active_counts(actives: DataFrame) -> DataFrame:
+    """Terms to add up per ``log_date`` and ``log_hour``: the devices recorded, and those on their first day."""
+    firsts = actives.groupBy("mid").agg(F.expr("min(struct(log_date, log_hour)) AS first"))
+    return recorded_counts(actives).union(firsts.selectExpr("first.*", "0L", "1L"))
+
+
+def recorded_counts(actives: DataFrame) -> DataFrame:
+    """The same terms without the new devices, which would take all days to tell."""
+    return actives.selectExpr("log_date", "log_hour", "1L AS n_active", "0L AS n_new")
+
+
+def daily_totals(counts: DataFrame, orders: DataFrame) -> DataFrame:
     """Active devices, new devices and order amount of every day that has a launch or an order."""
     parts = [
-        actives.selectExpr("log_date AS day", "true AS is_active"),
-        actives.groupBy("mid").agg(F.expr("min(log_date) AS day")).selectExpr("day", "true AS is_new"),
+        counts.selectExpr("log_date AS day", "n_active", "n_new"),
         orders.selectExpr("create_date AS day", "total_amount"),
     ]
     days = union_all(parts).groupBy("day").agg(
-        F.expr("CAST(count(is_active) AS DOUBLE) AS dau"),
-        F.expr("CAST(count(is_new) AS DOUBLE) AS new_mid"),
+        F.expr("CAST(zeroifnull(sum(n_active)) AS DOUBLE) AS dau"),
+        F.expr("CAST(zeroifnull(sum(n_new)) AS DOUBLE) AS new_mid"),
         F.expr("CAST(sum(total_amount) AS DOUBLE) AS order_amount"),
     )
     return days.selectExpr(
@@ -33,11 +43,11 @@ def daily_totals(actives: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def hourly_curves(actives: DataFrame, orders: DataFrame) -> DataFrame:
+def hourly_curves(counts: DataFrame, orders: DataFrame) -> DataFrame:
     """Both metrics for all 24 hours of every such day, beside the same hour of the day before."""
     # The two curves of a day lie one after the other, in slots 0 to 23 and 24 to 47.
     parts = [
-        actives.selectExpr("log_date AS day", "CAST(log_hour AS INT) AS slot", "1 AS value"),
+        counts.selectExpr("log_date AS day", "CAST(log_hour AS INT) AS slot", "n_active AS value"),
         orders.selectExpr("create_date AS day", "CAST(create_hour AS INT) + 24 AS slot", "total_amount AS value"),
     ]
     cells = union_all(parts).groupBy("day", "slot").agg(F.expr("sum(value) AS value"))

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import BLOCK_US, SECOND_US, SLOT_US, age_on, day_of_micros, floor_to
+from tillstream.functions.times import BLOCK_US, SECOND_US, SLOT_US, age_on, day_of_micros, floor_to, wall_clock_micros
 from tillstream.operators.frames import conform, union_all
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.temporal import asof_join, brief_asof_join, flag_marked, range_max_join
 from tillstream.scratch import materialize, scratch_folder
-from tillstream.sinks.tables import AppendTable
+from tillstream.sinks.tables import DailyTable, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import DETAIL, ORDER, USER, Topic, latest_per_id, position
 
@@ -42,7 +42,32 @@ def latest_match_first() -> list[Column]:
     return [F.desc("matched_us"), F.desc("detail_position"), F.desc("order_position")]
 
 
-def match_lines(details: DataFrame, orders: DataFrame, wait_s: int = DEFAULT_WAIT_S) -> DataFrame:
+def sales_table(spark: SparkSession, store: str, writer: str = "main") -> KeyedTable:
+    """A store's sales, divided by the day of the match and then by the day of the order."""
+    place = "struct<committed_us: bigint, msg_id: bigint, row_pos: int>"
+    match = f"index_date date, matched_us bigint, detail_position {place}, order_position {place}"
+    return KeyedTable(
+        spark,
+        f"{store}/sales",
+        f"{sale_schema('decimal(14, 2)')}, {match}",
+        key=["order_detail_id"],
+        prefer=latest_match_first(),
+        partition_by="index_date",
+        then_by="dt",
+        sort_by="order_detail_id",
+        writer=writer,
+    )
+
+
+def with_index_date(sales: DataFrame, time: str, time_zone: str) -> DataFrame:
+    """Add ``index_date``, the day of ``time`` in the shop's zone."""
+    local = sales.withColumn("index_date", wall_clock_micros(time, time_zone))
+    return local.withColumn("index_date", day_of_micros("index_date"))
+
+
+def match_lines(
+    details: DataFrame, orders: DataFrame, wait_s: int = DEFAULT_WAIT_S, time_zone: str = "UTC"
+) -> DataFrame:
     """The best match of every line message with an order message that arrived within ``wait_s``.
 
     A match happens when the later of the two arrives. So the last order after the line wins, and
@@ -67,7 +92,7 @@ def match_lines(details: DataFrame, orders: DataFrame, wait_s: int = DEFAULT_WAI
         "IF(later.arrived_us > arrived_us, later.order, earlier.order) AS order",
     )
     dated = matches.selectExpr("* EXCEPT (order)", "order.*", "left(order.create_time, 10) AS dt")
-    return dated.withColumn("index_date", day_of_micros("matched_us"))
+    return with_index_date(dated, "matched_us", time_zone)
 
 
 def standing_matches(matches: DataFrame) -> DataFrame:
@@ -84,7 +109,8 @@ def with_buyers(matches: DataFrame, users: DataFrame, span_us: tuple[int, int] |
         F.expr("id AS user_id"), F.expr("arrived_us AS matched_us"), position().alias("position"), *_BUYER_MEMBERS
     )
     if span_us and span_us[1] - span_us[0] <= BLOCK_US:
-        found = brief_asof_join(matches, versions, ["user_id"], "matched_us", since=span_us[0], before="buyer")
+        since, until = span_us
+        found = brief_asof_join(matches, versions, ["user_id"], "matched_us", since=since, until=until, before="buyer")
     else:
         found = asof_join(matches, versions, ["user_id"], "matched_us", block=BLOCK_US, before="buyer")
     attributes = {
@@ -144,25 +170,36 @@ def rebuild_sales(details: DataFrame, orders: DataFrame, users: DataFrame, wait_
     met = flag_met(details.distinct(), orders.selectExpr("id AS order_id", "arrived_us"), ["order_id"], wait_s)
     line = F.struct("order_id", "sku_id", "sku_name", F.expr("order_price AS sku_price"))
     lines = met.groupBy(F.expr("id AS order_detail_id")).agg(
-        F.max_by(line, F.struct("arrived_us", position())).alias("line"), F.expr("NOT max(met) AS missed_by_stream")
+        F.max_by(line, F.struct("arrived_us", position())).alias("line"),
+        F.expr("NOT max(met) AS missed_by_stream"),
+        F.expr("min(arrived_us) AS first_arrived_us"),
     )
     heads = latest_per_id(orders).selectExpr(
         "id AS order_id", "order_status", "create_time", "user_id", "CAST(left(create_time, 10) AS DATE) AS dt"
     )
-    sales = skew_join(lines.selectExpr("order_detail_id", "missed_by_stream", "line.*"), heads, ["order_id"])
+    sales = skew_join(lines.selectExpr("* EXCEPT (line)", "line.*"), heads, ["order_id"])
     return with_current_buyers(sales, latest_per_id(users), "dt")
 
 
-def backfill_sales(archive: Archive, path: str) -> AppendTable:
-    """Rebuild the sales table at ``path``, divided by ``dt``. Readers switch to all new days at once."""
-    table = AppendTable(
-        archive.spark, path, f"{sale_schema('decimal(14, 2)')}, missed_by_stream boolean", partition_by="dt"
-    )
+def backfill_sales(archive: Archive, path: str) -> DailyTable:
+    """Rebuild the archive's days of the sales history at ``path``, which is divided by ``dt``.
+
+    Other days stay, and a folder that holds anything else, such as a store's live sales, is refused.
+    """
+    schema = f"{sale_schema('decimal(14, 2)')}, missed_by_stream boolean, first_arrived_us bigint"
+    table = DailyTable(archive.spark, path, schema, partition_by="dt", writer="history")
     details, orders = _inputs(archive, DETAIL), materialize(_inputs(archive, ORDER))
-    table.rebuild(rebuild_sales(details, orders, _inputs(archive, USER)))
+    table.replace_days(rebuild_sales(details, orders, _inputs(archive, USER)))
     return table
 
 
+def recover_sales(history: DataFrame, store: str, time_zone: str = "UTC") -> None:
+    """Add the rebuilt lines that a store's live sales lack. Should the stream still match one, its row wins."""
+    sales = sales_table(history.sparkSession, store, writer="backfill")
+    missing = history.join(sales.versions().select("order_detail_id"), "order_detail_id", "left_anti")
+    sales.upsert(with_index_date(missing, "first_arrived_us", time_zone), sales.last_batch() + 1)
+
+
 def wait_coverage(details: DataFrame, orders: DataFrame, waits_s: Sequence[int] = CANDIDATE_WAITS_S) -> DataFrame:
     """For each wait, how many order lines meet their order in time, too late or never."""
     marks = orders.selectExpr("id AS order_id", "arrived_us")
@@ -221,10 +258,17 @@ def slot_outer_join(details: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.selectExpr(*key, "order_msg_id", "detail_msg_id", "order_detail_id", f"{side} AS side")
 
 
-def sale_detail_backfill(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """The sales table rebuilt from the full history, with the lines that the stream join lost."""
-    table = backfill_sales(Archive(spark, data_dir), table_path or scratch_folder(spark, "sales_history"))
-    return conform(table.read(), f"{sale_schema('double')}, missed_by_stream boolean")
+def sale_detail_backfill(
+    spark: SparkSession, data_dir: str, table_path: str | None = None, store: str | None = None, time_zone: str = "UTC"
+) -> DataFrame:
+    """The sales table rebuilt from the full history, with the lines that the stream join lost.
+
+    Given a ``store``, whose jobs run in ``time_zone``, those lines are also added to its live sales.
+    """
+    history = backfill_sales(Archive(spark, data_dir), table_path or scratch_folder(spark, "sales_history")).read()
+    if store:
+        recover_sales(history, store, time_zone)
+    return conform(history, f"{sale_schema('double')}, missed_by_stream boolean")
 
 
 def join_wait_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

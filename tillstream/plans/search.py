@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import per_mille, remaining_percent
 from tillstream.functions.words import tokens
 from tillstream.operators.joins import skew_join
-from tillstream.operators.ranking import top_per_key
 from tillstream.operators.running import BLOCK, Running, in_sorted_blocks, running
-from tillstream.plans.sales import archived_matches, archived_sales
+from tillstream.plans.sales import archived_matches, archived_sales, sales_table
 from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
@@ -117,15 +116,6 @@ def hit_page(hits: DataFrame, page: int, page_size: int, top_hits: int = TOP_HIT
     return on_page.orderBy("hit_no").select(*hits.columns)
 
 
-def daily_answers(hits: DataFrame, page_size: int) -> DataFrame:
-    """One search's answer for every day with a hit: ``total``, ``stat`` and the first page as ``detail``."""
-    shares = with_shares(hits.groupBy("dt").agg(*_buyer_counts()))
-    first = top_per_key(hits, ["dt"], [F.desc("n_shared"), "order_detail_id"], page_size, "hit_no")
-    listed = F.collect_list(F.struct("hit_no", "order_detail_id", "user_id", "sku_name"))
-    pages = first.groupBy("dt").agg(F.sort_array(listed).alias("detail"))
-    return shares.join(pages, "dt").select("dt", "total", charts().alias("stat"), "detail")
-
-
 def _as_listings(sales: DataFrame) -> DataFrame:
     """Add the key under which sales match the same requests."""
     return sales.selectExpr("*", "coalesce(user_level, '') AS level", "coalesce(sku_name, '') AS name")
@@ -227,10 +217,14 @@ def sale_token_index(spark: SparkSession, data_dir: str, table_path: str | None
     return write_token_index(sales, table_path or scratch_folder(spark, "token_index")).read()
 
 
-def sale_search_batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All saved searches at once, with their number of hits and their gender and age shares."""
+def sale_search_batch_stats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """All saved searches at once, with their number of hits and their gender and age shares.
+
+    They search the sales of ``store`` if one is given, and else those that follow from the archive's topics.
+    """
     archive = Archive(spark, data_dir)
-    return search_stats(archived_sales(archive, "sku_name"), archive.search_requests())
+    sales = sales_table(spark, store).read() if store else archived_sales(archive, "sku_name")
+    return search_stats(sales, archive.search_requests())
 
 
 def sale_search_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,13 +232,12 @@ def sale_search_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_search_batch_stats(spark, data_dir).select("request_id", "total", F.to_json(charts()).alias("stat"))
 
 
-def sale_search_batch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested page of every saved search, best matches first."""
+def sale_search_batch_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The requested page of every saved search, best matches first, from ``store`` if one is given."""
     archive = Archive(spark, data_dir)
-    sales = archived_sales(archive, "sku_name", "order_price").select(
-        "order_detail_id", "dt", "sku_name", "sku_price", "user_level"
-    )
-    return search_pages(sales, archive.search_requests()).selectExpr(
+    sales = sales_table(spark, store).read() if store else archived_sales(archive, "sku_name", "order_price")
+    listed = sales.select("order_detail_id", "dt", "sku_name", "sku_price", "user_level")
+    return search_pages(listed, archive.search_requests()).selectExpr(
         "request_id", "hit_no", "order_detail_id", "n_shared", "sku_name", "CAST(sku_price AS DOUBLE)"
     )
 

@@ -12,6 +12,7 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.files import Location
-from tillstream.operators.frames import union_all
+from tillstream.functions.times import within
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
 
@@ -29,10 +30,19 @@ COMPACTED_FILE_BYTES = 64 << 20
 READER_GRACE_S = 3600
 # Keys measured at up to this size are broadcast, so that looking them up shuffles no stored rows.
 BROADCAST_KEY_BYTES = 64 << 20
+# Up to so many values of a sort column are looked up one by one, each reading a Parquet page of so many rows.
+POINT_KEYS = 4096
+PAGE_ROWS = 512
+# Parquet takes a list of values as one nested condition, so longer ones are given in pieces.
+KEYS_PER_LIST = 256
 
 _FOLDER_NAME = re.compile(r"_part=([\w-]+)\.(\d+)\.(\d+)\.\w+")
 # Ends the name of a folder that may hold several versions of a key.
 _UNMERGED = "_unmerged"
+# Ends the name of a folder whose times all lie in this range, counted in hexadecimal from the least long.
+_TIME_RANGE = re.compile(r"_from([0-9a-f]+)_to([0-9a-f]+)$")
+_LEAST_LONG = -(1 << 63)
+_LONGEST_POINT_KEY = 1024
 
 
 class Part(NamedTuple):
@@ -48,12 +58,50 @@ def _need_merging(parts: Sequence[Part]) -> bool:
     return len(parts) > 1 or any(part.path.endswith(_UNMERGED) for part in parts)
 
 
+def matching(rows: DataFrame, keys: DataFrame, day: str | None = None, ordered: str | None = None) -> DataFrame:
+    """The stored ``rows`` that equal a row of ``keys`` in all of its columns.
+
+    If the files are divided by the key column ``day``, only the named days are read. If they are
+    sorted by the key column ``ordered``, so are only the pages of its values, or of their range if they are many.
+    """
+    # Hexadecimal needs no escaping in SQL, and cutting it off bounds what is collected.
+    spelled = f"concat_ws(',', {', '.join(f'hex(string({name}))' for name in keys.columns)})"
+    some = keys.dropna().selectExpr(f"left({spelled}, {_LONGEST_POINT_KEY})").distinct().limit(POINT_KEYS + 1)
+    listed = [key for (key,) in some.collect()]
+    if len(listed) > POINT_KEYS or any(len(key) == _LONGEST_POINT_KEY for key in listed):
+        return _matching_many(rows, keys, day, ordered)
+    conditions = [f"{spelled} IN ({', '.join(map(repr, listed))})" if listed else "false"]
+    for field, values in zip(keys.schema, zip(*(key.split(",") for key in listed))):
+        if field.name in (day, ordered):
+            literals = (f"{field.dataType.simpleString()}(string(X'{value}'))" for value in sorted(set(values)))
+            lists = (f"{field.name} IN ({', '.join(piece)})" for piece in batched(literals, KEYS_PER_LIST))
+            conditions.insert(0, f"({' OR '.join(lists)})")
+    return rows.where(" AND ".join(conditions))
+
+
+def _matching_many(rows: DataFrame, keys: DataFrame, day: str | None, ordered: str | None) -> DataFrame:
+    names = keys.columns
+    row_bytes = " + ".join(f"16 + zeroifnull(octet_length(CAST({name} AS STRING)))" for name in names)
+    extent = keys.selectExpr(
+        f"zeroifnull(sum({row_bytes})) AS n_bytes",
+        f"collect_set(CAST({day} AS STRING)) AS days" if day in names else "NULL",
+        f"array(min({ordered}), max({ordered})) AS bounds" if ordered in names else "NULL",
+    ).first()
+    if day in names:
+        rows = rows.where(F.col(day).cast("string").isin(extent.days))
+    if ordered in names:
+        rows = rows.where(F.col(ordered).between(*extent.bounds))
+    if extent.n_bytes <= BROADCAST_KEY_BYTES:
+        return rows.join(F.broadcast(keys), names, "left_semi")
+    return skew_join(rows, keys.distinct(), names, "left_semi")
+
+
 class AppendTable:
     """A table whose rows are all rows ever appended.
 
-    ``partition_by`` names a day column that divides the files, and ``sort_by`` a column that orders
-    them. Wherever a method takes ``before``, it sees only this writer's batches before that one, so
-    that a replayed batch reads what it read the first time.
+    ``partition_by`` names a day column that divides the files, ``then_by`` one that divides each day
+    again, and ``sort_by`` a column that orders them. Wherever a method takes ``before``, it sees only
+    this writer's batches before that one, so that a replayed batch reads what it read the first time.
     """
 
     def __init__(
@@ -63,6 +111,7 @@ class AppendTable:
         schema: str,
         *,
         partition_by: str | None = None,
+        then_by: str | None = None,
         sort_by: str | None = None,
         writer: str = "main",
     ):
@@ -74,7 +123,8 @@ class AppendTable:
         self.partition_by = partition_by
         self.sort_by = sort_by
         self.writer = writer
-        self._layout = [name for name in (partition_by, sort_by) if name]
+        self._divisions = [name for name in (partition_by, then_by) if name]
+        self._layout = [name for name in (*self._divisions, sort_by) if name]
         self._known_complete: set[Part] = set()
         self._written: set[Part] = set()
         self._hidden_since: dict[Part, float] = {}
@@ -107,11 +157,11 @@ class AppendTable:
     def lookup(self, keys: DataFrame, before: int | None = None, where: Column | str | None = None) -> DataFrame:
         """The rows that equal a row of ``keys`` in all of its columns.
 
-        Only the days and the range of the sort column that ``keys`` name are read.
+        Only the days and the values of the sort column that ``keys`` name are read.
         """
         parts = self.parts(before)
         rows = self._scan(parts, where)
-        return self._current(self._matching(rows, keys, ranged=[self.sort_by]) if parts else rows, parts)
+        return self._current(matching(rows, keys, self.partition_by, self.sort_by) if parts else rows, parts)
 
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """The distinct ``rows`` that are not stored yet, for a table whose sort column names a row."""
@@ -123,14 +173,9 @@ class AppendTable:
         if batch_id > self.last_batch():
             self._write(self._by_day(rows), batch_id, batch_id)
 
-    def replace_all(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` in place of all that this writer stored, unless this batch is stored already."""
-        if batch_id > self.last_batch():
-            self._write(self._by_day(rows), 0, batch_id)
-
     def rebuild(self, rows: DataFrame) -> None:
         """Store ``rows`` as a new batch in place of all others. Readers switch over at once."""
-        self.replace_all(rows, self.last_batch() + 1)
+        self._write(self._by_day(rows), 0, self.last_batch() + 1)
 
     def compact(self, since: int = 0, before: int | None = None) -> None:
         """Rewrite this writer's folders from batch ``since`` on as one, of large files with disjoint ranges."""
@@ -140,7 +185,7 @@ class AppendTable:
             # The hash lets a range end within one large day or one hot value.
             order = [*self._layout, F.xxhash64(*self.schema.names)]
             rows = self._merge(self._scan(parts)).repartitionByRange(n_files, *order)
-            self._write(rows, parts[0].first_batch, parts[-1].last_batch)
+            self._write(rows, parts[0].first_batch, parts[-1].last_batch, self._joint_suffix(parts))
 
     def obsolete(self) -> set[Part]:
         """This writer's folders that neither new readers nor a replay of its last batch need."""
@@ -149,7 +194,7 @@ class AppendTable:
         return older - {*self.parts(), *self.parts(last)}
 
     def tidy(self, next_batch: int, grace_s: float = READER_GRACE_S) -> None:
-        """Housekeeping to call before every batch: compact recent folders when that is due.
+        """Housekeeping to start with every batch, and safe beside it: compact recent folders when that is due.
 
         Obsolete folders that this very object wrote are removed once readers have had ``grace_s``.
         """
@@ -182,25 +227,6 @@ class AppendTable:
         rows = reader.parquet(*(part.path for part in parts)).selectExpr(*self.schema.names)
         return rows if where is None else rows.where(where)
 
-    def _matching(self, rows: DataFrame, keys: DataFrame, ranged: Sequence[str | None]) -> DataFrame:
-        """Semi-join stored ``rows`` with ``keys``, skipping files by day and by the ``ranged`` columns."""
-        names = keys.columns
-        days = [name for name in names if name == self.partition_by]
-        ranges = [name for name in names if name in ranged and name not in days]
-        row_bytes = " + ".join(f"16 + zeroifnull(octet_length(CAST({name} AS STRING)))" for name in names)
-        extent = keys.selectExpr(
-            f"zeroifnull(sum({row_bytes})) AS _bytes",
-            *(f"collect_set(CAST({name} AS STRING)) AS {name}" for name in days),
-            *(f"array(min({name}), max({name})) AS {name}" for name in ranges),
-        ).first()
-        for name in days:
-            rows = rows.where(F.col(name).cast("string").isin(extent[name]))
-        for name in ranges:
-            rows = rows.where(F.col(name).between(*extent[name]))
-        if extent["_bytes"] <= BROADCAST_KEY_BYTES:
-            return rows.join(F.broadcast(keys), names, "left_semi")
-        return skew_join(rows, keys.distinct(), names, "left_semi")
-
     def _by_day(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, with a small day gathered in one task and a large one split over many."""
         columns = rows.to(self.schema)
@@ -210,9 +236,16 @@ class AppendTable:
         path = f"{self.path}/_part={self.writer}.{first_batch}.{last_batch}.{uuid.uuid4().hex}{suffix}"
         ordered = rows.sortWithinPartitions(*self._layout) if self.sort_by else rows
         writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=self.partition_by)
+        if self.sort_by:
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+            writer.option(f"parquet.enable.dictionary#{self.sort_by}", False)
+        writer.parquet(path, partitionBy=self._divisions or None)
         self._written.add(Part(self.writer, first_batch, last_batch, path))
 
+    def _joint_suffix(self, parts: Sequence[Part]) -> str:
+        """The end of the name of a folder that replaces ``parts``."""
+        return ""
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         """What is worth keeping of the rows of several folders."""
         return rows
@@ -266,19 +299,16 @@ class KeyedTable(AppendTable):
         changed = sides.where("NOT _new <=> _old").selectExpr("coalesce(_new, _old) AS _row", "_new IS NULL AS _gone")
         self.upsert(changed.select("_row.*", "_gone"), batch_id, deleted="_gone")
 
-    def add(self, changes: DataFrame, batch_id: int, deleted: str = "false") -> None:
-        """For a small table of counters: add ``changes`` to the stored values of their keys."""
-        sums = [F.expr(f"sum({name}) AS {name}") for name in changes.columns if name not in self.key]
-        terms = union_all([changes.withColumn("_changed", F.lit(True)), self.read(before=batch_id)])
-        totals = terms.groupBy(*self.key).agg(*sums, F.expr("max(_changed) AS _changed"))
-        self.upsert(totals.where("_changed"), batch_id, deleted)
+    def read_where(self, condition: Column, rivals: Column | None = None) -> DataFrame:
+        """The current rows that meet ``condition``.
 
-    def read_where(self, condition: Column) -> DataFrame:
-        """The current rows that meet ``condition``. Of all others, only a few columns are read."""
+        Of the others, a few columns are read in the pages that may hold a better version of these
+        rows. ``rivals`` can narrow down where such a version may be.
+        """
         parts = self.parts()
         rows = self._scan(parts, condition)
         if _need_merging(parts):
-            versions = self._matching(self._scan(parts), rows.select(*self.key), ranged=self.key)
+            versions = matching(self._scan(parts, rivals), rows.select(*self.key), self.partition_by, self.sort_by)
             moved_away = self._merge(versions).where(~condition.eqNullSafe(True)).select(*self.key)
             rows = rows.join(moved_away, self.key, "left_anti").select(*rows.columns)
         return self._current(rows, parts)
@@ -293,3 +323,82 @@ class KeyedTable(AppendTable):
     def _current(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
         merged = self._merge(rows) if _need_merging(parts) else rows
         return merged.where("NOT _deleted").drop("_batch", "_deleted")
+
+
+class CounterTable(AppendTable):
+    """A table of totals per key. Batches append their changes without reading, and readers add them up.
+
+    The key columns come first. Those in ``greatest`` keep their maximum instead of their sum.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        *,
+        key: Sequence[str],
+        greatest: Sequence[str] = (),
+        **layout: str | None,
+    ):
+        super().__init__(spark, path, schema, **layout)
+        self.key = list(key)
+        self._greatest = greatest
+
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        self.append(self._merge(changes), batch_id)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        fields = (field for field in self.schema if field.name not in self.key)
+        totals = ((F.max if each.name in self._greatest else F.sum)(each.name).cast(each.dataType) for each in fields)
+        return rows.groupBy(*self.key).agg(*totals).toDF(*self.schema.names)
+
+    def _current(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        return self._merge(rows) if _need_merging(parts) else rows
+
+
+class TimelineTable(AppendTable):
+    """A table sorted by a time, whose folders name their range of it, so that a read opens only those it needs."""
+
+    def append_between(self, rows: DataFrame, batch_id: int, first: int, last: int) -> None:
+        """Store ``rows``, whose times lie from ``first`` to ``last``, unless this batch is stored already."""
+        if batch_id > self.last_batch():
+            self._write(self._by_day(rows), batch_id, batch_id, self._suffix(first, last))
+
+    def read_between(self, ranges: Sequence[tuple[int, int]], before: int | None = None) -> DataFrame:
+        """The rows whose time lies in one of these ranges, ends included."""
+        timed = ((part, *self._range(part)) for part in self.parts(before))
+        parts = [part for part, first, last in timed if any(first <= end and start <= last for start, end in ranges)]
+        return self._scan(parts, within(self.sort_by, ranges))
+
+    def newest(self, before: int | None = None) -> int:
+        """A time that no stored row is later than."""
+        return max((self._range(part)[1] for part in self.parts(before)), default=_LEAST_LONG)
+
+    def _joint_suffix(self, parts: Sequence[Part]) -> str:
+        firsts, lasts = zip(*map(self._range, parts))
+        return self._suffix(min(firsts), max(lasts))
+
+    @staticmethod
+    def _suffix(first: int, last: int) -> str:
+        return f"_from{first - _LEAST_LONG:x}_to{last - _LEAST_LONG:x}"
+
+    @staticmethod
+    def _range(part: Part) -> tuple[int, ...]:
+        named = _TIME_RANGE.search(part.path)
+        return tuple(int(time, 16) + _LEAST_LONG for time in named.groups()) if named else (_LEAST_LONG, ~_LEAST_LONG)
+
+
+class DailyTable(AppendTable):
+    """A table in which a batch replaces the days that it has rows for, and leaves all others."""
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Store ``rows`` as a new batch. Readers switch to all of its days at once."""
+        ours = {part.path for part in self._folders() if part.writer == self.writer}
+        if any(f"{self.path}/{name}" not in ours for name in Location(self.spark, self.path).names()):
+            raise ValueError(f"{self.path} holds something else than a table of days by {self.writer!r}")
+        self.append(rows, self.last_batch() + 1)
+
+    def _scan(self, parts: Sequence[Part], where: Column | str | None = None) -> DataFrame:
+        days = {name: part for part in parts for name in Location(self.spark, part.path).names() if "=" in name}
+        return super()._scan([part._replace(path=f"{part.path}/{day}") for day, part in days.items()], where)

@@ -7,29 +7,32 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.files import Location
-from tillstream.sources.changelog import ENTRY_SCHEMA
-from tillstream.sources.topics import MESSAGE_SCHEMA, Topic, latest_per_id, only_good, parse
+from tillstream.sources.changelog import ENTRY_SCHEMA, as_messages
+from tillstream.sources.topics import CHANGE, MESSAGE_SCHEMA, Topic, latest_per_id, only_good, parse
 
 # Spark gives a scan task at least this much input, though parsing far less is worth a shuffle to more cores.
 _BYTES_PER_SCAN_TASK = 4 << 20
 _BYTES_WORTH_SPREADING = 512 << 10
+BYTES_PER_BATCH = 32 << 30
 
 
 class Archive:
     """Reads ``<folder>/<table>.parquet``, each a file or a folder of files, in batch or as a stream.
 
-    A stream takes all new files as one batch, since they need not be in arrival order. If they are,
-    or the job does not care, ``stream_options`` such as ``maxBytesPerTrigger`` make batches smaller.
+    A stream takes the new files in batches of at most ``BYTES_PER_BATCH`` per topic, unless
+    ``stream_options`` set another limit. The files need not be in arrival order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stream_options: Mapping[str, str] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.stream_options = stream_options or {}
+        self.stream_options = dict(stream_options or {})
+        if not any(name.lower().endswith("pertrigger") for name in self.stream_options):
+            self.stream_options["maxBytesPerTrigger"] = str(BYTES_PER_BATCH)
 
     def table(self, topic: Topic) -> DataFrame:
         """The topic's rows as delivered, repeats and bad messages included."""
-        return self._read(f"{topic.name}_topic", MESSAGE_SCHEMA)
+        return as_messages(self.changelog()) if topic == CHANGE else self._read(f"{topic.name}_topic", MESSAGE_SCHEMA)
 
     def raw(self, topic: Topic) -> DataFrame:
         """The same rows, in enough partitions for parsing them."""
@@ -68,6 +71,9 @@ class Archive:
         schema = "review_id bigint, mid string, reviewed_at timestamp_ltz, is_abuser boolean"
         return self._read("device_reviews", schema)
 
+    def payload_repairs(self) -> DataFrame:
+        return self._read("payload_repairs", "repair_id bigint, topic string, msg_id bigint, payload string")
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 

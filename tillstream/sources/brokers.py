@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.files import Location
 from tillstream.operators.frames import union_all
-from tillstream.sources.topics import MESSAGE_SCHEMA, TOPICS, Topic
+from tillstream.sources.topics import CHANGE, MESSAGE_SCHEMA, TOPICS, Topic
+
+# The member by which each topic is keyed, so that Kafka keeps the messages of one device, order or user in order.
+_KEY_MEMBERS = {"startup": "mid", "event": "mid", "order": "id", "detail": "order_id", "user": "id"}
 
 
 class Feed(Protocol):
@@ -60,9 +63,12 @@ class FolderBroker:
 
     def stream_from_latest(self, topic: Topic) -> DataFrame:
         """Only what is published from now on. The files of earlier batches are not opened."""
+        return self._stream(topic).where(f"batch > {self.last_batch()}").drop("batch", "topic")
+
+    def last_batch(self) -> int:
+        """The last batch that was published, or -1."""
         names = Location(self.spark, self.folder).names()
-        newest = max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=-1)
-        return self._stream(topic).where(f"batch > {newest}").drop("batch", "topic")
+        return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=-1)
 
     def _stream(self, topic: Topic) -> DataFrame:
         Location(self.spark, self.folder).create()
@@ -84,7 +90,7 @@ class KafkaBroker:
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.names = {topic.name: topic.name for topic in TOPICS} | dict(names or {})
+        self.names = {topic.name: topic.name for topic in (*TOPICS, CHANGE)} | dict(names or {})
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, batch_id: int) -> None:
@@ -104,10 +110,17 @@ class KafkaBroker:
 
 
 def to_kafka_records(messages: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Rows for the Kafka sink. A header keeps each message's identity and its place in log order."""
+    """Rows for the Kafka sink, where one task sends all messages of a key, in log order.
+
+    A header keeps each message's identity and its place in that order. Messages without a key are spread.
+    """
     identity = "to_json(struct(msg_id, row_pos, unix_micros(arrived_at) AS arrived_us))"
-    return messages.replace(dict(names), subset=["topic"]).selectExpr(
+    cases = " ".join(f"WHEN '{topic}' THEN get_json_object(payload, '$.{key}')" for topic, key in _KEY_MEMBERS.items())
+    keyed = messages.selectExpr("*", f"nullif(CASE topic {cases} END, '') AS key", "nvl2(key, 0, msg_id) AS spread")
+    in_order = keyed.repartition("key", "spread").sortWithinPartitions("arrived_at", "msg_id", "row_pos")
+    return in_order.replace(dict(names), subset=["topic"]).selectExpr(
         "topic",
+        "CAST(key AS BINARY) AS key",
         "CAST(payload AS BINARY) AS value",
         f"array(struct('origin' AS key, CAST({identity} AS BINARY) AS value)) AS headers",
     )

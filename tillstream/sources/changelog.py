@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.json_text import last_of_each_name
+from tillstream.functions.json_text import last_of_each_name, with_object
 from tillstream.sources.topics import DETAIL, ORDER, USER
 
 _COLUMNS = "array<struct<col_name: string, col_value: string>>"
@@ -22,6 +22,26 @@ ROUTES = {
 }
 
 
+def as_messages(entries: DataFrame) -> DataFrame:
+    """Entries as messages of the change topic: their columns as JSON, the commit time in epoch microseconds."""
+    payload = F.to_json(F.struct("*").withField("executed_at", F.unix_micros("executed_at"))).alias("payload")
+    identity = map(F.expr, ("entry_id AS msg_id", "CAST(NULL AS INT) AS row_pos", "executed_at AS arrived_at"))
+    return entries.select(*identity, payload)
+
+
+def decode(messages: DataFrame) -> DataFrame:
+    """The entries in messages of the change topic. One that holds none has its identity and the reason in ``bad``."""
+    parsed = with_object(messages, "payload", ENTRY_SCHEMA.replace("timestamp_ltz", "bigint"), "entry")
+    reason = """CASE WHEN entry IS NULL THEN IF(octet_length(payload) > 0, 'not_entry', 'empty')
+                     WHEN entry.entry_id IS NULL OR entry.entry_type IS NULL THEN 'missing_key'
+                     WHEN entry.executed_at IS NULL THEN 'bad_time' END"""
+    judged = parsed.withColumn("reason", F.expr(reason)).selectExpr(
+        "IF(reason IS NULL, entry, NULL) AS entry",
+        "IF(reason IS NULL, NULL, struct(msg_id, row_pos, arrived_at, reason, payload)) AS bad",
+    )
+    return judged.select("entry.*", "bad").drop("_broken").withColumn("executed_at", F.timestamp_micros("executed_at"))
+
+
 def routed_topic() -> Column:
     """Name of the topic that an entry goes to, or null if it is dropped."""
     cases = " ".join(

@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import union_all
+from tillstream.scratch import scratch_folder
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker
 from tillstream.sources.topics import Topic
 
 
 def in_arrival_order(messages: DataFrame, pieces: int | Sequence[int]) -> Iterator[DataFrame]:
-    """Cut ``messages`` by arrival into so many ``pieces`` of about equal size, or at given epoch microseconds."""
-    arrived, cuts = F.unix_micros("arrived_at"), pieces
+    """Cut ``messages`` by arrival into so many ``pieces`` of about equal size, or at given epoch microseconds.
+
+    They are read once, into a folder per piece. Finding equal cuts reads the arrival times beforehand.
+    """
+    spark, arrived, cuts = messages.sparkSession, F.unix_micros("arrived_at"), pieces
     if isinstance(pieces, int):
         shares = [piece / pieces for piece in range(pieces)]
         _, *cuts = messages.select(F.percentile_approx(arrived, shares, 1000)).first()[0] or [0] * pieces
-    for start, end in pairwise([None, *cuts, None]):
-        from_start = messages if start is None else messages.where(arrived >= start)
-        yield from_start if end is None else from_start.where(arrived < end)
+    passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut <= arrived)
+    numbered, folder = messages.withColumn("piece", F.size(passed)), f"{scratch_folder(spark, 'replay')}/pieces"
+    numbered.hint("rebalance", "piece").write.parquet(folder, partitionBy="piece")
+    staged = spark.read.schema(numbered.schema).parquet(folder)
+    for piece in range(len(cuts) + 1):
+        yield staged.where(f"piece = {piece}").drop("piece")
 
 
 def replay(archive: Archive, topics: Sequence[Topic], broker: Broker, pieces: int | Sequence[int]) -> Iterator[int]:

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.json_text import with_object_fields
 from tillstream.functions.numbers import amount, epoch_millis, quantity
-from tillstream.functions.times import HOUR_MS, day_of_millis, hour_label, real_time_millis
+from tillstream.functions.times import (
+    DAY_US,
+    HOUR_MS,
+    HOUR_US,
+    day_of_micros,
+    day_of_millis,
+    hour_label,
+    real_time_millis,
+    wall_clock_micros,
+)
 from tillstream.operators.ranking import first_per_key
 
 MESSAGE_SCHEMA = "msg_id bigint, row_pos int, arrived_at timestamp_ltz, payload string"
@@ -71,6 +80,8 @@ DETAIL = Topic(
 USER = Topic("user", ("id", "login_name", "user_level", "birthday", "gender"), ("id",))
 
 TOPICS = (STARTUP, EVENT, ORDER, DETAIL, USER)
+# Carries the database's change log. Its nested messages have a decoder of their own.
+CHANGE = Topic("change", (), ())
 
 _TYPED_MEMBERS = {"ts": epoch_millis, "total_amount": amount, "order_price": amount, "sku_num": quantity}
 
@@ -109,6 +120,12 @@ def with_types(fields: DataFrame, topic: Topic) -> DataFrame:
     return typed
 
 
+def in_time_zone(logs: DataFrame, zone: str) -> DataFrame:
+    """Start-ups or events with the ``log_date`` and ``log_hour`` that the clocks of ``zone`` showed."""
+    calendar = {"log_date": day_of_micros("_local"), "log_hour": hour_label(f"pmod(_local, {DAY_US}) div {HOUR_US}")}
+    return logs.withColumn("_local", wall_clock_micros("ts * 1000", zone)).withColumns(calendar).drop("_local")
+
+
 def _reason(topic: Topic) -> Column:
     bad_time = {"ts": "ts IS NULL", "create_time": "created_ms IS NULL", None: "false"}[topic.time_member]
     return F.expr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE_US, SECOND_US, SLOT_S, day_of_millis, floor_to
+from tillstream.functions.times import MINUTE_US, SECOND_US, SLOT_S, day_of_millis, floor_to, within
 from tillstream.operators.frames import union_all
 from tillstream.operators.joins import skew_join
 from tillstream.plans.coupons import (
@@ -18,32 +18,26 @@ from tillstream.plans.coupons import (
 )
 from tillstream.sinks.tables import AppendTable, KeyedTable
 from tillstream.sources.topics import EVENT
-from tillstream.streaming.buffer import DEFAULT_DISORDER_S, Buffer
 from tillstream.streaming.job import Batch, TopicJob
+from tillstream.streaming.journal import Journal
 
 
 class CouponAlertJob(TopicJob):
     """Store at most one coupon alert per device and minute, from windows over arrival time.
 
     An alert is stored as soon as its window breaks the rule, without waiting for the window to end.
-    Open minutes are evaluated again when their device acts, so a click can still withdraw the alert.
+    The minutes that an event can reach are evaluated again, so even a late click withdraws the alert.
     """
 
     name = "coupon_alert_job"
     reads = {EVENT: ("mid", "uid", "evid", "itemid")}
 
     def __init__(
-        self,
-        spark: SparkSession,
-        store: str,
-        window_s: int = 30,
-        slide_s: int = SLOT_S,
-        min_accounts: int = 3,
-        disorder_s: int = DEFAULT_DISORDER_S,
+        self, spark: SparkSession, store: str, window_s: int = 30, slide_s: int = SLOT_S, min_accounts: int = 3
     ):
         super().__init__(spark, store)
         self.rule = CouponRule(window_s, slide_s, min_accounts, "arrived_ms")
-        self.buffer = Buffer(self, [EVENT], "mid string, uid string, evid string, itemid string", disorder_s)
+        self.journal = Journal(self, [EVENT], "mid string, uid string, evid string, itemid string")
         schema = (
             "mid string, alert_minute bigint, doc_id string, uids array<string>, item_ids array<string>,"
             " evids array<string>, ts bigint"
@@ -53,13 +47,15 @@ class CouponAlertJob(TopicJob):
         )
 
     def process(self, batch: Batch) -> None:
-        intake = self.buffer.open(batch)
-        needed_us = intake.horizon_us // MINUTE_US * MINUTE_US - self.rule.window_s * SECOND_US
-        batch.alongside(self.buffer.hold, union_all([intake.fresh, intake.held]).where(f"arrived_us >= {needed_us}"))
-
-        devices, is_open = intake.fresh.select("mid"), f"alert_minute >= {intake.old_horizon_us // MINUTE_US}"
-        earlier = skew_join(intake.held, devices.distinct(), ["mid"], "left_semi")
-        events = with_arrival_millis(union_all([intake.fresh, earlier]))
+        self.journal.record(batch)
+        window_us = self.rule.window_s * SECOND_US
+        minutes = [(first // MINUTE_US, (last + window_us) // MINUTE_US) for first, last in batch.ranges([EVENT])]
+        needed = [(first * MINUTE_US - window_us, (last + 1) * MINUTE_US) for first, last in minutes]
+
+        fresh, is_open = self.journal.fresh(batch), within("alert_minute", minutes)
+        devices = fresh.select("mid")
+        earlier = skew_join(self.journal.table.read_between(needed, batch.id), devices.distinct(), ["mid"], "left_semi")
+        events = with_arrival_millis(union_all([fresh, earlier]))
         alerts = alert_documents(batch.compute(minute_alerts(events, self.rule).where(is_open)), events, self.rule)
         self.alerts.replace(self.alerts.lookup(devices, batch.id, is_open), alerts, batch.id)
 
@@ -82,19 +78,19 @@ class DeviceTimeAlertJob(TopicJob):
         self.rule = CouponRule(window_s, slide_s, min_accounts, "ts")
         block = "mid string, block bigint, block_date date"
         events = f"{block}, msg_id bigint, uid string, evid string, itemid string, ts bigint"
-        self.events = self.state(AppendTable, "events", events, partition_by="block_date", sort_by="msg_id")
+        self.events = self.state(AppendTable, "events", events, partition_by="block_date", sort_by="block")
         alerts = f"{block}, window_end bigint, uids array<string>, item_ids array<string>, n_events bigint"
-        self.alerts = self.table(
-            KeyedTable, "device_time_alerts", alerts, key=["mid", "window_end"], partition_by="block_date"
-        )
+        layout = {"key": ["mid", "window_end"], "partition_by": "block_date", "sort_by": "block"}
+        self.alerts = self.table(KeyedTable, "device_time_alerts", alerts, **layout)
 
     def process(self, batch: Batch) -> None:
         arrived = self._in_block(self.good(batch, EVENT), "ts").select(*self.events.schema.names)
-        fresh = batch.keep(self.events.unseen(arrived, batch.id))
+        stored = batch.keep(self.events.lookup(self._blocks_around(arrived, -1, 1), batch.id))
+        fresh = batch.keep(arrived.distinct().join(stored.select("msg_id"), "msg_id", "left_anti"))
         batch.alongside(self.events.append, fresh)
 
         changed = self._blocks_around(fresh, -1, 0)
-        events = union_all([fresh, self.events.lookup(self._blocks_around(fresh, -1, 1), batch.id)])
+        events = union_all([fresh, stored])
         flagged = self._in_block(flagged_windows(events, self.rule), f"window_end - {self.rule.window_ms}")
         windows = batch.compute(skew_join(flagged, changed.distinct(), changed.columns, "left_semi"))
         alerts = window_evidence(windows, events, self.rule, F.expr("count(*) AS n_events"))

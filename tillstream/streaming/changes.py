@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Broker, Feed, FolderBroker, MergedFeed
-from tillstream.sources.changelog import image_field, images, route
-from tillstream.sources.topics import DETAIL, ORDER, USER, latest_per_id, with_types
+from tillstream.sources.changelog import ENTRY_SCHEMA, decode, image_field, images, route, routed_topic
+from tillstream.sources.replay import replay
+from tillstream.sources.topics import CHANGE, DETAIL, ORDER, USER, latest_per_id, with_types
 from tillstream.streaming.ingest import OrderTableJob, UserTableJob, order_table
-from tillstream.streaming.job import Batch, Job, await_all
+from tillstream.streaming.job import Batch, Job, await_all, quarantine_table
 from tillstream.streaming.sales import SalesJob
 
 
@@ -22,7 +25,35 @@ def routed_topics(spark: SparkSession, store: str) -> FolderBroker:
     return FolderBroker(spark, f"{store}/routed")
 
 
-class RouterJob(Job):
+class ChangeJob(Job):
+    """A job on the change log, which it takes from an archive's files or from a broker's change topic."""
+
+    takes_repairs = False
+
+    def __init__(self, spark: SparkSession, store: str):
+        super().__init__(spark, store)
+        self.quarantine = quarantine_table(spark, store, self.name)
+        self.tables.append(self.quarantine)
+
+    @abstractmethod
+    def apply(self, entries: DataFrame, batch: Batch) -> None:
+        """Bring the tables up to date with a batch's entries, repeats included."""
+
+    def source(self, feed: Feed) -> DataFrame:
+        return feed.changelog_stream() if isinstance(feed, Archive) else decode(feed.stream(CHANGE))
+
+    def process(self, batch: Batch) -> None:
+        entries = batch.rows
+        if "bad" in entries.columns:
+            bad = batch.keep(entries).where("bad IS NOT NULL")
+            if not bad.isEmpty():
+                named = bad.selectExpr(f"'{self.name}' AS job", f"'{CHANGE.name}' AS topic", "bad.*")
+                batch.alongside(self.quarantine.upsert, named.distinct())
+            entries = entries.where("bad IS NULL").drop("bad")
+        self.apply(entries, batch)
+
+
+class RouterJob(ChangeJob):
     """Send inserted orders and lines, and inserted or updated users, to their topics as JSON messages.
 
     The topics are folders of the store unless another broker is given as ``output``.
@@ -36,11 +67,8 @@ class RouterJob(Job):
         self.output = output or self.topics
         self.routed = self.state(AppendTable, "routed_entries", "msg_id bigint", sort_by="msg_id")
 
-    def source(self, feed: Archive) -> DataFrame:
-        return route(feed.changelog_stream())
-
-    def process(self, batch: Batch) -> None:
-        messages = batch.keep(self.routed.unseen(batch.rows, batch.id))
+    def apply(self, entries: DataFrame, batch: Batch) -> None:
+        messages = batch.keep(self.routed.unseen(route(entries), batch.id))
         self.output.publish(messages, batch.id)
         self.routed.append(messages.where("row_pos = 0"), batch.id)
 
@@ -57,7 +85,27 @@ class RouterJob(Job):
         )
 
 
-class OrderMergeJob(Job):
+class ChangeIngestJob(RouterJob):
+    """Route the change log, and also keep every entry that changes rows, of any table, as it came."""
+
+    name = "change_ingest_job"
+
+    def __init__(self, spark: SparkSession, store: str, output: Broker | None = None):
+        super().__init__(spark, store, output)
+        self.entries = self.table(AppendTable, "change_entries", ENTRY_SCHEMA, sort_by="entry_id")
+
+    def apply(self, entries: DataFrame, batch: Batch) -> None:
+        batch.alongside(self.entries.append, self.entries.unseen(entries.where("entry_type = 'ROWDATA'"), batch.id))
+        super().apply(entries, batch)
+
+    def result(self) -> DataFrame:
+        """One row per changed database row, with the topic that it was sent to."""
+        entries = self.entries.read().withColumn("topic", F.coalesce(routed_topic(), F.lit("dropped")))
+        changes = entries.select("*", F.posexplode("row_images").alias("row_pos", "image"))
+        return changes.select("entry_id", "row_pos", "executed_at", "source_table", "event_type", "image.*", "topic")
+
+
+class OrderMergeJob(ChangeJob):
     """Merge the log's inserts, updates and deletes of orders into the store's order table.
 
     Versions are ranked by their place in the log, so merging an entry twice changes nothing.
@@ -69,11 +117,11 @@ class OrderMergeJob(Job):
         super().__init__(spark, store)
         self.orders = order_table(self)
 
-    def source(self, feed: Archive) -> DataFrame:
-        entries = feed.changelog_stream().where(
+    def apply(self, entries: DataFrame, batch: Batch) -> None:
+        of_orders = entries.where(
             "entry_type = 'ROWDATA' AND source_table = 'order_info' AND event_type IN ('INSERT', 'UPDATE', 'DELETE')"
         )
-        changes = images(entries).selectExpr(
+        changes = images(of_orders).selectExpr(
             "entry_id AS msg_id",
             "row_pos",
             "unix_micros(executed_at) AS arrived_us",
@@ -81,10 +129,8 @@ class OrderMergeJob(Job):
             "IF(event_type = 'DELETE', before, after) AS image",
         )
         fields = changes.withColumns({name: image_field("image", name) for name in ORDER.members})
-        return with_types(fields.drop("image"), ORDER)
-
-    def process(self, batch: Batch) -> None:
-        usable = batch.rows.where("id IS NOT NULL AND (last_change = 'DELETE' OR created_ms IS NOT NULL)")
+        orders = with_types(fields.drop("image"), ORDER)
+        usable = orders.where("id IS NOT NULL AND (last_change = 'DELETE' OR created_ms IS NOT NULL)")
         self.orders.upsert(latest_per_id(usable), batch.id, deleted="last_change = 'DELETE'")
 
     def result(self) -> DataFrame:
@@ -128,6 +174,15 @@ def cdc_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return RouterJob.run_over(spark, data_dir)
 
 
+def cdc_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every changed row as the router decodes it from the change topic, on which the archive's log is replayed."""
+    store = scratch_folder(spark, ChangeIngestJob.name)
+    broker = FolderBroker(spark, f"{store}/topics")
+    for _ in replay(Archive(spark, data_dir), [CHANGE], broker, pieces=2):
+        ChangeIngestJob(spark, store).catch_up(broker)
+    return ChangeIngestJob(spark, store).result()
+
+
 def cdc_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's present state, after the change log is merged into the order table."""
     store, archive = scratch_folder(spark, "order_merge"), Archive(spark, data_dir)

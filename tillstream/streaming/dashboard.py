@@ -8,26 +8,28 @@ from datetime import date, timedelta
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import DAY_US, day_of_micros, utc_micros
 from tillstream.operators.frames import conform, union_all
-from tillstream.plans.dashboard import METRICS, daily_totals, hourly_curves
+from tillstream.plans.dashboard import METRICS, active_counts, daily_totals, hourly_curves, recorded_counts
 from tillstream.plans.sales import sale_schema
-from tillstream.plans.search import DEFAULT_KEYWORD, charts, daily_answers, find_hits, hit_page, hit_shares
-from tillstream.scratch import scratch_folder
+from tillstream.plans.search import DEFAULT_KEYWORD, charts, find_hits, hit_page, hit_shares
+from tillstream.scratch import materialize, scratch_folder
 from tillstream.sinks.tables import AppendTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import FolderBroker
 from tillstream.sources.replay import replay
 from tillstream.sources.topics import ORDER, STARTUP
-from tillstream.streaming.devices import DailyActiveJob
+from tillstream.streaming.devices import ActiveCountsJob, DailyActiveJob
 from tillstream.streaming.ingest import OrderTableJob
 from tillstream.streaming.job import Job, await_all, await_caught_up, stopping
+from tillstream.streaming.orders import HourlyRevenueJob
 from tillstream.streaming.sales import SalesJob
 
 REFRESH_S = 5
+COUNTER_JOBS = (ActiveCountsJob, HourlyRevenueJob)
 
 _SNAPSHOT_SCHEMA = "refresh_no bigint, dt string, id string, hr string, today double, yesterday double"
 
@@ -40,47 +42,58 @@ class SearchResult(NamedTuple):
 
 
 class Dashboard:
-    """Reads the daily-active, order and sales tables of a store. A ``day`` is ``yyyy-MM-dd``."""
+    """Reads the tables of a store. A ``day`` is ``yyyy-MM-dd``.
+
+    If the ``COUNTER_JOBS`` run on the store, one day's figures come from its few counters. Otherwise
+    they are counted in the daily-active and order tables.
+    """
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.actives = DailyActiveJob(spark, store).actives
         self.orders = OrderTableJob(spark, store).orders
         self.sales = SalesJob(spark, store).sales
+        self.active_counts = ActiveCountsJob(spark, store).counts
+        self.revenue = HourlyRevenueJob(spark, store).hours
         self.snapshots = AppendTable(spark, f"{store}/dashboard_snapshots", _SNAPSHOT_SCHEMA, sort_by="refresh_no")
 
     def totals(self, day: str | None = None) -> DataFrame:
         """Active devices, new devices and order amount of one day, or of every day."""
         if day is None:
-            return daily_totals(self.actives.read(), self.orders.read())
+            return daily_totals(active_counts(self.actives.read()), self.orders.read())
         day, _ = _with_day_before(day)
-        return self._day_totals(day, self._orders_of(day))
+        return self._day_totals(day, self._amounts_of(day))
 
     def hours(self, day: str | None = None, metric: str | None = None) -> DataFrame:
         """Hourly values beside those of the day before, for one day and metric or for all."""
         if metric not in (None, *METRICS):
             raise ValueError(f"unknown metric {metric!r}, expected one of {METRICS}")
         if day is None:
-            curves = hourly_curves(self.actives.read(), self.orders.read())
+            curves = hourly_curves(recorded_counts(self.actives.read()), self.orders.read())
         else:
             days = _with_day_before(day)
-            curves = self._day_curves(days, self._orders_of(*days))
+            curves = self._day_curves(days, self._amounts_of(*days))
         return curves if metric is None else curves.where(F.col("id") == metric)
 
+    def sales_of(self, day: str) -> DataFrame:
+        """The sales whose order is from ``day``. A later match, never filed earlier, can take a line to another."""
+        of_day = F.col("dt") == day
+        first_filed = self.sales.versions().where(of_day).select(F.min("index_date")).first()[0]
+        return self.sales.read_where(of_day, rivals=F.col("index_date") >= F.lit(first_filed))
+
     def search(
         self, day: str, keyword: str | None = None, page: int = 1, page_size: int = 10, user_level: str | None = None
     ) -> SearchResult:
-        """Search one day's sales for any word of ``keyword``."""
-        sales = conform(self.sales.read_where(F.col("dt") == day), sale_schema("double"))
-        hits = find_hits(sales, keyword, user_level)
+        """Search one day's sales for any word of ``keyword``. The hits are found once, for both parts of the answer."""
+        hits = materialize(find_hits(conform(self.sales_of(day), sale_schema("double")), keyword, user_level))
         return SearchResult(hit_shares(hits).select("total", charts().alias("stat")), hit_page(hits, page, page_size))
 
     def figures(self, day: str) -> DataFrame:
         """A day's curves and totals, from the batches that are complete now. Totals have no hour."""
         days = _with_day_before(day)
-        orders = self._orders_of(*days)
-        totals = self._day_totals(days[0], orders).withColumnRenamed("value", "today")
-        return union_all([self._day_curves(days, orders), totals])
+        amounts = self._amounts_of(*days)
+        totals = self._day_totals(days[0], amounts).withColumnRenamed("value", "today")
+        return union_all([self._day_curves(days, amounts), totals])
 
     def store_snapshot(self, figures: DataFrame) -> DataFrame:
         """Store ``figures`` under the next ``refresh_no``, and return them as stored."""
@@ -89,20 +102,34 @@ class Dashboard:
         self.snapshots.append(figures.withColumn("refresh_no", F.lit(number)), number)
         return self.snapshots.written_by(number)
 
-    def _day_totals(self, day: str, orders: DataFrame) -> DataFrame:
-        """Of earlier days, only the rows of this day's devices are needed, to tell which of them are new."""
-        devices = self.actives.read(f"log_date = DATE'{day}'").select("mid")
-        history = self.actives.lookup(devices, where=f"log_date <= DATE'{day}'")
-        return daily_totals(history, orders).where(F.col("dt") == day)
+    def _day_totals(self, day: str, amounts: DataFrame) -> DataFrame:
+        if self.active_counts.parts():
+            counts = self.active_counts.read(_on("log_date", day))
+        else:
+            # Of earlier days, only the rows of this day's devices are needed, to tell which of them are new.
+            devices = self.actives.read(_on("log_date", day)).select("mid")
+            counts = active_counts(self.actives.lookup(devices, where=f"log_date <= DATE'{day}'"))
+        return daily_totals(counts, amounts).where(F.col("dt") == day)
+
+    def _day_curves(self, days: tuple[str, str], amounts: DataFrame) -> DataFrame:
+        if self.active_counts.parts():
+            counts = self.active_counts.read(_on("log_date", *days))
+        else:
+            counts = recorded_counts(self.actives.read(_on("log_date", *days)))
+        return hourly_curves(counts, amounts).where(F.col("dt") == days[0])
+
+    def _amounts_of(self, *days: str) -> DataFrame:
+        """The days' order amounts, and a row without one so that the first day is answered even if empty."""
+        if self.revenue.parts():
+            hours = self.revenue.read(_on("create_date", *days))
+            amounts = hours.where("n_amounts > 0").withColumnRenamed("amount", "total_amount")
+        else:
+            amounts = self.orders.read_days(*days)
+        return union_all([amounts, self.spark.sql(f"SELECT DATE'{days[0]}' AS create_date, '00' AS create_hour")])
 
-    def _day_curves(self, days: tuple[str, str], orders: DataFrame) -> DataFrame:
-        actives = self.actives.read(f"CAST(log_date AS STRING) IN {days}")
-        return hourly_curves(actives, orders).where(F.col("dt") == days[0])
 
-    def _orders_of(self, asked_day: str, *other_days: str) -> DataFrame:
-        """The days' orders, and a row without an amount so that the asked day is answered even if empty."""
-        blank = self.spark.sql(f"SELECT DATE'{asked_day}' AS create_date, '00' AS create_hour")
-        return union_all([self.orders.read_days(asked_day, *other_days), blank])
+def _on(column: str, *days: str) -> Column:
+    return F.col(column).isin(*map(date.fromisoformat, days))
 
 
 def _with_day_before(day: str) -> tuple[str, str]:
@@ -141,12 +168,23 @@ def dashboard_hours(spark: SparkSession, data_dir: str, day: str | None = None,
 
 
 def dashboard_search(
-    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, page_size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    day: str | None = None,
+    keyword: str = DEFAULT_KEYWORD,
+    page: int = 2,
+    page_size: int = 5,
+    user_level: str | None = None,
 ) -> DataFrame:
-    """The dashboard's search of the stored sales for every day: hits, charts and first page, as JSON."""
-    sales = _loaded_dashboard(spark, data_dir, SalesJob).sales.read()
-    answers = daily_answers(find_hits(sales, keyword), page_size)
-    return answers.withColumns({part: F.to_json(part, {"ignoreNullFields": "false"}) for part in ("stat", "detail")})
+    """One search of the stored sales: the whole sales on its page, each with the total of hits and the charts as JSON.
+
+    ``day`` is by default the one with most orders. An empty page is one row without a sale.
+    """
+    dashboard = _loaded_dashboard(spark, data_dir, SalesJob)
+    found = dashboard.search(day or _busiest_day(Archive(spark, data_dir)), keyword, page, page_size, user_level)
+    total, stat = found.summary.select("total", F.to_json("stat")).first()
+    sales = union_all([found.page, spark.range(int(found.page.isEmpty())).select()])
+    return sales.select(F.lit(total).cast("bigint").alias("total"), F.lit(stat).alias("stat"), "*")
 
 
 def dashboard_live_refresh(
@@ -163,7 +201,7 @@ def dashboard_live_refresh(
     cuts = [utc_micros(day) + DAY_US * part // n_refreshes for part in range(1, n_refreshes)]
     pieces = replay(archive, [STARTUP, ORDER], broker, cuts)
     next(pieces)
-    with stopping(job(spark, store).start(broker) for job in (DailyActiveJob, OrderTableJob)) as queries:
+    with stopping(job(spark, store).start(broker) for job in COUNTER_JOBS) as queries:
         for _ in islice(ticks(interval_s), n_refreshes):
             await_caught_up(queries)
             figures = dashboard.figures(day)

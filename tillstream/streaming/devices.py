@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.sketches import distinct_estimate, distinct_sketch
 from tillstream.functions.times import SLOT_US, day_of_millis, floor_div, hour_label
-from tillstream.operators.frames import conform
+from tillstream.operators.frames import conform, union_all
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans.activity import LAUNCH_FIELDS, launch_schema
-from tillstream.sinks.tables import KeyedTable
+from tillstream.plans.dashboard import active_counts
+from tillstream.sinks.tables import CounterTable, KeyedTable
 from tillstream.sources.brokers import Feed
-from tillstream.sources.topics import STARTUP, only_good, parse
+from tillstream.sources.topics import STARTUP, in_time_zone, only_good, parse
 from tillstream.streaming.job import AggregateJob, Batch, TopicJob
 
 _DEVICE_DAY = ["mid", "log_date"]
 
 
-class DailyActiveJob(TopicJob):
+def _first_to_arrive() -> list[Column | str]:
+    return ["slot", "ts", F.asc_nulls_last("uid"), "msg_id"]
+
+
+class LaunchJob(TopicJob):
+    """A job on app launches whose days and hours are those of the shop's ``time_zone``."""
+
+    def __init__(self, spark: SparkSession, store: str, time_zone: str = "UTC"):
+        super().__init__(spark, store)
+        self.time_zone = time_zone
+
+    def launches(self, batch: Batch) -> DataFrame:
+        """The batch's good start-ups with their ``slot`` of arrival."""
+        startups = in_time_zone(self.good(batch, STARTUP), self.time_zone)
+        return startups.withColumn("slot", floor_div("arrived_us", SLOT_US))
+
+
+class DailyActiveJob(LaunchJob):
     """Record each device once per day, with the launch that arrived first.
 
     Launches of one slot count as simultaneous and the device's clock decides among them. The table
@@ -26,28 +44,56 @@ class DailyActiveJob(TopicJob):
     """
 
     name = "dau_job"
-    reads = {STARTUP: ("mid", *LAUNCH_FIELDS, "log_date", "log_hour", "ts")}
+    reads = {STARTUP: ("mid", *LAUNCH_FIELDS, "ts")}
 
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self._order = ["slot", "ts", F.asc_nulls_last("uid"), "msg_id"]
+    def __init__(self, spark: SparkSession, store: str, time_zone: str = "UTC"):
+        super().__init__(spark, store, time_zone)
         schema = f"{launch_schema('date')}, slot bigint, msg_id bigint"
-        self.actives = self.table(
-            KeyedTable, "daily_active", schema, key=_DEVICE_DAY, prefer=self._order, partition_by="log_date"
-        )
+        layout = {"key": _DEVICE_DAY, "partition_by": "log_date", "sort_by": "mid"}
+        self.actives = self.table(KeyedTable, "daily_active", schema, prefer=_first_to_arrive(), **layout)
 
     def process(self, batch: Batch) -> None:
-        startups = self.good(batch, STARTUP).withColumn("slot", floor_div("arrived_us", SLOT_US))
+        startups = self.launches(batch)
         stored = self.actives.lookup(startups.select(*_DEVICE_DAY), batch.id)
         seen = stored.selectExpr(*_DEVICE_DAY, "slot AS seen_slot")
-        firsts = first_per_key(startups, _DEVICE_DAY, self._order).join(seen, _DEVICE_DAY, "left")
+        firsts = first_per_key(startups, _DEVICE_DAY, _first_to_arrive()).join(seen, _DEVICE_DAY, "left")
         self.actives.upsert(firsts.where("seen_slot IS NULL OR slot <= seen_slot"), batch.id)
 
     def result(self) -> DataFrame:
         return conform(self.actives.read(), launch_schema("string"))
 
 
-class HourlyActiveJob(TopicJob):
+class ActiveCountsJob(LaunchJob):
+    """Keep the dashboard's counters: per hour, the devices recorded in it and those of them that are new.
+
+    The counters lose what a batch's devices gave them so far and gain what they give now, so a late
+    launch can move a device to another hour, or its first day further back.
+    """
+
+    name = "active_counts_job"
+    reads = {STARTUP: ("mid", "uid", "ts")}
+
+    def __init__(self, spark: SparkSession, store: str, time_zone: str = "UTC"):
+        super().__init__(spark, store, time_zone)
+        hour = "log_date date, log_hour string"
+        counted = f"mid string, {hour}, slot bigint, ts bigint, uid string, msg_id bigint"
+        self.counted = self.state(KeyedTable, "counted_days", counted, key=_DEVICE_DAY, sort_by="mid")
+        counts, key = f"{hour}, n_active bigint, n_new bigint", ["log_date", "log_hour"]
+        self.counts = self.table(CounterTable, "active_counts", counts, key=key, sort_by="log_date")
+
+    def process(self, batch: Batch) -> None:
+        launches = self.launches(batch)
+        old = batch.keep(self.counted.lookup(launches.select("mid"), batch.id))
+        new = batch.keep(first_per_key(union_all([launches, old]), _DEVICE_DAY, _first_to_arrive()))
+        batch.alongside(self.counted.upsert, new.where("arrived_us IS NOT NULL"))
+        taken_back = active_counts(old).withColumns({name: -F.col(name) for name in ("n_active", "n_new")})
+        self.counts.add(union_all([active_counts(new), taken_back]), batch.id)
+
+    def result(self) -> DataFrame:
+        return self.counts.read().where("n_active > 0")
+
+
+class HourlyActiveJob(LaunchJob):
     """Keep hourly counters of active devices that correct themselves when late start-ups arrive.
 
     A device's active hours of a day are a bit mask. When the mask changes, the counters lose what
@@ -55,18 +101,17 @@ class HourlyActiveJob(TopicJob):
     """
 
     name = "dau_hourly_job"
-    reads = {STARTUP: ("mid", "log_date", "log_hour")}
+    reads = {STARTUP: ("mid", "ts")}
 
-    def __init__(self, spark: SparkSession, store: str):
-        super().__init__(spark, store)
-        self.masks = self.state(
-            KeyedTable, "masks", "mid string, log_date date, hours int", key=_DEVICE_DAY, partition_by="log_date"
-        )
+    def __init__(self, spark: SparkSession, store: str, time_zone: str = "UTC"):
+        super().__init__(spark, store, time_zone)
+        layout = {"key": _DEVICE_DAY, "partition_by": "log_date", "sort_by": "mid"}
+        self.masks = self.state(KeyedTable, "masks", "mid string, log_date date, hours int", **layout)
         schema = "log_date date, hour int, n_active bigint, n_first bigint"
-        self.counters = self.table(KeyedTable, "hourly_active", schema, key=["log_date", "hour"])
+        self.counters = self.table(CounterTable, "hourly_active", schema, key=["log_date", "hour"])
 
     def process(self, batch: Batch) -> None:
-        startups = self.good(batch, STARTUP)
+        startups = self.launches(batch)
         stored = self.masks.lookup(startups.select(*_DEVICE_DAY), batch.id)
         changed = batch.keep(
             startups.groupBy(*_DEVICE_DAY)

@@ -11,9 +11,11 @@ import logging
 import threading
 import zlib
 from abc import ABC, abstractmethod
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from itertools import accumulate, pairwise
 from typing import ClassVar, NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.util import inheritable_thread_target
 
 from tillstream.files import Location
-from tillstream.functions.times import SLOT_S
+from tillstream.functions.times import HOUR_US, SLOT_S, floor_div
 from tillstream.operators.frames import union_all
 from tillstream.scratch import scratch_folder
-from tillstream.sinks.tables import AppendTable, KeyedTable
+from tillstream.sinks.tables import KEYS_PER_LIST, AppendTable, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Feed
 from tillstream.sources.topics import Topic, parse
@@ -38,15 +40,25 @@ QUARANTINE_SCHEMA = (
 
 # PySpark prepares for foreachBatch on its first use, which two threads must not do at once.
 _FIRST_USE = threading.Lock()
+_MOST_RANGES = 16
+_LONGEST_PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 log = logging.getLogger(__name__)
 
 
-def batch_writer(rows: DataFrame, handle: Callable[[DataFrame, int], None], once: bool = False) -> DataStreamWriter:
-    """A writer that calls ``handle`` every slot, or with ``once`` on what is there and then stops."""
+def quarantine_table(spark: SparkSession, store: str, writer: str) -> KeyedTable:
+    """The bad messages that each job of a store has met. Once cleared, a message stays out if it comes again."""
+    key, cleared_first = ["job", "topic", "msg_id", "row_pos"], [F.desc("_deleted")]
+    return KeyedTable(spark, f"{store}/quarantine", QUARANTINE_SCHEMA, key=key, prefer=cleared_first, writer=writer)
+
+
+def batch_writer(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], once: bool = False, interval_s: int = SLOT_S
+) -> DataStreamWriter:
+    """A writer that calls ``handle`` at every interval, or with ``once`` on what is there and then stops."""
     with _FIRST_USE:
         writer = rows.writeStream.foreachBatch(handle)
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=f"{SLOT_S} seconds")
+    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=f"{interval_s} seconds")
 
 
 @contextmanager
@@ -74,28 +86,36 @@ def await_caught_up(queries: Sequence[StreamingQuery]) -> None:
 
 
 class Arrivals(NamedTuple):
-    """When the first and the last good message of a topic in a batch arrived."""
+    """When the first and the last of some good messages of a batch arrived."""
 
     first_us: int
     last_us: int
 
 
 class Batch:
-    """One micro-batch, with the frames cached for it and the writes running beside it."""
+    """One micro-batch, with the frames cached for it and the writes running beside it.
+
+    ``arrivals`` has an entry for each topic and each hour in which good messages of it arrived.
+    """
 
     def __init__(self, rows: DataFrame, batch_id: int):
         self.rows = rows
         self.id = batch_id
-        self.arrivals: dict[Topic, Arrivals] = {}
+        self.arrivals: dict[Topic, list[Arrivals]] = {}
         self._cached: list[DataFrame] = []
         self._pool = ThreadPoolExecutor()
         self._writes: list[Future] = []
 
-    @property
-    def span(self) -> Arrivals:
-        """The first and the last arrival over all topics."""
-        firsts, lasts = zip(*self.arrivals.values())
-        return Arrivals(min(firsts), max(lasts))
+    def ranges(self, topics: Iterable[Topic], margin_us: int = 0) -> list[Arrivals]:
+        """A few ranges of time, in order, that hold these topics' messages with a margin on both sides.
+
+        One message from last week among live ones thus does not make a job look at the whole week.
+        """
+        hours = sorted(hour for topic in topics for hour in self.arrivals.get(topic, ()))
+        reached = list(accumulate((hour.last_us for hour in hours), max))
+        gaps = sorted((hour.first_us - end, place) for place, (hour, end) in enumerate(zip(hours[1:], reached), 1))
+        cuts = sorted({0, len(hours), *(place for gap, place in gaps[1 - _MOST_RANGES :] if gap > HOUR_US)})
+        return [Arrivals(hours[a].first_us - margin_us, reached[b - 1] + margin_us) for a, b in pairwise(cuts)]
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` until the batch ends."""
@@ -130,12 +150,15 @@ class Job(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    takes_repairs: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = store
         self.tables: list[AppendTable] = []
         self._shown_rows = 0
+        self._housekeeper = ThreadPoolExecutor(1)
+        self._chores: deque[Future] = deque()
 
     @abstractmethod
     def source(self, feed: Feed) -> DataFrame:
@@ -163,12 +186,15 @@ class Job(ABC):
         """After every batch, print the first rows that it wrote to each table other than the job's state."""
         self._shown_rows = n_rows
 
-    def start(self, feed: Feed, once: bool = False) -> StreamingQuery:
+    def start(self, feed: Feed, once: bool = False, interval_s: int = SLOT_S) -> StreamingQuery:
         """Resume from the checkpoint. With ``once`` the query ends when it has caught up."""
         checkpoint = f"{self.store}/checkpoints/{self.name}"
         if not Location(self.spark, checkpoint).exists():
             self._require_tables_up_to(-1)
-        return batch_writer(self.source(feed), self.handle, once).start(
+        # Of a longer list of looked-up keys, Parquet would use only the range to skip pages.
+        if self.spark.conf.get(_LONGEST_PUSHED_LIST, None) is None:
+            self.spark.conf.set(_LONGEST_PUSHED_LIST, KEYS_PER_LIST)
+        return batch_writer(self.source(feed), self.handle, once, interval_s).start(
             outputMode=self.output_mode,
             queryName=f"{self.name}_{zlib.crc32(self.store.encode()):08x}",
             checkpointLocation=checkpoint,
@@ -177,17 +203,25 @@ class Job(ABC):
     def catch_up(self, feed: Feed) -> None:
         """Process all that has come since the last run, and stop."""
         await_all([self.start(feed, once=True)])
+        self.await_housekeeping()
+
+    def await_housekeeping(self) -> None:
+        """Wait for the compactions that run beside the batches."""
+        while self._chores:
+            self._chores.popleft().result()
 
     def compact(self) -> None:
         """While the job is stopped, merge each table's folders but for the last, which may be replayed."""
+        self.await_housekeeping()
         for table in self.tables:
             table.compact(before=table.last_batch())
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
         """What Spark calls for every micro-batch."""
         self._require_tables_up_to(batch_id)
-        for table in self.tables:
-            table.tidy(batch_id)
+        while self._chores and self._chores[0].done():
+            self._chores.popleft().result()
+        self._chores.extend(self._housekeeper.submit(table.tidy, batch_id) for table in self.tables)
         with Batch(rows, batch_id) as batch:
             self.dispatch(batch)
         for table in self.tables:
@@ -240,9 +274,8 @@ class TopicJob(Job):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.quarantine = self.table(
-            KeyedTable, "quarantine", QUARANTINE_SCHEMA, key=["job", "topic", "msg_id", "row_pos"]
-        )
+        self.quarantine = quarantine_table(spark, store, self.name)
+        self.tables.append(self.quarantine)
         self.receipts: AppendTable | None = None
 
     def keep_receipts(self) -> None:
@@ -270,10 +303,13 @@ class TopicJob(Job):
 
     def dispatch(self, batch: Batch) -> None:
         """Set bad messages aside, note when each topic's good ones arrived, and process these."""
-        kinds = batch.keep(batch.rows).groupBy("topic", F.expr("reason IS NULL AS is_good"))
+        hour = floor_div("arrived_us", HOUR_US)
+        kinds = batch.keep(batch.rows).groupBy("topic", F.expr("reason IS NULL AS is_good"), hour)
         summary = kinds.agg(F.count("*").alias("n"), F.min("arrived_us"), F.max("arrived_us")).collect()
         topics = {topic.name: topic for topic in self.reads}
-        batch.arrivals = {topics[name]: Arrivals(*times) for name, is_good, _, *times in summary if is_good}
+        for name, is_good, _, _, *times in summary:
+            if is_good:
+                batch.arrivals.setdefault(topics[name], []).append(Arrivals(*times))
         n_rows, n_bad = sum(kind.n for kind in summary), sum(kind.n for kind in summary if not kind.is_good)
         log.info("%s: batch %d has %d rows, %d of them bad", self.name, batch.id, n_rows, n_bad)
         if n_bad:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.frames import union_all
 from tillstream.scratch import materialize, scratch_folder
-from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.tables import CounterTable, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.replay import in_arrival_order
 from tillstream.sources.topics import IDENTITY_SCHEMA, ORDER, latest_per_id
@@ -29,7 +29,7 @@ class HourlyRevenueJob(TopicJob):
         counted = f"id string, total_amount decimal(14, 2), {hour}, {IDENTITY_SCHEMA}"
         self.counted = self.state(KeyedTable, "counted_orders", counted, key=["id"], sort_by="id")
         totals = f"{hour}, n_orders bigint, n_amounts bigint, amount decimal(28, 2)"
-        self.hours = self.table(KeyedTable, "hourly_revenue", totals, key=_HOUR)
+        self.hours = self.table(CounterTable, "hourly_revenue", totals, key=_HOUR, sort_by="create_date")
 
     def process(self, batch: Batch) -> None:
         messages = self.good(batch, ORDER)
@@ -45,10 +45,11 @@ class HourlyRevenueJob(TopicJob):
             )
             for orders, sign in ((new, 1), (old, -1))
         )
-        self.hours.add(changes, batch.id, deleted="n_orders = 0")
+        self.hours.add(changes, batch.id)
 
     def result(self) -> DataFrame:
-        return self.hours.read().selectExpr(
+        filled = self.hours.read().where("n_orders > 0")
+        return filled.selectExpr(
             "CAST(create_date AS STRING)",
             "create_hour",
             "n_orders",

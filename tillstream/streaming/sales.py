@@ -1,7 +1,8 @@
 """Jobs that join the order and order-line streams, where either side may arrive first.
 
 Spark's stream-stream join lists every pair of an order id in one task, though a line needs only its
-best partner. These jobs keep the last seconds of both topics and find that partner directly.
+best partner, and it drops what is delivered behind its watermark. These jobs look up the seconds
+around each batch in a journal of both topics and find that partner directly.
 """
 
 from __future__ import annotations
@@ -9,103 +10,127 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import BLOCK_US, SECOND_US, day_of_micros
+from tillstream.functions.times import BLOCK_US, DAY_US, SECOND_US, day_of_micros, within
 from tillstream.operators.frames import conform, text_columns, union_all
+from tillstream.operators.joins import skew_join
 from tillstream.operators.temporal import asof_join, pause_starts
 from tillstream.plans.sales import (
     DEFAULT_WAIT_S,
     SALE_INPUTS,
     flag_met,
-    latest_match_first,
     match_lines,
     sale_schema,
+    sales_table,
     standing_matches,
     with_buyers,
+    with_current_buyers,
 )
 from tillstream.scratch import scratch_folder
-from tillstream.sinks.tables import AppendTable, KeyedTable
+from tillstream.sinks.tables import AppendTable, KeyedTable, matching
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import DETAIL, IDENTITY_SCHEMA, ORDER, USER
-from tillstream.streaming.buffer import DEFAULT_DISORDER_S, Buffer, Intake
+from tillstream.streaming.ingest import UserTableJob
 from tillstream.streaming.job import Batch, TopicJob
+from tillstream.streaming.journal import Journal
 
-_POSITION = "struct<committed_us: bigint, msg_id: bigint, row_pos: int>"
+_SIDES = (ORDER, DETAIL)
 
 
 class WaitingJob(TopicJob):
-    """A job whose messages wait up to ``wait_s`` seconds in a buffer for their partners."""
+    """A job whose orders and lines are partners if they arrive within ``wait_s`` seconds."""
 
-    buffered_columns: str
+    reads = {ORDER: ("id",), DETAIL: ("id", "order_id")}
+    journal_columns = "id string, order_id string"
 
-    def __init__(
-        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
-    ):
+    def __init__(self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S):
         super().__init__(spark, store)
         self.wait_s = wait_s
         self.wait_us = wait_s * SECOND_US
-        self.buffer = Buffer(self, [ORDER, DETAIL], self.buffered_columns, disorder_s)
+        self.journal = Journal(self, _SIDES, self.journal_columns)
+
+
+class MatchingJob(WaitingJob):
+    """A job that writes the sales table, filing each sale under the day of its match in ``time_zone``."""
+
+    journal_columns = (
+        "id string, order_status string, create_time string, user_id string,"
+        " order_id string, sku_id string, sku_name string, order_price decimal(14, 2)"
+    )
 
+    def __init__(self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, time_zone: str = "UTC"):
+        super().__init__(spark, store, wait_s)
+        self.time_zone = time_zone
+        self.users = UserTableJob(spark, store).users
+        self.sales = sales_table(spark, store, self.name)
+        self.tables.append(self.sales)
+
+    def new_matches(self, batch: Batch) -> DataFrame:
+        """The best pairs around the batch. Each is a true pair, so the table's order settles the rest."""
+        self.journal.record(batch)
+        messages = self.journal.around(batch, batch.ranges(_SIDES, self.wait_us))
+        details, orders = (self.of_topic(messages, topic) for topic in (DETAIL, ORDER))
+        since_us = batch.ranges(_SIDES)[0].first_us
+        return match_lines(details, orders, self.wait_s, self.time_zone).where(f"matched_us >= {since_us}")
 
-class SalesJob(WaitingJob):
-    """Build the sales table: order lines that meet their order in time, with the buyer's attributes.
+    def result(self) -> DataFrame:
+        return conform(self.sales.read(), f"{sale_schema('double')}, index_date string")
+
+
+class SalesJob(MatchingJob):
+    """Build the sales table: order lines that meet their order in time, with the buyer as known at the match.
 
-    Users are read in the same query. Sales do not wait for their topic: if it lags, the stored sales
-    that a late user message applies to are written again.
+    Buyers come from the user messages that the job reads itself and from the store's user table, so
+    it also knows those from before it started. Sales do not wait for the user topic: if it lags, the
+    stored sales that a late user message applies to are written again.
     """
 
     name = "sale_detail_job"
     reads = SALE_INPUTS
-    buffered_columns = (
-        "id string, order_status string, create_time string, user_id string,"
-        " order_id string, sku_id string, sku_name string, order_price decimal(14, 2)"
-    )
 
-    def __init__(
-        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
-    ):
-        super().__init__(spark, store, wait_s, disorder_s)
+    def __init__(self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, time_zone: str = "UTC"):
+        super().__init__(spark, store, wait_s, time_zone)
         versions = f"{IDENTITY_SCHEMA}, {text_columns(*self.reads[USER])}"
-        self.user_versions = self.state(AppendTable, "user_versions", versions)
-        schema = (
-            f"{sale_schema('decimal(14, 2)')}, index_date date,"
-            f" matched_us bigint, detail_position {_POSITION}, order_position {_POSITION}"
-        )
-        layout = {"key": ["order_detail_id"], "partition_by": "index_date", "sort_by": "dt"}
-        self.sales = self.table(KeyedTable, "sales", schema, prefer=latest_match_first(), **layout)
+        self.user_versions = self.state(AppendTable, "user_versions", versions, sort_by="id")
 
     def process(self, batch: Batch) -> None:
-        intake, new_users, changed = self.buffer.open(batch), self.good(batch, USER), []
-        if batch.arrivals.keys() & {ORDER, DETAIL}:
-            changed.append(self._new_matches(intake, batch))
+        new_users, changed = self.good(batch, USER), []
+        newest_us, ranges = self.journal.table.newest(batch.id), batch.ranges(self.reads)
+        if batch.ranges(_SIDES):
+            changed.append(self.new_matches(batch))
         if USER in batch.arrivals:
             batch.alongside(self.user_versions.append, new_users.distinct())
-            if batch.arrivals[USER].first_us <= intake.old_newest_us:
-                changed.append(self._sales_since(new_users, batch))
+            if (since_us := batch.ranges([USER])[0].first_us) <= newest_us:
+                changed.append(self._sales_since(since_us, new_users, batch))
         if changed:
             matches = batch.keep(standing_matches(union_all(changed)))
-            known_users = self.user_versions.lookup(matches.selectExpr("user_id AS id"), batch.id)
-            span_us = batch.span.first_us, max(batch.span.last_us, intake.old_newest_us)
-            self.sales.upsert(with_buyers(matches, union_all([new_users, known_users]), span_us), batch.id)
+            users = union_all([new_users, *self._known_versions(matches, batch)])
+            span_us = ranges[0].first_us, max(ranges[-1].last_us, newest_us)
+            self.sales.upsert(with_buyers(matches, users, span_us), batch.id)
+
+    def _known_versions(self, matches: DataFrame, batch: Batch) -> list[DataFrame]:
+        """What is stored about these matches' buyers, if anything. Both tables are sorted by id."""
+        if not self.user_versions.parts(batch.id) and not self.users.parts():
+            return []
+        stored = union_all([self.user_versions.read(before=batch.id), self.users.versions()])
+        return [matching(stored, matches.selectExpr("user_id AS id"), ordered="id")]
+
+    def _sales_since(self, since_us: int, new_users: DataFrame, batch: Batch) -> DataFrame:
+        """The stored sales of these users that were matched from that time on. No zone is a day behind UTC."""
+        is_later = (F.col("index_date") >= day_of_micros(f"{since_us - DAY_US}L")) & (F.col("matched_us") >= since_us)
+        stored = self.sales.lookup(new_users.selectExpr("id AS user_id"), batch.id, is_later)
+        return stored.drop("user_gender", "user_age", "user_level")
 
-    def result(self) -> DataFrame:
-        return conform(self.sales.read(), f"{sale_schema('double')}, index_date string")
 
-    def _new_matches(self, intake: Intake, batch: Batch) -> DataFrame:
-        messages = union_all([intake.fresh, intake.held])
-        batch.alongside(self.buffer.hold, messages.where(f"arrived_us >= {intake.horizon_us - self.wait_us}"))
+class StoredUsersSalesJob(MatchingJob):
+    """Build the sales table without reading the user topic: each buyer is the user table's row at that moment."""
 
-        # A match from before the batch's first order or line cannot have changed.
-        since_us = min(times.first_us for topic, times in batch.arrivals.items() if topic != USER)
-        recent = messages.where(f"arrived_us >= {since_us - self.wait_us}")
-        details, orders = (self.of_topic(recent, topic) for topic in (DETAIL, ORDER))
-        return match_lines(details, orders, self.wait_s).where(f"matched_us >= {since_us}")
+    name = "stored_users_sales_job"
+    reads = {topic: SALE_INPUTS[topic] for topic in _SIDES}
 
-    def _sales_since(self, new_users: DataFrame, batch: Batch) -> DataFrame:
-        """The stored sales of these users that were matched after the first of their messages arrived."""
-        since_us = batch.arrivals[USER].first_us
-        is_later = (F.col("index_date") >= day_of_micros(f"{since_us}L")) & (F.col("matched_us") >= since_us)
-        stored = self.sales.lookup(new_users.selectExpr("id AS user_id"), batch.id, is_later)
-        return stored.drop("user_gender", "user_age", "user_level")
+    def process(self, batch: Batch) -> None:
+        matches = batch.keep(standing_matches(self.new_matches(batch)))
+        buyers = self.users.lookup(matches.selectExpr("user_id AS id"))
+        self.sales.upsert(with_current_buyers(matches, buyers, "index_date"), batch.id)
 
 
 def settle_lines(messages: DataFrame, wait_us: int) -> DataFrame:
@@ -139,23 +164,33 @@ class ExtendingWaitJob(WaitingJob):
     """Match order lines to orders, where each new waiting line extends the wait of its order's others."""
 
     name = "extending_wait_job"
-    reads = {ORDER: ("id",), DETAIL: ("id", "order_id")}
-    buffered_columns = "id string, order_id string"
 
-    def __init__(
-        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
-    ):
-        super().__init__(spark, store, wait_s, disorder_s)
+    def __init__(self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S):
+        super().__init__(spark, store, wait_s)
         schema = "msg_id bigint, row_pos int, id string, order_id string, match_kind string, settled_us bigint"
         self.matches = self.table(KeyedTable, "line_matches", schema, key=["msg_id", "row_pos"], prefer=["settled_us"])
 
     def process(self, batch: Batch) -> None:
-        intake = self.buffer.open(batch)
-        messages = union_all([_by_order_id(intake.fresh), intake.held])
-        lines = batch.keep(settle_lines(messages, self.wait_us))
-        orders = messages.where("topic = 'order'").withColumn("settled_us", F.expr(f"arrived_us + {self.wait_us}"))
-        self.matches.upsert(lines.where(f"match_kind IS NOT NULL AND settled_us >= {batch.span.first_us}"), batch.id)
-        self.buffer.hold(union_all([lines, orders]).where(f"settled_us >= {intake.horizon_us}"), batch.id)
+        """A further message can only bring a match about or forward, so the earliest one stands."""
+        self.journal.record(batch)
+        lines, since_us = settle_lines(self._whole_waits(batch), self.wait_us), batch.ranges(_SIDES)[0].first_us
+        self.matches.upsert(lines.where(f"match_kind IS NOT NULL AND settled_us >= {since_us}"), batch.id)
+
+    def _whole_waits(self, batch: Batch) -> DataFrame:
+        """The messages of the batch's orders, as far back and ahead as their lines keep each other waiting."""
+        order_ids = _by_order_id(self.journal.fresh(batch)).select("order_id").distinct()
+        margin_us = 4 * self.wait_us + 1
+        while True:
+            around = _by_order_id(self.journal.around(batch, batch.ranges(_SIDES, margin_us)))
+            messages = batch.keep(skew_join(around, order_ids, ["order_id"], "left_semi"))
+            beyond = ", ".join(f"{first} - arrived_us, arrived_us - {last}" for first, last in batch.ranges(_SIDES))
+            margins = messages.selectExpr("order_id", "topic", f"posexplode(array({beyond})) AS (margin, distance)")
+            # A wait can cross a margin only if no order ends it there and a line is near its far edge.
+            crosses = F.expr(f"every(topic = 'detail') AND max(distance) >= {margin_us - self.wait_us} AS crosses")
+            waits = margins.where(f"distance BETWEEN 1 AND {margin_us}").groupBy("order_id", "margin").agg(crosses)
+            if waits.where("crosses").isEmpty():
+                return messages
+            margin_us *= 4
 
     def result(self) -> DataFrame:
         return self.matches.read().selectExpr(
@@ -168,39 +203,35 @@ class ExtendingWaitJob(WaitingJob):
 
 
 class UnmatchedJob(WaitingJob):
-    """Record the orders and order lines whose wait ran out without a partner."""
+    """Record the orders and order lines that have no partner, with the time at which their wait runs out.
+
+    A message is listed at once, and taken off the list if its partner is delivered later.
+    """
 
     name = "unmatched_job"
-    reads = {ORDER: ("id",), DETAIL: ("id", "order_id")}
-    buffered_columns = "id string, order_id string, met boolean"
 
-    def __init__(
-        self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S, disorder_s: int = DEFAULT_DISORDER_S
-    ):
-        super().__init__(spark, store, wait_s, disorder_s)
-        schema = f"topic string, {IDENTITY_SCHEMA}, id string, order_id string"
-        self.unmatched = self.table(AppendTable, "unmatched", schema)
+    def __init__(self, spark: SparkSession, store: str, wait_s: int = DEFAULT_WAIT_S):
+        super().__init__(spark, store, wait_s)
+        message = "message struct<topic: string, msg_id: bigint, row_pos: int>"
+        schema = f"{message}, arrived_us bigint, id string, order_id string"
+        self.unmatched = self.table(KeyedTable, "unmatched", schema, key=["message"], sort_by="arrived_us")
 
     def process(self, batch: Batch) -> None:
-        intake = self.buffer.open(batch)
-        rows = union_all([_by_order_id(intake.fresh), intake.held])
-        messages = rows.groupBy(*self.unmatched.schema.names).agg(F.expr("max(met) <=> true AS met_before"))
+        self.journal.record(batch)
+        rows = _by_order_id(self.journal.around(batch, batch.ranges(_SIDES, 2 * self.wait_us)))
         partners = rows.withColumn("topic", F.expr("IF(topic = 'order', 'detail', 'order')"))
-        flagged = flag_met(messages, partners, ["topic", "order_id"], self.wait_s)
-        checked = batch.keep(flagged.withColumn("met", F.expr("met OR met_before")))
-        is_over = f"arrived_us < {intake.horizon_us - self.wait_us}"
-        self.unmatched.append(checked.where(f"{is_over} AND NOT met"), batch.id)
-        self.buffer.hold(checked.where(f"NOT {is_over}"), batch.id)
+        is_open = within("arrived_us", batch.ranges(_SIDES, self.wait_us))
+        alone = flag_met(rows.where(is_open).distinct(), partners, ["topic", "order_id"], self.wait_s).where("NOT met")
+        listed = alone.selectExpr("struct(topic, msg_id, row_pos) AS message", "arrived_us", "id", "order_id")
+        self.unmatched.replace(self.unmatched.read(is_open, batch.id), listed, batch.id)
 
     def result(self) -> DataFrame:
         """The expired messages, and those that will expire unless their partner still comes."""
-        next_batch = self.buffer.table.last_batch() + 1
-        alone = union_all([self.unmatched.read(before=next_batch), self.buffer.table.read("NOT met", next_batch)])
-        return alone.selectExpr(
-            "topic AS side",
-            "msg_id",
+        return self.unmatched.read().selectExpr(
+            "message.topic AS side",
+            "message.msg_id",
             "order_id",
-            "IF(topic = 'detail', id, NULL) AS order_detail_id",
+            "IF(message.topic = 'detail', id, NULL) AS order_detail_id",
             f"timestamp_micros(arrived_us + {self.wait_us}) AS expired_at",
         )
 
@@ -210,6 +241,15 @@ def sale_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return SalesJob.run_over(spark, data_dir)
 
 
+def sales_from_stored_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of a job that starts after the users were loaded, and knows buyers only from the user table."""
+    store, archive = scratch_folder(spark, StoredUsersSalesJob.name), Archive(spark, data_dir)
+    UserTableJob(spark, store).catch_up(archive)
+    job = StoredUsersSalesJob(spark, store)
+    job.catch_up(archive)
+    return job.result()
+
+
 def sale_detail_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under which processing day of the stored sales table each order day's sales were filed."""
     job = SalesJob(spark, scratch_folder(spark, SalesJob.name))

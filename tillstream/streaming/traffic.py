@@ -5,42 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import MINUTE_US, floor_to
 from tillstream.operators.frames import union_all
-from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.tables import CounterTable
 from tillstream.sources.brokers import Feed
 from tillstream.sources.topics import TOPICS
-from tillstream.streaming.buffer import DEFAULT_DISORDER_S
-from tillstream.streaming.job import AggregateJob
+from tillstream.streaming.job import Batch, Job
 
+_COUNTS = ["n_deliveries", "n_bytes", "max_bytes"]
 
-class TrafficJob(AggregateJob):
+
+class TrafficJob(Job):
     """Count each topic's deliveries and bytes per minute of arrival.
 
-    Every topic has its own watermark and Spark follows the slowest, so the state holds only the
-    minutes that some topic has not passed yet. A replay of closed minutes is not counted again.
+    A batch only adds to the counters, so the job has no state and a delivery of any age counts.
     """
 
     name = "traffic_job"
+    takes_repairs = False
 
-    def __init__(self, spark: SparkSession, store: str, disorder_s: int = DEFAULT_DISORDER_S):
+    def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.delay = f"{disorder_s} seconds"
-        schema = "topic string, minute_start timestamp_ltz, n_deliveries bigint, n_bytes bigint, max_bytes int"
-        self.output = self.table(KeyedTable, "traffic", schema, key=["topic", "minute_start"], sort_by="minute_start")
+        schema = "topic string, minute_us bigint, n_deliveries bigint, n_bytes bigint, max_bytes int"
+        self.counters = self.table(
+            CounterTable, "traffic", schema, key=["topic", "minute_us"], greatest=["max_bytes"], sort_by="minute_us"
+        )
 
     def source(self, feed: Feed) -> DataFrame:
-        deliveries = union_all(
-            feed.stream(topic)
-            .selectExpr(f"'{topic.name}' AS topic", "arrived_at", "coalesce(octet_length(payload), 0) AS size")
-            .withWatermark("arrived_at", self.delay)
-            for topic in TOPICS
-        )
-        minutes = deliveries.groupBy("topic", F.window("arrived_at", "1 minute")).agg(
-            F.count("*").alias("n_deliveries"), F.sum("size").alias("n_bytes"), F.max("size").alias("max_bytes")
-        )
-        return minutes.withColumn("minute_start", F.col("window.start"))
+        deliveries = union_all(feed.stream(topic).withColumn("topic", F.lit(topic.name)) for topic in TOPICS)
+        size, minute = F.zeroifnull(F.octet_length("payload")), floor_to("unix_micros(arrived_at)", MINUTE_US)
+        return deliveries.select("topic", minute, F.lit(1), size, size).toDF(*self.counters.schema.names)
+
+    def process(self, batch: Batch) -> None:
+        self.counters.add(batch.rows, batch.id)
+
+    def result(self) -> DataFrame:
+        """Every topic in every minute from the first delivery of any to the last. A silent minute has zeros."""
+        counters = self.counters.read()
+        first, last = counters.selectExpr("nvl(min(minute_us), 0)", "nvl(max(minute_us), -1)").first()
+        names = F.explode(F.lit([topic.name for topic in TOPICS]))
+        minutes = self.spark.range(first, last + 1, MINUTE_US).select(names, "id").toDF(*self.counters.key)
+        filled = minutes.join(counters, self.counters.key, "left").fillna(0, _COUNTS)
+        return filled.selectExpr("topic", "timestamp_micros(minute_us) AS minute_start", *_COUNTS)
 
 
 def topic_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries and bytes of every topic per minute, repeats and bad messages included."""
+    """Deliveries and bytes of every topic in every minute, repeats and bad messages included."""
     return TrafficJob.run_over(spark, data_dir)

@@ -52,7 +52,8 @@ class UserHistoryJob(TopicJob):
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.messages = self.state(AppendTable, "messages", f"{IDENTITY_SCHEMA}, {text_columns(*USER.members)}")
+        messages = f"{IDENTITY_SCHEMA}, {text_columns(*USER.members)}"
+        self.messages = self.state(AppendTable, "messages", messages, sort_by="id")
         period = "valid_from timestamp_ltz, valid_to timestamp_ltz"
         schema = f"id string, version_no int, {text_columns(*_ATTRIBUTES)}, {period}"
         self.history = self.table(KeyedTable, "user_history", schema, key=["id", "version_no"], sort_by="id")

@@ -13,7 +13,7 @@ from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import top_per_key
 from tillstream.operators.spans import cell_spans, covered_cells, merge_spans
 from tillstream.plans.coupons import IS_CLICK, IS_COUPON
-from tillstream.sinks.tables import AppendTable, KeyedTable
+from tillstream.sinks.tables import AppendTable, CounterTable, KeyedTable
 from tillstream.sources.topics import EVENT
 from tillstream.streaming.job import Batch, TopicJob
 
@@ -37,11 +37,10 @@ class SessionJob(TopicJob):
         self.gap_ms = gap_s * SECOND_MS
         self.counted = self.state(AppendTable, "counted_events", "msg_id bigint", sort_by="msg_id")
         session = "mid string, span_start bigint, shelf string"
-        self.accounts = self.state(
-            KeyedTable, "accounts", f"{session}, uid string", key=[*_SESSION, "uid"], partition_by="shelf"
-        )
+        layout = {"partition_by": "shelf", "sort_by": "mid"}
+        self.accounts = self.state(KeyedTable, "accounts", f"{session}, uid string", key=[*_SESSION, "uid"], **layout)
         counts = ", ".join(f"{name} bigint" for name in ("span_end", *_COUNTS, "n_accounts"))
-        self.sessions = self.table(KeyedTable, "sessions", f"{session}, {counts}", key=_SESSION, partition_by="shelf")
+        self.sessions = self.table(KeyedTable, "sessions", f"{session}, {counts}", key=_SESSION, **layout)
 
     def process(self, batch: Batch) -> None:
         fresh = batch.keep(self.counted.unseen(self.good(batch, EVENT), batch.id))
@@ -88,8 +87,11 @@ class TrendingJob(TopicJob):
         super().__init__(spark, store)
         self.n_items = n_items
         item = "hour_ms bigint, itemid string"
-        views = f"{item}, log_date date, msg_id bigint, mid string"
-        self.views = self.state(AppendTable, "views", views, partition_by="log_date", sort_by="msg_id")
+        self.counted = self.state(AppendTable, "counted_views", "msg_id bigint", sort_by="msg_id")
+        viewers = f"{item}, log_date date, mid string"
+        self.viewers = self.state(AppendTable, "viewers", viewers, partition_by="log_date", sort_by="mid")
+        counts = f"{item}, n_clicks bigint, n_devices bigint"
+        self.counts = self.state(CounterTable, "counts", counts, key=["hour_ms", "itemid"], sort_by="hour_ms")
         ranking = f"{item}, item_rank int, n_clicks bigint, n_devices bigint"
         self.ranking = self.table(
             KeyedTable, "trending_items", ranking, key=["hour_ms", "item_rank"], sort_by="hour_ms"
@@ -98,12 +100,18 @@ class TrendingJob(TopicJob):
     def process(self, batch: Batch) -> None:
         item = ["hour_ms", "itemid"]
         clicks = self.good(batch, EVENT).where(f"{IS_CLICK} AND itemid IS NOT NULL")
-        arrived = clicks.withColumn("hour_ms", floor_to("ts", HOUR_MS)).select(*self.views.schema.names)
-        fresh = batch.keep(self.views.unseen(arrived, batch.id))
-        batch.alongside(self.views.append, fresh)
-
-        views = union_all([fresh, self.views.lookup(fresh.select("log_date", *item), batch.id)])
-        recounted = views.groupBy(*item).agg(F.expr("count(*) AS n_clicks"), F.expr("count(DISTINCT mid) AS n_devices"))
+        fresh = batch.keep(self.counted.unseen(clicks.withColumn("hour_ms", floor_to("ts", HOUR_MS)), batch.id))
+        batch.alongside(self.counted.append, fresh)
+        viewers = fresh.select(*self.viewers.schema.names)
+        known = self.viewers.lookup(viewers, batch.id)
+        new_viewers = batch.keep(viewers.distinct().join(known, viewers.columns, "left_anti"))
+        batch.alongside(self.viewers.append, new_viewers)
+
+        views = fresh.selectExpr(*item, "1L AS n_clicks", "0L AS n_devices")
+        changes = views.union(new_viewers.selectExpr(*item, "0L", "1L"))
+        batch.alongside(self.counts.add, changes)
+        terms = union_all([changes, self.counts.lookup(fresh.select(*item), batch.id)]).groupBy(*item)
+        recounted = terms.agg(F.expr("sum(n_clicks) AS n_clicks"), F.expr("sum(n_devices) AS n_devices"))
         listed = self.ranking.lookup(fresh.select("hour_ms"), batch.id)
         candidates = union_all([recounted, listed]).groupBy(*item)
         counts = candidates.agg(F.expr("max(n_clicks) AS n_clicks"), F.expr("max(n_devices) AS n_devices"))

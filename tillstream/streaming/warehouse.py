@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import union_all
+from tillstream.plans.dashboard import active_counts
 from tillstream.scratch import scratch_folder
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Feed, FolderBroker
 from tillstream.sources.replay import replay
 from tillstream.sources.topics import DETAIL, EVENT, ORDER, STARTUP, TOPICS, USER
 from tillstream.streaming.alerts import CouponAlertJob
-from tillstream.streaming.devices import DailyActiveJob
+from tillstream.streaming.devices import ActiveCountsJob, DailyActiveJob
 from tillstream.streaming.ingest import OrderTableJob, UserTableJob
 from tillstream.streaming.job import await_all
+from tillstream.streaming.orders import HourlyRevenueJob
 from tillstream.streaming.sales import SalesJob
 
 # Each job with the topics that it consumes. The sales job reads users too, but only to look them up.
@@ -28,16 +30,21 @@ CORE_JOBS = {
 
 
 class Warehouse:
-    """Runs the sales, alert, daily-active, order and user jobs, each with its own read position."""
+    """Runs the sales, alert, daily-active, order and user jobs, each with its own read position.
 
-    def __init__(self, spark: SparkSession, store: str):
-        self.jobs = [job(spark, store) for job in CORE_JOBS]
+    Days and hours are those of ``time_zone``. With ``counters``, the dashboard's counters are kept too.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, time_zone: str = "UTC", counters: bool = False):
+        zoned = {SalesJob: {"time_zone": time_zone}, DailyActiveJob: {"time_zone": time_zone}}
+        self.jobs = [job(spark, store, **zoned.get(job, {})) for job in CORE_JOBS]
+        self.counters = [ActiveCountsJob(spark, store, time_zone), HourlyRevenueJob(spark, store)] if counters else []
         for job in self.jobs:
             job.keep_receipts()
 
     def run(self, feed: Feed, once: bool = False) -> None:
         """Resume all jobs, until one fails or, with ``once``, until all have caught up."""
-        await_all(job.start(feed, once) for job in self.jobs)
+        await_all(job.start(feed, once) for job in self.jobs + self.counters)
 
     def report(self) -> DataFrame:
         """For each job: the distinct messages it read, the bad ones among them, and its stored rows."""
@@ -59,3 +66,19 @@ def warehouse_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in replay(Archive(spark, data_dir), TOPICS, broker, pieces=2):
         Warehouse(spark, store).run(broker, once=True)
     return Warehouse(spark, store).report()
+
+
+def warehouse_local_days(spark: SparkSession, data_dir: str, time_zone: str = "America/New_York") -> DataFrame:
+    """Devices, new devices, launches by hour and sales of every day, with the tables kept in the shop's own zone."""
+    store, archive = scratch_folder(spark, "local_days"), Archive(spark, data_dir)
+    devices, sales = DailyActiveJob(spark, store, time_zone), SalesJob(spark, store, time_zone=time_zone)
+    await_all(job.start(archive, once=True) for job in (sales, devices))
+    sold = sales.sales.read().selectExpr("index_date AS log_date", "true AS is_sale")
+    hours = ", ".join(f"count_if(n_active = 1 AND log_hour = '{hour:02}')" for hour in range(24))
+    days = union_all([active_counts(devices.actives.read()), sold]).groupBy(F.expr("string(log_date) AS local_date"))
+    return days.agg(
+        F.expr("count_if(n_active = 1) AS dau"),
+        F.expr("count_if(n_new = 1) AS new_mid"),
+        F.expr(f"array({hours}) AS dau_by_hour"),
+        F.expr("count(is_sale) AS n_sales"),
+    )
