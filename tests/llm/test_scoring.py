@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import frame, lower, odd_documents, prose, results, stored_rows, words
-from tests.support import assert_rows
+from tests.support import assert_rows, given_tables
 from tillstream.llm.context_mixing import train_context_mixer
 from tillstream.llm.corpus import is_held_out, read_documents
 from tillstream.llm.lm_scoring import lm_scoring, score_likelihood
@@ -114,8 +114,8 @@ def test_the_training_sample_is_bounded(spark):
     assert set(results(score_toxicity(docs, untrained), "score")) == {(0.5,)}
 
 
-def test_toxicity_of_held_out_documents(spark, sample_dir):
-    larger = sample_dir.replace("sf0.01", "sf0.1")
+def test_toxicity_of_held_out_documents(spark):
+    larger = given_tables("sf0.1")
     found = {row.doc_id: row for row in toxicity(spark, larger).collect()}
     assert all(row.held_out == held_out(doc_id, 5) for doc_id, row in found.items())
     labels = stored_rows(larger, "labels", "doc_id", "toxic")

@@ -36,8 +36,9 @@ STEM_CHARS = 4
 
 _WITHOUT_SIGNS = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
 _LEAST_EXAMPLES_PER_TERM = 2
-_TELLING_LOG_LIKELIHOOD = 4.0
+_TELLING_LOG_LIKELIHOOD = 3.0
 _BATCH_EXAMPLES = 64
+_DROPOUT = 0.5
 _EPOCHS, _LEAST_STEPS = 3, 300
 _WEIGHT_RATE, _FACTOR_RATE, _DECAY = 0.3, 0.05, 1e-3
 
@@ -160,6 +161,8 @@ def _fit(term_lists: pa.ListArray, labels: np.ndarray, n_factors: int) -> Factor
     for _ in range(max(_LEAST_STEPS, _EPOCHS * len(labels) // _BATCH_EXAMPLES)):
         chosen = random.integers(len(labels), size=_BATCH_EXAMPLES)
         batch = features.take(chosen)
+        # Hiding terms at random makes each one earn its own weight, so a rare insult counts without its company.
+        batch.value[random.random(len(batch.value)) < _DROPOUT] = 0
         scores, others = model.forward(batch)
         errors = scores - labels[chosen]
         pull = errors[owners(batch.offsets)] * batch.value
