@@ -3,25 +3,24 @@
 import random
 import re
 
+import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, SCHEMAS, frame, new_corpus, odd_documents, results
+from tests.support import assert_rows, new_folder, tuples
+from tillstream.definitions import SQL_FILES, definition
 from tillstream.llm import corpus
+from tillstream.llm.__main__ import REPORTS, main
 from tillstream.llm.decontamination import decontamination
-from tillstream.llm.jaccard_join import jaccard_join
 from tillstream.llm.line_dedup import line_dedup
-from tillstream.llm.lm_scoring import lm_scoring
 from tillstream.llm.quality_rules import quality_rules
 from tillstream.llm.source_mixing import source_mixing
-from tillstream.llm.substring_dedup import substring_dedup
-from tillstream.llm.suffix_dedup import suffix_dedup
-from tillstream.llm.toxicity import toxicity
 from tillstream.llm.url_filter import url_filter
 from tillstream.scratch import materialize
 
 BUILT_IN = [decontamination, url_filter, line_dedup, quality_rules, source_mixing]
-QUERIES = [*BUILT_IN, jaccard_join, suffix_dedup, lm_scoring, substring_dedup, toxicity, corpus_pipeline.run]
 
 
 def line(rng, n_phrases=20):
@@ -57,16 +56,33 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, name, stage):
     assert rows[-1] in found and len(found) < len(rows)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, query):
     assert query(spark, new_corpus(spark)).collect() == []
 
 
-@pytest.mark.parametrize("query", QUERIES[:-1])
+@pytest.mark.parametrize("query", REPORTS)
 def test_a_row_of_nulls_gets_a_result(spark, query):
     assert len(query(spark, new_corpus(spark, **dict.fromkeys(SCHEMAS, [()]))).collect()) == 1
 
 
+@pytest.mark.parametrize("query", [report for report in REPORTS if report.__name__ in SQL_FILES])
+def test_a_report_equals_its_sql(spark, sample_dir, query):
+    database = duckdb.connect(config={"threads": 2})
+    for name in SCHEMAS:
+        database.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+    found, expected = query(spark, sample_dir), database.sql(definition(query.__name__)).to_arrow_table()
+    assert found.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_rows(found, tuples(expected))
+
+
+@pytest.mark.alone
+def test_the_command_line_writes_a_report(spark):
+    output = f"{new_folder(spark)}/report"
+    main(["quality_rules", "--corpus", new_corpus(spark, documents=[(1, "too short")]), "--output", output])
+    assert_rows(spark.read.parquet(output).select("doc_id", "n_words", "kept"), [(1, 2, False)])
+
+
 @pytest.mark.alone
 def test_the_built_in_operators_run_no_python_and_no_cross_join(spark, monkeypatch):
     frames = []
