@@ -129,4 +129,5 @@ def odd_documents(seed=0):
     rng.shuffle(texts)
     rows = list(enumerate(texts, -5))
     lone = (900, prose(rng, 90))
-    return [*rows, rows[3], rows[3], lone, lone, (7, rows[20][1]), (None, rows[30][1]), (None, passages[2]), (None, None)]
+    nameless = [(None, rows[30][1]), (None, passages[2]), (None, None)]
+    return [*rows, rows[3], rows[3], lone, lone, (7, rows[20][1]), *nameless]

@@ -43,7 +43,8 @@ def assert_odd_rows(spark):
     rng, rows = random.Random(0), odd_documents()
     quoted = [terms(text)[5 : rng.randrange(6, 40)] for _, text in rng.sample(rows, 25)]
     items = [(item_id, ", ".join(item).replace("w", "W")) for item_id, item in enumerate(quoted)]
-    items += [items[0], (1, items[2][1]), (None, "one"), (30, None), (31, "?!"), (32, "same " * 12), (33, prose(rng, 30))]
+    items += [items[0], (1, items[2][1]), (None, "one"), (30, None), (31, "?!")]
+    items += [(32, "same " * 12), (33, prose(rng, 30))]
     flagged = flag_contamination(frame(spark, rows), frame(spark, items, "benchmark"))
     expected = [(doc_id, runs(places), item_ids) for doc_id, _, places, item_ids in contamination(rows, items)]
     assert results(flagged, "doc_id", "spans", "item_ids") == expect(expected)
@@ -69,7 +70,8 @@ def test_proximity_matches_allow_each_term_to_be_off_by_the_slop(spark):
 
 def test_a_stored_index_serves_to_drop_contaminated_rows(spark):
     docs = frame(spark, [(1, "To be, or NOT to be!"), (2, "to be or to be"), (3, None), (None, "or not to")])
-    clean = drop_contaminated(docs, frame(spark, [(1, "or not to")], "benchmark"), index=corpus.stored(build_index(docs)))
+    index = corpus.stored(build_index(docs))
+    clean = drop_contaminated(docs, frame(spark, [(1, "or not to")], "benchmark"), index=index)
     assert results(clean, "doc_id") == [(2,), (3,)]
 
 

@@ -40,7 +40,8 @@ def test_urls_of_all_shapes(spark, prefix_bytes):
     urls = [f"https://{host}{path}" for host, path in itertools.product(hosts, paths)]
     urls += [None, "", "example.com/en/", "://net/es/", f"http://{'a.' * 20_000}example.com/en/{'b/' * 20_000}"]
     pages = [*enumerate(urls), (3, urls[3]), (None, urls[3])]
-    listed = [*rules[:-2], ("allow", "A.example.org", None), rules[-1], rules[0], ("block", None, "/"), (None, "com", "/e")]
+    listed = [*rules[:-2], ("allow", "A.example.org", None), rules[-1], rules[0]]
+    listed += [("block", None, "/"), (None, "com", "/e")]
     listed = spark.createDataFrame(listed, "verdict string, host string, path string")
     found = judge_urls(frame(spark, pages, "pages"), listed, prefix_bytes=prefix_bytes)
     expected = [(page_id, *judged(url, rules)) for page_id, url in pages]

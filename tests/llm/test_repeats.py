@@ -129,7 +129,7 @@ def test_only_documents_that_lose_all_their_words_are_dropped(spark):
 def test_suffix_dedup_of_the_sample(spark, sample_dir):
     ids, texts = zip(*stored_rows(sample_dir, "documents", "doc_id", "text"))
     outcomes = zip(ids, repeated_bytes(texts, 200))
-    expected = [(n, len(kept) + length(spans), length(spans), len(spans), sha256(kept)) for n, (spans, kept) in outcomes]
+    expected = [(n, len(kept) + length(cuts), length(cuts), len(cuts), sha256(kept)) for n, (cuts, kept) in outcomes]
     assert_rows(suffix_dedup(spark, sample_dir), expected)
 
 

@@ -42,7 +42,8 @@ def test_odd_rows(spark):
 
 
 def test_the_mix_comes_near_named_weights_however_it_is_partitioned(spark):
-    docs = frame(spark, [(doc_id, "two words", None, ["a", "b", None, "unlisted"][doc_id % 4]) for doc_id in range(8000)])
+    sources = ["a", "b", None, "unlisted"]
+    docs = frame(spark, [(doc_id, "two words", None, sources[doc_id % 4]) for doc_id in range(8000)])
     options = {"weights": {"a": 10, "b": 3, None: 1}, "budget": 1, "max_rate": 2.25}
     mixed = tuples(mix_sources(docs, **options).select("source", "doc_id", "copy"))
     assert Counter(source for source, _, _ in mixed) == pytest.approx({"a": 4500, "b": 2625, None: 875}, abs=80)
