@@ -170,7 +170,8 @@ def test_the_forecast_learns_only_from_earlier_orders(spark):
 
 
 def test_the_forecast_learns_from_orders_of_any_age(spark):
-    orders = [(0, {"id": n, "create_time": f"2023-02-{1 + n // 10:02} 09:00:00", "total_amount": 5}) for n in range(190)]
+    times = [f"2023-02-{day:02} 09:00:00" for day in range(1, 20)] * 10
+    orders = [(0, {"id": number, "create_time": time, "total_amount": 5}) for number, time in enumerate(times)]
     hours = gmv_hourly_forecast(spark, new_archive(spark, order_topic=messages(*orders)))
     assert_rows(hours.selectExpr("sum(forecast_orders)", "sum(forecast_amount)"), [(30.0, 150.0)])
 

@@ -140,7 +140,8 @@ def test_a_search_reads_the_partitions_of_its_day_and_finds_its_hits_once(spark,
     assert scans and all(day in scan for scan in scans)
     found = dashboard.search(day, page_size=1000)
     assert not any(store in file for part in found for file in part.inputFiles())
-    expected = [row["order_detail_id"] for row in defined("sale_detail_job", awkward_dir).to_pylist() if row["dt"] == day]
+    sales = defined("sale_detail_job", awkward_dir).to_pylist()
+    expected = [sale["order_detail_id"] for sale in sales if sale["dt"] == day]
     assert [sale.order_detail_id for sale in found.page.collect()] == sorted(expected)
 
 
