@@ -18,7 +18,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
 }
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is the blank and the ASCII codes 9 to 13.
+WORD = r"\S+"
 KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc bigint, variant int"
 BROADCAST_BYTES = 32 << 20
