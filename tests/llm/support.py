@@ -123,7 +123,7 @@ def odd_documents(seed=0):
     ]
     texts += [edited(rng, rng.choice(texts[:6]), rng.randrange(4)) for _ in range(50)]
     texts += [prose(rng, 120, vocabulary=2) for _ in range(4)]
-    texts += [None, "", " \t\r\n", "one", "ONE", "\0" * 300, "ab" * 400, "same\n" * 40, "é É x\x0b\x0cy\x1fz"]
+    texts += [None, "", " \t\r\n", "one", "ONE", "\0" * 300, "ab" * 4000, "same\n" * 6000, "é É x\x0b\x0cy\x1fz"]
     texts += [texts[0].replace(" ", " \t").replace("\n", "\n \n"), f"  {texts[1]}\n"]
     texts += ["\n".join([*(prose(rng, 10) for _ in range(4000)), passages[0], passages[1], passages[0]])]
     rng.shuffle(texts)

@@ -91,3 +91,10 @@ def test_the_built_in_operators_run_no_python_and_no_cross_join(spark, monkeypat
     frames += [query(spark, folder) for query in BUILT_IN]
     plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in frames)
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
+
+
+@pytest.mark.parametrize("query", [report for report in REPORTS if report is not url_filter])
+def test_a_long_periodic_text_and_a_long_word_get_a_result(spark, query):
+    rows = [(1, "spam and eggs\n" * 40_000), (2, "a" * 1_000_000), (3, "a" * 1_000_000)]
+    folder = new_corpus(spark, documents=rows, benchmark=[(1, "eggs spam")], labels=[(1, 0), (2, 1), (3, 1)])
+    assert sorted(row.doc_id for row in query(spark, folder).collect()) == [1, 2, 3]

@@ -41,7 +41,7 @@ from tillstream.operators.joins import skew_join
 TILE_SHINGLES = 1 << 18
 
 _LEAST_SHINGLES_PER_SET = 256
-_MATRIX_COLUMNS = 2048
+_MATRIX_CELLS = 1 << 21
 
 
 def link_near_duplicates(
@@ -220,8 +220,9 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
         return cells
 
     total = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, len(common), _MATRIX_COLUMNS):
-        columns = common[start : start + _MATRIX_COLUMNS]
+    width = _MATRIX_CELLS // max(*total.shape, 1) + 1
+    for start in range(0, len(common), width):
+        columns = common[start : start + width]
         total += (matrix(len(left), *sides[0], columns) @ matrix(len(right), *sides[1], columns).T).astype(np.int64)
     return total
 

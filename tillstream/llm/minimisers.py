@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import CHUNK_BYTES, chunks, distinct, offsets_of, run_bounds, text_bytes
+from tillstream.llm.batches import CHUNK_BYTES, chunks, distinct, offsets_of, ranges, run_bounds, text_bytes
 from tillstream.llm.corpus import KEY, KEY_SCHEMA, count_parts, keyed, merged_spans, stored
 
 BUCKET_BYTES = 16 << 20
@@ -30,6 +30,8 @@ HOT_PIECES = 5000
 
 _MOST_HOT_MINIMISERS = 1_000_000
 _SAMPLED_HOT_PIECES = 50
+# Only periodic text keeps a minimiser for longer. Cut this short, it falls into equal pieces, which are merged.
+_PIECE_WINDOWS = 2520
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 # A piece is plain, holds its minimiser more than once, or is already known to be a repeat and has no text.
 _PLAIN, _PERIODIC, _REPEAT = range(3)
@@ -85,7 +87,9 @@ class RepeatSearch(NamedTuple):
                 yield from spans.select(_SPAN.names).cast(_SPAN).to_batches()
 
         blocks = texts.mapInArrow(deal, "bucket bigint, n_pieces bigint, n_bytes bigint, packed binary")
-        return stored(merged_spans(blocks.groupBy("bucket").applyInArrow(judge, f"{KEY_SCHEMA}, start int, end int")))
+        spans = blocks.groupBy("bucket").applyInArrow(judge, f"{KEY_SCHEMA}, start int, end int")
+        # The spans grow with the corpus, so they are joined by a shuffle at every size.
+        return stored(merged_spans(spans)).hint("merge")
 
     def _growth(self, gram: int) -> float:
         """How many times the pieces are expected to hold the text."""
@@ -129,7 +133,7 @@ class RepeatSearch(NamedTuple):
             chosen = _least_places(grams, self.window - gram + 1)
             minimisers = grams[chosen].view(np.int64)
             borders = np.clip(np.concatenate([offsets, offsets - self.window + 1]), 0, len(chosen))
-            cuts = distinct(np.concatenate([run_bounds(minimisers), borders]))
+            cuts = _no_further_apart(distinct(np.concatenate([run_bounds(minimisers), borders])), _PIECE_WINDOWS)
             row = np.searchsorted(offsets, cuts[:-1], "right") - 1
             within_text = cuts[:-1] + self.window <= offsets[row + 1]
             first, last, row = cuts[:-1][within_text], cuts[1:][within_text] - 1, row[within_text]
@@ -192,6 +196,12 @@ def _corpus_order(pieces: pa.Table) -> np.ndarray:
     return np.delete(order, np.flatnonzero(~np.diff(place[:, order]).any(axis=0)))
 
 
+def _no_further_apart(cuts: np.ndarray, distance: int) -> np.ndarray:
+    """Sorted cuts with more between them, counted from the cut before."""
+    n_parts = -(-np.diff(cuts) // distance)
+    return np.append(np.repeat(cuts[:-1], n_parts) + distance * ranges(0 * n_parts, n_parts), cuts[-1])
+
+
 def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the place of the least by its upper half; the first of equal ones."""
     least, span = hashes & ~_LOW_BITS | np.arange(len(hashes), dtype=np.uint64), 1
