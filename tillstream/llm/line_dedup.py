@@ -66,7 +66,9 @@ def _later_runs(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     )
     runs, place = stored(runs), F.struct(*KEY, "start")
     earliest = runs.groupBy("lines").agg(F.min(place).alias("earliest"))
-    return stored(merged_spans(skew_join(runs, earliest, ["lines"]).where(place > F.col("earliest"))))
+    later = stored(merged_spans(skew_join(runs, earliest, ["lines"]).where(place > F.col("earliest"))))
+    # The spans grow with the corpus, so they are joined by a shuffle at every size.
+    return later.hint("merge")
 
 
 def _hashed_lines() -> Column:
