@@ -4,10 +4,11 @@ from tests.support import add_rows, assert_rows, at, messages, millis, new_archi
 from tillstream.functions.times import utc_micros
 from tillstream.plans.coupons import CouponRule, flagged_windows
 from tillstream.plans.search import daily_shares
+from tillstream.sinks.tables import POINT_KEYS
 from tillstream.sources.archive import Archive
 from tillstream.streaming.alerts import CouponAlertJob, DeviceTimeAlertJob, coupon_alert_job
 from tillstream.streaming.changes import carry_changes_to_sales, cdc_route_job
-from tillstream.streaming.devices import dau_job
+from tillstream.streaming.devices import DailyActiveJob, dau_job
 from tillstream.streaming.documents import DocumentStoreJob
 from tillstream.streaming.ingest import UserTableJob
 from tillstream.streaming.orders import HourlyRevenueJob
@@ -129,6 +130,13 @@ def test_a_late_line_joins_two_long_waits(spark):
     assert [lines.count() for lines in matches] == [14, 30]
 
 
+def test_a_batch_too_large_to_look_up_does_not_replace_recorded_launches(spark):
+    devices = range(POINT_KEYS + 1)
+    batches = ({"startup_topic": [(now, log(mid, f"at {now}")) for mid in devices]} for now in (0, 60))
+    _, actives = in_batches(DailyActiveJob(spark, new_folder(spark)), *batches)
+    assert_rows(actives.groupBy("uid").count(), [("at 0", len(devices))])
+
+
 def test_local_days_skip_and_repeat_an_hour_with_the_clocks(spark):
     times = ["2024-03-10 04:59", "2024-03-10 06:59", "2024-03-10 07:00", "2024-11-03 05:30", "2024-11-03 06:30"]
     launches = messages(*((0, {"mid": time, "ts": utc_micros(time) // 1000}) for time in times))

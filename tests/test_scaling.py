@@ -155,11 +155,12 @@ def test_a_lookup_broadcasts_its_keys_only_if_they_measure_small(spark, key_leng
     assert join in executed_plan(found) and found.count() == 2
 
 
-def test_adaptive_execution_is_on_inside_a_batch(spark, awkward_dir):
-    job, settings = DeadLetterJob(spark, new_folder(spark)), []
-    job.process = lambda batch: settings.append(batch.rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
-    job.catch_up(Archive(spark, awkward_dir))
-    assert settings == ["true"]
+def test_adaptive_execution_and_page_skipping_are_on_inside_a_batch(spark, awkward_dir):
+    session, names = spark.newSession(), ["spark.sql.adaptive.enabled", "spark.sql.parquet.pushdown.inFilterThreshold"]
+    job, settings = DeadLetterJob(session, new_folder(spark)), []
+    job.process = lambda batch: settings.extend(map(batch.rows.sparkSession.conf.get, names))
+    job.catch_up(Archive(session, awkward_dir))
+    assert settings == ["true", "256"]
 
 
 def test_rules_apply_to_stored_tables_without_parsing_again(spark, awkward_dir):

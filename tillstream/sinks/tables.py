@@ -64,12 +64,18 @@ def matching(rows: DataFrame, keys: DataFrame, day: str | None = None, ordered:
     If the files are divided by the key column ``day``, only the named days are read. If they are
     sorted by the key column ``ordered``, so are only the pages of its values, or of their range if they are many.
     """
+    found = _matching_few(rows, keys, day, ordered)
+    return _matching_many(rows, keys, day, ordered) if found is None else found
+
+
+def _matching_few(rows: DataFrame, keys: DataFrame, day: str | None, ordered: str | None) -> DataFrame | None:
+    """The keys as a filter that reaches the files; none if they are too many or too long for that."""
     # Hexadecimal needs no escaping in SQL, and cutting it off bounds what is collected.
     spelled = f"concat_ws(',', {', '.join(f'hex(string({name}))' for name in keys.columns)})"
     some = keys.dropna().selectExpr(f"left({spelled}, {_LONGEST_POINT_KEY})").distinct().limit(POINT_KEYS + 1)
     listed = [key for (key,) in some.collect()]
     if len(listed) > POINT_KEYS or any(len(key) == _LONGEST_POINT_KEY for key in listed):
-        return _matching_many(rows, keys, day, ordered)
+        return None
     conditions = [f"{spelled} IN ({', '.join(map(repr, listed))})" if listed else "false"]
     for field, values in zip(keys.schema, zip(*(key.split(",") for key in listed))):
         if field.name in (day, ordered):
@@ -163,6 +169,12 @@ class AppendTable:
         rows = self._scan(parts, where)
         return self._current(matching(rows, keys, self.partition_by, self.sort_by) if parts else rows, parts)
 
+    def peek(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """``lookup`` for a caller that can do without it: finds nothing if it would have to scan whole days."""
+        parts = self.parts(before)
+        found = _matching_few(self._scan(parts), keys, self.partition_by, self.sort_by) if parts else None
+        return self._current(self._scan([]), []) if found is None else self._current(found, parts)
+
     def unseen(self, rows: DataFrame, before: int) -> DataFrame:
         """The distinct ``rows`` that are not stored yet, for a table whose sort column names a row."""
         stored = self.lookup(rows.select(*self._layout), before)

@@ -40,7 +40,8 @@ class DailyActiveJob(LaunchJob):
     """Record each device once per day, with the launch that arrived first.
 
     Launches of one slot count as simultaneous and the device's clock decides among them. The table
-    applies the same order, because a batch may end in the middle of a slot.
+    applies the same order, because a batch may end in the middle of a slot. So leaving out the devices
+    already seen only saves writing, and a batch too large to look them up one by one writes them all.
     """
 
     name = "dau_job"
@@ -54,7 +55,7 @@ class DailyActiveJob(LaunchJob):
 
     def process(self, batch: Batch) -> None:
         startups = self.launches(batch)
-        stored = self.actives.lookup(startups.select(*_DEVICE_DAY), batch.id)
+        stored = self.actives.peek(startups.select(*_DEVICE_DAY), batch.id)
         seen = stored.selectExpr(*_DEVICE_DAY, "slot AS seen_slot")
         firsts = first_per_key(startups, _DEVICE_DAY, _first_to_arrive()).join(seen, _DEVICE_DAY, "left")
         self.actives.upsert(firsts.where("seen_slot IS NULL OR slot <= seen_slot"), batch.id)
