@@ -12,7 +12,7 @@ from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.streaming.dashboard import Dashboard
 from tillstream.streaming.ingest import UserTableJob
-from tillstream.streaming.repairs import REPORTED, replay_repairs, send_repairs, with_repairs
+from tillstream.streaming.repairs import REPORTED, replay_repairs, send_repairs
 from tillstream.streaming.sales import SalesJob, StoredUsersSalesJob
 
 DAY = 86_400
@@ -63,14 +63,14 @@ def test_repairs_leave_the_tables_as_if_the_topics_had_been_right(spark, awkward
 def test_repairs_that_were_sent_but_not_cleared_can_be_sent_again(spark, monkeypatch):
     folder = new_archive(spark, user_topic=messages((0, "{")), payload_repairs=[(1, "user", 0, '{"id": "u"}')])
     archive, store = Archive(spark, folder), new_folder(spark)
-    job, feed = UserTableJob(spark, store), with_repairs(spark, archive, store)
-    job.catch_up(feed)
+    job = UserTableJob(spark, store)
+    job.catch_up(archive)
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(KeyedTable, "upsert")
         send_repairs(archive.payload_repairs(), store)
     assert send_repairs(archive.payload_repairs(), store).count() == 1
     add_rows(folder, user_topic=messages((0, "{")))
-    job.catch_up(feed)
+    job.catch_up(archive)
     assert (job.result().count(), job.quarantine.read().count()) == (1, 0)
 
 

@@ -24,24 +24,24 @@ from tillstream.sources.topics import CHANGE, TOPICS, Topic
 from tillstream.streaming.changes import RouterJob
 from tillstream.streaming.dashboard import REFRESH_S, Dashboard, ticks
 from tillstream.streaming.job import await_all
-from tillstream.streaming.repairs import send_repairs, with_repairs
+from tillstream.streaming.repairs import send_repairs
 from tillstream.streaming.tail import tail
 from tillstream.streaming.warehouse import Warehouse
 
 
 def run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one streaming job from its last position."""
-    kind, feed = jobs()[args.job], _feed(spark, args)
+    kind = jobs()[args.job]
     job = kind(spark, args.store, **_options(kind, args.set))
     if args.show:
         job.show_batches()
-    await_all([job.start(with_repairs(spark, feed, args.store) if job.takes_repairs else feed, args.once)])
+    await_all([job.start(_feed(spark, args), args.once)])
 
 
 def run_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the five core jobs and the dashboard's counters together from their last positions."""
     warehouse = Warehouse(spark, args.store, args.time_zone, counters=True)
-    warehouse.run(with_repairs(spark, _feed(spark, args), args.store), args.once)
+    warehouse.run(_feed(spark, args), args.once)
     _print_json(_records(warehouse.report().orderBy("job")))
 
 

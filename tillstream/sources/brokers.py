@@ -59,21 +59,25 @@ class FolderBroker:
         return self.spark.read.schema(schema).parquet(self.folder)
 
     def stream(self, topic: Topic) -> DataFrame:
-        return self._stream(topic).drop("batch", "topic")
+        return self._stream(topic.name).drop("batch", "topic")
 
     def stream_from_latest(self, topic: Topic) -> DataFrame:
         """Only what is published from now on. The files of earlier batches are not opened."""
-        return self._stream(topic).where(f"batch > {self.last_batch()}").drop("batch", "topic")
+        return self._stream(topic.name).where(f"batch > {self.last_batch()}").drop("batch", "topic")
 
     def last_batch(self) -> int:
         """The last batch that was published, or -1."""
         names = Location(self.spark, self.folder).names()
         return max((int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")), default=-1)
 
-    def _stream(self, topic: Topic) -> DataFrame:
+    def stream_all(self) -> DataFrame:
+        """All topics as one stream, with their ``topic``."""
+        return self._stream("*").drop("batch")
+
+    def _stream(self, topics: str) -> DataFrame:
         Location(self.spark, self.folder).create()
         reader = self.spark.readStream.schema(f"{MESSAGE_SCHEMA}, batch bigint, topic string")
-        return reader.option("basePath", self.folder).parquet(f"{self.folder}/batch=*/topic={topic.name}")
+        return reader.option("basePath", self.folder).parquet(f"{self.folder}/batch=*/topic={topics}")
 
 
 class KafkaBroker:
@@ -147,3 +151,14 @@ class MergedFeed:
 
     def stream(self, topic: Topic) -> DataFrame:
         return union_all(feed.stream(topic) for feed in self.feeds[topic])
+
+
+class ToppedUpFeed:
+    """Delivers a feed together with a stream of further messages, which name their ``topic``."""
+
+    def __init__(self, feed: Feed, more: DataFrame):
+        self.feed = feed
+        self.more = more
+
+    def stream(self, topic: Topic) -> DataFrame:
+        return union_all([self.feed.stream(topic), self.more.where(f"topic = '{topic.name}'").drop("topic")])

@@ -29,7 +29,7 @@ from tillstream.operators.frames import union_all
 from tillstream.scratch import scratch_folder
 from tillstream.sinks.tables import KEYS_PER_LIST, AppendTable, KeyedTable
 from tillstream.sources.archive import Archive
-from tillstream.sources.brokers import Feed
+from tillstream.sources.brokers import Feed, FolderBroker, ToppedUpFeed
 from tillstream.sources.topics import Topic, parse
 
 TableT = TypeVar("TableT", bound=AppendTable)
@@ -52,6 +52,11 @@ def quarantine_table(spark: SparkSession, store: str, writer: str) -> KeyedTable
     return KeyedTable(spark, f"{store}/quarantine", QUARANTINE_SCHEMA, key=key, prefer=cleared_first, writer=writer)
 
 
+def repaired_topics(spark: SparkSession, store: str) -> FolderBroker:
+    """The store's own topics for quarantined messages that have been repaired."""
+    return FolderBroker(spark, f"{store}/repaired")
+
+
 def batch_writer(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], once: bool = False, interval_s: int = SLOT_S
 ) -> DataStreamWriter:
@@ -145,7 +150,8 @@ class Batch:
 class Job(ABC):
     """A streaming query with its tables and its checkpoint, all under the folder ``store``.
 
-    Jobs of different names can share a store, and each has its own read position.
+    Jobs of different names can share a store, and each has its own read position. One that
+    ``takes_repairs`` reads the store's repaired messages beside its feed.
     """
 
     name: ClassVar[str]
@@ -194,6 +200,8 @@ class Job(ABC):
         # Of a longer list of looked-up keys, Parquet would use only the range to skip pages.
         if self.spark.conf.get(_LONGEST_PUSHED_LIST, None) is None:
             self.spark.conf.set(_LONGEST_PUSHED_LIST, KEYS_PER_LIST)
+        if self.takes_repairs:
+            feed = ToppedUpFeed(feed, repaired_topics(self.spark, self.store).stream_all())
         return batch_writer(self.source(feed), self.handle, once, interval_s).start(
             outputMode=self.output_mode,
             queryName=f"{self.name}_{zlib.crc32(self.store.encode()):08x}",

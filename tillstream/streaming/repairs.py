@@ -16,12 +16,12 @@ from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
 from tillstream.scratch import materialize, scratch_folder
 from tillstream.sources.archive import Archive
-from tillstream.sources.brokers import Feed, FolderBroker, MergedFeed
+from tillstream.sources.brokers import Feed
 from tillstream.sources.topics import TOPICS, only_good, parse
 from tillstream.streaming.alerts import CouponAlertJob
 from tillstream.streaming.devices import DailyActiveJob
 from tillstream.streaming.ingest import DeadLetterJob, OrderTableJob, UserTableJob
-from tillstream.streaming.job import await_all, quarantine_table
+from tillstream.streaming.job import await_all, quarantine_table, repaired_topics
 from tillstream.streaming.sales import SalesJob
 
 # The results whose changes are reported, each with its job and its key.
@@ -37,15 +37,6 @@ REPORTED = {
 _MESSAGE = ["topic", "msg_id"]
 
 
-def repaired_topics(spark: SparkSession, store: str) -> FolderBroker:
-    return FolderBroker(spark, f"{store}/repaired")
-
-
-def with_repairs(spark: SparkSession, feed: Feed, store: str) -> Feed:
-    """The feed together with the store's repaired messages."""
-    return MergedFeed(dict.fromkeys(TOPICS, (feed, repaired_topics(spark, store))))
-
-
 def send_repairs(repairs: DataFrame, store: str) -> DataFrame:
     """Send each quarantined message's first repair whose payload is good, clear it, and return what was sent.
 
@@ -82,7 +73,7 @@ def replay_repairs(repairs: DataFrame, feed: Feed, store: str) -> DataFrame:
     jobs = [kind(spark, store) for kind, _ in REPORTED.values()]
 
     def caught_up() -> list[DataFrame]:
-        await_all(job.start(with_repairs(spark, feed, store), once=True) for job in jobs)
+        await_all(job.start(feed, once=True) for job in jobs)
         return [job.result() for job in jobs]
 
     before = caught_up()
