@@ -52,7 +52,8 @@ def text() -> Column:
 
 def lower_ascii(value: Column) -> Column:
     """Lower-case A to Z and leave all other letters alone."""
-    return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(value) == F.length(value), F.lower(value)).otherwise(letter_by_letter)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

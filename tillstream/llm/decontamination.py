@@ -25,9 +25,8 @@ from tillstream.llm.corpus import (
 )
 from tillstream.operators.joins import skew_join
 
-# After lower-casing: ASCII letters and digits, and every character beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_TERM_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of anything but ASCII signs. Java looks listed characters up in a table, but tests ranges one by one.
+TERM = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
@@ -37,7 +36,9 @@ def build_index(docs: DataFrame, vocabulary: DataFrame | None = None) -> DataFra
     indexing needs no shuffle and a frequent term burdens no single task. An index for one search
     can be limited to the column ``term`` of a ``vocabulary``.
     """
-    postings = keyed(docs).select(*KEY, F.posexplode(_terms()).alias("position", "term"))
+    words = keyed(docs).select(*KEY, F.posexplode(_words()).alias("position", "term"))
+    # As the term is never null, no join adds a test for that, which would lower-case it a second time.
+    postings = words.withColumn("term", lower_ascii(F.coalesce("term", F.lit(""))))
     if vocabulary is not None:
         postings = _narrowed(postings, vocabulary.select("term").distinct())
     return postings.sortWithinPartitions(F.hash("term"))
@@ -93,8 +94,8 @@ def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     return postings.join(F.broadcast(wanted), wanted.columns, "left_semi") if is_small(wanted) else postings
 
 
-def _terms() -> Column:
-    return F.regexp_extract_all(lower_ascii(text()), F.lit(TERM), 0)
+def _words() -> Column:
+    return F.regexp_extract_all(text(), F.lit(TERM), 0)
 
 
 def _contaminated(docs: DataFrame, items: DataFrame, window: int, slop: int, index: DataFrame | None) -> DataFrame:
@@ -106,7 +107,8 @@ def _contaminated(docs: DataFrame, items: DataFrame, window: int, slop: int, ind
         starts = indices(F.least(F.size(terms), F.greatest(F.size(terms) - window + 1, F.lit(1))))
         return F.transform(starts, lambda start: F.array_join(F.slice(terms, start + 1, window), " "))
 
-    phrases = stored(items.select("item_id", F.explode(let(_terms(), windows)).alias("phrase")).distinct())
+    terms = F.transform(_words(), lower_ascii)
+    phrases = stored(items.select("item_id", F.explode(let(terms, windows)).alias("phrase")).distinct())
     if index is None:
         index = stored(build_index(docs, phrases.select(F.explode(F.split("phrase", " ")).alias("term"))))
     matches = stored(find_phrases(index, phrases, slop))
@@ -141,7 +143,7 @@ def drop_contaminated(
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in ten-word windows of the benchmark, and from which items."""
-    n_words = F.regexp_count(text(), F.lit(_TERM_IN_ANY_CASE)).cast("bigint")
+    n_words = F.regexp_count(text(), F.lit(TERM)).cast("bigint")
     docs = read_documents(spark, data_dir).withColumn("n_words", n_words)
     return flag_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
