@@ -138,7 +138,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, index: DataFrame | None = None
 ) -> DataFrame:
     """The rows in which ``flag_contamination`` finds nothing."""
-    return where_matched(docs, _contaminated(docs, items, window, slop, index).select(*KEY), lambda hit: hit.isNull())
+    keys = stored(_contaminated(docs, items, window, slop, index).select(*KEY))
+    return where_matched(docs, broadcast_if_small(keys), F.isnull)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
