@@ -1,10 +1,14 @@
 """The stages together, empty tables, and the plans of the operators that must not run Python."""
 
+import pickle
 import random
 import re
+import subprocess
+import sys
 
 import duckdb
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql.pandas.types import from_arrow_schema
 
 import corpus_pipeline
@@ -83,6 +87,18 @@ def test_the_command_line_writes_a_report(spark):
     assert_rows(spark.read.parquet(output).select("doc_id", "n_words", "kept"), [(1, 2, False)])
 
 
+@pytest.mark.alone
+def test_tasks_load_where_the_package_is_not_installed(spark, monkeypatch):
+    dumps, shipped, folder = CloudPickleSerializer.dumps, [], new_corpus(spark)
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", lambda *given: shipped.append(dumps(*given)) or shipped[-1])
+    for query in set(REPORTS) - set(BUILT_IN):
+        query(spark, folder)
+    load = "import pickle, sys; sys.modules['tillstream'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
+    without_broadcasts = "import pyspark.core.broadcast as broadcast; broadcast._from_id = id"
+    assert len(shipped) > 10
+    subprocess.run([sys.executable, "-c", f"{without_broadcasts}; {load}"], input=pickle.dumps(shipped), check=True)
+
+
 @pytest.mark.alone
 def test_the_built_in_operators_run_no_python_and_no_cross_join(spark, monkeypatch):
     frames = []

@@ -55,7 +55,7 @@ class Symbols(NamedTuple):
 
 
 class RepeatSearch(NamedTuple):
-    """Finds what is covered by windows that occur more than once.
+    """What the tasks do to find the windows that occur more than once.
 
     ``symbols(texts, gram)`` reads texts. ``repeats(texts, window)`` judges one bucket: it gets the
     pieces in corpus order and returns where the repeated windows start, counted in symbols through
@@ -71,62 +71,27 @@ class RepeatSearch(NamedTuple):
     bucket_bytes: int = BUCKET_BYTES
     hot_pieces: int = HOT_PIECES
 
-    def spans(self, docs: DataFrame) -> DataFrame:
-        """The key and the merged ``spans``, in symbols, of each document that has a repeat."""
-        texts = keyed(docs, F.lit(0).alias("start"))
-        grams = sorted({self.gram, self.window - (self.window - self.gram) // 8, self.window})
-        n_buckets = count_parts(texts, self.bucket_bytes / self._growth(self.gram))
-        hot = docs.sparkSession.sparkContext.broadcast(self._hot_minimisers(texts, grams[:-1]))
-
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for pieces in self._routed_pieces(batches, grams, hot.value):
-                yield _pack(pieces, n_buckets)
-
-        def judge(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for spans in self._bucket_spans(blocks):
-                yield from spans.select(_SPAN.names).cast(_SPAN).to_batches()
-
-        blocks = texts.mapInArrow(deal, "bucket bigint, n_pieces bigint, n_bytes bigint, packed binary")
-        spans = blocks.groupBy("bucket").applyInArrow(judge, f"{KEY_SCHEMA}, start int, end int")
-        # The spans grow with the corpus, so they are joined by a shuffle at every size.
-        return stored(merged_spans(spans)).hint("merge")
-
-    def _growth(self, gram: int) -> float:
+    def growth(self, gram: int) -> float:
         """How many times the pieces are expected to hold the text."""
         return 1 + 2 * (self.window - 1) / (self.window - gram + 2)
 
-    def _hot_minimisers(self, texts: DataFrame, grams: Sequence[int]) -> np.ndarray:
-        """The minimisers that have about ``hot_pieces`` different pieces or more, to judge by a sample."""
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for gram in grams:
-                    for pieces in self._pieces([batch], gram):
-                        yield from pieces.select(["minimiser", "text"]).to_batches()
-
-        share = min(1.0, _SAMPLED_HOT_PIECES / self.hot_pieces)
-        pieces = texts.sample(share, seed=0).mapInArrow(cut, "minimiser bigint, text binary")
-        counts = pieces.groupBy("minimiser").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
-        hot = counts.where(F.col("n") >= share * self.hot_pieces).orderBy(F.desc("n")).limit(_MOST_HOT_MINIMISERS)
-        return hot.toArrow()["minimiser"].to_numpy()
-
-    def _routed_pieces(
+    def routed_pieces(
         self, batches: Iterable[pa.RecordBatch], grams: Sequence[int], hot: np.ndarray
     ) -> Iterator[pa.Table]:
         """Pieces by the first gram, the hot ones cut again by the others."""
         gram, *longer = grams
-        for pieces in _gathered(self._pieces(batches, gram), self.bucket_bytes):
+        for pieces in _gathered(self.pieces(batches, gram), self.bucket_bytes):
             pieces = self._merge_copies(pieces)
             is_hot = np.isin(pieces["minimiser"], hot) & (pieces["state"].to_numpy() != _REPEAT)
             if longer and is_hot.any():
-                yield from self._routed_pieces(pieces.filter(is_hot).to_batches(), longer, hot)
+                yield from self.routed_pieces(pieces.filter(is_hot).to_batches(), longer, hot)
                 pieces = pieces.filter(~is_hot)
             if len(pieces):
                 yield pieces
 
-    def _pieces(self, batches: Iterable[pa.RecordBatch], gram: int) -> Iterator[pa.Table]:
+    def pieces(self, batches: Iterable[pa.RecordBatch], gram: int) -> Iterator[pa.Table]:
         """Cut texts, each of which begins at ``start`` of its document, into runs of windows with one minimiser."""
-        for rows in chunks(batches, int(CHUNK_BYTES / self._growth(gram))):
+        for rows in chunks(batches, int(CHUNK_BYTES / self.growth(gram))):
             grams, offsets, data, places = self.symbols(rows["text"], gram)
             if offsets[-1] < self.window:
                 continue
@@ -163,7 +128,7 @@ class RepeatSearch(NamedTuple):
         rest = [spread, np.full(len(spans), _REPEAT, np.int8), pa.repeat(pa.scalar(b"", pa.large_binary()), len(spans))]
         return pa.concat_tables([pieces.take(order[first]), pa.table([*spans.columns, *rest], schema=pieces.schema)])
 
-    def _bucket_spans(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def bucket_spans(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """The repeats of one bucket. If it outgrows its size, copies are merged as they come in."""
         pieces, is_repeat = None, pc.field("state") == _REPEAT
         for more in _gathered(_unpack(blocks), 2 * self.bucket_bytes):
@@ -189,6 +154,43 @@ class RepeatSearch(NamedTuple):
         yield pa.table([*keys.columns, starts[runs[:-1]], starts[runs[1:] - 1] + self.window], names=_SPAN.names)
 
 
+def repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """The key and the merged ``spans``, in symbols, of each document that has a repeat."""
+    texts = keyed(docs, F.lit(0).alias("start"))
+    grams = sorted({search.gram, search.window - (search.window - search.gram) // 8, search.window})
+    n_buckets = count_parts(texts, search.bucket_bytes / search.growth(search.gram))
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_minimisers(search, texts, grams[:-1]))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in search.routed_pieces(batches, grams, hot.value):
+            yield _pack(pieces, n_buckets)
+
+    def judge(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for spans in search.bucket_spans(blocks):
+            yield from spans.select(_SPAN.names).cast(_SPAN).to_batches()
+
+    blocks = texts.mapInArrow(deal, "bucket bigint, n_pieces bigint, n_bytes bigint, packed binary")
+    spans = blocks.groupBy("bucket").applyInArrow(judge, f"{KEY_SCHEMA}, start int, end int")
+    # The spans grow with the corpus, so they are joined by a shuffle at every size.
+    return stored(merged_spans(spans)).hint("merge")
+
+
+def _hot_minimisers(search: RepeatSearch, texts: DataFrame, grams: Sequence[int]) -> np.ndarray:
+    """The minimisers that have about ``hot_pieces`` different pieces or more, to judge by a sample."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for gram in grams:
+                for pieces in search.pieces([batch], gram):
+                    yield from pieces.select(["minimiser", "text"]).to_batches()
+
+    share = min(1.0, _SAMPLED_HOT_PIECES / search.hot_pieces)
+    pieces = texts.sample(share, seed=0).mapInArrow(cut, "minimiser bigint, text binary")
+    counts = pieces.groupBy("minimiser").agg(F.count_distinct(F.xxhash64("text")).alias("n"))
+    hot = counts.where(F.col("n") >= share * search.hot_pieces).orderBy(F.desc("n")).limit(_MOST_HOT_MINIMISERS)
+    return hot.toArrow()["minimiser"].to_numpy()
+
+
 def _corpus_order(pieces: pa.Table) -> np.ndarray:
     """The pieces' numbers, earliest first. A piece that came from repeated rows is named once."""
     place = np.stack([pieces[name].to_numpy() for name in (*KEY, "start")])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import gram_hashes, hash_strings, split_words, text_bytes, window_starts, windows_at
 from tillstream.llm.corpus import WORD, annotate, covered, read_documents, spans_of, text
-from tillstream.llm.minimisers import BUCKET_BYTES, HOT_PIECES, RepeatSearch, Symbols
+from tillstream.llm.minimisers import BUCKET_BYTES, HOT_PIECES, RepeatSearch, Symbols, repeated_spans
 
 MINIMISER_WORDS = 4
 
@@ -33,7 +33,7 @@ def remove_repeated_words(
         raise ValueError("window must be at least 1")
     search = RepeatSearch(window, min(MINIMISER_WORDS, window), _words, _repeats, True, bucket_bytes, hot_pieces)
     cut = F.arrow_udf(_without_spans, "binary")
-    found = annotate(docs, search.spans(docs), lambda match: {"spans": spans_of(match)})
+    found = annotate(docs, repeated_spans(docs, search), lambda match: {"spans": spans_of(match)})
     return found.withColumn("kept", cut(text().cast("binary"), "spans.start", "spans.end").cast("string"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import gram_hashes, octets, text_bytes, window_starts, windows_at
 from tillstream.llm.corpus import annotate, covered, read_documents, spans_of, text
-from tillstream.llm.minimisers import BUCKET_BYTES, HOT_PIECES, RepeatSearch, Symbols
+from tillstream.llm.minimisers import BUCKET_BYTES, HOT_PIECES, RepeatSearch, Symbols, repeated_spans
 from tillstream.llm.suffix_array import sorted_blocks
 
 
@@ -31,7 +31,7 @@ def remove_repeated_bytes(
         raise ValueError("min_bytes must be at least 8")
     search = RepeatSearch(min_bytes, max(8, min_bytes // 48 * 8), _bytes, _repeats, False, bucket_bytes, hot_pieces)
     cut = F.arrow_udf(_without_spans, "binary")
-    found = annotate(docs, search.spans(docs), lambda match: {"spans": spans_of(match)})
+    found = annotate(docs, repeated_spans(docs, search), lambda match: {"spans": spans_of(match)})
     return found.withColumn("kept", cut(text().cast("binary"), "spans.start", "spans.end"))
 
 
