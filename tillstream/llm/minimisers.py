@@ -12,13 +12,12 @@ last by the whole window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,29 +128,29 @@ class RepeatSearch(NamedTuple):
         return pa.concat_tables([pieces.take(order[first]), pa.table([*spans.columns, *rest], schema=pieces.schema)])
 
     def bucket_spans(self, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        """The repeats of one bucket. If it outgrows its size, copies are merged as they come in."""
-        pieces, is_repeat = None, pc.field("state") == _REPEAT
+        """The repeats of one bucket. If it outgrows its size, copies are merged already as they come in."""
+        pieces = None
         for more in _gathered(_unpack(blocks), 2 * self.bucket_bytes):
-            yield more.filter(is_repeat)
-            more = more.filter(~is_repeat)
+            more = yield from _passing_on_repeats(more)
             if pieces is not None:
-                more = self._merge_copies(pa.concat_tables([pieces, more]))
-                yield more.filter(is_repeat)
-                more = more.filter(~is_repeat)
+                more = yield from _passing_on_repeats(self._merge_copies(pa.concat_tables([pieces, more])))
             pieces = more
         # Where a minimiser occurs once in the corpus, so does every window around it.
         _, kinds, counts = np.unique(pieces["minimiser"], return_inverse=True, return_counts=True)
         pieces = pieces.filter((counts[kinds] > 1) | (pieces["state"].to_numpy() == _PERIODIC))
-        if not len(pieces):
-            return
-        pieces = pieces.take(_corpus_order(pieces))
+        if len(pieces):
+            pieces = yield from _passing_on_repeats(self._merge_copies(pieces))
+            yield self._repeated_runs(pieces.take(_corpus_order(pieces)))
+
+    def _repeated_runs(self, pieces: pa.Table) -> pa.Table:
+        """The spans of consecutive repeated windows in each piece."""
         starts = np.sort(self.repeats(pieces["text"].combine_chunks(), self.window))
         offsets = offsets_of(pieces["end"].to_numpy() - pieces["start"].to_numpy())
         piece = np.searchsorted(offsets, starts, "right") - 1
         runs = run_bounds(starts + piece - np.arange(len(starts)))
         starts = starts - offsets[piece] + pieces["start"].to_numpy()[piece]
         keys = pieces.select(KEY).take(piece[runs[:-1]])
-        yield pa.table([*keys.columns, starts[runs[:-1]], starts[runs[1:] - 1] + self.window], names=_SPAN.names)
+        return pa.table([*keys.columns, starts[runs[:-1]], starts[runs[1:] - 1] + self.window], names=_SPAN.names)
 
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -191,6 +190,13 @@ def _hot_minimisers(search: RepeatSearch, texts: DataFrame, grams: Sequence[int]
     return hot.toArrow()["minimiser"].to_numpy()
 
 
+def _passing_on_repeats(pieces: pa.Table) -> Generator[pa.Table, None, pa.Table]:
+    """Yield the pieces that are known to be repeats, and return the others."""
+    is_repeat = pieces["state"].to_numpy() == _REPEAT
+    yield pieces.filter(is_repeat)
+    return pieces.filter(~is_repeat)
+
+
 def _corpus_order(pieces: pa.Table) -> np.ndarray:
     """The pieces' numbers, earliest first. A piece that came from repeated rows is named once."""
     place = np.stack([pieces[name].to_numpy() for name in (*KEY, "start")])
