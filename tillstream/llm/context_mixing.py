@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillstream.llm.batches import chunks, octets, ranges, run_bounds, scramble, text_bytes
+from tillstream.llm.batches import chunks, octets, offsets_of, ranges, run_bounds, scramble, text_bytes
 from tillstream.llm.corpus import text
 from tillstream.llm.counting import sum_over_tasks
 
@@ -69,9 +69,11 @@ class ContextMixer(NamedTuple):
         totals = []
         for chunk in chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
             grams, counts, rows = _grams(chunk["text"], max(self.orders))
-            costs = [self._costs(grams[at : at + _BATCH_GRAMS]) for at in range(0, len(grams), _BATCH_GRAMS)]
+            cuts = np.arange(_BATCH_GRAMS, len(grams), _BATCH_GRAMS)
+            batches = zip(np.split(grams, cuts), np.split(counts, cuts), np.split(rows, offsets_of(counts)[cuts]))
             totals.append(np.zeros(len(chunk)))
-            np.add.at(totals[-1], rows, np.repeat(np.concatenate(costs), counts))
+            for batch, times, owners in batches:
+                np.add.at(totals[-1], owners, np.repeat(self._costs(batch), times))
         return np.concatenate(totals)
 
     def predict(self, grams: np.ndarray, counted: bool = False) -> _Prediction:
