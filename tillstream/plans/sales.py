@@ -12,7 +12,7 @@ from tillstream.operators.frames import conform, union_all
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.temporal import asof_join, brief_asof_join, flag_marked, range_max_join
-from tillstream.scratch import materialize, scratch_folder
+from tillstream.scratch import materialize, materialize_all, scratch_folder
 from tillstream.sinks.tables import DailyTable, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import DETAIL, ORDER, USER, Topic, latest_per_id, position
@@ -137,7 +137,7 @@ def archived_sales(archive: Archive, *line_members: str) -> DataFrame:
     matches = archived_matches(archive, *line_members).drop(
         "order_id", "order_status", "create_time", "detail_position", "order_position"
     )
-    return with_buyers(materialize(matches), _inputs(archive, USER))
+    return with_buyers(*materialize_all(matches, _inputs(archive, USER)))
 
 
 def order_lines(details: DataFrame, orders: DataFrame) -> DataFrame:
