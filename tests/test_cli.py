@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import messages, millis, new_archive, new_folder
+from tests.support import at, messages, millis, new_archive, new_folder
 from tillstream.catalog import jobs, reports
 from tillstream.cli import main
 
@@ -53,6 +53,24 @@ def test_one_job_runs_by_itself_on_replayed_topics(spark, archive, capsys):
     assert [user.id for user in spark.read.parquet(f"{store}/users").collect()] == ["u"]
 
 
+def test_a_repair_reaches_the_table_with_the_next_batch(spark, capsys):
+    # The first payload is cut off on purpose.
+    archive = new_archive(spark, user_topic=messages((0, '{"id":')), payload_repairs=[(1, "user", 0, '{"id":"u"}')])
+    store = new_folder(spark)
+    for command in (["run", "user_dim_job", "--once"], ["repair"], ["run", "user_dim_job", "--once"]):
+        main([*command, "--archive", archive, "--store", store])
+    assert json.loads(capsys.readouterr().out) == {"user": 1}
+    assert [user.id for user in jobs()["user_dim_job"](spark, store).result().collect()] == ["u"]
+
+
+def test_the_router_runs_on_a_replayed_change_topic(spark):
+    archive = new_archive(spark, cdc_entries=[(1, at(0), "ROWDATA", "user_info", "INSERT", [([], [("id", "u")])])])
+    topics, store = new_folder(spark), new_folder(spark)
+    main(["replay", "change", "--archive", archive, "--topics", topics, "--pieces", "1"])
+    main(["run", "cdc_route_job", "--topics", topics, "--store", store, "--once"])
+    assert [sent.payload for sent in jobs()["cdc_route_job"](spark, store).result().collect()] == ['{"id":"u"}']
+
+
 def test_a_report_takes_parameters_and_writes_parquet(spark, archive):
     output = f"{new_folder(spark)}/report"
     main(["report", "dau_unseen_increment", "--archive", archive, "--set", "cutoff=2024-01-01", "--output", output])
