@@ -6,13 +6,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.support import frame, lower, odd_documents, prose, results, stored_rows, words
-from tests.support import assert_rows, given_tables
-from tillstream.llm.context_mixing import train_context_mixer
-from tillstream.llm.corpus import is_held_out, read_documents
+from tests.support import assert_rows, given_tables, tuples
+from tillstream.llm import counting
+from tillstream.llm.context_mixing import _grams, count_grams, train_language_model
+from tillstream.llm.corpus import KEY, is_held_out, keyed, read_documents
 from tillstream.llm.lm_scoring import lm_scoring, score_likelihood
 from tillstream.llm.toxicity import score_toxicity, toxicity, train_toxicity
 
@@ -32,6 +32,11 @@ def baseline(rows):
         yield doc_id, len(own), sum(token in counts for token in own), total, score
 
 
+def grams(text):
+    padded = b"\xff" * 4 + lower(text).encode() + b"\xff"
+    return [int.from_bytes(padded[start : start + 5]) for start in range(len(padded) - 4)]
+
+
 def test_likelihood_of_odd_rows(spark):
     rows = odd_documents()
     scored = score_likelihood(frame(spark, rows), ~is_held_out(10))
@@ -48,28 +53,76 @@ def test_without_training_rows_every_byte_costs_eight_bits(spark):
 
 
 def test_the_model_is_a_distribution_that_beats_its_parts_on_held_out_texts(spark, sample_dir):
-    model = train_context_mixer(read_documents(spark, sample_dir).where(~is_held_out(10)).repartition(2))
+    model = train_language_model(count_grams(read_documents(spark, sample_dir), ~is_held_out(10)))
     for context in (b" the", b"\xff\xff\xff\xff", b"\0q\0z"):
-        predicted = model.predict(np.arange(256, dtype=np.uint64) + (int.from_bytes(context) << 8))
-        chances = 1 / (1 + np.exp(predicted.refined * (1 - 2 * predicted.bits)))
-        assert chances.reshape(256, 8).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
+        costs = model.costs(spark.range(256).selectExpr(f"id + {int.from_bytes(context) << 8} AS gram"))
+        assert sum(2**-bits for _, bits in tuples(costs)) == pytest.approx(1, abs=1e-4)
 
     texts = [text for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text") if held_out(doc_id, 10)]
-    bits = model.bits(pa.array(texts))
-    unrefined = model._replace(corrections=0 * model.corrections)
-    assert bits.sum() < unrefined.bits(pa.array(texts)).sum()
-    for fixed in [*np.eye(len(model.orders)), 1 / len(model.orders)]:
-        assert bits.sum() < unrefined._replace(weights=0 * model.weights + fixed).bits(pa.array(texts)).sum()
+    both_ways = [*texts, *(text[::-1] for text in texts)]
+    wanted, own_grams = count_grams(frame(spark, enumerate(both_ways))), list(map(grams, both_ways))
+
+    def bits_with(**changes):
+        costs = dict(tuples(model._replace(mixer=model.mixer._replace(**changes)).costs(wanted)))
+        return np.reshape([sum(map(costs.get, own)) for own in own_grams], (2, -1))
+
+    bits, backwards = bits_with()
+    unrefined = 0 * model.mixer.corrections
+    assert bits.sum() < bits_with(corrections=unrefined)[0].sum()
+    for fixed in [*np.eye(len(model.mixer.orders)), 1 / len(model.mixer.orders)]:
+        assert bits.sum() < bits_with(corrections=unrefined, weights=0 * model.mixer.weights + fixed)[0].sum()
     assert bits.sum() < 8 * len(zlib.compress(lower("".join(texts)).encode(), 9))
-    assert (bits < model.bits(pa.array([text[::-1] for text in texts]))).all()
+    assert (bits < backwards).all()
 
 
 def test_a_text_costs_the_sum_of_its_bytes_in_their_contexts(spark):
-    model = train_context_mixer(frame(spark, [(1, "abracadabra"), (2, "cadabra")]), orders=(1, 2), table_bits=12)
-    padded = b"\xff\xffabraabra\xff"
-    predicted = model.predict(np.array([int.from_bytes(padded[at : at + 3]) for at in range(9)], np.uint64))
-    expected = np.log2(1 + np.exp(predicted.refined * (1 - 2 * predicted.bits))).sum()
-    assert model.bits(pa.array(["other", "ABRAabra", ""]))[1] == pytest.approx(expected, rel=1e-5)
+    model = train_language_model(count_grams(frame(spark, [(1, "abracadabra"), (2, "cadabra")])), orders=(1, 2))
+    texts = ["other", "ABRAabra", ""]
+    docs = frame(spark, enumerate(texts))
+    costs = dict(tuples(model.costs(count_grams(docs))))
+    found = dict(tuples(model.bits(docs).join(keyed(docs), KEY).select("text", "bits")))
+    assert found == pytest.approx({text: sum(map(costs.get, grams(text))) for text in texts}, rel=1e-5)
+
+
+@pytest.mark.parametrize("order", [1, 3])
+def test_a_predictor_knows_the_whole_corpus_however_small_the_sections(spark, order):
+    rng = random.Random(0)
+    rows = [(doc_id, prose(rng, 30)) for doc_id in range(40)]
+
+    def steps(gram):
+        digits = f"{gram:040b}"[32 - 8 * order :]
+        return [digits[:end] for end in range(len(digits) - 7, len(digits) + 1)]
+
+    training = [gram for doc_id, text in rows if not held_out(doc_id, 10) for gram in grams(text)]
+    seen = Counter(step for gram in training for step in steps(gram))
+
+    def cost(step):
+        return -math.log2((seen[step] + 0.4) / (seen[f"{step[:-1]}0"] + seen[f"{step[:-1]}1"] + 0.8))
+
+    counts = count_grams(frame(spark, rows), ~is_held_out(10))
+    model = train_language_model(counts, [order])
+    assert dict(tuples(model.counts)) == Counter(training)
+    plain = model.mixer._replace(weights=0 * model.mixer.weights + 1, corrections=0 * model.mixer.corrections)
+    expected = {gram: sum(map(cost, steps(gram))) for _, text in rows for gram in grams(text)}
+    assert dict(tuples(model._replace(mixer=plain).costs(counts, 100))) == pytest.approx(expected, rel=1e-5)
+
+
+def test_the_mixer_depends_neither_on_partitions_nor_on_held_out_texts(spark):
+    docs = frame(spark, odd_documents())
+    tables = count_grams(docs, ~is_held_out(10)), count_grams(docs.where(~is_held_out(10)).repartition(1))
+    one, other = (train_language_model(table, section_grams=5000).mixer for table in tables)
+    assert one.weights == pytest.approx(other.weights) and one.corrections == pytest.approx(other.corrections)
+
+
+@pytest.mark.alone
+def test_values_are_looked_up_across_buckets_and_lanes(spark, monkeypatch):
+    monkeypatch.setattr(counting, "count_parts", lambda *_: 200)
+    texts = [None, "", *(prose(random.Random(seed), seed) for seed in range(1, 12))]
+    docs = frame(spark, enumerate(texts))
+    table = count_grams(docs).selectExpr("gram", "gram % 1000")
+    totals = counting.sum_looked_up(keyed(docs), _grams, table, bucket_keys=50).join(keyed(docs, "doc_id"), KEY)
+    expected = [(doc_id, sum(gram % 1000 for gram in grams(text))) for doc_id, text in enumerate(texts)]
+    assert sorted(tuples(totals.select("doc_id", "total"))) == expected
 
 
 def test_likelihood_of_the_sample(spark, sample_dir):

@@ -1,13 +1,15 @@
 """A byte-level language model by logistic context mixing (Mahoney 2005), trained on Spark.
 
-Every bit of a text is predicted once per context order, from the zeros and ones counted in a hashed
-slot. A mixer adds the predictions' log-odds with one of several weight sets, which a gate picks by
-how often the longest context was seen. An adaptive map then corrects what the mixer gets wrong for
-the bits of the byte so far.
-
-Training reads the corpus twice. The counts are sums, so they are exact over all tasks. Mixer and map
-are learned online: each task predicts a batch, updates by its errors and goes on, and the tasks'
-results are averaged by their certainty. Equal bytes in equal contexts are computed once per chunk.
+Every bit of a text is predicted once per context order, from the zeros and ones counted under the
+context's hash. A mixer adds the predictions' log-odds with one of several weight sets, which a gate
+picks by how often the longest context was seen. An adaptive map then corrects what the mixer gets
+wrong for the bits of the byte so far.
+
+A "gram" is a byte with the four before it. Their counts are a table that grows with the corpus and
+is never collected or broadcast. It is dealt into sections by the last two bytes of the context, so
+one task has all that its grams' predictors have seen, and two bytes have at most 256 ** 3 grams
+however common they are. Mixer and map are learned online: each section predicts a batch, updates by
+its errors and goes on, and the sections' results are averaged by their certainty.
 """
 
 from __future__ import annotations
@@ -18,29 +20,35 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from tillstream.llm.batches import chunks, octets, offsets_of, ranges, run_bounds, scramble, text_bytes
-from tillstream.llm.corpus import text
-from tillstream.llm.counting import sum_over_tasks
+from tillstream.llm.batches import chunks, distinct, octets, offsets_of, ranges, run_bounds, scramble, text_bytes
+from tillstream.llm.corpus import keyed, stored, text
+from tillstream.llm.counting import Occurrences, sum_looked_up
 
 ORDERS = (0, 1, 2, 3, 4)
-TABLE_BITS = 22
+SECTION_GRAMS = 1 << 16
 
 # No UTF-8 text has this byte. It fills the context before a text, and is predicted as its end.
 _BORDER = b"\xff"
+_CONTEXT_BYTES = 4
+_SECTION_ORDER = 2
 _CHUNK_BYTES = 5 << 20
-_BATCH_GRAMS = 4096
-_PSEUDO_COUNT = np.float32(0.4)
+_BATCH_GRAMS = 2048
+_EPOCHS = 2
+_PSEUDO_COUNT = 0.4
 _CONFIDENCE_LEVELS = 12
 _GATES = 2 * _CONFIDENCE_LEVELS
 _MAP_STEPS = 24
 _MAP_CELLS = 256 * _MAP_STEPS
 _PRIOR_CERTAINTY = 50.0
+# Larger counts are scaled down to this mean, so that the prior steadies the first steps on any corpus.
+_MEAN_GRAM_WEIGHT = 16
 _MEMORY = 0.99
 
 _BYTE, _PLACE = np.arange(256)[:, None], np.arange(8)
-_BITS = (_BYTE >> 7 - _PLACE & 1).astype(np.float32)
+_BITS = _BYTE >> 7 - _PLACE & 1
 _BYTE_SO_FAR = (_BYTE | 256) >> 8 - _PLACE
 _NIBBLE_SO_FAR = (np.where(_PLACE < 4, _BYTE >> 4, _BYTE & 15) | 16) >> 4 - _PLACE % 4
 
@@ -56,118 +64,194 @@ class _Prediction(NamedTuple):
     refined: np.ndarray
 
 
-class ContextMixer(NamedTuple):
-    """A trained model. Its size is set by ``table_bits`` and does not grow with the corpus."""
+class _Predictors:
+    """The zeros and ones seen in a section's contexts, and in those too short to belong to a section."""
+
+    def __init__(self, mixer: Mixer, section: pa.Table):
+        own = section["gram"].to_numpy(), section["n"].to_numpy().astype(np.float64)
+        short = np.flatnonzero(mixer.pair_counts), mixer.pair_counts[mixer.pair_counts > 0]
+        sources = [(order, *(short if order < _SECTION_ORDER else own)) for order in mixer.orders]
+        hashes = [distinct(_context_hashes(grams, order)) for order, grams, _ in sources]
+        # The last line stays empty and stands for all contexts that were never seen.
+        self.hashes = np.append(distinct(np.concatenate(hashes)), ~np.uint64(0))
+        self.counts = np.zeros(2 * 16 * len(self.hashes))
+        for order, grams, times in sources:
+            for batch in _batches(len(grams)):
+                slots = self._slots(grams[batch], order)
+                np.add.at(self.counts, slots + _BITS[grams[batch] & 255].ravel(), np.repeat(times[batch], 8))
+
+    def seen(self, grams: np.ndarray, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Per order, the zeros and the ones counted where each bit of the grams' last bytes stands."""
+        slots = np.stack([self._slots(grams, order) for order in orders])
+        return self.counts[slots], self.counts[slots + 1]
+
+    def _slots(self, grams: np.ndarray, order: int) -> np.ndarray:
+        """The counts of half a byte in one context make a line and lie side by side."""
+        hashes = _context_hashes(grams, order)
+        lines = np.searchsorted(self.hashes, hashes)
+        lines[self.hashes[lines] != hashes] = len(self.hashes) - 1
+        return 2 * (np.repeat(16 * lines, 4) + _NIBBLE_SO_FAR[grams & 255].ravel())
+
+
+class Mixer(NamedTuple):
+    """The part of a model that every task gets. It stays under a megabyte on any corpus."""
 
     orders: Sequence[int]
-    counts: np.ndarray  # zeros and ones per slot
+    pair_counts: np.ndarray  # of each byte after each byte
     weights: np.ndarray  # per gate and order
     corrections: np.ndarray  # per cell of the adaptive map
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text costs with A to Z lower-cased, its end included."""
-        totals = []
-        for chunk in chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES):
-            grams, counts, rows = _grams(chunk["text"], max(self.orders))
-            cuts = np.arange(_BATCH_GRAMS, len(grams), _BATCH_GRAMS)
-            batches = zip(np.split(grams, cuts), np.split(counts, cuts), np.split(rows, offsets_of(counts)[cuts]))
-            totals.append(np.zeros(len(chunk)))
-            for batch, times, owners in batches:
-                np.add.at(totals[-1], owners, np.repeat(self._costs(batch), times))
-        return np.concatenate(totals)
-
-    def predict(self, grams: np.ndarray, counted: bool = False) -> _Prediction:
+    def predict(self, predictors: _Predictors, grams: np.ndarray, counted: bool = False) -> _Prediction:
         """Predict the bits of each gram's last byte. If they were ``counted``, that occurrence is taken out first."""
-        last = (grams & np.uint64(255)).astype(np.intp)
-        bits = _BITS[last].ravel()
-        seen = self.counts.view(np.complex64).take(_slots(grams, self.orders, len(self.counts)))
-        zeros, ones = (seen.real - (1 - bits), seen.imag - bits) if counted else (seen.real, seen.imag)
+        bits = _BITS[grams & 255].ravel()
+        zeros, ones = predictors.seen(grams, self.orders)
+        if counted:
+            zeros, ones = zeros - (1 - bits), ones - bits
         inputs = np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT))
         confidence = np.minimum(np.log2(zeros[-1] + ones[-1] + 1), _CONFIDENCE_LEVELS - 1).astype(np.intp)
         gates = (2 * confidence.reshape(-1, 8) + _PLACE // 4).ravel()
-        mixed = sum(weights.take(gates) * odds for weights, odds in zip(self.weights.T.astype(np.float32), inputs))
+        mixed = sum(weights.take(gates) * odds for weights, odds in zip(self.weights.T, inputs))
         step = np.clip(mixed + _MAP_STEPS // 2, 0, _MAP_STEPS - 1).astype(np.intp)
-        cells = _BYTE_SO_FAR[last].ravel() * _MAP_STEPS + step
-        return _Prediction(bits, inputs, gates, mixed, cells, mixed + self.corrections.astype(np.float32).take(cells))
+        cells = _BYTE_SO_FAR[grams & 255].ravel() * _MAP_STEPS + step
+        return _Prediction(bits, inputs, gates, mixed, cells, mixed + self.corrections.take(cells))
+
+    def costs(self, predictors: _Predictors, grams: np.ndarray) -> np.ndarray:
+        """The bits that it takes to code each gram's last byte."""
+        costs = np.zeros(len(grams), np.float32)
+        for batch in _batches(len(grams)):
+            predicted = self.predict(predictors, grams[batch])
+            costs[batch] = -np.log2(_squash(predicted.refined * (2 * predicted.bits - 1))).reshape(-1, 8).sum(axis=1)
+        return costs
+
+
+class LanguageModel(NamedTuple):
+    """A trained model: the table of ``n_grams`` grams with their ``counts``, and the mixer learned on them."""
+
+    counts: DataFrame
+    n_grams: int
+    mixer: Mixer
+
+    def costs(self, grams: DataFrame, section_grams: int = SECTION_GRAMS) -> DataFrame:
+        """Each distinct ``gram`` of a stored table with the ``bits`` of its last byte. Any gram has a finite cost."""
+        mixer, n_sections = self.mixer, max(self.n_grams, grams.count()) // section_grams + 1
+
+        def price(section: pa.Table, wanted: pa.Table) -> pa.Table:
+            bits = mixer.costs(_Predictors(mixer, section), wanted["gram"].to_numpy())
+            return pa.table({"gram": wanted["gram"], "bits": bits})
+
+        # The alias makes a new column, as both sides may come from one table.
+        wanted = _sections(grams.select(F.col("gram").alias("gram")), n_sections)
+        return _sections(self.counts, n_sections).cogroup(wanted).applyInArrow(price, "gram bigint, bits float")
 
-    def _costs(self, grams: np.ndarray) -> np.ndarray:
-        predicted = self.predict(grams)
-        chances = _squash(predicted.refined * (2 * predicted.bits - 1))
-        return -np.log2(chances).reshape(-1, 8).sum(axis=1, dtype=np.float64)
+    def bits(self, docs: DataFrame, grams: DataFrame | None = None) -> DataFrame:
+        """Per document key, the ``bits`` of the text and its end. Giving its ``count_grams`` saves one pass."""
+        costs = stored(self.costs(count_grams(docs) if grams is None else grams))
+        return sum_looked_up(keyed(docs), _grams, costs).withColumnRenamed("total", "bits").distinct()
 
 
-def train_context_mixer(docs: DataFrame, orders: Sequence[int] = ORDERS, table_bits: int = TABLE_BITS) -> ContextMixer:
-    """Learn from every row's ``text``, null as empty. Without rows, the model spends 8 bits on any byte.
+def count_grams(docs: DataFrame, counted: Column | None = None) -> DataFrame:
+    """Every ``gram`` of the texts, A to Z lower-cased and null as empty, with its number ``n`` in ``counted`` rows."""
 
-    ``orders`` are the context lengths in bytes, up to 5. They share ``2 ** table_bits`` slots.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            grams, times, rows = _grams(chunk["text"])
+            is_counted = chunk["counted"].to_numpy(zero_copy_only=False)[rows]
+            n = np.add.reduceat(is_counted, offsets_of(times)[:-1], dtype=np.int32)
+            yield pa.record_batch({"gram": grams, "n": n})
+
+    counted = F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))
+    grams = docs.select(text().alias("text"), counted.alias("counted")).mapInArrow(count, "gram bigint, n int")
+    return stored(grams.groupBy("gram").agg(F.sum("n").alias("n")))
+
+
+def train_language_model(
+    grams: DataFrame, orders: Sequence[int] = ORDERS, section_grams: int = SECTION_GRAMS
+) -> LanguageModel:
+    """Learn from all that ``count_grams`` counted. Without counts, the model spends 8 bits on any byte.
+
+    ``orders`` are the context lengths in bytes. A learner takes about ``section_grams`` grams, whose
+    order is fixed, so the model does not depend on how the corpus was partitioned.
     """
-    if not orders or not 0 <= min(orders) <= max(orders) <= 5 or not 8 <= table_bits <= 26:
-        raise ValueError("orders must lie between 0 and 5, and table_bits between 8 and 26")
-    texts, orders, n_slots = docs.select(text().alias("text")), sorted(orders), 1 << table_bits
+    if not orders or not 0 <= min(orders) <= max(orders) <= _CONTEXT_BYTES:
+        raise ValueError(f"orders must lie between 0 and {_CONTEXT_BYTES}")
+    counts, orders = grams.where("n > 0"), sorted(set(orders))
+    pair_counts = _summed(counts.select(F.col("gram") % 256**2, "n"), 256**2)
+    mixer = Mixer(orders, pair_counts, np.full((_GATES, len(orders)), 1 / len(orders)), np.zeros(_MAP_CELLS))
+    n_grams = counts.count()
+    for _ in range(_EPOCHS):
+        mixer = _improved(mixer, _sections(counts, n_grams // section_grams + 1))
+    return LanguageModel(counts, n_grams, mixer)
+
+
+def _sections(grams: DataFrame, n_sections: int) -> GroupedData:
+    context_end = F.shiftright("gram", 8) % 256**_SECTION_ORDER
+    return grams.withColumn("section", F.pmod(F.xxhash64(context_end), F.lit(n_sections))).groupBy("section")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(2 * n_slots)
-        for grams, times in _training_batches(batches, orders[-1]):
-            bits, times = _BITS[grams & np.uint64(255)].ravel().astype(np.intp), np.repeat(times, 8)
-            for slots in _slots(grams, orders, n_slots):
-                np.add.at(counts, 2 * slots + bits, times)
-        return counts
 
-    counts = sum_over_tasks(texts, count, 2 * n_slots).astype(np.float32).reshape(n_slots, 2)
-    shared_counts = docs.sparkSession.sparkContext.broadcast(counts)
+def _summed(entries: DataFrame, size: int) -> np.ndarray:
+    """The vector of that size whose entries are the sums of these pairs of place and value."""
+    sums, vector = entries.toDF("place", "value").groupBy("place").sum("value").toArrow(), np.zeros(size)
+    vector[sums[0].to_numpy()] = sums[1].to_numpy()
+    return vector
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        learner = _OnlineLearner(orders, shared_counts.value)
-        for grams, times in _training_batches(batches, orders[-1]):
-            learner.update(grams, times)
-        return learner.evidence()
 
-    learner = _OnlineLearner(orders, counts)
-    model = learner.pooled(sum_over_tasks(texts, learn, len(learner.evidence())))
-    shared_counts.destroy()
-    return model
+def _improved(mixer: Mixer, sections: GroupedData) -> Mixer:
+    """One epoch: every section learns on from ``mixer``, and what they found is pooled."""
+
+    def learn(section: pa.Table) -> pa.Table:
+        section = section.sort_by("gram")
+        learner, predictors = _OnlineLearner(mixer), _Predictors(mixer, section)
+        grams, times = section["gram"].to_numpy(), section["n"].to_numpy()
+        times = times * min(1.0, _MEAN_GRAM_WEIGHT / times.mean())
+        for batch in _batches(len(grams)):
+            learner.update(predictors, grams[batch], times[batch])
+        evidence = learner.evidence()
+        return pa.table({"place": np.flatnonzero(evidence), "value": evidence[evidence != 0]})
+
+    start = _OnlineLearner(mixer)
+    return start.pooled(_summed(sections.applyInArrow(learn, "place bigint, value double"), len(start.evidence())))
 
 
 class _OnlineLearner:
     """Online Newton steps on the coding cost, for the mixer's weights and the map's corrections."""
 
-    def __init__(self, orders: Sequence[int], counts: np.ndarray):
-        n = len(orders)
-        self.model = ContextMixer(orders, counts, np.full((_GATES, n), 1 / n), np.zeros(_MAP_CELLS))
+    def __init__(self, start: Mixer):
+        n = len(start.orders)
+        self.mixer = start._replace(weights=start.weights.copy(), corrections=start.corrections.copy())
         self.weight_certainty, self.map_certainty = np.zeros((_GATES, n, n)), np.zeros(_MAP_CELLS)
         self.prior = _PRIOR_CERTAINTY * np.eye(n)
 
-    def update(self, grams: np.ndarray, times: np.ndarray) -> None:
-        predicted, times = self.model.predict(grams, counted=True), np.repeat(times, 8).astype(np.float32)
+    def update(self, predictors: _Predictors, grams: np.ndarray, times: np.ndarray) -> None:
+        predicted, times = self.mixer.predict(predictors, grams, counted=True), np.repeat(times, 8)
         error, curvature = _derivatives(predicted.mixed, predicted.bits, times)
         order = np.argsort(predicted.gates.astype(np.uint8), kind="stable")
-        slopes = np.zeros_like(self.model.weights)
+        slopes = np.zeros_like(self.mixer.weights)
         self.weight_certainty *= _MEMORY
         for own in np.split(order, run_bounds(predicted.gates[order])[1:-1]):
             gate, inputs = predicted.gates[own[0]], predicted.inputs.take(own, axis=1)
             slopes[gate] = inputs @ error[own]
             self.weight_certainty[gate] += inputs * curvature[own] @ inputs.T
-        self.model.weights[:] += np.linalg.solve(self.weight_certainty + self.prior, slopes[..., None])[..., 0]
+        self.mixer.weights[:] += np.linalg.solve(self.weight_certainty + self.prior, slopes[..., None])[..., 0]
 
         error, curvature = _derivatives(predicted.refined, predicted.bits, times)
         self.map_certainty = _MEMORY * self.map_certainty + np.bincount(predicted.cells, curvature, _MAP_CELLS)
         slopes = np.bincount(predicted.cells, error, _MAP_CELLS)
-        self.model.corrections[:] += slopes / (self.map_certainty + _PRIOR_CERTAINTY)
+        self.mixer.corrections[:] += slopes / (self.map_certainty + _PRIOR_CERTAINTY)
 
     def evidence(self) -> np.ndarray:
         """What was learned, in a form that can be summed over learners."""
-        weights, corrections = self.model.weights[..., None], self.model.corrections
+        weights, corrections = self.mixer.weights[..., None], self.mixer.corrections
         parts = self.weight_certainty, self.weight_certainty @ weights, self.map_certainty
         return np.concatenate([*parts, self.map_certainty * corrections], axis=None)
 
-    def pooled(self, evidence: np.ndarray) -> ContextMixer:
-        """This untrained model, moved by the summed evidence of other learners."""
-        start = self.model.weights[..., None]
+    def pooled(self, evidence: np.ndarray) -> Mixer:
+        """The mixer that this learner starts from, moved by the summed evidence of others."""
+        start = self.mixer.weights[..., None]
         cuts = np.cumsum([self.weight_certainty.size, start.size, _MAP_CELLS])
         weight_certainty, weights, map_certainty, corrections = np.split(evidence, cuts)
         weight_certainty = weight_certainty.reshape(self.weight_certainty.shape) + self.prior
         weights = np.linalg.solve(weight_certainty, weights.reshape(start.shape) + self.prior @ start)[..., 0]
-        return self.model._replace(weights=weights, corrections=corrections / (map_certainty + _PRIOR_CERTAINTY))
+        return self.mixer._replace(weights=weights, corrections=corrections / (map_certainty + _PRIOR_CERTAINTY))
 
 
 def _squash(odds: np.ndarray) -> np.ndarray:
@@ -181,38 +265,30 @@ def _derivatives(odds: np.ndarray, bits: np.ndarray, times: np.ndarray) -> tuple
     return times * error, times * np.maximum(chance * (1 - chance), error * error)
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct bytes with their contexts, how often each occurs, and in that order each occurrence's text."""
+def _grams(texts: pa.Array) -> Occurrences:
+    """The grams of up to 65,536 texts, each read as one number."""
     lowered = pc.ascii_lower(texts).cast(pa.binary())
-    data, offsets = text_bytes(pc.binary_join_element_wise(_BORDER * order, lowered, _BORDER, b""))
-    keys = octets(data) >> np.uint64(8 * (7 - order))
+    data, offsets = text_bytes(pc.binary_join_element_wise(_BORDER * _CONTEXT_BYTES, lowered, _BORDER, b""))
+    keys = octets(data) >> np.uint64(8 * (7 - _CONTEXT_BYTES))
     keys <<= np.uint64(16)
     keys |= np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(offsets))
-    overhanging = ranges(offsets[1:] - order, np.full(len(texts), order))
+    overhanging = ranges(offsets[1:] - _CONTEXT_BYTES, np.full(len(texts), _CONTEXT_BYTES))
     keys[overhanging] = np.iinfo(np.uint64).max
     keys.sort()
     keys = keys[: len(keys) - len(overhanging)]
     rows = keys.astype(np.uint16)
     keys >>= np.uint64(16)
     bounds = run_bounds(keys)
-    return keys[bounds[:-1]], np.diff(bounds), rows
-
-
-def _training_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grams and how often they occur, each batch from all over the alphabet."""
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        grams, counts, _ = _grams(chunk["text"], order)
-        stride = len(grams) // _BATCH_GRAMS + 1
-        for first in range(stride):
-            yield grams[first::stride].copy(), counts[first::stride].astype(np.float64)
-
-
-def _slots(grams: np.ndarray, orders: Sequence[int], n_slots: int) -> np.ndarray:
-    """Per order, the slot of each bit. The slots of half a byte in one context lie side by side."""
-    # The context with no more, and with the upper half of the byte and a mark.
-    halves = np.stack([grams & ~np.uint64(255), grams | np.uint64(15)], axis=1)
-    masks = np.array([(256 << 8 * order) - 1 for order in orders], np.uint64)[:, None, None]
-    lines = scramble((halves & masks) + masks + np.uint64(1)) >> np.uint64(69 - n_slots.bit_length())
-    slots = np.repeat(lines.view(np.int64).reshape(len(orders), -1) << 4, 4, axis=1)
-    slots += _NIBBLE_SO_FAR[grams & np.uint64(255)].ravel()
-    return slots
+    return Occurrences(keys[bounds[:-1]].view(np.int64), np.diff(bounds), rows)
+
+
+def _batches(n_grams: int) -> Iterator[slice]:
+    """Slices that each take from all over the alphabet."""
+    stride = -(-n_grams // _BATCH_GRAMS)
+    return (slice(first, None, stride) for first in range(stride))
+
+
+def _context_hashes(grams: np.ndarray, order: int) -> np.ndarray:
+    """Two hashes per gram: of its context alone, and of that with the upper half of the byte and a mark."""
+    halves, size = np.stack([grams & ~255, grams | 15], axis=1).ravel(), 256 << 8 * order
+    return scramble((halves & size - 1 | size).view(np.uint64))

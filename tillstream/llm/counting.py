@@ -1,22 +1,23 @@
-"""Statistics over a whole corpus, gathered from tasks that have already summed their own share."""
+"""Bringing statistics of a whole corpus to its texts, shard by shard, without collecting or broadcasting them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import as_lists, run_bounds
-from tillstream.llm.corpus import KEY, count_parts, stored
+from tillstream.llm.batches import as_lists, chunks, distinct, run_bounds
+from tillstream.llm.corpus import KEY, KEY_SCHEMA, count_parts
 
 SHARD_BYTES = 4 << 20
+BUCKET_KEYS = 1 << 16
 
-_BLOCK_VALUES = 1 << 15
-_TASKS_PER_SUM = 1024
+_SHARDS_PER_BUCKET = 4
+_PRIME, _PRIMITIVE_ROOT = (1 << 31) - 1, 48271
 
 
 class Tally(NamedTuple):
@@ -29,6 +30,14 @@ class Tally(NamedTuple):
     key: np.ndarray
 
 
+class Occurrences(NamedTuple):
+    """The integers, none negative, that some texts hold."""
+
+    keys: np.ndarray  # distinct and sorted
+    times: np.ndarray  # how often each occurs
+    rows: np.ndarray  # key by key, the text of each occurrence
+
+
 def with_corpus_counts(
     texts: DataFrame,
     tally: Callable[[pa.Table], Tally],
@@ -80,32 +89,52 @@ def with_corpus_counts(
     return shards.cogroup(answers.groupBy("shard")).applyInArrow(conclude, schema)
 
 
-def sum_over_tasks(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
-    """The sum of the ``size`` numbers that ``measure`` gives for each partition, added block by block in two steps."""
+def sum_looked_up(
+    texts: DataFrame, occurrences: Callable[[pa.Array], Occurrences], table: DataFrame, bucket_keys: int = BUCKET_KEYS
+) -> DataFrame:
+    """For each keyed text, the ``total`` of its occurrences' values. The stored ``table`` has each key and its value.
 
-    def packed(values: np.ndarray) -> list[bytes]:
-        block = np.pad(values.astype(np.float64), (0, _BLOCK_VALUES - len(values)))
-        return [pa.compress(block.tobytes(), "zstd", asbytes=True)]
+    A shard asks each bucket of the table once for its distinct keys. The shards are dealt into
+    lanes with their own copy of the buckets, so a bucket answers a bounded number of keys, however
+    large the corpus and however common a key.
+    """
+    n_shards, n_buckets = count_parts(texts, SHARD_BYTES), table.count() // bucket_keys + 1
+    n_lanes = n_shards // (_SHARDS_PER_BUCKET * n_buckets) + 1
 
-    def unpacked(block: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(pa.decompress(block.as_buffer(), 8 * _BLOCK_VALUES, "zstd"), np.float64)
+    def read(rows: pa.Table) -> tuple[list[Occurrences], np.ndarray, np.ndarray]:
+        found = [occurrences(chunk["text"]) for chunk in chunks(rows.combine_chunks().to_batches(), 2 * SHARD_BYTES)]
+        keys = distinct(np.concatenate([part.keys for part in found]))
+        return found, keys, np.argsort(_bucket(keys, n_buckets).astype(np.min_scalar_type(n_buckets)), kind="stable")
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = measure(batches)
-        for start in range(0, size, _BLOCK_VALUES):
-            if (block := values[start : start + _BLOCK_VALUES]).any():
-                yield pa.record_batch({"start": [start], "block": packed(block)})
+    def ask(rows: pa.Table) -> pa.Table:
+        _, keys, order = read(rows)
+        buckets = _bucket(keys[order], n_buckets)
+        bounds = run_bounds(buckets)
+        shard = np.full(len(bounds) - 1, rows["shard"][0].as_py())
+        columns = [shard, buckets[bounds[:-1]], shard % n_lanes, as_lists(bounds, keys[order])]
+        return pa.table(columns, names=["shard", "bucket", "lane", "keys"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_BLOCK_VALUES)
-        for batch in batches:
-            total += sum(map(unpacked, batch["block"]))
-        yield pa.record_batch({"start": batch["start"][:1], "block": packed(total)})
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, known = asked["keys"].combine_chunks(), known.sort_by("key")
+        values = known["value"].to_numpy()[np.searchsorted(known["key"].to_numpy(), keys.values.to_numpy())]
+        return asked.select(["shard", "bucket"]).append_column("values", as_lists(keys.offsets, values))
 
-    schema = "start bigint, block binary"
-    blocks = rows.mapInArrow(split, schema).withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
-    sums = blocks.groupBy("start", "lane").applyInArrow(add, schema).groupBy("start").applyInArrow(add, schema)
-    sums, total = stored(sums).toArrow(), np.zeros(size + _BLOCK_VALUES)
-    for start, block in zip(sums["start"].to_pylist(), sums["block"]):
-        total[start : start + _BLOCK_VALUES] = unpacked(block)
-    return total[:size]
+    def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        found, keys, order = read(rows)
+        values = np.zeros(len(keys))
+        values[order] = answers.sort_by("bucket")["values"].combine_chunks().flatten().to_numpy()
+        totals = [np.bincount(row, np.repeat(values[np.searchsorted(keys, own)], times)) for own, times, row in found]
+        return rows.select(KEY).append_column("total", pa.array(np.concatenate(totals)))
+
+    shards = texts.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(n_shards))).groupBy("shard")
+    asked = shards.applyInArrow(ask, "shard bigint, bucket bigint, lane bigint, keys array<bigint>")
+    known = table.toDF("key", "value").withColumn("bucket", _bucket(F.col("key"), n_buckets))
+    copies = known.selectExpr("key", "float(value)", "bucket", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane")
+    buckets = asked.groupBy("bucket", "lane").cogroup(copies.groupBy("bucket", "lane"))
+    answers = buckets.applyInArrow(answer, "shard bigint, bucket bigint, values array<float>")
+    return shards.cogroup(answers.groupBy("shard")).applyInArrow(conclude, f"{KEY_SCHEMA}, total double")
+
+
+def _bucket[Numbers: (Column, np.ndarray)](keys: Numbers, n_buckets: int) -> Numbers:
+    """A hash that Spark and NumPy compute alike."""
+    return keys % _PRIME * _PRIMITIVE_ROOT % _PRIME % n_buckets

@@ -11,19 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import byte_lengths, hash_strings, owners, split_words
-from tillstream.llm.context_mixing import ContextMixer, train_context_mixer
+from tillstream.llm.context_mixing import LanguageModel, count_grams, train_language_model
 from tillstream.llm.corpus import KEY, KEY_SCHEMA, annotate, is_held_out, keyed, read_documents, stored
 from tillstream.llm.counting import Tally, with_corpus_counts
 
 SMOOTHING = 0.1
 
 _SUMS = (
-    f"{KEY_SCHEMA}, trains boolean, n_bytes bigint, bits double, "
+    f"{KEY_SCHEMA}, trains boolean, n_bytes bigint, "
     "n_tokens bigint, n_known bigint, log_counts double, vocabulary_share double"
 )
 
 
-def score_likelihood(docs: DataFrame, training: Column, model: ContextMixer | None = None) -> DataFrame:
+def score_likelihood(docs: DataFrame, training: Column, model: LanguageModel | None = None) -> DataFrame:
     """Score every row, learning from those for which ``training`` is true.
 
     ``score`` is the model's log10 probability of the text and its end, with A to Z lower-cased, and
@@ -35,28 +35,11 @@ def score_likelihood(docs: DataFrame, training: Column, model: ContextMixer | No
     A null text is empty and scored by its end alone. A null ``training`` is false. Repeated rows each
     count in training and get the same scores. Without training rows, all bytes are equally likely.
     """
-    model = docs.sparkSession.sparkContext.broadcast(tuple(model or train_context_mixer(docs.where(training))))
-
-    def add_up(rows: pa.Table, tally: Tally, totals: np.ndarray) -> pa.Table:
-        def per_row(by_key: np.ndarray) -> np.ndarray:
-            return np.bincount(tally.row, by_key[tally.key])
-
-        texts = rows["text"].combine_chunks()
-        return pa.table(
-            {
-                **{name: rows[name] for name in (*KEY, "trains")},
-                "n_bytes": byte_lengths(texts),
-                "bits": ContextMixer(*model.value).bits(texts),
-                "n_tokens": np.bincount(tally.row),
-                "n_known": per_row(totals > 0).astype(np.int64),
-                "log_counts": per_row(np.log10(totals + SMOOTHING)),
-                # Over all training rows, a token's shares add up to one.
-                "vocabulary_share": per_row(1 / np.maximum(totals, 1)),
-            }
-        )
+    grams = count_grams(docs, training)
+    bits = stored((model or train_language_model(grams)).bits(docs, grams))
 
     texts = keyed(docs, F.coalesce(training, F.lit(False)).alias("trains"))
-    sums = stored(with_corpus_counts(texts, _tally_tokens, "binary", add_up, _SUMS))
+    sums = stored(with_corpus_counts(texts, _tally_tokens, "binary", _add_up_tokens, _SUMS))
     corpus = sums.where("trains").selectExpr("nvl(sum(n_tokens), 0)", "round(nvl(sum(vocabulary_share), 0))")
     n_tokens, n_distinct = corpus.first()
     log_total = math.log10(n_tokens + SMOOTHING * (n_distinct + 1))
@@ -71,7 +54,7 @@ def score_likelihood(docs: DataFrame, training: Column, model: ContextMixer | No
             "bits_per_byte": own["bits"] / (own["n_bytes"] + 1),
         }
 
-    return annotate(docs, sums.dropDuplicates(KEY), scores)
+    return annotate(docs, sums.dropDuplicates(KEY).join(bits, KEY), scores)
 
 
 def _tally_tokens(rows: pa.Table) -> Tally:
@@ -83,6 +66,23 @@ def _tally_tokens(rows: pa.Table) -> Tally:
     return Tally(tokens.dictionary, hash_strings(tokens.dictionary), counts, row, key)
 
 
+def _add_up_tokens(rows: pa.Table, tally: Tally, totals: np.ndarray) -> pa.Table:
+    def per_row(by_key: np.ndarray) -> np.ndarray:
+        return np.bincount(tally.row, by_key[tally.key])
+
+    return pa.table(
+        {
+            **{name: rows[name] for name in (*KEY, "trains")},
+            "n_bytes": byte_lengths(rows["text"].combine_chunks()),
+            "n_tokens": np.bincount(tally.row),
+            "n_known": per_row(totals > 0).astype(np.int64),
+            "log_counts": per_row(np.log10(totals + SMOOTHING)),
+            # Over all training rows, a token's shares add up to one.
+            "vocabulary_share": per_row(1 / np.maximum(totals, 1)),
+        }
+    )
+
+
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's likelihood under models learned from nine tenths of the corpus."""
     scored = score_likelihood(read_documents(spark, data_dir), ~is_held_out(10))
