@@ -68,6 +68,13 @@ def test_proximity_matches_allow_each_term_to_be_off_by_the_slop(spark):
     assert_rows(found, [("a rare b c", 1, 0, 4, True), ("a rare b c", 2, 0, 5, False)])
 
 
+def test_one_word_does_not_stand_for_two_terms_of_a_proximity_match(spark):
+    rows = [(1, "rare ha ha"), (2, "rare ha"), (3, "rare ha x ha"), (4, "rare x ha x ha"), (5, "ha rare ha ha ha")]
+    index = corpus.stored(build_index(frame(spark, rows)))
+    found = find_phrases(index, spark.createDataFrame([("rare ha ha",)], "phrase string"), slop=1)
+    assert_rows(found.select("doc", "start", "end", "exact"), [(1, 0, 3, True), (3, 0, 4, False), (5, 1, 4, True)])
+
+
 def test_a_stored_index_serves_to_drop_contaminated_rows(spark):
     docs = frame(spark, [(1, "To be, or NOT to be!"), (2, "to be or to be"), (3, None), (None, "or not to")])
     index = corpus.stored(build_index(docs))

@@ -49,7 +49,7 @@ def find_phrases(postings: DataFrame, phrases: DataFrame, slop: int = 0) -> Data
 
     The result has ``phrase``, the document key, the word range ``start`` to ``end``, and whether the
     match is ``exact``. In a proximity match each term lies at most ``slop`` words from where the
-    phrase's rarest term puts it.
+    phrase's rarest term puts it, and a term that the phrase repeats needs a word for each time.
 
     The rarest term's postings, moved back by its offset, are the candidates. They are intersected
     with the list of the second rarest term. The long lists of the common terms are then read only
@@ -86,7 +86,33 @@ def _intersect(candidates: DataFrame, terms: DataFrame, postings: DataFrame, slo
         F.expr("max(nearest.position) + 1 AS `end`"),
         F.expr("max(nearest.distance) = 0 AS exact"),
     )
-    return matches.where("n_found = n")
+    matches = matches.where("n_found = n")
+    return _with_own_words(matches, found, candidate) if slop else matches
+
+
+def _with_own_words(matches: DataFrame, found: DataFrame, candidate: list[str]) -> DataFrame:
+    """The proximity matches in which no word has to stand for two terms, widened to the words that this takes."""
+    options = found.groupBy(*candidate, "term").agg(F.expr("sort_array(collect_set((offset, position))) AS options"))
+    # All offsets reach equally far, so each in turn may take its first position after the one taken last.
+    taken = """aggregate(
+        options,
+        struct(options[0] AS option, 1 AS n),
+        (held, next) -> IF(
+            next.offset > held.option.offset AND next.position > held.option.position,
+            struct(next AS option, held.n + 1 AS n),
+            held))"""
+    terms = options.selectExpr("*", "size(array_distinct(options.offset)) AS needed", f"{taken} AS taken")
+    repeats = terms.where("needed > 1").groupBy(*candidate).agg(
+        F.expr("every(taken.n = needed) AS enough"),
+        F.expr("min(options[0].position) AS first_taken"),
+        F.expr("max(taken.option.position) AS last_taken"),
+    )
+    widened = {
+        "start": F.expr("IF(exact, start, least(start, first_taken))"),
+        "end": F.expr("IF(exact, `end`, greatest(`end`, last_taken + 1))"),
+    }
+    fitting = matches.join(repeats, candidate, "left").where("enough IS NOT false")
+    return fitting.withColumns(widened).select(matches.columns)
 
 
 def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
