@@ -15,9 +15,11 @@ from tillstream.operators.temporal import (
     asof_join,
     brief_asof_join,
     flag_marked,
+    has_hot_key,
     pause_starts,
     range_max_join,
     trailing_distinct,
+    unsliced_asof_join,
 )
 
 TIMED = "k string, t bigint, v int"
@@ -50,6 +52,21 @@ def test_brief_asof_join_agrees_with_the_general_one(spark):
     assert_rows(brief_asof_join(rows, marks, ["k"], "t", since=60, until=1000, before="last"), tuples(general))
 
 
+def test_unsliced_asof_join_agrees_with_the_general_one(spark):
+    rows = spark.createDataFrame(timed_rows(12, 300, ("a", "b", "alone", None)), TIMED)
+    marks = spark.createDataFrame(timed_rows(13, 300, ("a", "b", None)), TIMED)
+    general = asof_join(rows, marks, ["k"], "t", block=7, before="last")
+    assert_rows(unsliced_asof_join(rows, marks, ["k"], "t", before="last"), tuples(general))
+
+
+def test_a_key_is_hot_by_its_share_of_all_frames(spark):
+    even, nameless = spark.range(3000), spark.range(2000).selectExpr("bigint(NULL) AS id")
+    assert has_hot_key(["id"], even, nameless)
+    assert not has_hot_key(["id"], even, even, nameless)
+    assert not has_hot_key(["id"], nameless.limit(10))
+    assert not has_hot_key(["id"], even.limit(0))
+
+
 def test_a_pause_starts_where_nothing_follows_within_the_gap(spark):
     rows = timed_rows(14, 120)
     expected = {(key, now) for key, now, _ in rows if not any(k == key and now < t <= now + 4 for k, t, _ in rows)}

@@ -80,6 +80,8 @@ def test_a_buyer_with_a_third_of_a_three_second_batch_is_spread_over_the_tasks(s
     for span_us in (None, (0, 3_000_000)):
         sales = with_buyers(matches, users.withColumn("birthday", F.lit("")), span_us)
         assert largest_task(sales.where("NOT user_gender <=> ''")) < N_ROWS / 10
+        latest_version = "md5(string(matched_us div 3000 * 30))"
+        assert sales.where(f"user_id = '0' AND user_gender = {latest_version}").count() == N_ROWS / 3
 
 
 def test_versions_of_an_id_are_reduced_before_the_shuffle(spark, sample_dir):

@@ -18,12 +18,24 @@ from tillstream.operators.frames import union_all
 from tillstream.operators.running import BLOCK, Running, running
 
 SLICES = 1 << 14
+LEAST_HOT_ROWS = 1000
+
+
+def has_hot_key(key: Sequence[str], *frames: DataFrame) -> bool:
+    """Whether some key, null included, has many rows in the frames, and more than one shuffle partition's share."""
+    counts = union_all([rows.select(*key) for rows in frames]).groupBy(*key).count()
+    most, total = counts.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+    return most >= LEAST_HOT_ROWS and most * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) > total
+
+
+def _mark(marks: DataFrame, key: Sequence[str], time: str) -> Column:
+    return F.struct(time, *(name for name in marks.columns if name not in (*key, time)))
 
 
 def _best_marks(marks: DataFrame, key: Sequence[str], time: str, instant: Column) -> DataFrame:
     """One ``_mark`` per key and ``instant``: the greatest struct of a mark's time and its other columns."""
-    mark = F.struct(time, *(name for name in marks.columns if name not in (*key, time)))
-    return marks.dropna(subset=list(key)).groupBy(*key, instant.alias(time)).agg(F.max(mark).alias("_mark"))
+    best = F.max(_mark(marks, key, time)).alias("_mark")
+    return marks.dropna(subset=list(key)).groupBy(*key, instant.alias(time)).agg(best)
 
 
 def asof_join(
@@ -61,6 +73,13 @@ def brief_asof_join(
     return running(sliced, key, [time], **{before: Running(F.max, "_mark")}).where("_mark IS NULL").drop("_mark", BLOCK)
 
 
+def unsliced_asof_join(rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, before: str) -> DataFrame:
+    """``asof_join`` in one shuffle, for frames in which ``has_hot_key`` has found none."""
+    named = marks.dropna(subset=list(key)).select(*key, time, _mark(marks, key, time).alias("_mark"))
+    latest = F.max("_mark").over(Window.partitionBy(*key).orderBy(time))
+    return union_all([rows, named]).withColumn(before, latest).where("_mark IS NULL").drop("_mark")
+
+
 def range_max_join(
     rows: DataFrame, marks: DataFrame, key: Sequence[str], time: str, *, reach: int, before: str, after: str
 ) -> DataFrame:

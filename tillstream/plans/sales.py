@@ -11,7 +11,14 @@ from tillstream.functions.times import BLOCK_US, SECOND_US, SLOT_US, age_on, day
 from tillstream.operators.frames import conform, union_all
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
-from tillstream.operators.temporal import asof_join, brief_asof_join, flag_marked, range_max_join
+from tillstream.operators.temporal import (
+    asof_join,
+    brief_asof_join,
+    flag_marked,
+    has_hot_key,
+    range_max_join,
+    unsliced_asof_join,
+)
 from tillstream.scratch import materialize, materialize_all, scratch_folder
 from tillstream.sinks.tables import DailyTable, KeyedTable
 from tillstream.sources.archive import Archive
@@ -101,14 +108,17 @@ def standing_matches(matches: DataFrame) -> DataFrame:
 
 
 def with_buyers(matches: DataFrame, users: DataFrame, span_us: tuple[int, int] | None = None) -> DataFrame:
-    """Add the buyer's gender, level and age as known at each match. ``matches`` is read twice.
+    """Add the buyer's gender, level and age as known at each match. Both frames are read more than once.
 
-    A live batch covers only seconds. Giving that ``span_us`` of its matches makes the join cheaper.
+    The buyers are counted first, and their timelines are sliced only if one is too large for a task.
+    A live batch covers only seconds. Giving that ``span_us`` of its matches makes slicing cheaper.
     """
     versions = users.select(
         F.expr("id AS user_id"), F.expr("arrived_us AS matched_us"), position().alias("position"), *_BUYER_MEMBERS
     )
-    if span_us and span_us[1] - span_us[0] <= BLOCK_US:
+    if not has_hot_key(["user_id"], matches, versions):
+        found = unsliced_asof_join(matches, versions, ["user_id"], "matched_us", before="buyer")
+    elif span_us and span_us[1] - span_us[0] <= BLOCK_US:
         since, until = span_us
         found = brief_asof_join(matches, versions, ["user_id"], "matched_us", since=since, until=until, before="buyer")
     else:
