@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import chunks, distinct, octets, offsets_of, ranges, run_bounds, scramble, text_bytes
-from tillstream.llm.corpus import keyed, stored, text
+from tillstream.llm.corpus import KEY, keyed, stored, text
 from tillstream.llm.counting import Occurrences, sum_looked_up
 
 ORDERS = (0, 1, 2, 3, 4)
@@ -146,7 +146,7 @@ class LanguageModel(NamedTuple):
     def bits(self, docs: DataFrame, grams: DataFrame | None = None) -> DataFrame:
         """Per document key, the ``bits`` of the text and its end. Giving its ``count_grams`` saves one pass."""
         costs = stored(self.costs(count_grams(docs) if grams is None else grams))
-        return sum_looked_up(keyed(docs), _grams, costs).withColumnRenamed("total", "bits").distinct()
+        return sum_looked_up(keyed(docs), _grams, costs).withColumnRenamed("total", "bits").dropDuplicates(KEY)
 
 
 def count_grams(docs: DataFrame, counted: Column | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import as_lists, chunks, distinct, run_bounds
@@ -83,7 +83,7 @@ def with_corpus_counts(
         totals[order] = answers.sort_by("bucket")["totals"].combine_chunks().flatten().to_numpy()
         return finish(rows, found, totals)
 
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(n_parts))).groupBy("shard")
+    shards = _shards(texts, n_parts)
     asked = shards.applyInArrow(ask, f"shard bigint, bucket bigint, keys array<{key_type}>, counts array<int>")
     answers = asked.groupBy("bucket").applyInArrow(answer, "shard bigint, bucket bigint, totals array<bigint>")
     return shards.cogroup(answers.groupBy("shard")).applyInArrow(conclude, schema)
@@ -126,7 +126,7 @@ def sum_looked_up(
         totals = [np.bincount(row, np.repeat(values[np.searchsorted(keys, own)], times)) for own, times, row in found]
         return rows.select(KEY).append_column("total", pa.array(np.concatenate(totals)))
 
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64(*KEY), F.lit(n_shards))).groupBy("shard")
+    shards = _shards(texts, n_shards)
     asked = shards.applyInArrow(ask, "shard bigint, bucket bigint, lane bigint, keys array<bigint>")
     known = table.toDF("key", "value").withColumn("bucket", _bucket(F.col("key"), n_buckets))
     copies = known.selectExpr("key", "float(value)", "bucket", f"explode(sequence(0L, {n_lanes - 1}L)) AS lane")
@@ -135,6 +135,11 @@ def sum_looked_up(
     return shards.cogroup(answers.groupBy("shard")).applyInArrow(conclude, f"{KEY_SCHEMA}, total double")
 
 
+def _shards(texts: DataFrame, n_shards: int) -> GroupedData:
+    """A much repeated row is salted by its input partition, which a retried task finds the same."""
+    return texts.withColumn("shard", F.pmod(F.xxhash64(*KEY, F.spark_partition_id()), F.lit(n_shards))).groupBy("shard")
+
+
 def _bucket[Numbers: (Column, np.ndarray)](keys: Numbers, n_buckets: int) -> Numbers:
     """A hash that Spark and NumPy compute alike."""
     return keys % _PRIME * _PRIMITIVE_ROOT % _PRIME % n_buckets
