@@ -47,15 +47,18 @@ def repeated_words(texts, width):
         yield runs(places), [word for place, word in enumerate(words(text)) if place not in places]
 
 
-def repeated_lines(texts, width):
+def repeated_lines(texts, width, min_words=51):
     seen = set()
     for text in texts:
         lines, places = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if words(line)]
-        for numbers in zip(*(filled[step:] for step in range(width))):
-            if (run := tuple(lines[number] for number in numbers)) in seen:
-                places.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for size in range(1, width + 1):
+            for numbers in zip(*(filled[step:] for step in range(size))):
+                run = "\n".join(lines[number] for number in numbers)
+                if size in (width, len(filled)) or len(words(run)) >= min_words:
+                    if run in seen:
+                        places.update(range(numbers[0], numbers[-1] + 1))
+                    seen.add(run)
         yield runs(places), "\n".join(line for number, line in enumerate(lines) if number not in places)
 
 
@@ -120,6 +123,35 @@ def test_repeated_lines_of_odd_rows(spark, width, gram):
     assert found == per_row(spark, rows, repeated_lines, width)
 
 
+@pytest.mark.parametrize(
+    "sizes, goes",
+    [([51], True), ([50], False), ([25, 26], True), ([25, 25], False), ([1, 50], True), ([60, 2], True)],
+)
+def test_a_passage_of_one_or_two_lines_goes_if_it_has_over_fifty_words(spark, sizes, goes):
+    rng = random.Random(0)
+    passage = "\n\n".join(prose(rng, size) for size in sizes)
+    rows = [(1, f"a\n{passage}\nb\n{passage}"), (2, f"c\n{passage}\nd"), (3, passage)]
+    found = remove_repeated_lines(frame(spark, rows)).select("doc_id", "kept")
+    assert_rows(found, [(1, f"a\n{passage}\nb"), (2, "c\nd"), (3, "")] if goes else rows)
+
+
+def test_a_copy_of_a_whole_text_goes_however_short_it_is(spark):
+    rng = random.Random(0)
+    texts = ["\n".join(prose(rng, size) for size in sizes) for sizes in ([1], [2, 3], [80], [40, 40])]
+    found = remove_repeated_lines(frame(spark, list(enumerate(texts * 2)))).select("doc_id", "kept")
+    assert_rows(found, list(enumerate(texts + [""] * len(texts))))
+
+
+@pytest.mark.parametrize("width, gram, min_words", [(3, 2, 6), (5, 2, 9), (2, 2, 1)])
+def test_repeated_lines_of_mixed_lengths(spark, width, gram, min_words):
+    rng = random.Random(width)
+    lines = ["", " \t", *(f" {prose(rng, size)}\r" for size in range(1, 8))]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 9))) for _ in range(100)]
+    found = remove_repeated_lines(frame(spark, list(enumerate(texts))), width, gram, min_words)
+    outcomes = enumerate(repeated_lines(texts, width, min_words))
+    assert results(found, "doc_id", "spans", "kept") == expect((n, *outcome) for n, outcome in outcomes)
+
+
 def test_only_documents_that_lose_all_their_words_are_dropped(spark):
     rows = [(1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, "x\na\n\nb\nc\ny"), (4, "a\nb"), (5, ""), (6, None)]
     found = results(drop_repeated_lines(frame(spark, rows)), "doc_id", "text")

@@ -22,25 +22,27 @@ from tillstream.llm.corpus import (
 from tillstream.operators.joins import skew_join
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 51) -> DataFrame:
     """Add ``spans``, the line ranges of runs that also occur earlier, and ``kept``, the text without them.
 
-    A run is ``min_lines`` or more consecutive lines of a document, compared by 64-bit line hashes.
+    A run is consecutive lines of a document, compared by 64-bit line hashes. It needs ``min_lines``
+    lines or ``min_words`` words, except that a whole text goes at any length if it copies a whole text.
     Blank lines do not count or interrupt it, and go with a run that they lie in. Earlier is in an
     earlier document or further up in the same, judged on the input.
 
     Every ``gram_lines`` lines are hashed, and the least hash within each ``min_lines`` lines is a
     fingerprint, so two copies of a run are sure to share one. Positions of a shared fingerprint are
     extended both ways, and each extension is held against its earliest occurrence, never against all.
+    Winnowing can miss a run of fewer lines, so each of those is a fingerprint by itself.
 
-    Null, empty and shorter texts have no spans. Repeated rows are one document and do not match each
+    Null, empty and blank texts have no spans. Repeated rows are one document and do not match each
     other. A text without an id is later than those with one.
     """
-    runs = _later_runs(docs, min_lines, gram_lines)
+    runs = _later_runs(docs, min_lines, gram_lines, min_words)
     return annotate(docs, runs, lambda match: {"spans": spans_of(match), "kept": _without(spans_of(match))})
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2, min_words: int = 51) -> DataFrame:
     """The rows with later runs deleted from ``text``, without those that lose all their words by it."""
 
     def shortened(match: Column) -> dict[str, Column]:
@@ -48,21 +50,26 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2
         rest = F.when(match.isNotNull(), _without(match["spans"])).otherwise(F.col("text"))
         return {"text": F.struct(match.isNotNull().alias("cut"), rest.alias("rest"))}
 
-    found = annotate(docs, _later_runs(docs, min_lines, gram_lines), shortened)
+    found = annotate(docs, _later_runs(docs, min_lines, gram_lines, min_words), shortened)
     return found.where(~F.col("text.cut") | F.col("text.rest").rlike(WORD)).withColumn("text", F.col("text.rest"))
 
 
-def _later_runs(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _later_runs(docs: DataFrame, min_lines: int, gram_lines: int, min_words: int) -> DataFrame:
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
     reach = min_lines - gram_lines
-    fingerprints = let(_hashed_lines(), lambda lines: _winnow(lines, gram_lines, reach))
-    positions = stored(keyed(docs).select(*KEY, F.inline(fingerprints)))
+
+    def fingerprints(lines: Column) -> Column:
+        short = (_short_runs(lines, n_lines, min_words) for n_lines in range(1, min_lines))
+        return F.concat(_winnow(lines, gram_lines, reach), *short)
+
+    positions = stored(keyed(docs).select(*KEY, F.inline(let(_hashed_lines(), fingerprints))))
     shared = positions.groupBy("fingerprint").count().where("count > 1")
     extensions = F.array(*(F.slice("around", first + 1, min_lines) for first in range(reach + 1)))
+    extensions = F.when(F.size("around") < min_lines, F.array("around")).otherwise(extensions)
     runs = skew_join(positions, shared, ["fingerprint"]).select(*KEY, F.explode(extensions).alias("run"))
     runs = runs.where("forall(run, line -> line IS NOT NULL)").selectExpr(
-        *KEY, "run.hash AS lines", "run[0].number AS start", f"run[{min_lines - 1}].number + 1 AS `end`"
+        *KEY, "run.hash AS lines", "run[0].number AS start", "element_at(run, -1).number + 1 AS `end`"
     )
     runs, place = stored(runs), F.struct(*KEY, "start")
     earliest = runs.groupBy("lines").agg(F.min(place).alias("earliest"))
@@ -72,10 +79,11 @@ def _later_runs(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
 
 
 def _hashed_lines() -> Column:
-    """The ``hash`` and ``number`` of each line that is not blank."""
+    """The ``hash``, ``number`` and ``n_words`` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(WORD), F.struct(F.xxhash64(line).alias("hash"), number.alias("number")))
+        n_words = F.regexp_count(line, F.lit(WORD)).alias("n_words")
+        return F.when(line.rlike(WORD), F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), n_words))
 
     return F.filter(F.transform(F.split("text", "\n"), hashed), lambda line: line.isNotNull())
 
@@ -100,6 +108,23 @@ def _winnow(lines: Column, gram_lines: int, reach: int) -> Column:
     return let(F.transform(indices(F.size(lines) - gram_lines + 1), gram), minima)
 
 
+def _short_runs(lines: Column, n_lines: int, min_words: int) -> Column:
+    """A ``fingerprint`` for all ``n_lines`` lines that have ``min_words`` words or are the whole text.
+
+    They need no extending, so ``around`` holds only their own lines.
+    """
+
+    def counts(run: Column) -> Column:
+        return (F.size(lines) == n_lines) | (sum(run[step]["n_words"] for step in range(n_lines)) >= min_words)
+
+    def with_fingerprint(run: Column) -> Column:
+        # Hashing the length too keeps a run from looking shared with the winnowed gram of the same lines.
+        return F.struct(F.xxhash64(run["hash"], F.lit(n_lines)).alias("fingerprint"), run.alias("around"))
+
+    runs = F.transform(indices(F.size(lines) - n_lines + 1), lambda first: F.slice(lines, first + 1, n_lines))
+    return F.transform(F.filter(runs, counts), with_fingerprint)
+
+
 def _without(spans: Column) -> Column:
     """The text without the lines in these spans."""
 
@@ -111,7 +136,7 @@ def _without(spans: Column) -> Column:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its later copies of three or more lines, and how many lines and runs went."""
+    """Every document without its later copies of runs of lines, and how many lines and runs went."""
     return remove_repeated_lines(read_documents(spark, data_dir)).select(
         "doc_id",
         F.when(text() == "", 0).otherwise(F.size(F.split("text", "\n"))).cast("bigint").alias("n_lines"),
