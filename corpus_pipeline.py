@@ -19,7 +19,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of three or more lines, and count ``n_chars`` anew.
+    """Delete later copies of three or more lines, lines of over 50 words and whole texts; count ``n_chars`` anew.
 
     A document that loses all its words goes. Null and empty texts pass, and repeated rows are treated alike.
     """

@@ -51,6 +51,16 @@ def test_every_stage_takes_effect(spark):
     assert sorted((row.doc_id, row.copy) for row in mixed) == sorted(copies)
 
 
+def test_a_paragraph_that_unrelated_documents_share_stays_only_in_the_first(spark):
+    rng = random.Random(0)
+    shared, *own = (line(rng, 17) for _ in range(4))
+    texts = {1: f"{own[0]}\n{shared}", 2: f"{shared}\n{own[1]}", 3: f"{own[2]}\n{shared}", 4: shared}
+    rows = [(doc_id, text, "en", "web", len(text)) for doc_id, text in texts.items()]
+    mixed = corpus_pipeline.run(spark, new_corpus(spark, documents=rows)).collect()
+    assert {row.doc_id: row.text for row in mixed} == {1: texts[1], 2: own[1], 3: own[2]}
+    assert all(row.n_chars == len(row.text) for row in mixed)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, name, stage):
     rows = [*odd_documents(), (1000, line(random.Random(0)))]
