@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_as_defined, defined, new_folder
+from tests.support import assert_as_defined, assert_rows, defined, new_folder
 from tillstream.operators.joins import skew_join
 from tillstream.operators.temporal import asof_join, range_max_join
 from tillstream.plans.activity import rolling_actives
-from tillstream.plans.quality import topic_arrival_lag
+from tillstream.plans.quality import duplicate_counts, topic_arrival_lag
 from tillstream.plans.sales import join_wait_coverage, with_buyers
 from tillstream.scratch import materialize
 from tillstream.sinks.tables import PAGE_ROWS, AppendTable, TimelineTable
@@ -100,6 +100,17 @@ def test_inputs_that_a_plan_uses_twice_are_scanned_once(spark, sample_dir):
     assert executed_plan(join_wait_coverage(spark, sample_dir)).count("FileScan") == 2
 
 
+@pytest.mark.parametrize("n_rows", [4000, 12_000])
+def test_the_tasks_that_count_deliveries_grow_in_number_with_the_rows(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr(
+        "'event' AS topic", "id div 2 AS msg_id", "timestamp_seconds(0) AS arrived_at", "string(id div 4) AS payload"
+    )
+    counts = duplicate_counts(rows, messages_per_task=200)
+    shuffle = re.search(r"hashpartitioning\([^)]*msg_id[^)]*, (\d+)\), REPARTITION_BY_NUM", executed_plan(counts))
+    assert int(shuffle[1]) >= n_rows / 200
+    assert_rows(counts.drop("arrival_date"), [("event", n_rows, n_rows // 2, n_rows // 2, n_rows // 4)])
+
+
 def test_a_lookup_skips_other_days_and_ranges(spark):
     rows = spark.range(100).selectExpr("id", "date_add(DATE'2024-03-01', int(id % 5)) AS day")
     table = AppendTable(spark, new_folder(spark), "id bigint, day date", partition_by="day", sort_by="id")

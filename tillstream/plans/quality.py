@@ -13,6 +13,8 @@ from tillstream.scratch import materialize
 from tillstream.sources.archive import Archive
 from tillstream.sources.topics import EVENT, ORDER, STARTUP, TOPICS
 
+MESSAGES_PER_TASK = 1_000_000
+
 _TOPIC_DAY = ["topic", "arrival_date"]
 _LAG_CLASSES = {
     "n_early": "lag_ms < 0",
@@ -23,14 +25,17 @@ _LAG_CLASSES = {
 }
 
 
-def duplicate_counts(rows: DataFrame) -> DataFrame:
+def duplicate_counts(rows: DataFrame, messages_per_task: int = MESSAGES_PER_TASK) -> DataFrame:
     """Rows, messages, second deliveries and resent payloads per ``topic`` and day of arrival.
 
     Of a day's messages with a payload, all are resent but those that bring a payload for the first
     time. Payloads are compared by their SHA-256 digest, so that they need not be shuffled.
     """
     dated = rows.withColumn("arrival_date", day_of_micros("unix_micros(arrived_at)"))
-    messages = dated.groupBy(*_TOPIC_DAY, "msg_id", F.expr("payload IS NOT NULL AS has_payload")).count()
+    # Ids compress so well that a task sized by shuffled bytes would hold over ten million, so rows size the tasks.
+    n_tasks = max(rows.count() // messages_per_task + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    deliveries = dated.selectExpr(*_TOPIC_DAY, "msg_id", "payload IS NOT NULL AS has_payload")
+    messages = deliveries.repartition(n_tasks, *deliveries.columns).groupBy(*deliveries.columns).count()
     first_sightings = (
         dated.where("payload IS NOT NULL")
         .groupBy("topic", F.expr("unhex(sha2(payload, 256))"))
