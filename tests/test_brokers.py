@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_as_defined, assert_rows, at, defined, new_folder, tuples
 from tillstream.operators.frames import union_all
 from tillstream.sources.archive import Archive
-from tillstream.sources.brokers import FolderBroker, MergedFeed, from_kafka_records, to_kafka_records
+from tillstream.sources.brokers import MESSAGES_PER_FILE, FolderBroker, MergedFeed, from_kafka_records, to_kafka_records
 from tillstream.sources.changelog import route
 from tillstream.sources.replay import in_arrival_order, replay
 from tillstream.sources.topics import CHANGE, DETAIL, MESSAGE_SCHEMA, ORDER, USER
@@ -83,6 +83,17 @@ def test_the_pieces_of_a_replay_do_not_read_the_archive_again(spark, awkward_dir
     assert all(arrivals) and sum(arrivals, []) == sorted(tuples(orders.select("arrived_at")))
 
 
+def test_messages_that_one_task_stages_or_publishes_can_be_read_by_several(spark):
+    broker, n_messages = FolderBroker(spark, new_folder(spark)), 2 * MESSAGES_PER_FILE + 1
+    sent = spark.range(n_messages, numPartitions=1).selectExpr(
+        "'change' AS topic", "id AS msg_id", "0 AS row_pos", "timestamp_seconds(0) AS arrived_at", "'{}' AS payload"
+    )
+    broker.publish(sent, 0)
+    for stored in (broker.read(), *in_arrival_order(sent, 1)):
+        files = stored.groupBy(F.input_file_name()).count().select("count")
+        assert_rows(files, [(MESSAGES_PER_FILE,), (MESSAGES_PER_FILE,), (1,)])
+
+
 def test_other_kafka_records_are_named_by_offset_and_partition(spark):
     records = spark.createDataFrame(
         [(0, 1, at(0), b"a", None), (1, 1, at(1), b"b", []), (0, 2, at(2), None, [("trace", b"x")])],

@@ -12,6 +12,9 @@ from tillstream.files import Location
 from tillstream.operators.frames import union_all
 from tillstream.sources.topics import CHANGE, MESSAGE_SCHEMA, TOPICS, Topic
 
+# Payloads compress so well that a file of a million messages looks small to Spark, and one task would parse them all.
+MESSAGES_PER_FILE = 50_000
+
 # The member by which each topic is keyed, so that Kafka keeps the messages of one device, order or user in order.
 _KEY_MEMBERS = {"startup": "mid", "event": "mid", "order": "id", "detail": "order_id", "user": "id"}
 
@@ -48,7 +51,8 @@ class FolderBroker:
             return
         staged = f"{self.folder}/_staged-{uuid.uuid4().hex}"
         in_order = ["topic", "arrived_at", "msg_id", "row_pos"]
-        messages.select(*in_order, "payload").sortWithinPartitions(*in_order).write.partitionBy("topic").parquet(staged)
+        writer = messages.select(*in_order, "payload").sortWithinPartitions(*in_order).write
+        writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(staged, partitionBy="topic")
         Location(self.spark, staged).rename_to(target)
 
     def read(self) -> DataFrame:

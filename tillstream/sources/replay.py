@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.frames import union_all
 from tillstream.scratch import scratch_folder
 from tillstream.sources.archive import Archive
-from tillstream.sources.brokers import Broker
+from tillstream.sources.brokers import MESSAGES_PER_FILE, Broker
 from tillstream.sources.topics import Topic
 
 
@@ -25,7 +25,8 @@ def in_arrival_order(messages: DataFrame, pieces: int | Sequence[int]) -> Iterat
         _, *cuts = messages.select(F.percentile_approx(arrived, shares, 1000)).first()[0] or [0] * pieces
     passed = F.filter(F.lit(list(cuts)).cast("array<bigint>"), lambda cut: cut <= arrived)
     numbered, folder = messages.withColumn("piece", F.size(passed)), f"{scratch_folder(spark, 'replay')}/pieces"
-    numbered.hint("rebalance", "piece").write.parquet(folder, partitionBy="piece")
+    writer = numbered.hint("rebalance", "piece").write
+    writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(folder, partitionBy="piece")
     staged = spark.read.schema(numbered.schema).parquet(folder)
     for piece in range(len(cuts) + 1):
         yield staged.where(f"piece = {piece}").drop("piece")
