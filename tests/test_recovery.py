@@ -8,11 +8,12 @@ from tests.awkward import awkward_tables
 from tests.support import add_rows, assert_as_defined, assert_rows, defined, messages, new_archive, new_folder, tuples
 from tillstream.plans.sales import sale_detail_backfill
 from tillstream.plans.search import sale_search_batch_pages, sale_search_batch_stats
-from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.tables import POINT_KEYS, KeyedTable
 from tillstream.sources.archive import Archive
 from tillstream.streaming.dashboard import Dashboard
+from tillstream.streaming.devices import DailyActiveJob
 from tillstream.streaming.ingest import UserTableJob
-from tillstream.streaming.repairs import REPORTED, replay_repairs, send_repairs
+from tillstream.streaming.repairs import REPORTED, replay_repairs, send_repairs, watch_result
 from tillstream.streaming.sales import SalesJob, StoredUsersSalesJob
 
 DAY = 86_400
@@ -74,6 +75,42 @@ def test_repairs_that_were_sent_but_not_cleared_can_be_sent_again(spark, monkeyp
     assert (job.result().count(), job.quarantine.read().count()) == (1, 0)
 
 
+def test_late_lines_write_only_the_sales_of_their_own_orders(spark):
+    folder, job = new_archive(spark), SalesJob(spark, new_folder(spark))
+    for number, name in enumerate("abc"):
+        add_rows(folder, **purchase(name, number * 100, first_id=number))
+    job.catch_up(Archive(spark, folder))
+    late = messages((2, {"id": "a2", "order_id": "a"}), (202, {"id": "c2", "order_id": "c"}), first_id=3)
+    add_rows(folder, detail_topic=late)
+    job.catch_up(Archive(spark, folder))
+    assert {sale.order_id for sale in job.sales.written_by(1).collect()} == {"a", "c"}
+    assert_rows(job.result().select("order_detail_id"), [("a",), ("a2",), ("b",), ("c",), ("c2",)])
+
+
+@pytest.mark.alone
+def test_a_report_of_changes_compares_only_the_keys_written_since(spark, monkeypatch):
+    folder = new_archive(spark, user_topic=messages((0, {"id": "kept"}), (0, {"id": "changed"})))
+    job = UserTableJob(spark, new_folder(spark))
+    job.catch_up(Archive(spark, folder))
+    changes = watch_result(job, ["id"])
+    add_rows(folder, user_topic=messages((1, {"id": "changed", "gender": "F"}), (1, {"id": "added"}), first_id=2))
+    job.catch_up(Archive(spark, folder))
+    assert_rows(changes(), [("added", "added", []), ("changed", "changed", ["gender", "payload"])])
+    monkeypatch.setattr("tillstream.streaming.repairs.row_changes", lambda old, new, key: old.union(new).select(key))
+    assert_rows(changes(), [("added",), ("changed",), ("changed",)])
+
+
+def test_rows_that_stay_are_not_reported_however_many_keys_were_written(spark):
+    launches = [{"mid": f"d{number}", "uid": "u", "ts": 1} for number in range(POINT_KEYS + 2)]
+    folder = new_archive(spark, startup_topic=messages(*((0, launch) for launch in launches[1:])))
+    job = DailyActiveJob(spark, new_folder(spark))
+    job.catch_up(Archive(spark, folder))
+    changes = watch_result(job, ["mid", "log_date"])
+    add_rows(folder, startup_topic=messages(*((60, launch) for launch in launches), first_id=len(launches)))
+    job.catch_up(Archive(spark, folder))
+    assert_rows(changes(), [("d0|1970-01-01", "added", [])])
+
+
 def test_a_backfill_replaces_only_its_own_days(spark):
     path = f"{new_folder(spark)}/history"
     for name, day in (("monday", "2024-03-11"), ("replaced", "2024-03-12"), *[("tuesday", "2024-03-12")] * 2):

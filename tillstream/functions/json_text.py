@@ -33,9 +33,10 @@ def _nothing_follows(text: str) -> str:
     list before an end mark, which must then be the second element. No text can hold its own digest.
     """
     listed = f"""from_json(concat('[', {text}, ',{{"_end":"', md5({text}), '"}}]'), 'array<struct<_end: string>>')"""
+    # Behind an OR, Spark would compute the digest for every text, because it is used twice.
     return (
-        f"(octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
-        f" OR get({listed}._end, 1) <=> md5({text}))"
+        f"CASE WHEN octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text}) THEN true"
+        f" ELSE get({listed}._end, 1) <=> md5({text}) END"
     )
 
 

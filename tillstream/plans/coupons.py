@@ -55,6 +55,12 @@ def with_arrival_millis(events: DataFrame) -> DataFrame:
     return events.withColumn("arrived_ms", floor_div("arrived_us", 1000))
 
 
+def shared_devices(events: DataFrame, rule: CouponRule) -> DataFrame:
+    """The ``mid`` of the devices with enough claiming accounts in all of ``events``. No other can break the rule."""
+    accounts = events.where(IS_CLAIM).select("mid", "uid").distinct()
+    return accounts.groupBy("mid").count().where(f"count >= {rule.min_accounts}").select("mid")
+
+
 def _windowed_claims(events: DataFrame, rule: CouponRule) -> DataFrame:
     window = F.window(F.timestamp_millis(rule.time), f"{rule.window_s} seconds", f"{rule.slide_s} seconds")
     copies = events.where(IS_CLAIM).select("mid", "uid", window.alias("window"))

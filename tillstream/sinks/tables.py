@@ -160,6 +160,10 @@ class AppendTable:
         """The rows that one of this writer's batches stored, as long as they are not compacted."""
         return self._scan([part for part in self.parts(batch_id + 1) if part.first_batch == batch_id])
 
+    def written_since(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows in the folders that have been added since the table consisted of ``parts``."""
+        return self._scan([part for part in self.parts() if part not in parts])
+
     def lookup(self, keys: DataFrame, before: int | None = None, where: Column | str | None = None) -> DataFrame:
         """The rows that equal a row of ``keys`` in all of its columns.
 

@@ -13,10 +13,11 @@ from tillstream.plans.coupons import (
     alert_documents,
     flagged_windows,
     minute_alerts,
+    shared_devices,
     window_evidence,
     with_arrival_millis,
 )
-from tillstream.sinks.tables import AppendTable, KeyedTable
+from tillstream.sinks.tables import AppendTable, KeyedTable, matching
 from tillstream.sources.topics import EVENT
 from tillstream.streaming.job import Batch, TopicJob
 from tillstream.streaming.journal import Journal
@@ -55,7 +56,8 @@ class CouponAlertJob(TopicJob):
         fresh, is_open = self.journal.fresh(batch), within("alert_minute", minutes)
         devices = fresh.select("mid")
         earlier = skew_join(self.journal.table.read_between(needed, batch.id), devices.distinct(), ["mid"], "left_semi")
-        events = with_arrival_millis(union_all([fresh, earlier]))
+        around = union_all([fresh, earlier]).drop("topic", "row_pos")
+        events = with_arrival_millis(batch.keep(matching(around, batch.keep(shared_devices(around, self.rule)))))
         alerts = alert_documents(batch.compute(minute_alerts(events, self.rule).where(is_open)), events, self.rule)
         self.alerts.replace(self.alerts.lookup(devices, batch.id, is_open), alerts, batch.id)
 

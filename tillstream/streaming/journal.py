@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.frames import union_all
+from tillstream.operators.joins import skew_join
 from tillstream.sinks.tables import TimelineTable
 from tillstream.sources.topics import IDENTITY_SCHEMA, Topic
 from tillstream.streaming.job import Batch, TopicJob
@@ -34,8 +35,11 @@ class Journal:
     def record(self, batch: Batch) -> None:
         """Append those of the batch's messages that are new, beside the rest of its work."""
         ranges, identity = batch.ranges(self.topics), F.struct("topic", "msg_id", "row_pos")
-        stored = self.table.read_between(ranges, batch.id).select(identity.alias("stored"))
-        new = self.fresh(batch).distinct().join(stored, identity == F.col("stored"), "left_anti")
+        fresh, earlier = self.fresh(batch), self.table.read_between(ranges, batch.id)
+        # An anti join cannot broadcast its left side, so alone it would shuffle the journal for a few late messages.
+        named = skew_join(earlier, fresh.select("msg_id").distinct(), ["msg_id"], "left_semi")
+        stored = named.select(identity.alias("stored"))
+        new = fresh.distinct().join(stored, identity == F.col("stored"), "left_anti")
         batch.alongside(partial(self.table.append_between, first=ranges[0].first_us, last=ranges[-1].last_us), new)
 
     def around(self, batch: Batch, ranges: Sequence[tuple[int, int]]) -> DataFrame:

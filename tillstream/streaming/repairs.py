@@ -6,7 +6,7 @@ the message's old identity and arrival time, to topics in the store that the job
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from tillstream.operators.frames import union_all
 from tillstream.operators.joins import skew_join
 from tillstream.operators.ranking import first_per_key
 from tillstream.scratch import materialize, scratch_folder
+from tillstream.sinks.tables import KeyedTable, matching
 from tillstream.sources.archive import Archive
 from tillstream.sources.brokers import Feed
 from tillstream.sources.topics import TOPICS, only_good, parse
 from tillstream.streaming.alerts import CouponAlertJob
 from tillstream.streaming.devices import DailyActiveJob
 from tillstream.streaming.ingest import DeadLetterJob, OrderTableJob, UserTableJob
-from tillstream.streaming.job import await_all, quarantine_table, repaired_topics
+from tillstream.streaming.job import TopicJob, await_all, quarantine_table, repaired_topics
 from tillstream.streaming.sales import SalesJob
 
 # The results whose changes are reported, each with its job and its key.
@@ -57,7 +58,8 @@ def send_repairs(repairs: DataFrame, store: str) -> DataFrame:
 
 def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """``row_key``, ``change`` and ``changed_columns`` of every row that differs between two states of a table."""
-    old, new = (rows.select(*key, F.struct("*").alias(name)) for rows, name in ((before, "old"), (after, "new")))
+    whole = F.struct(*before.columns)
+    old, new = (rows.select(*key, whole.alias(name)) for rows, name in ((before, "old"), (after, "new")))
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(before.columns))
     changed = old.join(new, list(key), "full").where("NOT old <=> new")
     return changed.selectExpr(
@@ -67,21 +69,31 @@ def row_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
     )
 
 
-def replay_repairs(repairs: DataFrame, feed: Feed, store: str) -> DataFrame:
-    """Catch the stopped jobs up with ``feed``, apply the repairs, and report each job's rows that they changed."""
-    spark = repairs.sparkSession
-    jobs = [kind(spark, store) for kind, _ in REPORTED.values()]
+def watch_result(job: TopicJob, key: Sequence[str]) -> Callable[[], DataFrame]:
+    """A function that gives the ``row_changes`` of the job's result from now until it is called.
+
+    Stored folders never change, so only the keys in those written meanwhile are looked up and compared.
+    """
+    (table,) = (table for table in job.tables if isinstance(table, KeyedTable) and set(key) <= set(table.key))
+    own_rows = F.col("job") == job.name if table is job.quarantine else None
+    parts, before = table.parts(), job.result()
+
+    def changes() -> DataFrame:
+        written = table.written_since(parts).select(*key)
+        after = table.lookup(written, where=own_rows).to(before.schema)
+        return row_changes(matching(before, written.to(before.select(*key).schema)), after, key)
 
-    def caught_up() -> list[DataFrame]:
-        await_all(job.start(feed, once=True) for job in jobs)
-        return [job.result() for job in jobs]
+    return changes
 
-    before = caught_up()
+
+def replay_repairs(repairs: DataFrame, feed: Feed, store: str) -> DataFrame:
+    """Catch the stopped jobs up with ``feed``, apply the repairs, and report each job's rows that they changed."""
+    jobs = {name: kind(repairs.sparkSession, store) for name, (kind, _) in REPORTED.items()}
+    await_all(job.start(feed, once=True) for job in jobs.values())
+    watches = {name: watch_result(jobs[name], key) for name, (_, key) in REPORTED.items()}
     send_repairs(repairs, store)
-    return union_all(
-        row_changes(old, new, key).select(F.lit(name).alias("job"), "*")
-        for (name, (_, key)), old, new in zip(REPORTED.items(), before, caught_up())
-    )
+    await_all(job.start(feed, once=True) for job in jobs.values())
+    return union_all(changes().select(F.lit(name).alias("job"), "*") for name, changes in watches.items())
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,12 @@ class MatchingJob(WaitingJob):
         """The best pairs around the batch. Each is a true pair, so the table's order settles the rest."""
         self.journal.record(batch)
         messages = self.journal.around(batch, batch.ranges(_SIDES, self.wait_us))
-        details, orders = (self.of_topic(messages, topic) for topic in (DETAIL, ORDER))
         since_us = batch.ranges(_SIDES)[0].first_us
+        if since_us < self.journal.table.newest(batch.id):
+            # Late messages may be strewn over the whole history, in which only their own orders can change.
+            order_ids = _by_order_id(self.journal.fresh(batch)).select("order_id").distinct()
+            messages = skew_join(_by_order_id(messages), order_ids, ["order_id"], "left_semi")
+        details, orders = (self.of_topic(messages, topic) for topic in (DETAIL, ORDER))
         return match_lines(details, orders, self.wait_s, self.time_zone).where(f"matched_us >= {since_us}")
 
     def result(self) -> DataFrame:
